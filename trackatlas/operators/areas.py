@@ -1,12 +1,13 @@
 """Which points lie in which polygons, decided exactly in integer arithmetic.
 
 Two equi-joins stand in for comparing every point with every edge. The first, on one-degree squares,
-finds the areas whose bounds hold a point. The second fetches only the edges that pass through the
-point's *strip*, a narrow band of that area's latitudes. Points are not shuffled as long as the
-areas are small enough to broadcast.
+finds the areas whose bounds hold a point. The second is on *strips*, narrow bands of an area's
+latitudes. From west to east a strip has *zones* that edges pass through, and between them gaps that
+are wholly inside or wholly outside. Only a point in a zone is compared with edges, and only with
+those of its zone. Points are not shuffled as long as the areas are small enough to broadcast.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import CELL, E7, MAX_LAT_E7, MAX_LON_E7, TILE
@@ -14,13 +15,16 @@ from trackatlas.operators.blocks import pack_pixels
 from trackatlas.operators.joins import lookup_join
 from trackatlas.operators.points import locate_cells, quantize_points
 
+# An area has one strip per corner, but no fewer than this.
+MIN_STRIPS = 32
+
 _BYTES_PER_EDGE = 56
 _ON_BORDER = 1 << 32
 
 # Edges run from (ya, xa) north to (yb, xb). Each adds 1 if a ray going east from the point crosses
 # it, or _ON_BORDER if it holds the point. The two products fit a BIGINT; their difference may not.
-_IS_HELD = f"""
-    aggregate(edges, 0L, (tally, e) -> tally + CASE
+_IS_HELD_IN_ZONE = f"""
+    aggregate(edges, crossings_east, (tally, e) -> tally + CASE
         WHEN lat_e7 < e.ya OR lat_e7 > e.yb OR lon_e7 > greatest(e.xa, e.xb) THEN 0
         WHEN lon_e7 < least(e.xa, e.xb)
           OR (lon_e7 - e.xa) * (e.yb - e.ya) < (lat_e7 - e.ya) * (e.xb - e.xa)
@@ -55,7 +59,7 @@ def _with_bounds(areas: DataFrame) -> DataFrame:
         "array_max(ring.lat_e7) AS north",
         "array_min(ring.lon_e7) AS west",
         "array_max(ring.lon_e7) AS east",
-        "(north - south) div size(ring) + 1 AS strip_height",
+        f"(north - south) div greatest(size(ring), {MIN_STRIPS}) + 1 AS strip_height",
     )
 
 
@@ -67,17 +71,55 @@ def _squares(bounded: DataFrame) -> DataFrame:
     )
 
 
-def _strips(bounded: DataFrame) -> DataFrame:
+def _edges_by_strip(bounded: DataFrame) -> DataFrame:
+    """Each edge once per strip that it passes, with longitudes that safely bound it there."""
     following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
     ends = f"zip_with(ring, {following}, (p, q) -> struct(least(p, q) AS a, greatest(p, q) AS b))"
-    first, last = (f"({end}.lat_e7 - south) div strip_height" for end in "ab")
-    edge = "struct(a.lat_e7 AS ya, a.lon_e7 AS xa, b.lat_e7 AS yb, b.lon_e7 AS xb)"
+    strips = "sequence((ya - south) div strip_height, (yb - south) div strip_height)"
+    kept = "area_id", "south", "strip_height"
     return (
-        bounded.selectExpr("area_id", "south", "strip_height", f"inline({ends})")
-        .withColumn("strip", F.expr(f"explode(sequence({first}, {last}))"))
-        .groupBy("area_id", "strip")
-        .agg(F.expr(f"collect_list({edge}) AS edges"))
+        bounded.selectExpr(*kept, f"inline({ends})")
+        .selectExpr(*kept, "a.lat_e7 AS ya", "a.lon_e7 AS xa", "b.lat_e7 AS yb", "b.lon_e7 AS xb")
+        .withColumn("strip", F.expr(f"explode({strips})"))
+        .selectExpr(
+            "area_id",
+            "strip",
+            "struct(ya, xa, yb, xb) AS edge",
+            "south + strip * strip_height AS base",
+            "ya <= base AND base < yb AS crosses_base",
+            "try_divide(xb - xa, yb - ya) AS slope",
+            "coalesce(xa + slope * (greatest(ya, base) - ya), xa) AS x_in",
+            "coalesce(xa + slope * (least(yb, base + strip_height) - ya), xb) AS x_out",
+            "floor(least(x_in, x_out)) - 1 AS zone_west",
+            "ceil(greatest(x_in, x_out)) + 1 AS zone_east",
+        )
+    )
+
+
+def _zones(bounded: DataFrame) -> DataFrame:
+    """The zones of each strip. ``held_to`` includes the gap east of a zone if that is inside.
+
+    Edges that meet within a strip share a zone. Every ray through a zone therefore crosses an odd
+    number of its edges if the one along the strip's base does.
+    """
+    eastward = Window.partitionBy("area_id", "strip").orderBy("zone_west")
+    reach = F.max("zone_east").over(eastward.rangeBetween(Window.unboundedPreceding, -1))
+    begins_zone = F.coalesce(F.col("zone_west") > reach, F.lit(True))
+    zones = (
+        _edges_by_strip(bounded)
+        .withColumn("start", F.when(begins_zone, F.col("zone_west")))
+        .withColumn("zone_west", F.max("start").over(eastward))
+        .groupBy("area_id", "strip", "zone_west")
+        .agg(
+            F.expr("max(zone_east) AS zone_east"),
+            F.expr("collect_list(edge) AS edges"),
+            F.expr("count_if(crosses_base) AS crossings"),
+        )
     )
+    # A closed ring is crossed an even number of times, so east and west agree in parity.
+    marked = zones.withColumn("crossings_east", F.sum("crossings").over(eastward) % 2)
+    gap_end = F.when(F.expr("crossings_east = 1"), F.lead("zone_west").over(eastward) - 1)
+    return marked.withColumn("held_to", F.coalesce(gap_end, "zone_east")).drop("crossings")
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -92,9 +134,12 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
         .where("lat_e7 >= south AND lat_e7 <= north AND lon_e7 >= west AND lon_e7 <= east")
         .selectExpr(*points.columns, "area_id", "(lat_e7 - south) div strip_height AS strip")
     )
-    strip_bytes = f"{_BYTES_PER_EDGE} * (size(edges) + 1)"
-    tested = lookup_join(candidates, _strips(bounded), ["area_id", "strip"], fact_bytes=strip_bytes)
-    return tested.where(_IS_HELD).select("area_id", *points.columns)
+    zone_bytes = f"{_BYTES_PER_EDGE} * (size(edges) + 2)"
+    zoned = lookup_join(candidates, _zones(bounded), ["area_id", "strip"], fact_bytes=zone_bytes)
+    # As a filter, the edge test would be merged into the join and keep it from being compiled.
+    is_held = F.expr(f"explode(array(lon_e7 > zone_east OR {_IS_HELD_IN_ZONE}))")
+    tested = zoned.where("lon_e7 >= zone_west AND lon_e7 <= held_to").withColumn("is_held", is_held)
+    return tested.where("is_held").select("area_id", *points.columns)
 
 
 def count_area_points(points: DataFrame, areas: DataFrame) -> DataFrame:
