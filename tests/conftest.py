@@ -10,6 +10,7 @@ from tests import odd_rows, plain
 from trackatlas.operators.joins import BROADCAST_LIMIT_SETTING
 from trackatlas.queries import catalogue
 from trackatlas.session import get_session
+from trackatlas.sources.scratch import shared_folder
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -44,6 +45,7 @@ def spark():
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     return session
 
 

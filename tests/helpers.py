@@ -2,7 +2,10 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,3 +51,14 @@ def stored_pixels(table: KeyedTable) -> dict:
     rows = rows_of(table.read().select("row_key", "payload"))
     assert len(dict(rows)) == len(rows), "a key is stored twice"
     return {plain.address_of(key): plain.open_payload(payload)[1] for key, payload in rows}
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -5,10 +5,14 @@ it with the middle covered, and learns whether the middle is lit. Dark pixels th
 are the gaps. Whole patches are held out, so its quality is measured on roads it has never seen.
 """
 
+from collections.abc import Container, Iterable
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import GROUND
+from trackatlas.functions.lattice import COMPASS
 from trackatlas.learning import logistic
 from trackatlas.operators.patches import offset_bit, surroundings
 from trackatlas.sources.scratch import checkpoint
@@ -18,44 +22,49 @@ REACH = 3
 HOLDOUT_SHARE = 0.25
 
 _HOLDOUT_PATCH_BITS = 6
-_OFFSETS = [(dx, dy) for dx in range(-REACH, REACH + 1) for dy in range(-REACH, REACH + 1)]
-_HEADINGS = ((1, 0), (1, 1), (0, 1), (-1, 1))
+_REGULARISATION = 1e-5
+_STEPS = range(-REACH, REACH + 1)
+_OFFSETS = [(dx, dy) for dx in _STEPS for dy in _STEPS]
+
 
+def _bits(offsets: Iterable[tuple[int, int]]) -> str:
+    return f"{sum(offset_bit(dx, dy, REACH) for dx, dy in offsets)}L"
 
-def _lit_among(offsets: list[tuple[int, int]]) -> str:
-    return f"bit_count(mask & {sum(offset_bit(dx, dy, REACH) for dx, dy in offsets)}L)"
 
+def _lit_at(squared_distances: Container[int]) -> str:
+    ring = [(dx, dy) for dx, dy in _OFFSETS if dx * dx + dy * dy in squared_distances]
+    return f"bit_count(mask & {_bits(ring)})"
 
-def _lit_at_distance(squared: range) -> str:
-    return _lit_among([(dx, dy) for dx, dy in _OFFSETS if dx * dx + dy * dy in squared])
 
+def _opposite_pairs(steps: int) -> str:
+    """How many lit pixels, so many steps out, face another straight across the middle."""
+    ring = [offset for offset in _OFFSETS if max(map(abs, offset)) == steps]
+    pairs = sorted({_bits([(dx, dy), (-dx, -dy)]) for dx, dy in ring})
+    return " + ".join(f"INT(mask & {pair} = {pair})" for pair in pairs)
 
-def _both_sides(heading: tuple[int, int], steps: range, spread: int) -> str:
-    """How many pixels are lit on the weaker of two opposite sides, near a line through the middle."""
-    hx, hy = heading
-    ahead = [
-        (dx, dy)
-        for dx, dy in _OFFSETS
-        if dx * hx + dy * hy > 0
-        and abs(dx * hy - dy * hx) <= spread
-        and max(abs(dx), abs(dy)) in steps
-    ]
-    return f"least({_lit_among(ahead)}, {_lit_among([(-dx, -dy) for dx, dy in ahead])})"
 
+def _arms() -> str:
+    """How many separate runs of lit neighbours touch the middle. A gap in a road has two."""
+    steps = zip(COMPASS, COMPASS[1:] + COMPASS[:1])
+    return " + ".join(f"INT(mask & {_bits([dark, lit])} = {_bits([lit])})" for dark, lit in steps)
 
-def _best_line(headings: tuple[tuple[int, int], ...], steps: range, spread: int) -> str:
-    return f"greatest({', '.join(_both_sides(heading, steps, spread) for heading in headings)})"
+
+def _best_line() -> str:
+    """The most lit pixels on any straight line through the middle, with slopes in quarters."""
+    lines = set()
+    for rise, start in product(range(-4, 5), range(4)):
+        line = [(step, (rise * step + start) // 4) for step in _STEPS if step]
+        lines |= {_bits(line), _bits(offset[::-1] for offset in line)}
+    return f"greatest({', '.join(f'bit_count(mask & {line})' for line in sorted(lines))})"
 
 
 FEATURES = (
-    *(f"IF({_lit_at_distance(range(d, d + 1))} > {n}, 1, 0)" for d in (1, 2) for n in range(3)),
-    *(_lit_at_distance(squared) for squared in (range(4, 5), range(5, 6), range(6, 10))),
-    _lit_at_distance(range(10, 2 * REACH * REACH + 1)),
-    *(
-        _best_line(headings, steps, spread)
-        for headings in (_HEADINGS[::2], _HEADINGS[1::2])
-        for steps, spread in ((range(1, 2), 0), (range(1, 2), 1), (range(2, REACH + 1), 1))
-    ),
+    *(f"INT({_lit_at([squared])} > {count})" for squared in (1, 2) for count in range(3)),
+    *map(_lit_at, ([4], [5], [8, 9], [10, 13, 18])),
+    *map(_opposite_pairs, (1, 2, 3)),
+    *(f"INT(best_line > {count})" for count in range(2, 6)),
+    "INT(arms = 2)",
+    "INT(arms > 2)",
 )
 
 
@@ -65,19 +74,16 @@ def predict_gaps(pixels: DataFrame, min_score: float, path: str) -> DataFrame:
     Writes the ``model`` under ``path``, and its ``quality`` on the held-out patches.
     """
     patch = f"xxhash64(ux >> {_HOLDOUT_PATCH_BITS}, uy >> {_HOLDOUT_PATCH_BITS})"
-    described = checkpoint(surroundings(pixels, REACH)).selectExpr(
+    squares = checkpoint(surroundings(pixels, REACH))
+    measured = squares.selectExpr("*", f"{_arms()} AS arms", f"{_best_line()} AS best_line")
+    described = measured.selectExpr(
         *GROUND,
         f"array({', '.join(FEATURES)}) AS features",
         f"mask & {offset_bit(0, 0, REACH)} != 0 AS label",
         f"({patch} >>> 11) / {1 << 53} < {HOLDOUT_SHARE} AS holdout",
     )
     # The features are small counts, so any number of pixels folds into few distinct examples.
-    examples = checkpoint(
-        described.groupBy("features", "label", "holdout").agg(F.expr("count(*) AS weight"))
-    )
-    model = logistic.fit(examples.where("NOT holdout"), len(FEATURES))
-    model.save(f"{path}/model")
-    held_out = examples.where("holdout").withColumn("score", logistic.score(model))
-    write_table(logistic.quality(held_out), f"{path}/quality")
+    examples = described.groupBy("features", "label", "holdout").agg(F.expr("count(*) AS weight"))
+    model = logistic.train(examples, len(FEATURES), _REGULARISATION, path)
     dark = described.where("NOT label").select(*GROUND, logistic.score(model).alias("road_score"))
     return dark.where(F.col("road_score") >= min_score)

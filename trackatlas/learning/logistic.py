@@ -5,14 +5,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-REGULARISATION = 1e-3
+from trackatlas.sources.scratch import checkpoint
+from trackatlas.sources.tables import write_table
 
 # Scores keep this many decimals. That hides the noise from summing floats in varying order, and
 # bounds the number of distinct scores that a quality report has to rank.
 SCORE_DECIMALS = 5
 
 
-def fit(examples: DataFrame, feature_count: int) -> LogisticRegressionModel:
+def _fit(examples: DataFrame, feature_count: int, regularisation: float) -> LogisticRegressionModel:
     """Fit to rows of ``features``, a boolean ``label`` and a ``weight``.
 
     A prior of a hundredth of an example per class keeps the fit defined, and scores away from 0
@@ -25,19 +26,42 @@ def fit(examples: DataFrame, feature_count: int) -> LogisticRegressionModel:
     typed = rows.select(
         array_to_vector(F.col("features")).alias("features"), F.col("label").cast("int"), "weight"
     )
-    return LogisticRegression(weightCol="weight", regParam=REGULARISATION, tol=1e-4).fit(typed)
+    return LogisticRegression(weightCol="weight", regParam=regularisation, tol=1e-4).fit(typed)
+
+
+def train(
+    examples: DataFrame, feature_count: int, regularisation: float, path: str
+) -> LogisticRegressionModel:
+    """Fit to the examples that are not ``holdout``, and judge the fit on those that are.
+
+    Writes the ``model`` and its ``quality`` under ``path``.
+    """
+    examples = checkpoint(examples)
+    model = _fit(examples.where("NOT holdout"), feature_count, regularisation)
+    model.save(f"{path}/model")
+    held_out = examples.where("holdout").withColumn("score", score(model))
+    write_table(quality(held_out), f"{path}/quality")
+    return model
+
+
+def load(path: str) -> LogisticRegressionModel:
+    """The model that ``train`` stored under ``path``."""
+    return LogisticRegressionModel.load(f"{path}/model")
 
 
 def score(model: LogisticRegressionModel) -> Column:
     """The model's probability for ``features``, as a plain expression that Spark can compile."""
-    terms = [f"{weight!r}D * features[{i}]" for i, weight in enumerate(model.coefficients.toArray().tolist())]
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{weight!r}D * features[{place}]" for place, weight in enumerate(weights)]
     margin = " + ".join([f"{model.intercept!r}D", *terms])
     return F.expr(f"rint(1e{SCORE_DECIMALS} / (1 + exp(-({margin})))) / 1e{SCORE_DECIMALS}")
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row that judges ``score`` against ``label``: the area under the ROC curve, and the
-    precision and recall at 0.5. A measure that the rows do not define is null."""
+    """One row that judges ``score`` against ``label``.
+
+    It has the area under the ROC curve, and the precision and recall at 0.5, each null if undefined.
+    """
     histogram = scored.groupBy("score").agg(
         F.expr("sum(IF(label, weight, 0)) AS positives"),
         F.expr("sum(IF(label, 0, weight)) AS negatives"),

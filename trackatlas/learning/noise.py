@@ -13,7 +13,6 @@ from trackatlas.learning import logistic
 from trackatlas.operators.joins import lookup_join
 from trackatlas.operators.tracks import metres_to, seconds_to, with_adjacent_fixes
 from trackatlas.sources.scratch import checkpoint
-from trackatlas.sources.tables import write_table
 
 # A fix further away in time than this belongs to another journey.
 SAME_JOURNEY_SECONDS = 120
@@ -24,6 +23,8 @@ _CROWD_BITS = (13, 15, 17)
 # Distances below the scatter of a good receiver, in metres, tell nothing.
 _SCATTER_M = 30
 
+_REGULARISATION = 1e-3
+
 FEATURES = (
     f"coalesce(log1p(least(metres_in, metres_out) / {_SCATTER_M}), 0)",
     f"coalesce(log1p(greatest(metres_in, metres_out) / {_SCATTER_M}), 0)",
@@ -68,14 +69,10 @@ def train_noise_model(fixes: DataFrame, labels: DataFrame, path: str) -> DataFra
     """
     described = checkpoint(describe_fixes(fixes))
     decided = labels.selectExpr("point_id", "holdout", "is_noise AS label", "1 AS weight").dropna()
-    examples = checkpoint(described.join(decided, "point_id"))
-    model = logistic.fit(examples.where("NOT holdout"), len(FEATURES))
-    model.save(f"{path}/model")
-    held_out = examples.where("holdout").withColumn("score", logistic.score(model))
-    write_table(logistic.quality(held_out), f"{path}/quality")
+    model = logistic.train(described.join(decided, "point_id"), len(FEATURES), _REGULARISATION, path)
     return _scores(described, model)
 
 
 def score_fixes(fixes: DataFrame, path: str) -> DataFrame:
     """Score later fixes with the model that ``train_noise_model`` stored under ``path``."""
-    return _scores(describe_fixes(fixes), LogisticRegressionModel.load(f"{path}/model"))
+    return _scores(describe_fixes(fixes), logistic.load(path))
