@@ -10,11 +10,11 @@ from tests.helpers import assert_rows, frame, stored_pixels
 from tests.odd_rows import at
 from trackatlas.functions.bits import BLOCKS_TYPE
 from trackatlas.sources.commits import CommitLog
-from trackatlas.sources.tables import read_as
+from trackatlas.sources.tables import read_as, stream_table
 from trackatlas.sources.text import stream_point_lines
 from trackatlas.sources.tile_table import TileTable
 from trackatlas.streaming import feed, tiles
-from trackatlas.streaming.runner import STREAM_SETTINGS, Schedule, stream_table
+from trackatlas.streaming.runner import STREAM_SETTINGS, Schedule
 
 HERE, NEARBY, FAR = (5_000_000, 5_000_000), (5_100_000, 5_100_000), (-400_000_000, 1_500_000_000)
 

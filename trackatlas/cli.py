@@ -15,7 +15,7 @@ from trackatlas.session import get_session
 from trackatlas.sources.tables import read_as
 from trackatlas.sources.text import stream_point_lines
 from trackatlas.sources.tile_table import TileTable, tile_quarantine
-from trackatlas.streaming.runner import BATCH_BYTES, Schedule
+from trackatlas.streaming.runner import Schedule
 from trackatlas.streaming.tiles import line_quarantine, start_drawing
 
 _PATH_HELP = {
@@ -78,7 +78,7 @@ def _images(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Draw point files into the map as they arrive."""
     start_drawing(
-        stream_point_lines(spark, args.inbox, BATCH_BYTES),
+        stream_point_lines(spark, args.inbox, args.batch_bytes),
         TileTable(spark, args.table),
         line_quarantine(spark, args.quarantine),
         Schedule(args.progress, args.every),
@@ -122,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     command("images", _images, "table", "output")
     watch = command("watch", _watch, "inbox", "table", "quarantine", "progress")
     watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+    watch.add_argument("--batch-bytes", type=int, help="about how much text one batch may read")
 
     queries = catalogue()
     listing = (f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())

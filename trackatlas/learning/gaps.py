@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trackatlas.functions.grid import GROUND
 from trackatlas.functions.lattice import COMPASS
 from trackatlas.learning import logistic
-from trackatlas.operators.patches import offset_bit, surroundings
+from trackatlas.operators.patches import offset_bit, offsets_mask, surroundings
 from trackatlas.sources.scratch import checkpoint
 from trackatlas.sources.tables import write_table
 
@@ -39,8 +39,7 @@ def _lit_at(squared_distances: Container[int]) -> str:
 def _opposite_pairs(steps: int) -> str:
     """How many lit pixels, so many steps out, face another straight across the middle."""
     ring = [offset for offset in _OFFSETS if max(map(abs, offset)) == steps]
-    pairs = sorted({_bits([(dx, dy), (-dx, -dy)]) for dx, dy in ring})
-    return " + ".join(f"INT(mask & {pair} = {pair})" for pair in pairs)
+    return f"bit_count(mask & mirrored & {_bits(ring)})"
 
 
 def _arms() -> str:
@@ -74,9 +73,9 @@ def predict_gaps(pixels: DataFrame, min_score: float, path: str) -> DataFrame:
     Writes the ``model`` under ``path``, and its ``quality`` on the held-out patches.
     """
     patch = f"xxhash64(ux >> {_HOLDOUT_PATCH_BITS}, uy >> {_HOLDOUT_PATCH_BITS})"
-    squares = checkpoint(surroundings(pixels, REACH))
+    squares = surroundings(pixels, REACH, offsets_mask("dx", "dy", REACH).alias("mirrored"))
     measured = squares.selectExpr("*", f"{_arms()} AS arms", f"{_best_line()} AS best_line")
-    described = measured.selectExpr(
+    described = checkpoint(measured).selectExpr(
         *GROUND,
         f"array({', '.join(FEATURES)}) AS features",
         f"mask & {offset_bit(0, 0, REACH)} != 0 AS label",

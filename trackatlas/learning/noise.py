@@ -5,7 +5,7 @@ where few other fixes do. The last sign also works for a fix without a device or
 """
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackatlas.functions.sphere import great_circle_m
@@ -37,15 +37,25 @@ FEATURES = (
 )
 
 
+def _square(bits: int) -> dict[str, Column]:
+    return {f"{axis}_{bits}": F.expr(f"{axis}_e7 >> {bits}") for axis in ("lat", "lon")}
+
+
+def _crowds(fixes: DataFrame) -> DataFrame:
+    """Per finest square, the fixes in it and in each of the larger squares that hold it."""
+    squares = {name: column for bits in _CROWD_BITS for name, column in _square(bits).items()}
+    crowds = fixes.withColumns(squares).groupBy(*squares).count()
+    # Each window also names the wider squares, so the first one's shuffle serves them all.
+    within = []
+    for bits in reversed(_CROWD_BITS):
+        within += _square(bits)
+        crowds = crowds.withColumn(f"crowd_{bits}", F.sum("count").over(Window.partitionBy(within)))
+    return crowds.select(*_square(_CROWD_BITS[0]), *(f"crowd_{bits}" for bits in _CROWD_BITS))
+
+
 def describe_fixes(fixes: DataFrame) -> DataFrame:
     """The ``features`` of each distinct fix on the globe. No label is involved."""
-    finest = _CROWD_BITS[0]
-    square = {"square_y": F.expr(f"lat_e7 >> {finest}"), "square_x": F.expr(f"lon_e7 >> {finest}")}
-    crowds = fixes.withColumns(square).groupBy(*square).count()
-    widest = [F.expr(f"{name} >> {_CROWD_BITS[-1] - finest}") for name in square]
-    for bits in reversed(_CROWD_BITS):
-        around = Window.partitionBy(*widest, *(F.expr(f"{n} >> {bits - finest}") for n in square))
-        crowds = crowds.withColumn(f"crowd_{bits}", F.sum("count").over(around))
+    square = _square(_CROWD_BITS[0])
     distances = {
         name: F.when(seconds_to(other) <= SAME_JOURNEY_SECONDS, metres_to(other))
         for name, other in (("metres_in", "previous"), ("metres_out", "next"))
@@ -53,7 +63,7 @@ def describe_fixes(fixes: DataFrame) -> DataFrame:
     past = great_circle_m("previous.lat_e7", "previous.lon_e7", "next.lat_e7", "next.lon_e7")
     chained = with_adjacent_fixes(fixes, "lat_e7", "lon_e7")
     measured = chained.withColumns({**distances, "metres_past": past, **square})
-    joined = lookup_join(measured.drop("previous", "next"), crowds.drop("count"), list(square))
+    joined = lookup_join(measured.drop("previous", "next"), _crowds(fixes), list(square))
     return joined.selectExpr("point_id", f"array({', '.join(FEATURES)}) AS features")
 
 

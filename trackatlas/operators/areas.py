@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import CELL, E7, MAX_LAT_E7, MAX_LON_E7, TILE
-from trackatlas.operators.blocks import pack_pixels
+from trackatlas.operators.blocks import distinct_pixels, pack_pixels
 from trackatlas.operators.joins import lookup_join
-from trackatlas.operators.points import locate_cells, quantize_points
+from trackatlas.operators.points import locate_cells, locate_points, quantize_points
+from trackatlas.operators.pyramid import pyramid_tiles
 
 # An area has one strip per corner, but no fewer than this.
 MIN_STRIPS = 32
@@ -142,6 +143,12 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     return tested.where("is_held").select("area_id", *points.columns)
 
 
+def area_pyramids(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per usable area, the tiles of the pyramid of only the points inside it."""
+    inside = locate_points(points_in_areas(points.select("lat_e7", "lon_e7"), areas))
+    return pyramid_tiles(distinct_pixels(inside, ["area_id", *TILE]), by=["area_id"])
+
+
 def count_area_points(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Per usable area, the ``points``, distinct ``cells`` and ``lit`` level-0 pixels inside it."""
     inside = quantize_points(points_in_areas(points.select("lat_e7", "lon_e7"), areas))

@@ -3,8 +3,11 @@
 Dense rasters exist only inside these operators, one at a time. They are never shuffled.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackatlas.functions import raster
 from trackatlas.functions.bits import BLOCKS_TYPE
@@ -29,12 +32,17 @@ def encode_tiles(tiles: DataFrame) -> DataFrame:
     return map_rows(tiles, encode, ["blocks"], "raster binary", rows_at_once=1)
 
 
-def compress_tiles(tiles: DataFrame, digest: bool = True, size: int = TILE_SIZE) -> DataFrame:
+def compress_tiles(
+    tiles: DataFrame,
+    digest: bool = True,
+    size: int = TILE_SIZE,
+    deflate: Callable[[np.ndarray], bytes] = raster.deflate,
+) -> DataFrame:
     """Replace ``blocks`` by ``lit``, ``raster_md5`` (null without ``digest``) and ``payload``."""
 
     def compress(blocks):
         image = raster.paint(blocks, size)
-        return raster.count_lit(image), raster.md5(image) if digest else None, raster.deflate(image)
+        return raster.count_lit(image), raster.md5(image) if digest else None, deflate(image)
 
     return map_rows(tiles, compress, ["blocks"], "lit bigint, raster_md5 string, payload binary")
 
@@ -58,6 +66,12 @@ def open_sound_tiles(tiles: DataFrame, keep_payload: bool = False) -> DataFrame:
     return decompress_tiles(tiles, keep_payload).where(IS_SOUND).drop("state")
 
 
+def open_all_tiles(tiles: DataFrame) -> DataFrame:
+    """Every tile with its ``lit`` and ``blocks``. A damaged payload fails the job."""
+    check = F.assert_true(F.expr(IS_SOUND), F.expr("concat('tile ', row_key, ' is ', state)"))
+    return decompress_tiles(tiles).where(check.isNull()).drop("state")
+
+
 def inspect_tiles(tiles: DataFrame, digest: bool = True, keep_payload: bool = False) -> DataFrame:
     """Replace ``payload`` by its ``state`` and, if that is sound, ``lit`` and ``raster_md5``."""
 
@@ -88,4 +102,4 @@ def draw_over(tiles: DataFrame) -> DataFrame:
         return True, added, raster.deflate(image) if added else None
 
     outputs = "was_live boolean, added bigint, payload binary"
-    return map_rows(spread_evenly(tiles), draw, ["blocks", "payload"], outputs).where("added > 0")
+    return map_rows(tiles, draw, ["blocks", "payload"], outputs).where("added > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.session import task_count
-from trackatlas.sources.scratch import checkpoint, measured_checkpoint
+from trackatlas.sources.scratch import measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.trackatlas.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -39,13 +39,18 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join, cutting the rows of each hot key into parts that each meet a copy of its facts."""
+    """Join, cutting the rows of each hot key into parts that each meet a copy of its facts.
+
+    A part has at most ``rows_per_salt`` rows, and no more than one task's even share of them all.
+    """
     # The checkpoint saves computing the rows twice, and fixes their order: a task that is run
     # again gives every row the same salt.
-    rows = checkpoint(rows)
+    rows, measured = measured_checkpoint(rows, total=F.count("*"))
+    tasks = task_count(rows.sparkSession)
+    part_size = min(rows_per_salt, measured["total"] // tasks + 1)
     hot_keys = F.broadcast(
         rows.groupBy(*on)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS salts"))
+        .agg(F.expr(f"ceil(count(*) / {part_size}) AS salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), *on)
         .limit(MOST_HOT_KEYS)
@@ -53,7 +58,7 @@ def salted_join(
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(hot_keys, list(on), "left").withColumn("salt", F.expr(salt))
-        return marked.drop("salts").repartition(task_count(side.sparkSession), *on, "salt")
+        return marked.drop("salts").repartition(tasks, *on, "salt")
 
     left = salted(rows, "pmod(xxhash64(monotonically_increasing_id()), coalesce(salts, 1))")
     right = salted(facts, "explode(sequence(0L, coalesce(salts, 1) - 1))")

@@ -8,7 +8,7 @@ no patch can hold more than its area in pixels.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackatlas.functions.grid import GROUND, PIXEL, ground_pixel
+from trackatlas.functions.grid import GROUND, PIXELS_PER_DEGREE, ground_pixel
 from trackatlas.operators.blocks import distinct_pixels
 from trackatlas.session import task_count
 
@@ -49,21 +49,38 @@ def offset_bit(dx: int, dy: int, reach: int) -> int:
     return 1 << ((dx + reach) + (2 * reach + 1) * (dy + reach))
 
 
+def offsets_mask(dx: str, dy: str, reach: int) -> Column:
+    """Aggregate: the mask that has the ``offset_bit`` of every offset in a group."""
+    return F.expr(f"bit_or(1L << (({dx} + {reach}) + {2 * reach + 1} * ({dy} + {reach})))")
+
+
 def surroundings(pixels: DataFrame, reach: int, *measures: Column) -> DataFrame:
     """Every pixel within ``reach`` (up to 3) of a lit one, with a ``mask`` of those lit near it."""
-    source = f"({reach} - dx) + {2 * reach + 1} * ({reach} - dy)"
-    mask = F.expr(f"bit_or(1L << ({source})) AS mask")
+    mask = offsets_mask("-dx", "-dy", reach).alias("mask")
     return spread_around(pixels, reach).groupBy(*PATCH, *GROUND).agg(mask, *measures).drop(*PATCH)
 
 
 def despeckle(pixels: DataFrame) -> DataFrame:
     """The distinct level-0 pixels that have lit ``neighbours`` on the ground, and how many."""
     ground = distinct_pixels(pixels).withColumns(ground_pixel())
-    # Up to four pixels share a ground pixel, where the corners of four tiles meet.
-    here = F.expr(f"collect_list(IF(dx = 0 AND dy = 0, struct({', '.join(PIXEL)}), NULL)) AS here")
-    neighbours = f"bit_count(mask & ~{offset_bit(0, 0, 1)}) AS neighbours"
-    counted = surroundings(ground, 1, here).selectExpr("inline(here)", neighbours)
-    return counted.where("neighbours > 0")
+    # A ground pixel on a tile border can be the first pixel of one tile and the last of another.
+    # Bit 0 of a form says that it is the last across, bit 1 that it is the last down.
+    form = f"INT(px = {PIXELS_PER_DEGREE}) + 2 * INT(py = {PIXELS_PER_DEGREE})"
+    forms = F.expr(f"bit_or(IF(dx = 0 AND dy = 0, 1 << ({form}), 0)) AS forms")
+    return (
+        surroundings(ground, 1, forms)
+        .withColumn("neighbours", F.expr("bit_count(mask) - 1"))
+        .where("forms != 0 AND neighbours > 0")
+        .withColumn("form", F.expr("explode(array(0, 1, 2, 3))"))
+        .where("bit_get(forms, form) = 1")
+        .selectExpr(
+            f"CAST(ux div {PIXELS_PER_DEGREE} AS INT) - (form & 1) AS tile_x",
+            f"CAST(uy div {PIXELS_PER_DEGREE} AS INT) - (form >> 1) AS tile_y",
+            f"ux - {PIXELS_PER_DEGREE} * tile_x AS px",
+            f"uy - {PIXELS_PER_DEGREE} * tile_y AS py",
+            "neighbours",
+        )
+    )
 
 
 def distance_buffer(pixels: DataFrame, reach: int) -> DataFrame:

@@ -39,6 +39,11 @@ def expand_tiles(tiles: DataFrame) -> DataFrame:
     return with_levels(tiles).withColumns({name: F.expr(f"{name} >> z") for name in TILE})
 
 
+def pyramid_addresses(pixels: DataFrame) -> DataFrame:
+    """The addresses, at all levels, of the tiles that some level-0 pixels fall in."""
+    return expand_tiles(pixels.select(*TILE).distinct()).select(*ADDRESS).distinct()
+
+
 def pyramid_blocks(
     pixels: DataFrame, levels: Sequence[int] = LEVELS, base: int = 0, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -63,11 +63,15 @@ def render_views(views: DataFrame, tiles: DataFrame) -> DataFrame:
     Tiles are cropped where they are joined, so only the blocks that a view shows are shuffled.
     """
     window = ["z", *CORNERS, "id_range"]
+    # Windows are tiny and their images large. Spark would drop a repartition by the whole window
+    # as redundant, and then merge the partitions by size.
+    spread = task_count(views.sparkSession), *CORNERS, "id_range"
     windows = (
         view_windows(views)
         .withColumn("id_range", F.expr(f"view_id >> {SHARED_ID_BITS}"))
         .groupBy(*window)
         .agg(F.expr("collect_set(view_id) AS view_ids"))
+        .repartition(*spread)
     )
     tile_bytes = f"{BYTES_PER_BLOCK} * (size(blocks) + 1)"
     sources = tiles.select(*ADDRESS, "blocks")
@@ -82,7 +86,7 @@ def render_views(views: DataFrame, tiles: DataFrame) -> DataFrame:
     """
     stitched = (
         joined.selectExpr(*window, "view_ids", f"{shown_blocks} AS pieces")
-        .repartition(task_count(views.sparkSession), *window)
+        .repartition(*spread)
         .groupBy(*window)
         .agg(F.expr("first(view_ids) AS ids"), F.expr("flatten(collect_list(pieces)) AS pieces"))
         .selectExpr("ids", "z", "pieces", "x1 - x0 + 1 AS width", "y1 - y0 + 1 AS height")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackatlas.functions.grid import LEVELS, TILE, TOP_LEVEL
 from trackatlas.functions.keys import FAMILY, QUALIFIER
 from trackatlas.operators.blocks import tile_pixels
-from trackatlas.operators.codec import compress_tiles, open_sound_tiles
+from trackatlas.operators.codec import compress_tiles, open_all_tiles
 from trackatlas.operators.lines import sift_lines
 from trackatlas.operators.pyramid import pyramid_tiles
 from trackatlas.operators.versions import map_tiles
@@ -84,7 +84,7 @@ def build_level_by_level(
     if done == len(LEVELS):
         return []
     if done:
-        last_level = open_sound_tiles(map_tiles(table.read(), level=done - 1))
+        last_level = open_all_tiles(map_tiles(table.read(), level=done - 1))
         tiles = pyramid_tiles(tile_pixels(last_level, TILE), LEVELS[done:], base=done - 1)
     else:
         tiles = pyramid_tiles(read_pixels(table.spark, input_path, quarantine_path))

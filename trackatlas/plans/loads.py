@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import ADDRESS, TILE
 from trackatlas.functions.keys import SLOT, is_well_formed, key_address
-from trackatlas.operators.blocks import distinct_pixels, gather_tiles, pack_pixels, tile_pixels
+from trackatlas.operators.blocks import gather_tiles, pack_pixels, tile_pixels, unpack_blocks
 from trackatlas.operators.changes import draw_into_store
 from trackatlas.operators.codec import compress_tiles, open_sound_tiles
 from trackatlas.operators.coverage import retract_files
@@ -52,7 +52,8 @@ def merge_points(table: TileTable, points: DataFrame) -> DataFrame:
 
     Returns those tiles' ``row_key``, whether each ``was_live``, and the pixels ``added``.
     """
-    changed = checkpoint(draw_into_store(distinct_pixels(locate_points(points)), table.read()))
+    pixels = unpack_blocks(checkpoint(pack_pixels(locate_points(points), TILE)))
+    changed = checkpoint(draw_into_store(pixels, table.read()))
     table.load(as_records(changed))
     return changed.drop("payload")
 

@@ -7,7 +7,7 @@ from trackatlas.operators.codec import IS_SOUND, inspect_tiles, open_sound_tiles
 from trackatlas.operators.points import parse_points, valid_fixes, valid_pixels
 from trackatlas.operators.versions import current_tiles, map_tiles
 from trackatlas.plans.loads import import_store
-from trackatlas.sources.tables import read_table
+from trackatlas.sources.tables import on_all_cores, read_table
 from trackatlas.sources.text import write_point_lines
 from trackatlas.sources.tile_table import TileTable
 
@@ -17,6 +17,11 @@ def line_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_points(read_table(spark, data_dir, "gps_lines"))
 
 
+def spread_line_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates of ``line_points``, on all cores even if the table is one small file."""
+    return parse_points(on_all_cores(read_table(spark, data_dir, "gps_lines").select("line")))
+
+
 def point_files(spark: SparkSession, data_dir: str, folder: str) -> str:
     """The path of ``gps_lines`` written out, unchanged, as text files under ``folder``."""
     return write_point_lines(read_table(spark, data_dir, "gps_lines"), f"{folder}/points")

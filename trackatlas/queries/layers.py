@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackatlas.functions.grid import TILE
 from trackatlas.operators import density, layers
-from trackatlas.operators.areas import points_in_areas, usable_areas
-from trackatlas.operators.blocks import distinct_pixels
+from trackatlas.operators.areas import area_pyramids, usable_areas
 from trackatlas.operators.codec import compress_tiles
-from trackatlas.operators.points import locate_points, points_on_globe
-from trackatlas.operators.pyramid import pyramid_tiles
+from trackatlas.operators.points import points_on_globe
 from trackatlas.operators.views import render_views
 from trackatlas.plans import exports
-from trackatlas.queries.inputs import line_points, live_tiles
+from trackatlas.queries.inputs import line_points, live_tiles, spread_line_points
 from trackatlas.sources.scratch import scratch_folder
 from trackatlas.sources.tables import read_table, write_table
 
@@ -58,10 +55,9 @@ def web_mercator_tiles(spark: SparkSession, data_dir: str, max_zoom: int = 12) -
 def extract_region_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one pyramid per region, in a folder of its own, from only the points inside it."""
     regions = usable_areas(read_table(spark, data_dir, "map_areas"), "region")
-    inside = points_in_areas(line_points(spark, data_dir).select("lat_e7", "lon_e7"), regions)
-    pixels = distinct_pixels(locate_points(inside), ["area_id", *TILE])
-    tiles = compress_tiles(pyramid_tiles(pixels, by=["area_id"]))
-    return _stored(tiles, "regions", "area_id").select("area_id", "row_key", "z", "lit", "raster_md5")
+    tiles = compress_tiles(area_pyramids(spread_line_points(spark, data_dir), regions))
+    stored = _stored(tiles, "regions", "area_id")
+    return stored.select("area_id", "row_key", "z", "lit", "raster_md5")
 
 
 def render_map_views(spark: SparkSession, data_dir: str) -> DataFrame:

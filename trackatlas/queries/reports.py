@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackatlas.operators import coverage, views
 from trackatlas.operators.areas import count_area_points, usable_areas
 from trackatlas.operators.quadtree import quadtree_leaves
-from trackatlas.queries.inputs import line_points, live_records
+from trackatlas.queries.inputs import line_points, live_records, spread_line_points
 from trackatlas.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def tile_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the points, cells and pixels within each usable polygon, its border included."""
     areas = usable_areas(read_table(spark, data_dir, "map_areas"))
-    return count_area_points(line_points(spark, data_dir), areas)
+    return count_area_points(spread_line_points(spark, data_dir), areas)
 
 
 def adaptive_quadtree(spark: SparkSession, data_dir: str, capacity: int = 500) -> DataFrame:

@@ -10,12 +10,12 @@ from trackatlas.functions.keys import key_address
 from trackatlas.operators.codec import inspect_tiles
 from trackatlas.queries.inputs import live_tiles, read_back
 from trackatlas.sources.scratch import checkpoint, scratch_folder
-from trackatlas.sources.tables import read_as, read_table
+from trackatlas.sources.tables import read_as, read_table, stream_table
 from trackatlas.sources.text import stream_point_lines
 from trackatlas.sources.tile_table import TileTable, tile_quarantine
 from trackatlas.streaming import feed, tiles
 from trackatlas.streaming.replay import replay
-from trackatlas.streaming.runner import BATCH_BYTES, Schedule, stream_table
+from trackatlas.streaming.runner import Schedule
 
 _ARRIVAL_TIMES = {"gps_feed": "received_at", "tile_staging": "staged_at"}
 
@@ -46,7 +46,7 @@ def stream_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = tiles.line_quarantine(spark, f"{folder}/quarantine")
 
     def start_job():
-        lines = stream_point_lines(spark, inbox, BATCH_BYTES)
+        lines = stream_point_lines(spark, inbox)
         return [tiles.start_drawing(lines, table, quarantine, schedule)]
 
     replay(

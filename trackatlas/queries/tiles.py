@@ -1,9 +1,11 @@
 """From pixels to tiles, levels and payloads, and back, one step at a time."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackatlas.functions.grid import ADDRESS, RASTER_BYTES, TILE
+from trackatlas.functions.grid import ADDRESS, RASTER_BYTES
 from trackatlas.functions.keys import SLOT, key_address, tile_key
 from trackatlas.operators import codec, pyramid
 from trackatlas.operators.blocks import distinct_pixels
@@ -21,9 +23,8 @@ def _finest_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every tile of the points' pyramid by its key, and parse the address back out of it."""
-    finest = locate_points(line_points(spark, data_dir)).select(*TILE).distinct()
-    keys = pyramid.expand_tiles(finest).distinct().select(tile_key().alias("row_key"))
-    return keys.withColumns(key_address())
+    addresses = pyramid.pyramid_addresses(locate_points(line_points(spark, data_dir)))
+    return addresses.select(tile_key().alias("row_key")).withColumns(key_address())
 
 
 def group_tile_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ def encode_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compress_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each level-0 tile into the zlib payload that the store holds."""
-    return codec.compress_tiles(_finest_tiles(spark, data_dir)).select(
+    """Turn each level-0 tile into a payload: its raster, compressed in one piece by zlib."""
+    return codec.compress_tiles(_finest_tiles(spark, data_dir), deflate=zlib.compress).select(
         "row_key", F.lit(RASTER_BYTES).alias("raw_bytes"), "lit", "raster_md5", "payload"
     )
 

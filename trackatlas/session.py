@@ -4,10 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream makes checkpoints in every batch, which Spark otherwise keeps for ever.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,11 +23,18 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a stage whose work far outweighs its input bytes.
 
     Adaptive execution sizes tasks by shuffled bytes. A tile of two kilobytes opens into a raster
     of 1.4 megabytes, so such stages would be packed into far too few tasks.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from trackatlas.session import is_local
 from trackatlas.sources.files import create_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="trackatlas-")
     if not in_use:

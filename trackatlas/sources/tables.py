@@ -39,6 +39,23 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def stream_table(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, with the layout of one of the input tables.
+
+    A batch takes all that has arrived, or the oldest files up to about ``batch_bytes``.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Before heavy work per row, deal out a table that is too small to give each core a split."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its content. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -10,10 +10,12 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr(*_LINE_COLUMNS)
 
 
-def stream_point_lines(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
-    """The lines of the files that arrive in a folder, about ``batch_bytes`` at a time."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return reader.text(folder).selectExpr(*_LINE_COLUMNS)
+def stream_point_lines(
+    spark: SparkSession, folder: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The lines of the files that arrive in a folder, at most about ``batch_bytes`` at a time."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.options(**limit).text(folder).selectExpr(*_LINE_COLUMNS)
 
 
 def write_point_lines(lines: DataFrame, path: str) -> str:

@@ -13,6 +13,7 @@ from trackatlas.functions.keys import tile_key
 from trackatlas.operators.matching import mark_shown
 from trackatlas.operators.points import locate_points, points_on_globe, quantize_points
 from trackatlas.sources.keyed_table import KeyedTable
+from trackatlas.sources.scratch import checkpoint
 from trackatlas.streaming.runner import Schedule, start, start_upserts
 
 BURST_GAP = "10 minutes"
@@ -65,7 +66,10 @@ def start_discovery(
     """
 
     def unknown_pixels(batch: DataFrame) -> DataFrame:
-        return mark_shown(batch, finest_tiles).where("NOT shown")
+        pixels = checkpoint(batch)
+        touched = F.broadcast(pixels.select(*TILE).distinct())
+        known = finest_tiles.join(touched, list(TILE), "left_semi")
+        return mark_shown(pixels, known).where("NOT shown")
 
     first_fixes = (
         locate_points(points_on_globe(feed))

@@ -19,7 +19,8 @@ def replay(
     """Deliver all rows, unchanged, in parts of about equal size, and run the job after each.
 
     ``arrival`` is an SQL expression for a whole number, never null, that orders the rows. The job
-    ends after every part and is started anew from its checkpoint for the next.
+    ends after every part and is started anew from its checkpoint for the next. Rows are in no
+    order within a part, so a job that needs them in order must take each part as one batch.
     """
     order = F.expr(arrival)
     shares = [part / deliveries for part in range(1, deliveries)]

@@ -10,11 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trackatlas.session import SHUFFLE_PARTITIONS, task_count
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
-from trackatlas.sources.tables import SCHEMAS
-
-# A backlog is worked off in batches of about this size.
-BATCH_BYTES = 256 * 1024**3
 
 # A stream takes these unless the session has its own values. They keep state off the heap, and
 # merge sessions before the shuffle.
@@ -43,19 +40,14 @@ class Schedule:
         return Schedule(f"{self.checkpoint_path}/{name}", self.interval)
 
 
-def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the layout of one of the input tables."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(folder)
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) -> StreamingQuery:
     """Start a stream on a schedule, leaving the session's settings as they were."""
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: task_count(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STREAM_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         return writer.trigger(**trigger).start(checkpointLocation=schedule.checkpoint_path)
     finally:
         for name in unset:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackatlas.functions.grid import ADDRESS, PIXEL, TILE
+from trackatlas.functions.grid import ADDRESS, PIXEL
 from trackatlas.functions.keys import key_address
 from trackatlas.operators.blocks import gather_tiles, pack_pixels
 from trackatlas.operators.changes import draw_into_store
 from trackatlas.operators.codec import IS_SOUND, compress_tiles, inspect_tiles
 from trackatlas.operators.lines import sift_lines
 from trackatlas.operators.points import locate_points, points_on_globe
-from trackatlas.operators.pyramid import expand_levels, expand_tiles
+from trackatlas.operators.pyramid import expand_levels, pyramid_addresses
 from trackatlas.operators.versions import AGE, current_tiles, screen_staged_tiles
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
 from trackatlas.sources.scratch import measured_checkpoint
@@ -124,7 +124,7 @@ class RecentMap:
             self.sightings.replace(_latest_sightings(everything), batch=mark)
 
     def _redraw(self, visits: DataFrame, cutoff: str, mark: BatchMark, notes: dict) -> None:
-        touched = expand_tiles(visits.select(*TILE)).select(*ADDRESS).distinct()
+        touched = pyramid_addresses(visits)
         stored = self.tiles.read().withColumns(key_address())
         fading = stored.where(f"oldest_pixel_at <= {cutoff}").select(*ADDRESS)
         stale = F.broadcast(touched.union(fading).distinct())
