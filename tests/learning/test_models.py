@@ -1,3 +1,4 @@
+import json
 import os
 import random
 
@@ -15,6 +16,10 @@ from trackatlas.sources.tables import read_table
 CELLS = "lat_q bigint, lon_q bigint"
 
 
+def _roc_area(folder) -> float:
+    return json.loads((folder / "quality.json").read_text())["roc_area"]
+
+
 def test_there_are_no_more_centres_than_places(spark):
     cells = [(900_000, 5), (900_000, -70_000), (10, 1_800_000), (10, -1_800_000), (0, 0), (0, 1)]
     centres = learn_centres(frame(spark, CELLS, cells), 16)
@@ -38,7 +43,7 @@ def test_centres_do_not_depend_on_the_partitioning(spark):
 def test_ties_count_half_toward_the_area_under_the_curve(spark):
     rows = [(0.9, True, 1), (0.5, True, 1), (0.5, False, 2), (0.1, False, 2)]
     report = logistic.quality(frame(spark, "score double, label boolean, weight int", rows))
-    assert_rows(report, [(2, 4, 7 / 8, 0.5, 1.0)])
+    assert report == dict(positives=2, negatives=4, roc_area=7 / 8, precision=0.5, recall=1)
 
 
 def test_held_out_verdicts_change_no_score_and_the_stored_model_agrees(spark, tmp_path):
@@ -48,8 +53,7 @@ def test_held_out_verdicts_change_no_score_and_the_stored_model_agrees(spark, tm
     flipped = labels.withColumn("is_noise", F.expr("is_noise != holdout")).repartition(3)
     train_noise_model(fixes, flipped, str(tmp_path / "flipped"))
     assert_rows(score_fixes(fixes, str(tmp_path / "flipped")), scores)
-    true, false = (spark.read.parquet(f"{tmp_path}/{n}/quality").first() for n in ("true", "flipped"))
-    assert true.roc_area > 0.85 and false.roc_area < 0.15
+    assert _roc_area(tmp_path / "true") > 0.85 and _roc_area(tmp_path / "flipped") < 0.15
 
 
 def test_pixels_taken_out_of_roads_are_found_again(spark, tmp_path):
@@ -62,4 +66,4 @@ def test_pixels_taken_out_of_roads_are_found_again(spark, tmp_path):
     gaps = predict_gaps(frame(spark, "ux int, uy int", roads - hidden), 0.5, str(tmp_path))
     found = set(rows_of(gaps.select("ux", "uy")))
     assert len(found & hidden) >= 0.7 * len(hidden) and len(found & hidden) >= 0.7 * len(found)
-    assert spark.read.parquet(f"{tmp_path}/quality").first().roc_area > 0.95
+    assert _roc_area(tmp_path) > 0.95

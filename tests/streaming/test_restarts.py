@@ -89,7 +89,8 @@ def test_an_earlier_finder_that_arrives_later_wins(spark, deliver, schedule, tmp
 
 
 def test_a_fix_repeated_in_a_later_batch_counts_once(spark, deliver, schedule, tmp_path):
-    table, aside = feed.activity_table(spark, str(tmp_path / "table")), str(tmp_path / "aside")
+    table = feed.activity_table(spark, str(tmp_path / "table"))
+    aside = feed.untimely_table(spark, str(tmp_path / "aside"))
     now = at(5, 7199)
     first = [(1, 8, now, now, *FAR), (2, 8, at(5, 3599), now, *HERE), (3, 8, at(1), now, *HERE)]
     for fixes in (first, [*first, (4, 8, at(5, 3599), now, *NEARBY)]):
@@ -97,7 +98,7 @@ def test_a_fix_repeated_in_a_later_batch_counts_once(spark, deliver, schedule, t
             query.awaitTermination()
     counts = table.read().select("hour_start", "fixes", "devices", "lit")
     assert_rows(counts, [(at(5), 2, 1, 2), (at(5, 3600), 1, 1, 1)])
-    assert_rows(spark.read.parquet(aside).select("point_id"), [(3,)])
+    assert_rows(aside.read().select("point_id"), [(3,)])
 
 
 def test_an_open_burst_that_goes_on_is_requested_once(spark, deliver, schedule, tmp_path):

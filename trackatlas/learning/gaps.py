@@ -70,7 +70,7 @@ FEATURES = (
 def predict_gaps(pixels: DataFrame, min_score: float, path: str) -> DataFrame:
     """The dark pixels near distinct ground pixels whose ``road_score`` reaches ``min_score``.
 
-    Writes the ``model`` under ``path``, and its ``quality`` on the held-out patches.
+    Writes the ``model`` under ``path``, and its ``quality.json`` on the held-out patches.
     """
     patch = f"xxhash64(ux >> {_HOLDOUT_PATCH_BITS}, uy >> {_HOLDOUT_PATCH_BITS})"
     squares = surroundings(pixels, REACH, offsets_mask("dx", "dy", REACH).alias("mirrored"))

@@ -1,16 +1,17 @@
 """Fitting, applying and judging a logistic regression on rows with an array of ``features``."""
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackatlas.sources.files import write_json
 from trackatlas.sources.scratch import checkpoint
-from trackatlas.sources.tables import write_table
 
 # Scores keep this many decimals. That hides the noise from summing floats in varying order, and
-# bounds the number of distinct scores that a quality report has to rank.
-SCORE_DECIMALS = 5
+# bounds the number of distinct scores that a quality report has to collect.
+SCORE_DECIMALS = 4
 
 
 def _fit(examples: DataFrame, feature_count: int, regularisation: float) -> LogisticRegressionModel:
@@ -34,13 +35,13 @@ def train(
 ) -> LogisticRegressionModel:
     """Fit to the examples that are not ``holdout``, and judge the fit on those that are.
 
-    Writes the ``model`` and its ``quality`` under ``path``.
+    Writes the ``model`` and its ``quality.json`` under ``path``.
     """
     examples = checkpoint(examples)
     model = _fit(examples.where("NOT holdout"), feature_count, regularisation)
     model.save(f"{path}/model")
     held_out = examples.where("holdout").withColumn("score", score(model))
-    write_table(quality(held_out), f"{path}/quality")
+    write_json(examples.sparkSession, f"{path}/quality.json", quality(held_out), path)
     return model
 
 
@@ -57,21 +58,20 @@ def score(model: LogisticRegressionModel) -> Column:
     return F.expr(f"rint(1e{SCORE_DECIMALS} / (1 + exp(-({margin})))) / 1e{SCORE_DECIMALS}")
 
 
-def quality(scored: DataFrame) -> DataFrame:
-    """One row that judges ``score`` against ``label``.
+def quality(scored: DataFrame) -> dict[str, float | None]:
+    """Judge ``score`` against ``label``: the area under the ROC curve, precision and recall.
 
-    It has the area under the ROC curve, and the precision and recall at 0.5, each null if undefined.
+    The last two are taken at a score of 0.5. A measure that the rows do not define is ``None``.
     """
     histogram = scored.groupBy("score").agg(
-        F.expr("sum(IF(label, weight, 0)) AS positives"),
-        F.expr("sum(IF(label, 0, weight)) AS negatives"),
-    )
-    beaten = F.sum("negatives").over(Window.orderBy("score")) - F.col("negatives") / 2
-    found = "sum(IF(score >= 0.5, positives, 0))"
-    return histogram.withColumn("beaten", beaten).selectExpr(
-        "coalesce(sum(positives), 0) AS positives",
-        "coalesce(sum(negatives), 0) AS negatives",
-        "try_divide(sum(positives * beaten), 1D * sum(positives) * sum(negatives)) AS roc_area",
-        f"try_divide({found}, sum(IF(score >= 0.5, positives + negatives, 0))) AS precision",
-        f"try_divide({found}, sum(positives)) AS recall",
+        F.expr("sum(IF(label, weight, 0))"), F.expr("sum(IF(label, 0, weight))")
     )
+    scores, positives, negatives = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
+    beaten, flagged = negatives.cumsum() - negatives / 2, scores >= 0.5
+    ratios = {
+        "roc_area": (positives @ beaten, positives.sum() * negatives.sum()),
+        "precision": (positives @ flagged, (positives + negatives) @ flagged),
+        "recall": (positives @ flagged, positives.sum()),
+    }
+    counts = {"positives": int(positives.sum()), "negatives": int(negatives.sum())}
+    return counts | {name: part / whole if whole else None for name, (part, whole) in ratios.items()}

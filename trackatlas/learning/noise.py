@@ -75,7 +75,7 @@ def _scores(described: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 def train_noise_model(fixes: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     """Learn from the labels that are not held out, and return the score of every fix.
 
-    Writes the ``model`` under ``path``, and its ``quality`` on the held-out labels.
+    Writes the ``model`` under ``path``, and its ``quality.json`` on the held-out labels.
     """
     described = checkpoint(describe_fixes(fixes))
     decided = labels.selectExpr("point_id", "holdout", "is_noise AS label", "1 AS weight").dropna()

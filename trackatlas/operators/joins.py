@@ -41,13 +41,13 @@ def salted_join(
 ) -> DataFrame:
     """Join, cutting the rows of each hot key into parts that each meet a copy of its facts.
 
-    A part has at most ``rows_per_salt`` rows, and no more than one task's even share of them all.
+    A part has at most ``rows_per_salt`` rows, and at most a quarter of one task's even share.
     """
     # The checkpoint saves computing the rows twice, and fixes their order: a task that is run
     # again gives every row the same salt.
     rows, measured = measured_checkpoint(rows, total=F.count("*"))
     tasks = task_count(rows.sparkSession)
-    part_size = min(rows_per_salt, measured["total"] // tasks + 1)
+    part_size = min(rows_per_salt, measured["total"] // (4 * tasks) + 1)
     hot_keys = F.broadcast(
         rows.groupBy(*on)
         .agg(F.expr(f"ceil(count(*) / {part_size}) AS salts"))

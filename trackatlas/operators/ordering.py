@@ -20,6 +20,11 @@ def cut_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranged.withColumn("slice", F.spark_partition_id())
 
 
+def _by_slice(rows: DataFrame) -> DataFrame:
+    """One task per slice. Hashing the slice numbers would give some tasks several, others none."""
+    return rows.repartitionById(task_count(rows.sparkSession), "slice")
+
+
 def with_adjacent_rows(
     sliced: DataFrame,
     group: str,
@@ -49,7 +54,7 @@ def with_adjacent_rows(
         F.lag("tail").over(across).alias("row_before"),
         F.lead("head").over(across).alias("row_after"),
     )
-    return sliced.join(beyond, [group, "slice"]).select(
+    return _by_slice(sliced).join(_by_slice(beyond), [group, "slice"]).select(
         *(name for name in sliced.columns if name != "slice"),
         (F.col("rows_before") + F.row_number().over(within)).alias("position"),
         F.coalesce(F.lag(back).over(within), "row_before").alias("previous"),
@@ -70,4 +75,4 @@ def with_running_total(sliced: DataFrame, order: Sequence[str], amount: str) ->
         "running_total": start + F.sum(amount).over(within),
         "grand_total": F.lit(starts[-1]).cast("bigint"),
     }
-    return sliced.withColumns(totals).drop("slice")
+    return _by_slice(sliced).withColumns(totals).drop("slice")

@@ -90,9 +90,10 @@ def stream_tile_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count fixes, devices and pixels per tile and hour; late or misdated fixes go aside."""
     folder = scratch_folder(spark, "activity")
     table = feed.activity_table(spark, f"{folder}/table")
+    untimely = feed.untimely_table(spark, f"{folder}/untimely")
 
     def start_job(fixes, schedule):
-        return feed.start_activity_counts(fixes, table, f"{folder}/untimely", schedule)
+        return feed.start_activity_counts(fixes, table, untimely, schedule)
 
     _replay_table(spark, data_dir, "gps_feed", folder, start_job)
     return table.read().drop("version")

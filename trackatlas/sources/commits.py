@@ -1,7 +1,5 @@
 """Numbered commit records, which make finished output visible in a single step."""
 
-import json
-
 from pyspark.sql import SparkSession
 
 from trackatlas.sources import files
@@ -24,12 +22,11 @@ class CommitLog:
 
     def read(self, number: int) -> dict:
         """One record. Number 0 stands for the time before any commit and is empty."""
-        return json.loads(files.read_text(self._spark, self._path(number))) if number else {}
+        return files.read_json(self._spark, self._path(number)) if number else {}
 
     def write(self, number: int, record: dict) -> None:
         """Add a record. Raises ``FileExistsError`` if another writer took the number first."""
-        drafts = f"{self._folder}/_drafts"
-        files.create_text(self._spark, self._path(number), json.dumps(record), drafts)
+        files.write_json(self._spark, self._path(number), record, f"{self._folder}/_drafts")
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/_commits/{number:010d}.json"

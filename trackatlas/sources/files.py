@@ -1,5 +1,6 @@
 """Small files and folders on any file system that the cluster's Hadoop client can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,23 +28,23 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The content of a small JSON file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str, draft_folder: str) -> None:
+def write_json(spark: SparkSession, path: str, content: dict, draft_folder: str) -> None:
     """Make a small file appear whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{draft_folder}/{unique_name('draft')}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(content).encode())
     finally:
         stream.close()
     system.mkdirs(location.getParent())

@@ -1,7 +1,7 @@
 """Stateful streams over the live feed of fixes.
 
-State is keyed by cell, pixel or fix, or is combined in each task before it is keyed by tile, so a
-crowded tile never sends its raw rows to one place.
+All state is kept by aggregations, which combine rows in each task before they shuffle. Streaming
+``dropDuplicates`` does not, and would send every message of a stuck receiver to one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ from trackatlas.functions.keys import tile_key
 from trackatlas.operators.matching import mark_shown
 from trackatlas.operators.points import locate_points, points_on_globe, quantize_points
 from trackatlas.sources.keyed_table import KeyedTable
-from trackatlas.sources.scratch import checkpoint
+from trackatlas.sources.scratch import checkpoint, measured_checkpoint
+from trackatlas.sources.tables import SCHEMAS
 from trackatlas.streaming.runner import Schedule, start, start_upserts
 
 BURST_GAP = "10 minutes"
@@ -27,6 +28,7 @@ _IS_TIMELY = (
     f"BETWEEN 0 AND {_HOUR_SECONDS * 1_000_000}, false)"
 )
 _PIXEL_INDEX = f"px + {TILE_SIZE} * py"
+_COUNTED = {"fixes": "point_id", "devices": "device_id", "lit": f"BIGINT({_PIXEL_INDEX})"}
 
 
 def cell_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -86,40 +88,52 @@ def activity_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, [*TILE, "hour_start"])
 
 
-def start_activity_counts(
-    feed: DataFrame, table: KeyedTable, untimely_path: str, schedule: Schedule
-) -> list[StreamingQuery]:
-    """Count fixes, devices and pixels per tile and UTC hour; set untimely fixes aside.
+def untimely_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of fixes that came late or carry a wrong clock."""
+    return KeyedTable(spark, path, SCHEMAS["gps_feed"], ["point_id"])
 
-    A fix is timely if it was received within the hour after its own time. Streams cannot count
-    distinct values directly, so each fix yields one mention per thing to count, repeated mentions
-    are dropped, and the rest are added up.
-    """
-    fixes = points_on_globe(feed)
+
+def _first_mentions(fixes: DataFrame) -> DataFrame:
+    """Each fix, device and pixel once per tile and hour, in the batch that first has it."""
     hour = f"timestamp_seconds(floor(unix_seconds(fixed_at) / {_HOUR_SECONDS}) * {_HOUR_SECONDS})"
-    counted = {"fixes": "point_id", "devices": "device_id", "lit": f"BIGINT({_PIXEL_INDEX})"}
-    mentions = ", ".join(f"'{name}', {value}" for name, value in counted.items())
-    counts = (
-        locate_points(fixes.where(_IS_TIMELY))
+    mentions = ", ".join(f"'{name}', {value}" for name, value in _COUNTED.items())
+    return (
+        locate_points(fixes)
         .selectExpr(*TILE, f"{hour} AS hour_start", f"stack(3, {mentions}) AS (measure, value)")
         .where("value IS NOT NULL")
         # An hour's last timely fix is received two hours after that hour began.
         .withWatermark("hour_start", f"{120 + LOG_DISORDER_MINUTES} minutes")
-        .dropDuplicates()
-        .groupBy(*TILE, "hour_start")
-        .agg(*(F.expr(f"count_if(measure = '{name}') AS {name}") for name in counted))
+        # In a stream this is the time of the batch, and stays the same if the batch is run again.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*TILE, "hour_start", "measure", "value")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+        .where("is_first")
     )
-    untimely = _once_each(fixes.where(f"NOT {_IS_TIMELY}"))
-    set_aside = untimely.writeStream.format("parquet").option("path", untimely_path)
-    return [
-        start_upserts(counts, table, schedule.part("counts")),
-        start(feed.sparkSession, set_aside, schedule.part("untimely")),
-    ]
 
 
-def _once_each(fixes: DataFrame) -> DataFrame:
-    watermarked = fixes.withWatermark("received_at", f"{LOG_DISORDER_MINUTES} minutes")
-    return watermarked.dropDuplicates(["point_id", "received_at"])
+def start_activity_counts(
+    feed: DataFrame, table: KeyedTable, untimely: KeyedTable, schedule: Schedule
+) -> list[StreamingQuery]:
+    """Count distinct fixes, devices and pixels per tile and UTC hour; set untimely fixes aside.
+
+    A fix is timely if it was received within the hour after its own time.
+    """
+
+    def new_totals(mentions: DataFrame) -> DataFrame:
+        counts = [F.expr(f"count_if(measure = '{name}') AS new_{name}") for name in _COUNTED]
+        new, hours = measured_checkpoint(
+            mentions.groupBy(*table.key).agg(*counts), first=F.expr("min(unix_seconds(hour_start))")
+        )
+        old = table.read().where(F.col("hour_start") >= F.timestamp_seconds(F.lit(hours["first"])))
+        totals = [f"new_{name} + coalesce({name}, 0) AS {name}" for name in _COUNTED]
+        return new.join(old, table.key, "left").selectExpr(*table.key, *totals)
+
+    fixes = points_on_globe(feed)
+    timely, others = _first_mentions(fixes.where(_IS_TIMELY)), fixes.where(f"NOT {_IS_TIMELY}")
+    return [
+        start_upserts(timely, table, schedule.part("counts"), prepare=new_totals),
+        start_upserts(others, untimely, schedule.part("untimely"), prepare=lambda b: b.distinct()),
+    ]
 
 
 def redraw_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -137,9 +151,11 @@ def _keyed_fixes(feed: DataFrame) -> DataFrame:
 
 
 def _bursts(fixes: DataFrame, is_open: bool) -> DataFrame:
-    # A burst's set of pixels cannot outgrow its tile.
+    """Take each fix once, then group it. A burst's set of pixels cannot outgrow its tile."""
     return (
-        _once_each(fixes)
+        fixes.withWatermark("received_at", f"{LOG_DISORDER_MINUTES} minutes")
+        .groupBy("point_id", "received_at", "row_key", "idx")
+        .count()
         .groupBy("row_key", F.session_window("received_at", BURST_GAP))
         .agg(
             F.expr("min(received_at) AS first_received_at"),
