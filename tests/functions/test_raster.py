@@ -56,3 +56,11 @@ def test_png_decodes_only_if_whole():
     for length in range(len(content)):
         with pytest.raises(ValueError):
             decode_png(content[:length])
+
+
+def test_another_decoder_reads_the_same_png(spark):
+    image = np.random.default_rng(1).integers(0, 2, (5, 11), np.uint8)
+    java = spark._jvm
+    decoded = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(encode_png(image)))
+    colours = [[decoded.getRGB(x, y) & 0xFFFFFF for x in range(11)] for y in range(5)]
+    assert np.array_equal(colours, image.astype(int) * 0xFFFFFF)

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from tests import plain
 
 BIG = 9_000_000_000_000
+STUCK_CLOCK = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def at(day: int, seconds: float = 0) -> datetime:
@@ -36,18 +37,21 @@ def damaged_payloads() -> list[tuple[str, bytes | None]]:
 
 
 def gps_lines() -> list[tuple]:
-    spellings = ["1,2", "+1,-2", "1,2,x", "1,2,", "-0,+0", "0" * 40 + "7000,5000", "1,2," + "é" * 9000]
+    spellings = ["1,2", "+1,-2", "1,2,x", "1,2,", "-0,+0"]
+    spellings += ["0" * 40 + "7000,5000", "1,2," + "é" * 9000]
     broken = ["", " 1,2", "1, 2", "1,2 ", "1.5,2", "1", "1,", "lat,lon", "−1,2", "١,٢", '"1","2"']
-    broken += ["1,2 ", "1,2\x85", "1\t,2", "9223372036854775808,0", "0,-9223372036854775808"]
+    broken += ["1,2\u2028", "1,2\x85", "1\t,2", "9223372036854775808,0", "0,-9223372036854775808"]
     broken += ["900000001,0", "0,-1800000001", "99999999999999999999,x"]
-    extremes = [(lat * 10**7, lon * 10**7) for lat in (-90, 0, 45, 90) for lon in (-180, -1, 0, 180)]
+    extremes = [(y * 10**7, x * 10**7) for y in (-90, 0, 45, 90) for x in (-180, -1, 0, 180)]
     extremes += [(999, -999), (1000, -1000), (-5_000_000, 1_001_000_000), (3_000_000, 7_000_000)]
     extremes += [(sign * lat, 5) for sign in (1, -1) for lat in (850_511_287, 850_511_288)]
     on_area_borders = [(lat, lon) for lat in range(-2000, 12001, 1000) for lon in (0, 4000, 10000)]
-    stuck = [(200_000_000, 200_000_000)] * 600 + [(200_001_000, 200_002_000), (200_001_000, 200_001_000)]
+    stuck = [(200_000_000, 200_000_000)] * 600
+    stuck += [(200_001_000, 200_002_000), (200_001_000, 200_001_000)]
     track = [(100_000_000 + 900 * i, 9_000_000 + 1100 * i) for i in range(1500)]
     files = [spellings, broken, extremes, on_area_borders, stuck]
-    files += [track, track[::-1], track[:1290], track[:700], [(5, 5)], [(6, 6)], [(7, 7), (7, 7000)]]
+    files += [track, track[::-1], track[:1290], track[:700]]
+    files += [[(5, 5)], [(6, 6)], [(7, 7), (7, 7000)]]
     return [
         (BIG + number, 3 * line_no, line if isinstance(line, str) else f"{line[0]},{line[1]}")
         for number, lines in enumerate(files)
@@ -74,17 +78,17 @@ def gps_feed() -> list[tuple]:
         *((BIG, at(5, t), at(5, t), lat, lon + 9000 * t) for t in (0, 600, 600, 1200, 1801)),
         *((BIG + 1, at(6, t), at(6, noon), lat, lon) for t in (noon + 1, noon, noon - 3600)),
         (BIG + 1, at(6, noon - 3600.001), at(6, noon), lat, lon),
-        *((BIG + 2, at(7, t), at(7, 200), lat + up, lon - 2 * up) for t, up in ((0, 0), (60, 25000))),
+        *((BIG + 2, at(7, t), at(7, 200), lat + d, lon - 2 * d) for t, d in ((0, 0), (60, 25000))),
         *((BIG + 2, at(7, t), at(7, 200), lat - 50000, lon + 8400 * t) for t in (120.5, 121, 141)),
-        *((BIG + 3, at(1, -1709251200), at(8, t), lat + 9000 * t, lon) for t in range(40)),
-        *((BIG + 4, at(9, t), at(9, t), 0, side * 1_800_000_000) for t, side in enumerate((0, 1, -1))),
+        *((BIG + 3, STUCK_CLOCK, at(8, t), lat + 9000 * t, lon) for t in range(40)),
+        *((BIG + 4, at(9, t), at(9, t), 0, (0, 1, -1)[t] * 1_800_000_000) for t in range(3)),
         *((device, at(28, 5), at(28, 9), -900_000_000, 0) for device in (None, 7, 8, 9)),
         *((BIG + 5, at(22, t), at(28), -lat, lon + 90000 * t) for t in (-1, 0, 1)),
         (BIG + 5, None, at(29), lat, -lon),
         (BIG + 5, at(30), at(30), None, lon),
         (BIG + 5, at(30), at(30), 900_000_001, -(2**63)),
     ]
-    rows = [(BIG + i, *fix[:3], fix[3], int(fix[4])) for i, fix in enumerate(fixes)]
+    rows = [(BIG + number, *fix) for number, fix in enumerate(fixes)]
     return rows + rows[:12]
 
 
@@ -106,12 +110,13 @@ def base_pixels() -> list[tuple]:
 def tile_store() -> list[tuple]:
     corners = [(0, 0), (1200, 0), (0, 1200), (1200, 1200)]
     block = [(x, y) for x in range(20) for y in range(20)]
+    equally_near = [(594, 592), (606, 592), (610, 600), (650, 600)]
     tiles = [
         *((key, BIG, at(2), plain.payload(corners)) for key in ("0-0-0", "360-181-0", "180-90-0")),
         ("180-91-0", BIG, at(2), plain.payload(block, level=0)),
         ("90-45-1", BIG, at(2), plain.payload([(0, 600)])),
-        ("220-60-0", BIG, at(2), plain.payload([(594, 592), (606, 592), (610, 600), (650, 600)])),
-        ("110-30-1", BIG, at(2), plain.payload([(297, 296), (303, 296), (305, 300), (325, 300)], 9)),
+        ("220-60-0", BIG, at(2), plain.payload(equally_near)),
+        ("110-30-1", BIG, at(2), plain.payload(plain.halve(equally_near), level=9)),
         *(("1-0-8", BIG - n, at(29), plain.payload(block[n : 3 * n])) for n in range(1, 20)),
         ("5-5-1", BIG + 1, at(3), plain.payload(block)),
         ("5-5-1", BIG + 2, at(19), plain.payload(corners)),

@@ -8,18 +8,17 @@ from trackatlas.operators.sketches import estimate_hot_cells, estimate_tile_cell
 
 @pytest.mark.parametrize("is_hot", ["id < 2000", "id >= 198000", "id % 100 = 0"])
 def test_a_hot_cell_is_found_wherever_its_points_stand(spark, is_hot):
-    points = spark.range(200_000, numPartitions=2).selectExpr(
-        "-5000L AS lat_e7", f"CASE WHEN {is_hot} THEN -7000 WHEN id % 250 = 1 THEN -9000 ELSE 1000 * id END AS lon_e7"
-    )
+    longitude = f"CASE WHEN {is_hot} THEN -7000 WHEN id % 250 = 1 THEN -9000 ELSE 1000 * id END"
+    rows = spark.range(200_000, numPartitions=2)
+    points = rows.selectExpr("-5000L AS lat_e7", f"{longitude} AS lon_e7")
     [(lat_q, lon_q, estimate)] = rows_of(estimate_hot_cells(points, share=0.01))
     assert (lat_q, lon_q) == (-5, -7) and 1750 <= estimate <= 2000
 
 
 def test_sketches_stay_small_and_count_shared_cells_once(spark):
     def cells(source: str, first: int):
-        return spark.range(first, first + 200_000).selectExpr(
-            f"'{source}' AS source", "1000 * (1 + id div 500) AS lat_e7", "1000 * (id % 500) AS lon_e7"
-        )
+        place = "1000 * (1 + id div 500) AS lat_e7", "1000 * (id % 500) AS lon_e7"
+        return spark.range(first, first + 200_000).selectExpr(f"'{source}' AS source", *place)
 
     sketches = sketch_tile_cells(cells("old", 0)).union(sketch_tile_cells(cells("new", 100_000)))
     assert sketches.where("length(sketch) > 17000").isEmpty()
@@ -41,10 +40,11 @@ def test_files_cut_short_are_paired_with_every_copy_of_their_source(spark):
     # Each of 30 tracks, some longer than a sketch, comes whole twice, cut to 80% and cut to 45%.
     points = (
         spark.range(120)
-        .selectExpr("id AS file_id", "id div 4 + 1 AS track", "array(100, 100, 80, 45)[id % 4] AS part")
-        .selectExpr("*", "explode(sequence(1, track * part)) AS step")
+        .selectExpr("id AS file_id", "id div 4 + 1 AS track")
+        .selectExpr("*", "explode(sequence(1, track * array(100, 100, 80, 45)[file_id % 4])) step")
         .selectExpr("file_id", "1000 * track AS lat_e7", "1000 * step AS lon_e7")
     )
-    pairs = similar_files(points, 0.7).selectExpr("file_a", "file_b", "INT(10 * similarity_estimate + 0.5)")
+    similar = similar_files(points, 0.7)
+    pairs = similar.selectExpr("file_a", "file_b", "INT(10 * similarity_estimate + 0.5)")
     tenths = {(0, 1): 10, (0, 2): 8, (1, 2): 8}
     assert_rows(pairs, [(n + a, n + b, tenths[a, b]) for n in range(0, 120, 4) for a, b in tenths])

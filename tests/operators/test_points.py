@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.helpers import assert_rows, frame
-from trackatlas.operators.points import judge_lines, parse_points
+from trackatlas.operators.points import check_lines, parse_points
 
 # The broken lines are made up for the test.
 VERDICTS = [
@@ -19,7 +19,7 @@ VERDICTS = [
 
 
 def test_each_line_gets_its_first_fault(spark):
-    assert_rows(judge_lines(frame(spark, "line string", [v[:1] for v in VERDICTS])), VERDICTS)
+    assert_rows(check_lines(frame(spark, "line string", [v[:1] for v in VERDICTS])), VERDICTS)
 
 
 def test_lenient_parsing_keeps_only_valid_lines(spark):

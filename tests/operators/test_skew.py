@@ -49,7 +49,8 @@ def test_adjacent_rows_are_found_across_slices_some_of_them_empty(rows):
     assert _largest_share(sliced, F.col("slice")) < 0.4
     kept = sliced.where("slice != 1")
     whole = Window.partitionBy("key").orderBy("id")
-    expected = kept.select("id", *(f.over(whole) for f in (F.row_number(), F.lag("id"), F.lead("id"))))
+    functions = F.row_number(), F.lag("id"), F.lead("id")
+    expected = kept.select("id", *(function.over(whole) for function in functions))
     chained = with_adjacent_rows(kept, "key", ["id"], ["id"], ["id"])
     found = chained.selectExpr("id", "position", "previous.id AS before", "next.id AS after")
     assert_rows(found, rows_of(expected))

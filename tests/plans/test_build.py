@@ -27,7 +27,7 @@ def job(spark, tmp_path):
 
 def test_a_strict_build_stops_before_it_writes_anything(job, tmp_path):
     (job.points / "bad.txt").write_text("1,2\nlat,lon\n")
-    with pytest.raises(InvalidLineError, match="malformed line in .*bad.txt: 'lat,lon'"):
+    with pytest.raises(InvalidLineError, match="not a point: .*bad.txt.*lat,lon"):
         build_tile_store(job.table, *job.paths)
     assert list(tmp_path.iterdir()) == [job.points]
 
@@ -38,7 +38,8 @@ def test_a_lenient_build_quarantines_and_can_be_repeated(spark, job, tmp_path):
         build_tile_store(job.table, *job.paths, str(tmp_path / attempt))
         assert stored_pixels(job.table) == PYRAMID
     quarantine = spark.read.parquet(str(tmp_path / "first")).where("source_file LIKE '%/bad.txt'")
-    assert_rows(quarantine.drop("source_file"), [("", "malformed", 2), ("910000000,0", "off_globe", 1)])
+    expected = [("", "malformed", 2), ("910000000,0", "off_globe", 1)]
+    assert_rows(quarantine.drop("source_file"), expected)
 
 
 def test_the_command_line_passes_its_options_on(spark, job):
@@ -71,7 +72,8 @@ def test_the_files_of_a_level_are_sorted_and_do_not_overlap(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     keys = sorted(f"{x}-{y}-0" for x in range(1, 120) for y in (5, 46, 100))
-    tiles = frame(session, "z int, row_key string, payload binary", [(0, k, b"") for k in keys[::-1]])
+    backwards = [(0, key, b"") for key in reversed(keys)]
+    tiles = frame(session, "z int, row_key string, payload binary", backwards)
     write_levels(as_records(tiles), str(tmp_path / "levels"))
     files = sorted((tmp_path / "levels" / "z=0").glob("*.parquet"))
     assert len(files) > 1

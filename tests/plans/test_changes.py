@@ -50,7 +50,8 @@ def test_publishing_twice_equals_publishing_once(spark, table, tmp_path):
         cli.main(["publish", *paths], spark)
         states.append(sorted(rows_of(table.read().drop("version"))))
     assert states[0] == states[1] and stored_pixels(table)[180, 91, 0] == OTHER
-    reasons = tile_quarantine(spark, str(tmp_path / "quarantine")).read().select("row_key", "reason")
+    quarantine = tile_quarantine(spark, str(tmp_path / "quarantine"))
+    reasons = quarantine.read().select("row_key", "reason")
     assert_rows(reasons, [("180-91-0", "corrupt"), ("1-1-9", "bad_key")])
 
 
@@ -73,7 +74,8 @@ def test_a_finished_load_needs_nothing_more(spark, tmp_path):
 def test_a_repair_touches_only_wrong_tiles_and_a_second_one_none(table):
     finest = plain.to_world((180, 91, 0), ORIGIN | DOT) | plain.to_world((9, 0, 0), DOT)
     upkeep.repair_pyramid(table)
-    assert {k: pixels for k, pixels in stored_pixels(table).items() if pixels} == plain.pyramid(finest)
+    live = {address: pixels for address, pixels in stored_pixels(table).items() if pixels}
+    assert live == plain.pyramid(finest)
     assert _written_by_last_commit(table).isdisjoint({"180-91-0", "9-0-0", "90-45-1"})
     assert_rows(upkeep.repair_pyramid(table).select("outcome").distinct(), [("kept",)])
 

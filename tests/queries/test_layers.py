@@ -87,10 +87,10 @@ def test_extract_region_tiles(run, tables):
 
 
 def test_render_map_views(run, tables):
-    levels = [np.array(list(plain.level_world(tables.live, z)), int).reshape(-1, 2) for z in range(9)]
+    levels = [np.array(list(plain.level_world(tables.live, z)), int) for z in range(9)]
     expected = []
     for view in tables.views:
-        moved = levels[view.z] - (view.left, view.top)
+        moved = levels[view.z].reshape(-1, 2) - (view.left, view.top)
         shown = moved[((moved >= 0) & (moved < (view.width, view.height))).all(axis=1)].tolist()
         image = plain.raster(shown, view.width, view.height)
         expected.append((view.view_id, view.z, len(shown), plain.md5(image)))

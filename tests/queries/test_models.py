@@ -1,4 +1,4 @@
-"""The learnt models, judged in plain numpy."""
+"""The learnt models, checked in plain numpy."""
 
 import numpy as np
 import pytest

@@ -38,7 +38,7 @@ def test_the_range_check_on_fixes_reaches_the_scan(run):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("build_pyramid", 2), ("despeckle_pixels", 2), ("distance_to_tracks", 2), ("smooth_density", 3)],
+    dict(build_pyramid=2, despeckle_pixels=2, distance_to_tracks=2, smooth_density=3).items(),
 )
 def test_levels_and_neighbourhoods_add_one_shuffle_in_all(run, name, shuffles):
     assert _shuffles(physical_plan(run(name))) == shuffles

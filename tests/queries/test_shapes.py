@@ -50,9 +50,11 @@ def _enclosed(ring: list[tuple[int, int]]) -> set:
     for (xa, ya), (xb, yb) in zip(ring, ring[1:]):
         assert (xa == xb) != (ya == yb)
         length = abs(xb - xa + yb - ya)
-        path += [(xa + i * (xb - xa) // length, ya + i * (yb - ya) // length) for i in range(length)]
+        dx, dy = (xb - xa) // length, (yb - ya) // length
+        path += [(xa + step * dx, ya + step * dy) for step in range(length)]
     assert ring[0] == ring[-1] and len(set(path)) == len(path)
-    walls = sorted((min(a[1], b[1]), a[0]) for a, b in zip(path, path[1:] + path[:1]) if a[0] == b[0])
+    steps = zip(path, path[1:] + path[:1])
+    walls = sorted((min(ya, yb), xa) for (xa, ya), (xb, yb) in steps if xa == xb)
     return {(x, y) for (y, a), (_, b) in zip(walls[::2], walls[1::2]) for x in range(a, b)}
 
 
@@ -86,7 +88,8 @@ def test_road_graph_is_consistent_and_stays_on_the_tracks(run, tables):
     assert len({edge.edge_id for edge in edges}) == len(edges)
     degrees = Counter(node for edge in edges for node in (edge.from_node, edge.to_node))
     for edge in edges:
-        assert (edge.from_degree, edge.to_degree) == (degrees[edge.from_node], degrees[edge.to_node])
+        assert edge.from_degree == degrees[edge.from_node]
+        assert edge.to_degree == degrees[edge.to_node]
         line = _points(re.fullmatch(r"LINESTRING \((.*)\)", edge.line_wkt)[1], float)
         assert 2 <= len(line) == edge.vertices <= edge.steps + 1
         assert 0 <= edge.length_m <= 132 * edge.steps

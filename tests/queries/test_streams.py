@@ -21,7 +21,9 @@ def test_stream_publish_tiles(run, tables):
         (row.row_key, origin, row.load_id, row.age[0], plain.md5(row.payload))
         for origin, row in held.values()
     ]
-    schema = "row_key string, origin string, load_id bigint, written_at timestamp, payload_md5 string"
+    schema = (
+        "row_key string, origin string, load_id bigint, written_at timestamp, payload_md5 string"
+    )
     assert_rows(run("stream_publish_tiles"), expected, schema)
 
 

@@ -30,7 +30,8 @@ def test_check_pyramid_levels(run, tables):
             below = [(2 * at[0] + dx, 2 * at[1] + dy, z - 1) for dx in (0, 1) for dy in (0, 1)]
             wanted, stored = implied.get(at, set()), tables.live.get(at, set())
             counts = map(len, (wanted, stored, wanted - stored, stored - wanted))
-            expected.append((key(at), z, len(below & tables.live.keys()), *counts, wanted == stored))
+            children = sum(child in tables.live for child in below)
+            expected.append((key(at), z, children, *counts, wanted == stored))
     schema = (
         "row_key string, z int, children int, expected_lit bigint, stored_lit bigint, "
         "missing_lit bigint, extra_lit bigint, consistent boolean"

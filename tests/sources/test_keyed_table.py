@@ -25,7 +25,8 @@ def test_upserts_and_deletes_leave_earlier_versions_readable(spark, table):
 
 
 def test_a_failed_commit_shows_nothing_and_blocks_nothing(spark, table):
-    doomed = spark.range(8).selectExpr("STRING(id) AS name", "IF(id < 7, 1, raise_error('no')) AS value")
+    value = "IF(id < 7, 1, raise_error('made-up failure')) AS value"
+    doomed = spark.range(8).selectExpr("STRING(id) AS name", value)
     with pytest.raises(PySparkException):
         table.upsert(doomed, notes={"done": True})
     assert (table.version(), table.notes()) == (0, {})

@@ -44,9 +44,10 @@ def _crash_after_first_commit(start) -> None:
         write(log, number, record)
         raise RuntimeError("made-up crash")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CommitLog, "write", write_and_crash)
-        start().awaitTermination()
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            start().awaitTermination()
 
 
 def _pyramid(*points) -> dict:
@@ -71,11 +72,12 @@ def test_drawing_survives_a_crash_between_its_two_commits(spark, schedule, tmp_p
     assert_rows(quarantine.read().select("line", "copies"), [("lat,lon", 1)])
 
 
-def test_cells_keep_their_state_through_a_crash_and_take_late_fixes(spark, deliver, schedule, tmp_path):
+def test_cells_survive_a_crash_and_take_late_fixes(spark, deliver, schedule, tmp_path):
     table = feed.cell_table(spark, str(tmp_path / "table"))
     stream = deliver((1, 1, None, at(5), *HERE))
     _crash_after_first_commit(lambda: feed.start_cell_tracking(stream, table, schedule))
-    feed.start_cell_tracking(deliver((2, 1, None, at(1), *HERE)), table, schedule).awaitTermination()
+    stream = deliver((2, 1, None, at(1), *HERE))
+    feed.start_cell_tracking(stream, table, schedule).awaitTermination()
     assert_rows(table.read(), [(5000, 5000, at(1), at(5), 2)])
     assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
 
@@ -111,7 +113,7 @@ def test_an_open_burst_that_goes_on_is_requested_once(spark, deliver, schedule,
     assert_rows(requests, [(at(5), 3, False), (at(5, 1801), 1, False), (at(5, 9000), 1, True)])
 
 
-def test_pixels_expire_in_tiles_that_get_no_new_fix(spark, deliver, schedule, tmp_path, monkeypatch):
+def test_pixels_expire_in_untouched_tiles(spark, deliver, schedule, tmp_path, monkeypatch):
     monkeypatch.setattr(tiles, "PRUNE_EVERY", 2)
     recent = tiles.RecentMap(spark, str(tmp_path / "map"), timedelta(days=7))
     steps = [

@@ -1,7 +1,6 @@
 """The command line: ``python -m trackatlas COMMAND ...``, or the same through spark-submit."""
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -125,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--batch-bytes", type=int, help="about how much text one batch may read")
 
     queries = catalogue()
-    listing = (f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
+    listing = (f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
     layout = {"epilog": "\n".join(listing), "formatter_class": argparse.RawDescriptionHelpFormatter}
     query = command("query", _query, "data", **layout)
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")

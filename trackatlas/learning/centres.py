@@ -45,7 +45,7 @@ def _with_position(cells: DataFrame) -> DataFrame:
 
 
 def _grid_summary(cells: DataFrame, enough: int) -> np.ndarray:
-    """Latitude, longitude and weight of the occupied squares, of which there are at most 100,000."""
+    """Latitude, longitude and weight of the occupied squares, at most ``MOST_SQUARES`` rows."""
     bits = _COARSEST_BITS
     while True:
         squares = (

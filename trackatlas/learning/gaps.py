@@ -16,7 +16,6 @@ from trackatlas.functions.lattice import COMPASS
 from trackatlas.learning import logistic
 from trackatlas.operators.patches import offset_bit, offsets_mask, surroundings
 from trackatlas.sources.scratch import checkpoint
-from trackatlas.sources.tables import write_table
 
 REACH = 3
 HOLDOUT_SHARE = 0.25

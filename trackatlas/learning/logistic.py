@@ -1,4 +1,4 @@
-"""Fitting, applying and judging a logistic regression on rows with an array of ``features``."""
+"""Fitting, applying and evaluating a logistic regression on rows with an array of ``features``."""
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -33,7 +33,7 @@ def _fit(examples: DataFrame, feature_count: int, regularisation: float) -> Logi
 def train(
     examples: DataFrame, feature_count: int, regularisation: float, path: str
 ) -> LogisticRegressionModel:
-    """Fit to the examples that are not ``holdout``, and judge the fit on those that are.
+    """Fit to the examples that are not ``holdout``, and evaluate the fit on those that are.
 
     Writes the ``model`` and its ``quality.json`` under ``path``.
     """
@@ -59,7 +59,7 @@ def score(model: LogisticRegressionModel) -> Column:
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
-    """Judge ``score`` against ``label``: the area under the ROC curve, precision and recall.
+    """Compare ``score`` with ``label``: the area under the ROC curve, precision and recall.
 
     The last two are taken at a score of 0.5. A measure that the rows do not define is ``None``.
     """
@@ -74,4 +74,4 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
         "recall": (positives @ flagged, positives.sum()),
     }
     counts = {"positives": int(positives.sum()), "negatives": int(negatives.sum())}
-    return counts | {name: part / whole if whole else None for name, (part, whole) in ratios.items()}
+    return counts | {name: part / of if of else None for name, (part, of) in ratios.items()}

@@ -79,7 +79,8 @@ def train_noise_model(fixes: DataFrame, labels: DataFrame, path: str) -> DataFra
     """
     described = checkpoint(describe_fixes(fixes))
     decided = labels.selectExpr("point_id", "holdout", "is_noise AS label", "1 AS weight").dropna()
-    model = logistic.train(described.join(decided, "point_id"), len(FEATURES), _REGULARISATION, path)
+    examples = described.join(decided, "point_id")
+    model = logistic.train(examples, len(FEATURES), _REGULARISATION, path)
     return _scores(described, model)
 
 

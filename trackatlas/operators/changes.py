@@ -51,7 +51,8 @@ def compare_with_children(tiles: DataFrame) -> DataFrame:
 def plan_repair(tiles: DataFrame) -> DataFrame:
     """What must happen above level 0 for the tiles to be exactly the pyramid of level 0.
 
-    ``outcome`` is ``inserted``, ``replaced``, ``deleted`` or ``kept``; ``blocks`` is the right tile.
+    ``outcome`` is ``inserted``, ``replaced``, ``deleted`` or ``kept``, and ``blocks`` is what the
+    tile should hold.
     """
     tiles = checkpoint(tiles)
     right = pyramid_tiles(tile_pixels(tiles.where("z = 0"), TILE), LEVELS[1:])

@@ -73,7 +73,7 @@ def _settle_seams(
     if not count:
         return None
     larger = sides[-1:] if count <= last_pass_rows else sides[1:]
-    squares = seams.withColumns({name: F.expr(f"{name} >> {larger[0] - sides[0]}") for name in PATCH})
+    squares = seams.withColumns({name: F.shiftright(name, larger[0] - sides[0]) for name in PATCH})
     outputs = "pixel bigint, old_root bigint, root bigint"
     merged, measured = measured_checkpoint(
         map_groups(squares, PATCH, _merge_square, ["pixel", "root"], outputs),

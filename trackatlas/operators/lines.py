@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import TILE
 from trackatlas.operators.blocks import pack_pixels, unpack_blocks
-from trackatlas.operators.points import judge_lines, locate_points
+from trackatlas.operators.points import check_lines, locate_points
 from trackatlas.sources.scratch import checkpoint
 
 
@@ -16,7 +16,7 @@ def sift_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     invalid lines of one file become one row that counts its ``copies``.
     """
     rejected = F.expr("IF(fault IS NULL, NULL, struct(source_file, line, fault))")
-    located = locate_points(judge_lines(lines)).withColumn("rejected", rejected)
+    located = locate_points(check_lines(lines)).withColumn("rejected", rejected)
     sifted = checkpoint(pack_pixels(located, [*TILE, "rejected"], F.expr("count(*) AS copies")))
     pixels = unpack_blocks(sifted.where("rejected IS NULL").drop("rejected", "copies"))
     return pixels, sifted.where("rejected IS NOT NULL").select("rejected.*", "copies")
@@ -26,7 +26,7 @@ def validate_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per file, listed or not: its line counts, its first bad line and whether it would pass."""
     # Good lines collapse in a fixed-width hash aggregate first, so only bad ones carry their text.
     by_text = (
-        judge_lines(lines)
+        check_lines(lines)
         .groupBy("file_id", F.expr("IF(fault IS NULL, NULL, line) AS bad_line"))
         .agg(F.expr("count(*) AS copies"), F.expr("min(line_no) AS line_no"))
         .selectExpr("*", "IF(bad_line IS NULL, NULL, line_no) AS bad_line_no")

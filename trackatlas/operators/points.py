@@ -7,7 +7,7 @@ from trackatlas.functions import grid
 
 # A line starts with two whole numbers in ASCII. Spark's own cast is too lenient to decide this,
 # because it trims spaces.
-_LINE_PATTERN = r"\A[+-]?[0-9]++,[+-]?[0-9]++(?:,|\z)"
+_LINE_PATTERN = r"\A[+-]?[0-9]+,[+-]?[0-9]+(?:,|\z)"
 
 # As a generator, the text is parsed once; Catalyst would copy a projection into later filters.
 _PARSED_FIELDS = f"""
@@ -19,7 +19,7 @@ _PARSED_FIELDS = f"""
 """
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``lat_e7``, ``lon_e7`` and ``fault`` to rows with a ``line``.
 
     ``fault`` is ``malformed``, ``overflow`` or ``off_globe``, and the coordinates are then null.
@@ -46,7 +46,8 @@ def parse_points(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     is_valid = grid.on_globe("latitude", "longitude")
     if strict:
-        is_valid = F.assert_true(is_valid, F.expr("concat('invalid point line: ', line)")).isNull()
+        complaint = F.concat(F.lit("not a point: "), F.to_json(F.struct(*lines.columns)))
+        is_valid = F.assert_true(is_valid, complaint).isNull()
     others = [name for name in lines.columns if name != "line"]
     valid = lines.selectExpr("*", _PARSED_FIELDS).where(is_valid)
     return valid.selectExpr(*others, "latitude AS lat_e7", "longitude AS lon_e7")

@@ -1,6 +1,6 @@
 """A road graph from drawn tracks: thin them, find the junctions and trace the lines between."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import E7, GROUND, latitude_at, longitude_at
@@ -74,46 +74,49 @@ def _lines_between_adjacent_nodes(nodes: DataFrame) -> DataFrame:
     )
 
 
-def road_graph(pixels: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
-    """The nodes and the edges of the roads that distinct ground pixels draw.
+def _with_places_and_ends(lines: DataFrame) -> DataFrame:
+    def place(pixel: Column) -> Column:
+        lat, lon = latitude_at(pixel.uy + 0.5), longitude_at(pixel.ux + 0.5)
+        return pixel.withField("lat", lat).withField("lon", lon)
 
-    A node is a dead end (``degree`` 1), a junction (3 or more) or a way point (2). An edge joins
-    two nodes by a line that stays within ``tolerance`` pixels of the tracks' centre line.
-    """
-    linked = checkpoint(link_skeleton(thin_pixels(fill_pinholes(pixels))))
-    lines = _lines_along_chains(linked.where("NOT is_node"), tolerance).unionByName(
-        _lines_between_adjacent_nodes(linked.where("is_node"))
+    placed = lines.withColumn("line", F.transform("line", place))
+    return placed.selectExpr("*", "line[0] AS head", "element_at(line, -1) AS tail").withColumns(
+        {"from_node": pixel_id("head.ux", "head.uy"), "to_node": pixel_id("tail.ux", "tail.uy")}
     )
-    places = F.transform(
-        "line",
-        lambda p: F.struct(
-            latitude_at(p.uy + 0.5).alias("lat"), longitude_at(p.ux + 0.5).alias("lon")
-        ),
-    )
-    ends = {
-        "from_node": pixel_id("line[0].ux", "line[0].uy"),
-        "to_node": pixel_id("element_at(line, -1).ux", "element_at(line, -1).uy"),
-    }
-    placed = checkpoint(lines.withColumns({"places": places, **ends}))
-    nodes = (
-        placed.selectExpr(
-            """stack(2, from_node, line[0], places[0],
-                        to_node, element_at(line, -1), element_at(places, -1))
-               AS (node_id, pixel, place)"""
-        )
-        .select("node_id", "pixel.*", "place.*")
+
+
+def _nodes(lines: DataFrame) -> DataFrame:
+    ends = lines.selectExpr("stack(2, from_node, head, to_node, tail) AS (node_id, place)")
+    return (
+        ends.select("node_id", "place.*")
         .groupBy("node_id", *GROUND, "lat", "lon")
         .agg(F.expr("CAST(count(*) AS INT) AS degree"))
     )
-    leg = great_circle_sql(*(f"{E7} * places[{i}].{c}" for i in ("i - 1", "i") for c in ("lat", "lon")))
+
+
+def _edges(lines: DataFrame) -> DataFrame:
+    leg_ends = [f"{E7} * line[{i}].{axis}" for i in ("i - 1", "i") for axis in ("lat", "lon")]
+    legs = f"transform(sequence(1, size(line) - 1), i -> {great_circle_sql(*leg_ends)})"
     vertex = "concat(CAST(p.lon AS DECIMAL(9, 6)), ' ', CAST(p.lat AS DECIMAL(9, 6)))"
-    edges = placed.selectExpr(
+    return lines.selectExpr(
         "8 * from_node + first_step AS edge_id",
         "from_node",
         "to_node",
         "steps",
         "size(line) AS vertices",
-        f"aggregate(sequence(1, size(line) - 1), 0D, (metres, i) -> metres + {leg}) AS length_m",
-        f"concat('LINESTRING (', array_join(transform(places, p -> {vertex}), ', '), ')') AS line_wkt",
+        f"aggregate({legs}, 0D, (metres, leg) -> metres + leg) AS length_m",
+        f"'LINESTRING (' || array_join(transform(line, p -> {vertex}), ', ') || ')' AS line_wkt",
     )
-    return nodes, edges
+
+
+def road_graph(pixels: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The nodes and the edges of the roads that distinct ground pixels draw.
+
+    A node is a dead end (``degree`` 1), a junction (3 or more) or a way point (2). An edge joins
+    two nodes by a line that stays within ``tolerance`` pixels of the tracks' centre line.
+    """
+    linked = checkpoint(link_skeleton(thin_pixels(fill_pinholes(pixels))))
+    long_lines = _lines_along_chains(linked.where("NOT is_node"), tolerance)
+    single_steps = _lines_between_adjacent_nodes(linked.where("is_node"))
+    lines = checkpoint(_with_places_and_ends(long_lines.unionByName(single_steps)))
+    return _nodes(lines), _edges(lines)

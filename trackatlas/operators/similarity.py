@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackatlas.functions.grid import CELL
 from trackatlas.operators.arrays import map_rows
 from trackatlas.operators.codec import spread_evenly
 from trackatlas.operators.joins import lookup_join, salted_join
@@ -108,3 +109,21 @@ def similar_files(points: DataFrame, threshold: float) -> DataFrame:
         "greatest(file_a, file_b) AS file_b",
         "similarity_estimate",
     )
+
+
+def duplicate_files(points: DataFrame) -> DataFrame:
+    """Each file with exactly the cells of a file with a smaller id, and the least such file.
+
+    Sets of cells are compared by a 128-bit fingerprint that does not depend on their order.
+    """
+    fingerprint = ["cells", "hash_0", "hash_1"]
+    hashes = [F.expr(f"bit_xor(xxhash64({n}, lat_q, lon_q)) AS hash_{n}") for n in range(2)]
+    cells = quantize_points(points).select("file_id", *CELL).distinct()
+    files = checkpoint(cells.groupBy("file_id").agg(F.expr("count(*) AS cells"), *hashes))
+    originals = (
+        files.groupBy(*fingerprint)
+        .agg(F.expr("min(file_id) AS original_id"), F.expr("count(*) - 1 AS copies"))
+        .where("copies > 0")
+    )
+    copies = lookup_join(files, originals, fingerprint).where("file_id != original_id")
+    return copies.select("file_id", "original_id", "cells", "copies")

@@ -17,6 +17,7 @@ from trackatlas.sources.scratch import measured_checkpoint
 
 # A sketch has at most 2^14 one-byte registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
+MERGE_LANES = 256
 
 # The hot-cell search keeps this many counters for each cell that could reach the share.
 COUNTERS_PER_HOT_CELL = 8
@@ -24,20 +25,28 @@ COUNTERS_PER_HOT_CELL = 8
 _CELL_ID = "(lat_q << 32) + lon_q"
 
 
+def _with_lane(points: DataFrame) -> DataFrame:
+    """Add ``lane``. Merging lane by lane first spares one reducer a sketch from every map task."""
+    return points.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+
+
 def estimate_level_sizes(points: DataFrame) -> DataFrame:
     """Per level, about how many tiles and lit pixels a build would make. No point is shuffled.
 
     Pixels are counted by one sketch per level. Level 0 has so few possible tiles that their set is
     itself a small summary, from which the tiles of all levels follow.
     """
-    sketches = [
-        F.expr(f"hll_sketch_agg(((1L * gx >> {z}) << 32) + (gy >> {z}), {SKETCH_BITS})")
-        for z in LEVELS
-    ]
-    pixels = locate_points(points).withColumns(world_pixel())
-    summary = pixels.agg(
-        F.expr("collect_set(256 * tile_x + tile_y) AS tiles"),
-        F.array(*map(F.hll_sketch_estimate, sketches)).alias("lit"),
+    pixel_ids = {f"level_{z}": F.expr(f"((1L * gx >> {z}) << 32) + (gy >> {z})") for z in LEVELS}
+    sketches = [F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in pixel_ids.items()]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)) for name in pixel_ids]
+    summary = (
+        _with_lane(locate_points(points).withColumns(world_pixel()))
+        .groupBy("lane")
+        .agg(F.expr("collect_set(256 * tile_x + tile_y) AS tiles"), *sketches)
+        .agg(
+            F.expr("array_distinct(flatten(collect_list(tiles))) AS tiles"),
+            F.array(*estimates).alias("lit"),
+        )
     )
     at_level = "transform(tiles, tile -> 256 * (tile div 256 >> z) + (tile % 256 >> z))"
     return (
@@ -50,8 +59,8 @@ def estimate_level_sizes(points: DataFrame) -> DataFrame:
 def sketch_tile_cells(points: DataFrame) -> DataFrame:
     """Per ``source`` and tile of the pyramid, a ``sketch`` of the distinct cells in it."""
     finest = (
-        assign_tiles(quantize_points(points))
-        .groupBy("source", *TILE)
+        _with_lane(assign_tiles(quantize_points(points)))
+        .groupBy("source", *TILE, "lane")
         .agg(F.expr(f"hll_sketch_agg({_CELL_ID}, {SKETCH_BITS}) AS sketch"))
     )
     merged = F.expr("hll_union_agg(sketch) AS sketch")
@@ -66,9 +75,9 @@ def estimate_tile_cells(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_weight_percentiles(density: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per level and percentile, the points on a pixel of that rank, within 0.01% of all ranks."""
+    """Per level and percentile, the points on a pixel of that rank, within 0.05% of all ranks."""
     shares = [percent / 100 for percent in percents]
-    breaks = density.groupBy("z").agg(F.percentile_approx("points", shares, 10_000).alias("breaks"))
+    breaks = density.groupBy("z").agg(F.percentile_approx("points", shares, 2000).alias("breaks"))
     by_percent = F.map_from_arrays(F.lit(list(percents)), "breaks")
     return breaks.select("z", F.explode(by_percent).alias("pct", "break_weight"))
 

@@ -92,9 +92,9 @@ def screen_staged_tiles(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The newest good staged row of each key, and all rejected rows with their ``reason``."""
     versions = distinct_versions(staged_as_versions(staging))
     inspected = inspect_tiles(versions, digest=False, keep_payload=True)
-    judged = inspected.withColumn("reason", rejection_reason())
+    checked = inspected.withColumn("reason", rejection_reason())
     # The good rows of a key compete in one group, while each rejected row is a group of its own.
-    grouped = judged.selectExpr("*", "IF(reason IS NULL, NULL, load_id) AS rejected_load")
+    grouped = checked.selectExpr("*", "IF(reason IS NULL, NULL, load_id) AS rejected_load")
     settled = checkpoint(newest_rows(grouped, [*SLOT, "rejected_load"]))
     rejected = settled.where("reason IS NOT NULL").selectExpr(
         "row_key", "load_id", "loaded_at AS staged_at", "payload", "reason"
@@ -115,14 +115,14 @@ def describe_keys(records: DataFrame) -> DataFrame:
 
 
 def audit_versions(store: DataFrame) -> DataFrame:
-    """Judge the key and the payload of every version of every map slot."""
+    """Check the key and the payload of every version of every map slot."""
     versions = store.where(is_map_slot())
     heads = versions.groupBy("row_key").agg(F.expr(f"max_by(load_id, {AGE}) AS load_id"))
     sized = distinct_versions(versions).selectExpr(
         "row_key", "load_id", "payload", "CAST(coalesce(length(payload), 0) AS BIGINT) AS size"
     )
-    judged = inspect_tiles(sized, digest=False)
-    marked = judged.join(heads.withColumn("newest", F.lit(True)), ["row_key", "load_id"], "left")
+    checked = inspect_tiles(sized, digest=False)
+    marked = checked.join(heads.withColumn("newest", F.lit(True)), ["row_key", "load_id"], "left")
     return marked.select(
         "row_key",
         "load_id",

@@ -1,15 +1,18 @@
 """The whole build: from point files to a stored pyramid of compressed tiles."""
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from trackatlas.functions.grid import LEVELS, TILE, TOP_LEVEL
 from trackatlas.functions.keys import FAMILY, QUALIFIER
-from trackatlas.operators.blocks import tile_pixels
+from trackatlas.operators.blocks import pack_pixels, tile_pixels, unpack_blocks
 from trackatlas.operators.codec import compress_tiles, open_all_tiles
 from trackatlas.operators.lines import sift_lines
+from trackatlas.operators.points import locate_points, parse_points
 from trackatlas.operators.pyramid import pyramid_tiles
 from trackatlas.operators.versions import map_tiles
 from trackatlas.sources.files import unique_name
+from trackatlas.sources.scratch import checkpoint
 from trackatlas.sources.text import read_point_lines
 from trackatlas.sources.tile_table import TileTable, as_records, read_levels, write_levels
 
@@ -21,14 +24,21 @@ class InvalidLineError(ValueError):
 def read_pixels(spark: SparkSession, input_path: str, quarantine_path: str | None) -> DataFrame:
     """The distinct level-0 pixels of some point files.
 
-    Invalid lines are added to the quarantine. Without one, they raise ``InvalidLineError``.
+    Invalid lines are added to the quarantine. Without one, the first that any task meets raises
+    ``InvalidLineError``.
     """
-    pixels, rejected = sift_lines(read_point_lines(spark, input_path))
+    lines = read_point_lines(spark, input_path)
     if quarantine_path is not None:
+        pixels, rejected = sift_lines(lines)
         rejected.write.mode("append").parquet(quarantine_path)
-    elif bad := rejected.first():
-        raise InvalidLineError(f"{bad.fault} line in {bad.source_file}: {bad.line!r}")
-    return pixels
+        return pixels
+    blocks = pack_pixels(locate_points(parse_points(lines, strict=True)), TILE)
+    try:
+        return unpack_blocks(checkpoint(blocks))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InvalidLineError(error.getMessageParameters()["errorMessage"]) from None
 
 
 def stage_tiles(

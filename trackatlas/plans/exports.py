@@ -15,7 +15,7 @@ from trackatlas.functions.grid import (
     latitude_at,
     longitude_at,
 )
-from trackatlas.functions.keys import is_map_slot, is_well_formed, key_address, tile_key
+from trackatlas.functions.keys import is_map_slot, key_address, tile_key
 from trackatlas.functions.png import decode_png, encode_png
 from trackatlas.operators.arrays import map_rows
 from trackatlas.operators.blocks import tile_pixels
@@ -28,16 +28,16 @@ from trackatlas.sources.tables import write_table
 
 
 def unpack_store(history: DataFrame, skipped_path: str) -> DataFrame:
-    """The lit pixels of all live tiles. Current tiles that are not live are listed with a reason."""
+    """The lit pixels of all live tiles. The other current tiles are listed with a reason."""
     opened = decompress_tiles(current_versions(history.where(is_map_slot())))
-    judged = checkpoint(opened.withColumn("reason", rejection_reason()))
-    skipped = judged.where("reason IS NOT NULL").select("row_key", "load_id", "reason")
+    checked = checkpoint(opened.withColumn("reason", rejection_reason()))
+    skipped = checked.where("reason IS NOT NULL").select("row_key", "load_id", "reason")
     write_table(skipped, skipped_path)
-    return tile_pixels(judged.where("reason IS NULL").withColumns(key_address()))
+    return tile_pixels(checked.where("reason IS NULL").withColumns(key_address()))
 
 
 def export_positions(history: DataFrame, path: str) -> DataFrame:
-    """Write the middle of every lit level-0 pixel in degrees as CSV, and return the rows written."""
+    """Write the middle of every lit level-0 pixel in degrees as CSV, and read it back."""
     middle_x, middle_y = (
         F.expr(f"{PIXELS_PER_DEGREE} * tile_{axis} + least(p{axis} + 0.5D, {PIXELS_PER_DEGREE})")
         for axis in "xy"

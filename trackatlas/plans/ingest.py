@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackatlas.operators.points import judge_lines
+from trackatlas.operators.points import check_lines
 from trackatlas.sources.tables import write_table
 
 
@@ -13,7 +13,7 @@ def ingest_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     They are the folders ``output=points`` and ``output=quarantine`` of one write. The text is thus
     read once, and neither can be committed without the other.
     """
-    routed = judge_lines(lines).withColumns(
+    routed = check_lines(lines).withColumns(
         {
             "line": F.expr("IF(fault IS NULL, NULL, line)"),
             "output": F.expr("IF(fault IS NULL, 'points', 'quarantine')"),

@@ -8,7 +8,7 @@ from trackatlas.operators import sketches
 from trackatlas.operators.density import density_pyramid
 from trackatlas.operators.points import points_on_globe
 from trackatlas.operators.sampling import sample_per_tile
-from trackatlas.operators.similarity import similar_files
+from trackatlas.operators.similarity import duplicate_files, similar_files
 from trackatlas.queries.inputs import line_points
 from trackatlas.sources.scratch import scratch_folder
 from trackatlas.sources.tables import read_table, write_table
@@ -62,3 +62,8 @@ def sample_points_per_tile(spark: SparkSession, data_dir: str, size: int = 100)
 def similar_point_files(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Pair the files that share most of their cells, such as a track that was uploaded twice."""
     return similar_files(line_points(spark, data_dir), threshold)
+
+
+def duplicate_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the files that a build can skip, because another covers exactly the same cells."""
+    return duplicate_files(line_points(spark, data_dir))

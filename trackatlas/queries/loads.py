@@ -103,7 +103,7 @@ def merge_points_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiles.selectExpr(
         "row_key",
         "z",
-        "CASE WHEN was_live THEN 'updated' WHEN added > 0 THEN 'inserted' ELSE 'kept' END AS outcome",
+        "IF(added IS NULL, 'kept', IF(was_live, 'updated', 'inserted')) AS outcome",
         "coalesce(added, 0) AS added",
         "lit",
         "raster_md5",

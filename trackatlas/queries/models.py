@@ -24,5 +24,5 @@ def classify_noise_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_pixels(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
-    """List the dark ground pixels that the tracks around them make more likely road than not."""
+    """List the dark ground pixels whose surroundings, elsewhere, mostly have a lit middle."""
     return predict_gaps(ground_pixels(spark, data_dir), min_score, scratch_folder(spark, "gaps"))

@@ -32,7 +32,8 @@ def coverage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the views that need each tile, and say whether the store has it."""
-    return views.tile_demand(read_table(spark, data_dir, "map_views"), live_records(spark, data_dir))
+    requests = read_table(spark, data_dir, "map_views")
+    return views.tile_demand(requests, live_records(spark, data_dir))
 
 
 def area_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH visits AS (
     FROM point_levels JOIN gps_files USING (file_id)
 ),
 days AS (
-    SELECT z, arrival_date, count(*) AS touched, count(*) FILTER (arrival_date = first_date) AS new_lit
+    SELECT z, arrival_date, count(*) AS touched,
+        count(*) FILTER (arrival_date = first_date) AS new_lit
     FROM (
         SELECT *, min(arrival_date) OVER (PARTITION BY z, tile_x, tile_y, px, py) AS first_date
         FROM visits

@@ -13,7 +13,8 @@ speeds AS (
         lag(speed_out) OVER (PARTITION BY device_id ORDER BY fixed_at, point_id) AS speed_in
     FROM (
         SELECT *,
-            2 * 6371000 * asin(sqrt(if(haversine > 1, 1, haversine))) / greatest(seconds, 1) AS speed_out
+            2 * 6371000 * asin(sqrt(if(haversine > 1, 1, haversine)))
+                / greatest(seconds, 1) AS speed_out
         FROM tracked
     )
 )

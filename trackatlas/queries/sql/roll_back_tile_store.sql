@@ -1,6 +1,7 @@
 WITH versions AS (
     SELECT DISTINCT * EXCLUDE (payload), md5(payload) AS payload_md5,
-        max(loaded_at) OVER (PARTITION BY load_id) >= TIMESTAMPTZ '2024-03-20 00:00:00+00' AS is_undone
+        max(loaded_at) OVER (PARTITION BY load_id)
+            >= TIMESTAMPTZ '2024-03-20 00:00:00+00' AS is_undone
     FROM tile_store
 ),
 ranked AS (
@@ -16,4 +17,5 @@ SELECT row_key, col_family, qualifier,
     if(is_undone, NULL, payload_md5) AS payload_md5,
     undone
 FROM ranked
-QUALIFY row_number() OVER (PARTITION BY row_key, col_family, qualifier ORDER BY is_undone, age_rank) = 1
+WINDOW slot AS (PARTITION BY row_key, col_family, qualifier)
+QUALIFY row_number() OVER (slot ORDER BY is_undone, age_rank) = 1

@@ -9,7 +9,7 @@ line_fields AS (
         TRY_CAST(split_part(line, ',', 2) AS BIGINT) AS lon_e7
     FROM gps_lines
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT file_id, line_no, line, lat_e7, lon_e7,
         CASE WHEN NOT has_numbers THEN 'malformed'
              WHEN lat_e7 IS NULL OR lon_e7 IS NULL THEN 'overflow'
@@ -21,7 +21,7 @@ all_cells AS (
     SELECT *, lat_e7 // 1000 AS lat_q, lon_e7 // 1000 AS lon_q
     FROM (
         SELECT 'line' AS source, file_id, line_no, lat_e7, lon_e7
-        FROM judged_lines WHERE fault IS NULL
+        FROM checked_lines WHERE fault IS NULL
         UNION ALL BY NAME
         SELECT DISTINCT 'fix' AS source, * FROM gps_feed
     )
@@ -29,7 +29,8 @@ all_cells AS (
 ),
 located AS NOT MATERIALIZED (
     SELECT *,
-        CAST(if(lon_q < 0, greatest(0, 179 + lon_q // 10000), 180 + lon_q // 10000) AS INT) AS tile_x,
+        CAST(if(lon_q < 0, greatest(0, 179 + lon_q // 10000), 180 + lon_q // 10000) AS INT)
+            AS tile_x,
         CAST(if(lat_q > 0, 90, 91) - lat_q // 10000 AS INT) AS tile_y,
         CAST(abs(lon_q) / 10000 AS FLOAT) % 1::FLOAT AS fraction_x,
         CAST(abs(lat_q) / 10000 AS FLOAT) % 1::FLOAT AS fraction_y,

@@ -4,5 +4,5 @@ SELECT file_id, file_name,
     min(line_no) FILTER (fault IS NOT NULL) AS first_bad_line_no,
     arg_min(line, line_no) FILTER (fault IS NOT NULL) AS first_bad_line,
     count(fault) = 0 AS accepted
-FROM gps_files FULL JOIN judged_lines USING (file_id)
+FROM gps_files FULL JOIN checked_lines USING (file_id)
 GROUP BY ALL

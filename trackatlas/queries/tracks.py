@@ -24,7 +24,7 @@ def snap_points_to_tracks(spark: SparkSession, data_dir: str, reach: int = 10) -
 def draw_track_lines(
     spark: SparkSession, data_dir: str, max_seconds: int = 60, max_steps: int = 20
 ) -> DataFrame:
-    """Join each device's consecutive fixes by straight lines, so that sparse tracks are unbroken."""
+    """Join each device's consecutive fixes by straight lines, to close gaps in sparse tracks."""
     return draw_lines(timed_fixes(spark, data_dir), max_seconds, max_steps)
 
 

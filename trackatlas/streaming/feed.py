@@ -15,7 +15,7 @@ from trackatlas.operators.points import locate_points, points_on_globe, quantize
 from trackatlas.sources.keyed_table import KeyedTable
 from trackatlas.sources.scratch import checkpoint, measured_checkpoint
 from trackatlas.sources.tables import SCHEMAS
-from trackatlas.streaming.runner import Schedule, start, start_upserts
+from trackatlas.streaming.runner import Schedule, start_upserts
 
 BURST_GAP = "10 minutes"
 
@@ -84,7 +84,9 @@ def start_discovery(
 
 def activity_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of counts per level-0 tile and hour."""
-    schema = "tile_x int, tile_y int, hour_start timestamp, fixes bigint, devices bigint, lit bigint"
+    schema = (
+        "tile_x int, tile_y int, hour_start timestamp, fixes bigint, devices bigint, lit bigint"
+    )
     return KeyedTable(spark, path, schema, [*TILE, "hour_start"])
 
 

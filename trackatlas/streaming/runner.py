@@ -4,11 +4,12 @@ After a stop, Spark delivers the unfinished batch again under the same number. E
 the last batch it took in the same commit as that batch's rows, and so ignores the repeat.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from trackatlas.session import SHUFFLE_PARTITIONS, task_count
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
@@ -40,15 +41,15 @@ class Schedule:
         return Schedule(f"{self.checkpoint_path}/{name}", self.interval)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) -> StreamingQuery:
-    """Start a stream on a schedule, leaving the session's settings as they were."""
-    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back afterwards."""
     defaults = {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: task_count(spark)}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
             spark.conf.set(name, defaults[name])
-        return writer.trigger(**trigger).start(checkpointLocation=schedule.checkpoint_path)
+        yield
     finally:
         for name in unset:
             spark.conf.unset(name)
@@ -66,8 +67,10 @@ def start_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply_batch(batch, BatchMark(stream_id or schedule.checkpoint_path, batch_id))
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return start(rows.sparkSession, writer, schedule)
+    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    with _stream_settings(rows.sparkSession):
+        return writer.start(checkpointLocation=schedule.checkpoint_path)
 
 
 def start_upserts(
@@ -77,7 +80,7 @@ def start_upserts(
     output_mode: str = "update",
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Upsert the results of a stateful stream into a table, after passing them to ``prepare``."""
+    """Upsert each batch of a stream into a table, after passing it through ``prepare``."""
 
     def upsert(batch: DataFrame, mark: BatchMark) -> None:
         if table.has_batch(mark):
