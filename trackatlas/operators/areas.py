@@ -22,18 +22,31 @@ MIN_STRIPS = 32
 _BYTES_PER_EDGE = 56
 _ON_BORDER = 1 << 32
 
-# Edges run from (ya, xa) north to (yb, xb). Each adds 1 if a ray going east from the point crosses
-# it, or _ON_BORDER if it holds the point. The two products fit a BIGINT; their difference may not.
-_IS_HELD_IN_ZONE = f"""
-    aggregate(edges, crossings_east, (tally, e) -> tally + CASE
-        WHEN lat_e7 < e.ya OR lat_e7 > e.yb OR lon_e7 > greatest(e.xa, e.xb) THEN 0
-        WHEN lon_e7 < least(e.xa, e.xb)
-          OR (lon_e7 - e.xa) * (e.yb - e.ya) < (lat_e7 - e.ya) * (e.xb - e.xa)
-            THEN IF(lat_e7 < e.yb, 1, 0)
-        WHEN (lon_e7 - e.xa) * (e.yb - e.ya) = (lat_e7 - e.ya) * (e.xb - e.xa) THEN {_ON_BORDER}
-        ELSE 0 END,
-    tally -> tally >= {_ON_BORDER} OR tally % 2 = 1)
-"""
+# Spark interprets a loop over an array, so the first few edges of a zone are spelled out instead.
+_COMPILED_EDGES = 4
+
+
+def _tally(edge: str) -> str:
+    """1 if a ray going east from the point crosses an edge, ``_ON_BORDER`` if the edge holds it.
+
+    The edge runs from (ya, xa) north to (yb, xb). Each product fits a BIGINT, but their difference
+    may not, so they are compared rather than subtracted.
+    """
+    ya, xa, yb, xb = (f"{edge}.{name}" for name in ("ya", "xa", "yb", "xb"))
+    point, line = f"(lon_e7 - {xa}) * ({yb} - {ya})", f"(lat_e7 - {ya}) * ({xb} - {xa})"
+    return f"""CASE WHEN {edge} IS NULL OR lat_e7 < {ya} OR lat_e7 > {yb} THEN 0
+        WHEN {point} < {line} THEN IF(lat_e7 < {yb}, 1, 0)
+        WHEN {point} > {line} OR lon_e7 < least({xa}, {xb}) OR lon_e7 > greatest({xa}, {xb}) THEN 0
+        ELSE {_ON_BORDER} END"""
+
+
+def _is_held_in_zone() -> str:
+    first = " + ".join(_tally(f"get(edges, {place})") for place in range(_COMPILED_EDGES))
+    others = f"slice(edges, {_COMPILED_EDGES + 1}, size(edges))"
+    rest = f"aggregate({others}, 0L, (tally, edge) -> tally + {_tally('edge')})"
+    total = f"crossings_east + {first} + IF(size(edges) > {_COMPILED_EDGES}, {rest}, 0)"
+    # The lowest bit tells an odd number of crossings, and the high bits a border.
+    return f"({total}) & {1 - _ON_BORDER} != 0"
 
 
 def is_usable() -> Column:
@@ -137,10 +150,13 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     )
     zone_bytes = f"{_BYTES_PER_EDGE} * (size(edges) + 2)"
     zoned = lookup_join(candidates, _zones(bounded), ["area_id", "strip"], fact_bytes=zone_bytes)
-    # As a filter, the edge test would be merged into the join and keep it from being compiled.
-    is_held = F.expr(f"explode(array(lon_e7 > zone_east OR {_IS_HELD_IN_ZONE}))")
-    tested = zoned.where("lon_e7 >= zone_west AND lon_e7 <= held_to").withColumn("is_held", is_held)
-    return tested.where("is_held").select("area_id", *points.columns)
+    return (
+        zoned.where("lon_e7 >= zone_west AND lon_e7 <= held_to")
+        # Without this generator, the test below moves into the join and keeps it from compiling.
+        .withColumn("edges", F.expr("explode(array(IF(lon_e7 <= zone_east, edges, NULL)))"))
+        .where(f"edges IS NULL OR {_is_held_in_zone()}")
+        .select("area_id", *points.columns)
+    )
 
 
 def area_pyramids(points: DataFrame, areas: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ def with_patches(pixels: DataFrame, before: int, after: int, bits: int = PATCH_B
     return pixels
 
 
+def in_own_patch(bits: int = PATCH_BITS) -> Column:
+    """Whether a row of ``with_patches`` is the pixel itself, rather than a copy in a rim."""
+    return F.expr(f"ux >> {bits} = patch_x AND uy >> {bits} = patch_y")
+
+
 def into_patches(pixels: DataFrame, reach: int) -> DataFrame:
     """Partition pixels by patch, each patch with a rim of ``reach`` pixels."""
     return with_patches(pixels, reach, reach).repartition(task_count(pixels.sparkSession), *PATCH)

@@ -13,7 +13,7 @@ from trackatlas.functions import lattice
 from trackatlas.functions.grid import GROUND
 from trackatlas.operators.arrays import map_groups
 from trackatlas.operators.components import id_pixel, pixel_id
-from trackatlas.operators.patches import PATCH, with_patches
+from trackatlas.operators.patches import PATCH, in_own_patch, with_patches
 from trackatlas.sources.scratch import measured_checkpoint
 
 PASS_PAIRS_PER_SWEEP = 24
@@ -29,8 +29,7 @@ def _sweep(patched: DataFrame, passes: int) -> DataFrame:
         told = is_own & ((removed_in == 0) | (removed_in >= passes - 1))
         return pixels[told], removed_in[told] == 0, neighbours[told]
 
-    own = F.expr(" AND ".join(f"u{axis} >> {_PATCH_BITS} = patch_{axis}" for axis in "xy"))
-    marked = patched.withColumns({"pixel": pixel_id(), "is_own": own})
+    marked = patched.withColumns({"pixel": pixel_id(), "is_own": in_own_patch(_PATCH_BITS)})
     outputs = "pixel bigint, lit boolean, neighbours int"
     swept = map_groups(marked, PATCH, thin_patch, ["pixel", "is_own"], outputs)
     return swept.withColumns(id_pixel("pixel")).drop("pixel")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackatlas.functions.grid import PIXELS_PER_DEGREE
-from trackatlas.operators.components import connected_networks, dense_clusters
+from trackatlas.operators.clusters import dense_clusters
+from trackatlas.operators.components import connected_networks
 from trackatlas.operators.outlines import trace_outlines
 from trackatlas.operators.patches import despeckle, distance_buffer
 from trackatlas.operators.roads import road_graph

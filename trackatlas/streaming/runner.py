@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from trackatlas.session import SHUFFLE_PARTITIONS, task_count
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
 
-# A stream takes these unless the session has its own values. They keep state off the heap, and
-# merge sessions before the shuffle.
+# A stream takes these unless the session has its own values. They keep state off the heap, save it
+# as changes, spare each write a lookup, and merge sessions before the shuffle.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
