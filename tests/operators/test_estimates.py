@@ -37,7 +37,7 @@ def test_a_sample_depends_on_neither_row_order_nor_margin(spark):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_files_cut_short_are_paired_with_every_copy_of_their_source(spark):
-    # Each of 30 tracks, some longer than a sketch, comes whole twice, cut to 80% and cut to 45%.
+    # Each of 30 tracks, of 100 to 3,000 cells, comes whole twice, cut to 80% and cut to 45%.
     points = (
         spark.range(120)
         .selectExpr("id AS file_id", "id div 4 + 1 AS track")

@@ -34,10 +34,11 @@ def test_a_strict_build_stops_before_it_writes_anything(job, tmp_path):
 
 def test_a_lenient_build_quarantines_and_can_be_repeated(spark, job, tmp_path):
     (job.points / "bad.txt").write_text("\n910000000,0\n\n")
-    for attempt in ("first", "second"):
-        build_tile_store(job.table, *job.paths, str(tmp_path / attempt))
+    for _ in range(2):
+        build_tile_store(job.table, *job.paths, str(tmp_path / "quarantine"))
         assert stored_pixels(job.table) == PYRAMID
-    quarantine = spark.read.parquet(str(tmp_path / "first")).where("source_file LIKE '%/bad.txt'")
+    one_run, _ = (tmp_path / "quarantine").iterdir()
+    quarantine = spark.read.parquet(str(one_run)).where("source_file LIKE '%/bad.txt'")
     expected = [("", "malformed", 2), ("910000000,0", "off_globe", 1)]
     assert_rows(quarantine.drop("source_file"), expected)
 

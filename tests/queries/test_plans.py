@@ -9,7 +9,7 @@ from trackatlas.operators.blocks import distinct_pixels
 from trackatlas.operators.codec import compress_tiles
 from trackatlas.operators.points import locate_points
 from trackatlas.operators.pyramid import pyramid_tiles
-from trackatlas.operators.similarity import sketch_files
+from trackatlas.operators.similarity import sign_files
 from trackatlas.queries.inputs import line_points
 
 
@@ -44,6 +44,6 @@ def test_levels_and_neighbourhoods_add_one_shuffle_in_all(run, name, shuffles):
     assert _shuffles(physical_plan(run(name))) == shuffles
 
 
-def test_a_bulk_file_is_cut_down_before_it_is_ranked(spark, tables):
-    plan = physical_plan(sketch_files(line_points(spark, tables.folder)))
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
+def test_a_bulk_file_is_cut_down_before_the_first_shuffle(spark, tables):
+    plan = physical_plan(sign_files(line_points(spark, tables.folder)))
+    assert "partial_min" in plan.split("Exchange")[-1]

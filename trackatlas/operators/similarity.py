@@ -1,25 +1,29 @@
 """Finding point files that cover nearly the same cells, without comparing every pair.
 
-1. Each file shrinks to a *sketch*: the least hashes of its distinct cells.
-2. Files with equal sketches become one *footprint*, so copies are never compared with each other.
-3. Footprints that agree on a band of min-hashes are candidates.
-4. The sketches of each candidate pair give its Jaccard similarity.
+1. Each file's cells shrink to a fixed number of min-hashes, by one-permutation hashing (Li, Owen
+   and Zhang, 2012).
+2. Files with equal min-hashes are one *footprint*, so copies are never compared with each other.
+3. Footprints that agree on a whole *band* of min-hashes are candidates.
+4. A few bits of every min-hash, the *signature*, give each candidate's Jaccard similarity in the
+   task that finds it, so candidates are never shuffled.
 """
 
+import hashlib
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import CELL
 from trackatlas.operators.arrays import map_rows
-from trackatlas.operators.codec import spread_evenly
 from trackatlas.operators.joins import lookup_join, salted_join
 from trackatlas.operators.points import quantize_points
+from trackatlas.session import task_count
 from trackatlas.sources.scratch import checkpoint
 
-# Two sketches of this size measure a similarity with a standard error below 0.016, and exactly if
-# the files have no more cells than this between them.
-SKETCH_SIZE = 1000
+# These measure a similarity of 0.6 or more with a standard error below 0.02.
+MIN_HASHES = 1024
+BITS_PER_HASH = 4
 
 # A pair becomes a candidate with probability 0.9995 at similarity 0.8, and 0.007 at 0.3.
 BANDS = 32
@@ -28,80 +32,94 @@ HASHES_PER_BAND = 7
 # Rows of a join that multiplies them are cut into parts of this size.
 _ROWS_PER_SALT = 1000
 
+_ORDERS, _SCRAMBLERS = np.random.default_rng(0).integers(0, 1 << 63, (2, MIN_HASHES)) | 1
+
+# Unequal min-hashes differ in half of their bits.
 _SIMILARITY = f"""
-    size(array_intersect(
-        array_intersect(sketch_a, sketch_b),
-        slice(sort_array(array_union(sketch_a, sketch_b)), 1, {SKETCH_SIZE})
-    )) / least(size(array_union(sketch_a, sketch_b)), {SKETCH_SIZE})
+    1 - 2 * aggregate(
+        zip_with(signature_a, signature_b, (a, b) -> bit_count(a ^ b)), 0, (total, n) -> total + n
+    ) / {MIN_HASHES * BITS_PER_HASH}
 """
 
 
-def sketch_files(points: DataFrame) -> DataFrame:
-    """Per file, its ascending ``sketch`` and the ``footprint`` that names it.
+def _sign(bins: tuple[np.ndarray, np.ndarray]) -> tuple[str, np.ndarray, np.ndarray]:
+    """A bin's min-hash is its least cell. An empty bin picks a cell by an order of its own."""
+    least, cells = bins[0], np.unique(bins)
+    empty = np.setdiff1d(np.arange(MIN_HASHES), least % MIN_HASHES, assume_unique=True)
+    chosen = np.empty(MIN_HASHES, np.int64)
+    chosen[least % MIN_HASHES] = least
+    chosen[empty] = cells[np.outer(_ORDERS[empty], cells).argmin(axis=1)]
+    scrambled = chosen * _SCRAMBLERS
+    band_keys = scrambled[: BANDS * HASHES_PER_BAND].reshape(BANDS, -1).sum(axis=1)
+    top_bits = scrambled[:, None] << np.arange(BITS_PER_HASH) < 0
+    footprint = hashlib.blake2b(chosen, digest_size=16).hexdigest()
+    return footprint, band_keys, np.packbits(top_bits).view(np.int64)
+
+
+def sign_files(points: DataFrame) -> DataFrame:
+    """Per file, its ``footprint``, ``band_keys`` and ``signature``.
 
-    Spark applies the rank limit in each map task too, so a bulk file is cut down before it meets.
+    Each task reduces a file to two cells per bin, so a bulk file costs no more than any other.
+    Keeping the greatest as well as the least spares a small file the loss of a cell to a collision.
     """
-    cells = quantize_points(points).selectExpr("file_id", "xxhash64(lat_q, lon_q) AS cell")
-    return (
-        cells.distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("file_id").orderBy("cell")))
-        .where(f"place <= {SKETCH_SIZE}")
+    files = (
+        quantize_points(points)
+        .selectExpr("file_id", "xxhash64(lat_q, lon_q) AS cell")
+        .groupBy("file_id", F.expr(f"pmod(cell, {MIN_HASHES})"))
+        .agg(F.expr("struct(min(cell), max(cell)) AS bin"))
+        .repartition(task_count(points.sparkSession), "file_id")
         .groupBy("file_id")
-        .agg(F.expr("sort_array(collect_list(cell)) AS sketch"))
-        .withColumn("footprint", F.expr("concat(hex(sketch[0]), '-', hex(xxhash64(sketch)))"))
+        .agg(F.expr("collect_list(bin) AS bins"))
     )
+    outputs = "footprint string, band_keys array<bigint>, signature array<bigint>"
+    return map_rows(files, _sign, ["bins"], outputs, rows_at_once=1024)
 
 
-def _band_keys(footprints: DataFrame) -> DataFrame:
-    count = BANDS * HASHES_PER_BAND
-    multipliers = np.random.default_rng(0).integers(0, 1 << 63, count) | 1
+def _side(rows: DataFrame, side: str, shared: str = "") -> DataFrame:
+    return rows.toDF(*(name if name == shared else f"{name}_{side}" for name in rows.columns))
 
-    def band_keys(sketch: np.ndarray):
-        # Each cell belongs to one place of the signature, and the least cell there fills it. That
-        # is the least of the whole file, not only of the sketch. Places without a cell fall back
-        # on an ordinary min-hash.
-        signature = np.outer(sketch, multipliers).min(axis=0)
-        places, least = np.unique(sketch % count, return_index=True)
-        signature[places] = sketch[least]
-        return ((signature * multipliers).reshape(BANDS, HASHES_PER_BAND).sum(axis=1),)
 
-    keyed = map_rows(
-        spread_evenly(footprints), band_keys, ["sketch"], "keys array<bigint>", rows_at_once=1024
+def _shared_bands(footprints: DataFrame) -> DataFrame:
+    """Each footprint once per band that another one has too, with the keys of its earlier bands."""
+    keys = footprints.selectExpr("footprint", "posexplode(band_keys) AS (band, band_key)")
+    repeated = keys.groupBy("band_key").count().where("count > 1")
+    shared = lookup_join(keys, repeated, ["band_key"], "left_semi")
+    bands = shared.groupBy("footprint").agg(F.expr("collect_list(band) AS bands"))
+    return (
+        footprints.join(bands, "footprint")
+        .withColumn("band", F.explode("bands"))
+        .selectExpr(
+            "footprint",
+            "signature",
+            "band_keys[band] AS band_key",
+            "slice(band_keys, 1, band) AS earlier",
+        )
     )
-    return keyed.selectExpr("footprint", "explode(keys) AS band_key")
-
-
-def _side(rows: DataFrame, side: str, shared: str = "") -> DataFrame:
-    return rows.toDF(*(name if name == shared else f"{name}_{side}" for name in rows.columns))
 
 
 def similar_footprints(footprints: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of distinct footprints whose ``similarity_estimate`` reaches the threshold."""
-    keys = checkpoint(_band_keys(footprints))
-    one, other = (_side(keys, side, shared="band_key") for side in "ab")
-    pairs = (
+    """The pairs of footprints that reach the threshold, each found in its first common band."""
+    entries = checkpoint(_shared_bands(footprints))
+    one, other = (_side(entries, side, shared="band_key") for side in "ab")
+    return (
         salted_join(one, other, ["band_key"], rows_per_salt=_ROWS_PER_SALT)
-        .where("footprint_a < footprint_b")
-        .select("footprint_a", "footprint_b")
-        .distinct()
+        .where("footprint_a < footprint_b AND NOT arrays_overlap(earlier_a, earlier_b)")
+        # As a generator, the estimate is computed once and not again for the filter.
+        .withColumn("similarity_estimate", F.expr(f"explode(array({_SIMILARITY}))"))
+        .where(F.col("similarity_estimate") >= threshold)
+        .select("footprint_a", "footprint_b", "similarity_estimate")
     )
-    for side in "ab":
-        sketch_bytes = f"64 + 8 * size(sketch_{side})"
-        on = [f"footprint_{side}"]
-        pairs = lookup_join(pairs, _side(footprints, side), on, fact_bytes=sketch_bytes)
-    scored = pairs.selectExpr("footprint_a", "footprint_b", f"{_SIMILARITY} AS similarity_estimate")
-    return checkpoint(scored).where(F.col("similarity_estimate") >= threshold)
 
 
 def similar_files(points: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``file_a`` < ``file_b`` whose ``similarity_estimate`` reaches the threshold."""
-    sketches = checkpoint(sketch_files(points))
-    footprints = sketches.drop("file_id").dropDuplicates(["footprint"])
-    copied = sketches.groupBy("footprint").count().where("count > 1")
+    files = checkpoint(sign_files(points))
+    footprints = files.drop("file_id").dropDuplicates(["footprint"])
+    copied = files.groupBy("footprint").count().where("count > 1")
     matches = similar_footprints(footprints, threshold).union(
         copied.selectExpr("footprint", "footprint AS same", "1D")
     )
-    members = sketches.selectExpr("footprint", "file_id AS file")
+    members = files.selectExpr("footprint", "file_id AS file")
     half = lookup_join(_side(members, "a"), matches, ["footprint_a"], fact_bytes="128")
     whole = salted_join(half, _side(members, "b"), ["footprint_b"], rows_per_salt=_ROWS_PER_SALT)
     return whole.where("footprint_a != footprint_b OR file_a < file_b").selectExpr(

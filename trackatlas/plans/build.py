@@ -24,13 +24,13 @@ class InvalidLineError(ValueError):
 def read_pixels(spark: SparkSession, input_path: str, quarantine_path: str | None) -> DataFrame:
     """The distinct level-0 pixels of some point files.
 
-    Invalid lines are added to the quarantine. Without one, the first that any task meets raises
-    ``InvalidLineError``.
+    Invalid lines go to a new folder in the quarantine. Without a quarantine, the first that any
+    task meets raises ``InvalidLineError``.
     """
     lines = read_point_lines(spark, input_path)
     if quarantine_path is not None:
         pixels, rejected = sift_lines(lines)
-        rejected.write.mode("append").parquet(quarantine_path)
+        rejected.write.parquet(f"{quarantine_path}/{unique_name('run')}")
         return pixels
     blocks = pack_pixels(locate_points(parse_points(lines, strict=True)), TILE)
     try:
