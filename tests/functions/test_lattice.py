@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from tests import plain
 from trackatlas.functions import lattice
-from trackatlas.functions.shapes import simplify
+from trackatlas.functions.polylines import simplify
 
 
 @settings(deadline=None, database=None)

@@ -99,7 +99,9 @@ def base_pixels() -> list[tuple]:
     slab = {(x, y) for x in range(200, 260) for y in range(-30, 30) if (x, y) != (230, 0)}
     road = {(x, 300 + x // 3) for x in range(-1500, 3000)}
     loop = {(x - 400, y) for x in range(-9, 10) for y in range(-9, 10) if abs(x) + abs(y) == 9}
-    ground = [(corner + x, corner + y) for x, y in sorted(scatter | slab | road | loop)]
+    ribbon = {(x, y) for x in range(600) for y in range(-305, -300) if draw.random() < 0.75}
+    ribbons = ribbon | {(y, x - 700) for x, y in ribbon}
+    ground = [(corner + x, corner + y) for x, y in sorted(scatter | slab | road | loop | ribbons)]
     rows = [(x // 1200, y // 1200, x % 1200, y % 1200) for x, y in ground]
     rows += [(0, 0, 0, 0), (0, 0, 1, 1), (360, 181, 1200, 1200), (360, 181, 1199, 1200)]
     rows += [(7, 7, 1200, 1200), (8, 8, 0, 0), (7, 8, 1200, 0), (9, 9, 1200, 5), (10, 9, 1, 6)]

@@ -1,4 +1,4 @@
-"""Putting the corners of one outline, or the pixels of one road, in order inside a task."""
+"""Inside a task: putting the pixels of one road in order, and simplifying the line."""
 
 import numpy as np
 
@@ -7,35 +7,6 @@ from trackatlas.functions.lattice import COMPASS
 Point = tuple[int, int]
 
 
-def _turns(x: int, y: int, lit_quadrants: int) -> list[tuple[int, int, bool, bool]]:
-    """The turns of an outline at a corner: y, x, and whether their arms point east and south.
-
-    Quadrants 0 to 3 lie south-east, south-west, north-east and north-west of the corner. Where two
-    lit ones meet diagonally the outline turns around each dark one, so no ring touches itself.
-    """
-    inner = lit_quadrants if lit_quadrants.bit_count() == 1 else ~lit_quadrants
-    return [(y, x, q % 2 == 0, q < 2) for q in range(4) if inner >> q & 1]
-
-
-def polygon_wkt(xs: np.ndarray, ys: np.ndarray, lit_quadrants: np.ndarray) -> str:
-    """The polygon with these corners as well-known text, its outer ring first."""
-    corners = zip(xs.tolist(), ys.tolist(), lit_quadrants.tolist())
-    turns = sorted(turn for corner in corners for turn in _turns(*corner))
-    # Along a row or a column, the first turn is joined to the second, the third to the fourth...
-    by_column = sorted(range(len(turns)), key=lambda i: (turns[i][1], turns[i][0], turns[i][3]))
-    across_column = {turn: by_column[place ^ 1] for place, turn in enumerate(by_column)}
-    rings, seen = [], set()
-    for turn in range(len(turns)):
-        ring = []
-        while turn not in seen:
-            ring += [turn, turn ^ 1]
-            seen.update(ring[-2:])
-            turn = across_column[turn ^ 1]
-        if ring:
-            rings.append(", ".join(f"{turns[i][1]} {turns[i][0]}" for i in [*ring, ring[0]]))
-    return f"POLYGON (({'), ('.join(rings)}))"
-
-
 def walk_chain(xs: np.ndarray, ys: np.ndarray, links: np.ndarray) -> list[Point]:
     """Order pixels that have two links each, from the node at one end to that at the other.
 

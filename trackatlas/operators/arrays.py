@@ -15,7 +15,7 @@ def _from_arrow(cell: pa.Scalar):
     if not isinstance(cell, pa.ListScalar):
         return cell.as_py()
     if isinstance(cell.values, pa.StructArray):
-        return tuple(field.to_numpy() for field in cell.values.flatten())
+        return tuple(field.to_numpy(zero_copy_only=False) for field in cell.values.flatten())
     return cell.values.to_numpy()
 
 

@@ -73,8 +73,7 @@ def catalogue_tiles(points: DataFrame) -> DataFrame:
 def covered_area(points: DataFrame) -> DataFrame:
     """Per one-degree band of latitude, the lit ground pixels and their area."""
     top, bottom = (F.radians(latitude_at(F.expr(edge))) for edge in ("uy", "uy + 1"))
-    # This equals sin(top) - sin(bottom), but does not cancel out near the poles.
-    height = 2 * F.cos((top + bottom) / 2) * F.sin((top - bottom) / 2)
+    height = F.sin(top) - F.sin(bottom)
     pixel_km2 = F.radians(F.lit(1 / PIXELS_PER_DEGREE)) * height * (EARTH_RADIUS_M / 1000) ** 2
     pixels = distinct_ground_pixels(locate_points(points))
     rows = pixels.groupBy("uy").agg(F.expr("count(*) AS pixels"))

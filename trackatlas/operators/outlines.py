@@ -3,45 +3,55 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackatlas.functions.contours import polygon_wkt, trace_pieces
+from trackatlas.functions.grid import GROUND
 from trackatlas.functions.lattice import EAST, SOUTH
-from trackatlas.functions.shapes import polygon_wkt
-from trackatlas.operators.arrays import map_rows
-from trackatlas.operators.components import id_pixel, label_components
+from trackatlas.operators.arrays import map_groups, map_rows
+from trackatlas.operators.components import id_pixel, label_components, pixel_id
+from trackatlas.operators.patches import PATCH, in_own_patch, with_patches
 
-# The masks of lit quadrants at which an outline runs straight, or does not run at all.
-_NO_CORNER = (0b0011, 0b0101, 0b1010, 0b1100, 0b1111)
+_PATCH_BITS = 9
+_PIECE_FIELDS = (
+    "root bigint",
+    "area bigint",
+    "length bigint",
+    "least_edge bigint",
+    "first_edge bigint",
+    "next_edge bigint",
+    "corners string",
+)
+
+
+def _trace_patch(_patch, *pixels):
+    return list(zip(*trace_pieces(*pixels))) or [[]] * len(_PIECE_FIELDS)
+
+
+def _join_pieces(pieces) -> tuple[str]:
+    return (polygon_wkt(*pieces),)
 
 
 def trace_outlines(pixels: DataFrame, cut_every: int | None = None) -> DataFrame:
     """One polygon per group of distinct ground pixels joined by their sides.
 
-    Spark finds the groups, measures them and picks out their corners. Only those corners, which
-    are the polygon's own vertices, are brought together to be put in order. A continent's roads
-    can still make one polygon too large for a row; ``cut_every`` cuts the polygons along a grid of
-    that many pixels, which bounds every one of them.
+    Outlines are traced patch by patch. Of a group, only the finished pieces of its text come
+    together, to be laid end to end. A continent's roads can still make a text too long for one row;
+    ``cut_every`` cuts the polygons along a grid of that many pixels, which bounds all of them.
     """
     links = F.lit(EAST | SOUTH)
     if cut_every is not None:
-        east, south = (f"pmod({u} + 1, {cut_every}) > 0" for u in ("ux", "uy"))
+        east, south = (f"pmod({u} + 1, {cut_every}) > 0" for u in GROUND)
         links = F.expr(f"IF({east}, {EAST}, 0) + IF({south}, {SOUTH}, 0)")
-    grid_points = (
-        label_components(pixels.withColumn("links", links))
-        .withColumn("quadrant", F.expr("explode(array(0, 1, 2, 3))"))
-        .groupBy("root", F.expr("ux + (quadrant & 1) AS x"), F.expr("uy + (quadrant >> 1) AS y"))
-        .agg(F.expr("bit_or(1 << quadrant) AS mask"))
-    )
-    # Each grid point accounts for the pixel to its south-east and for that pixel's two near sides.
-    groups = grid_points.groupBy("root").agg(
-        F.expr("sum(mask & 1) AS pixels"),
-        F.expr("sum(((mask ^ (mask >> 1)) & 1) + ((mask ^ (mask >> 2)) & 1)) AS perimeter"),
-        F.expr(f"collect_list(IF(mask IN {_NO_CORNER}, NULL, struct(x, y, mask))) AS corners"),
+    labelled = label_components(pixels.withColumn("links", links))
+    patched = with_patches(labelled, 1, 1, _PATCH_BITS).withColumns(
+        {"pixel": pixel_id(), "is_own": in_own_patch(_PATCH_BITS)}
     )
-    traced = map_rows(
-        groups,
-        lambda corners: (polygon_wkt(*corners),),
-        ["corners"],
-        "outline_wkt string",
-        rows_at_once=1024,
+    inputs = ["pixel", "root", *GROUND, "is_own"]
+    pieces = map_groups(patched, PATCH, _trace_patch, inputs, ", ".join(_PIECE_FIELDS))
+    groups = pieces.groupBy("root").agg(
+        F.expr("sum(area) AS pixels"),
+        F.expr("sum(length) AS perimeter"),
+        F.expr("collect_list(struct(least_edge, first_edge, next_edge, corners)) AS pieces"),
     )
-    rooted = traced.withColumns(id_pixel("root", "root_"))
+    joined = map_rows(groups, _join_pieces, ["pieces"], "outline_wkt string", rows_at_once=1024)
+    rooted = joined.withColumns(id_pixel("root", "root_"))
     return rooted.select("root_ux", "root_uy", "pixels", "perimeter", "outline_wkt")

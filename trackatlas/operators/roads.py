@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import E7, GROUND, latitude_at, longitude_at
 from trackatlas.functions.lattice import COMPASS
-from trackatlas.functions.shapes import simplify, walk_chain
+from trackatlas.functions.polylines import simplify, walk_chain
 from trackatlas.functions.sphere import great_circle_sql
 from trackatlas.operators.arrays import map_rows
 from trackatlas.operators.components import label_components, pixel_id

@@ -24,10 +24,12 @@ def replay(
     """
     order = F.expr(arrival)
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = rows.select(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-    waiting = rows
-    for cut in [*sorted(set(cuts or [])), None]:
-        deliver(waiting if cut is None else waiting.where(order <= cut))
+    cuts = shares and rows.select(F.percentile_approx(order, shares, 100)).first()[0]
+    parts, waiting = [], rows
+    for cut in sorted(set(cuts or [])):
+        parts.append(waiting.where(order <= cut))
         waiting = rows.where(order > cut)
+    for part in [*parts, waiting]:
+        deliver(part)
         for query in start_job():
             query.awaitTermination()
