@@ -14,9 +14,6 @@ from trackatlas.sources.scratch import shared_folder
 
 pytest.register_assert_rewrite("tests.helpers")
 
-# Test jobs end long before the optimising compiler would pay for itself.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -42,7 +39,6 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

@@ -86,7 +86,8 @@ def gps_feed() -> list[tuple]:
         *((BIG + 5, at(22, t), at(28), -lat, lon + 90000 * t) for t in (-1, 0, 1)),
         (BIG + 5, None, at(29), lat, -lon),
         (BIG + 5, at(30), at(30), None, lon),
-        (BIG + 5, at(30), at(30), 900_000_001, -(2**63)),
+        (BIG + 5, at(30), at(30), 900_000_001, 0),
+        (BIG + 5, at(30), at(30), 0, -(2**63)),
     ]
     rows = [(BIG + number, *fix) for number, fix in enumerate(fixes)]
     return rows + rows[:12]
@@ -106,6 +107,7 @@ def base_pixels() -> list[tuple]:
     rows += [(0, 0, 0, 0), (0, 0, 1, 1), (360, 181, 1200, 1200), (360, 181, 1199, 1200)]
     rows += [(7, 7, 1200, 1200), (8, 8, 0, 0), (7, 8, 1200, 0), (9, 9, 1200, 5), (10, 9, 1, 6)]
     rows += [(None, 1, 1, 1), (1, 1, None, 1), (361, 1, 1, 1), (1, -1, 1, 1), (1, 1, 1, 1201)]
+    rows += [(2**31 - 1, 1, 1, 1), (1, 1, -(2**31), 1)]
     return rows + rows[:50]
 
 
@@ -154,12 +156,13 @@ def tile_staging() -> list[tuple]:
 def map_views() -> list[tuple]:
     views = [
         *((z, 0, 0, 4096, 4096) for z in (0, 8)),
-        *((0, 0, 0, width, 3) for width in (1, 2, 2, 2, 0, 4097, None)),
+        *((0, 0, 0, width, 3) for width in (1, 2, 2, 2, 0, 4097, 2**31 - 1, None)),
         (0, 900_000_000, -1_800_000_000, 2500, 2500),
         (0, -900_000_000, 1_800_000_000, 2401, 2403),
         (9, 0, 0, 5, 5),
         (None, 0, 0, 5, 5),
         (1, None, 0, 5, 5),
+        (1, 0, 2**63 - 1, 5, -(2**31)),
     ]
     rows = [(BIG + number, at(9, number), *view) for number, view in enumerate(views)]
     return rows + rows[2:4]
@@ -180,6 +183,7 @@ def map_areas() -> list[tuple]:
         ("private", [(0, 0), (1, 1), (None, 5), (9, 0)]),
         ("region", [(0, 0), (1, 1), None, (9, 0)]),
         ("private", None),
+        *((kind, [(0, 0), (2**63 - 1, 0), (-(2**63), 1)]) for kind in ("private", "region")),
     ]
     return [(BIG + number, None, kind, ring) for number, (kind, ring) in enumerate(rings)]
 

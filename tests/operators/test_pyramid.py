@@ -1,8 +1,11 @@
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from tests import plain
 from tests.helpers import assert_rows, frame, rows_of
 from trackatlas.operators.blocks import distinct_pixels, tile_pixels
 from trackatlas.operators.changes import compare_with_children
-from trackatlas.operators.codec import compress_tiles, open_sound_tiles
+from trackatlas.operators.codec import compress_tiles, open_all_tiles, open_sound_tiles
 from trackatlas.operators.pyramid import downsample_mosaics, mosaic_tiles, pyramid_tiles
 
 # Pixels of the four children of tile 89-23-1, each with its place on their common sheet.
@@ -31,6 +34,21 @@ def test_the_payload_of_a_parent(spark):
     assert (key, indexes) == ("89-23-1", [0, 6605, 6606, 720602, 1442400])
 
 
+def test_repeats_order_and_partitioning_change_no_byte(spark):
+    def stored(hits):
+        return compress_tiles(pyramid_tiles(distinct_pixels(hits)))
+
+    jumbled = frame(spark, "base_pixels", [*reversed(SIBLINGS)] * 3).repartition(7)
+    assert_rows(stored(jumbled), rows_of(stored(frame(spark, "base_pixels", SIBLINGS))))
+
+
+def test_a_job_that_needs_every_tile_fails_on_a_truncated_one(spark):
+    cut_short = plain.payload([(1, 1)])[:-5]
+    tiles = frame(spark, "row_key string, payload binary", [("1-1-0", cut_short)])
+    with pytest.raises(SparkRuntimeException, match="tile 1-1-0 is corrupt"):
+        open_all_tiles(tiles).collect()
+
+
 def test_a_fully_lit_tile_is_built_stored_and_read_back(spark):
     everywhere = spark.range(1201 * 1201).selectExpr(
         "5 AS tile_x", "7 AS tile_y", "INT(id % 1201) AS px", "INT(id div 1201) AS py"

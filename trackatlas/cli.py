@@ -11,6 +11,7 @@ from trackatlas.operators.points import points_on_globe
 from trackatlas.plans import build, exports, loads, upkeep
 from trackatlas.queries import catalogue
 from trackatlas.session import get_session
+from trackatlas.sources.scratch import KEEP_OUTPUT_SETTING
 from trackatlas.sources.tables import read_as
 from trackatlas.sources.text import stream_point_lines
 from trackatlas.sources.tile_table import TileTable, tile_quarantine
@@ -86,11 +87,12 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a data folder."""
-    result = catalogue()[args.name](spark, args.data)
+    query = catalogue()[args.name]
     if args.output:
-        result.write.parquet(args.output)
+        spark.conf.set(KEEP_OUTPUT_SETTING, args.output)
+        query(spark, args.data).write.parquet(f"{args.output}/result")
     else:
-        result.show()
+        query(spark, args.data).show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -128,7 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     layout = {"epilog": "\n".join(listing), "formatter_class": argparse.RawDescriptionHelpFormatter}
     query = command("query", _query, "data", **layout)
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    query.add_argument("--output", help="new Parquet folder; without it, show the first rows")
+    query.add_argument(
+        "--output", help="folder for the result and all that the query writes; else show some rows"
+    )
     return parser
 
 

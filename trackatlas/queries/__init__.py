@@ -1,7 +1,7 @@
 """Named queries over a data folder. Each is a function of ``(spark, data_dir)``.
 
-A query never changes its input. Whatever it writes goes to a scratch folder of its own, which
-lasts as long as the application; call the jobs in ``plans`` and ``streaming`` to keep the output.
+A query never changes its input. Whatever it writes goes to a new folder of its own, under the
+setting ``spark.trackatlas.outputDir`` or else in scratch space, until the application ends.
 """
 
 import importlib

@@ -10,7 +10,7 @@ from trackatlas.operators.points import points_on_globe
 from trackatlas.operators.sampling import sample_per_tile
 from trackatlas.operators.similarity import duplicate_files, similar_files
 from trackatlas.queries.inputs import line_points
-from trackatlas.sources.scratch import scratch_folder
+from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table, write_table
 from trackatlas.sources.text import write_points
 
@@ -30,7 +30,7 @@ def approx_tile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     from_files = line_points(spark, data_dir).selectExpr("'files' AS source", "lat_e7", "lon_e7")
     feed = points_on_globe(read_table(spark, data_dir, "gps_feed"))
     points = from_files.unionByName(feed.selectExpr("'feed' AS source", "lat_e7", "lon_e7"))
-    path = f"{scratch_folder(spark, 'sketches')}/cells"
+    path = f"{output_folder(spark, 'sketches')}/cells"
     return sketches.estimate_tile_cells(write_table(sketches.sketch_tile_cells(points), path))
 
 
@@ -55,7 +55,7 @@ def approx_split_keys(spark: SparkSession, data_dir: str, ranges: int = 16) -> D
 def sample_points_per_tile(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Draw up to 100 points of every tile, the same each time, as point files for trial builds."""
     sample = sample_per_tile(line_points(spark, data_dir), size)
-    write_points(sample, f"{scratch_folder(spark, 'sample')}/points")
+    write_points(sample, f"{output_folder(spark, 'sample')}/points")
     return sample
 
 

@@ -9,12 +9,12 @@ from trackatlas.operators.points import points_on_globe
 from trackatlas.operators.views import render_views
 from trackatlas.plans import exports
 from trackatlas.queries.inputs import line_points, live_tiles, spread_line_points
-from trackatlas.sources.scratch import scratch_folder
+from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table, write_table
 
 
 def _stored(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, name)}/table", partition_by)
+    return write_table(rows, f"{output_folder(rows.sparkSession, name)}/table", partition_by)
 
 
 def density_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def render_map_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_png_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the live tiles as a ``z/x/y.png`` tree, and describe each file as decoded again."""
-    folder = scratch_folder(spark, "images")
+    folder = output_folder(spark, "images")
     exports.export_images(read_table(spark, data_dir, "tile_store"), folder)
     return exports.read_images(spark, folder).select(
         "path", "row_key", "width", "height", "lit", "raster_md5", "png_bytes"
@@ -77,5 +77,5 @@ def export_png_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_pixel_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lit pixels of the finest stored level as CSV, with latitude and longitude."""
-    path = f"{scratch_folder(spark, 'positions')}/csv"
+    path = f"{output_folder(spark, 'positions')}/csv"
     return exports.export_positions(read_table(spark, data_dir, "tile_store"), path)

@@ -10,7 +10,7 @@ from trackatlas.operators.points import points_on_globe
 from trackatlas.plans import loads
 from trackatlas.plans.build import build_level_by_level
 from trackatlas.queries.inputs import line_points, live_records, point_files, read_back, store_copy
-from trackatlas.sources.scratch import scratch_folder
+from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table
 from trackatlas.sources.tile_table import (
     TileTable,
@@ -36,7 +36,7 @@ def build_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Invalid lines are quarantined. The result describes each record as read back from the table.
     """
-    folder = scratch_folder(spark, "build")
+    folder = output_folder(spark, "build")
     table = TileTable(spark, f"{folder}/table")
     _run_lenient_build(table, data_dir, folder)
     return read_back(table).select(*SLOT, *ADDRESS, "lit", "raster_md5")
@@ -44,7 +44,7 @@ def build_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build into a store that has tiles already: built ones replace theirs, the rest survives."""
-    folder = scratch_folder(spark, "reload")
+    folder = output_folder(spark, "reload")
     table = store_copy(spark, data_dir, folder)
     before = table.version()
     _run_lenient_build(table, data_dir, folder)
@@ -57,7 +57,7 @@ def resume_tile_build(spark: SparkSession, data_dir: str, stop_level: int = 4) -
 
     The second run is given nothing but the paths. Each tile tells which run published it.
     """
-    folder = scratch_folder(spark, "resume")
+    folder = output_folder(spark, "resume")
     paths = point_files(spark, data_dir, folder), f"{folder}/staging", f"{folder}/quarantine"
     table = TileTable(spark, f"{folder}/table")
     build_level_by_level(table, *paths, stop_before_level=stop_level)
@@ -69,7 +69,7 @@ def resume_tile_build(spark: SparkSession, data_dir: str, stop_level: int = 4) -
 
 def write_tile_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the live tiles for a bulk load, as one totally sorted folder of records per level."""
-    path = f"{scratch_folder(spark, 'levels')}/levels"
+    path = f"{output_folder(spark, 'levels')}/levels"
     write_levels(live_records(spark, data_dir, keep_payload=True), path)
     return read_ranked_levels(spark, path).selectExpr(
         "row_key", "z", "col_family", "qualifier", "key_rank", "md5(payload) AS payload_md5"
@@ -78,7 +78,7 @@ def write_tile_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging: quarantine bad rows, and upsert the newest good one of each key."""
-    folder = scratch_folder(spark, "publish")
+    folder = output_folder(spark, "publish")
     table = store_copy(spark, data_dir, folder)
     before = table.version()
     staging = read_table(spark, data_dir, "tile_staging")
@@ -89,7 +89,7 @@ def publish_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finish_stopped_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the coarse tiles that stopped loads still owe, each from its own level-0 tiles."""
-    staging = staging_table(spark, f"{scratch_folder(spark, 'finish')}/staging")
+    staging = staging_table(spark, f"{output_folder(spark, 'finish')}/staging")
     staging.upsert(read_table(spark, data_dir, "tile_staging").dropDuplicates(staging.key))
     built = loads.finish_stopped_loads(staging)
     return built.select("load_id", "row_key", "z", "lit", "raster_md5")
@@ -97,7 +97,7 @@ def finish_stopped_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_points_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the feed into the stored map, keeping old pixels and rewriting only what changes."""
-    table = store_copy(spark, data_dir, scratch_folder(spark, "merge"))
+    table = store_copy(spark, data_dir, output_folder(spark, "merge"))
     changed = loads.merge_points(table, points_on_globe(read_table(spark, data_dir, "gps_feed")))
     tiles = read_back(table).join(changed, "row_key", "left")
     return tiles.selectExpr(
@@ -118,7 +118,7 @@ def retract_withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
     replacements, deletions = loads.write_retraction(
         line_points(spark, data_dir),
         read_table(spark, data_dir, "gps_files"),
-        scratch_folder(spark, "retract"),
+        output_folder(spark, "retract"),
     )
     changed = replacements.unionByName(deletions, allowMissingColumns=True)
     return changed.selectExpr("row_key", "z", "lost", "coalesce(lit, 0) AS lit", "raster_md5")

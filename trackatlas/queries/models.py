@@ -7,22 +7,22 @@ from trackatlas.learning.gaps import predict_gaps
 from trackatlas.learning.noise import train_noise_model
 from trackatlas.operators.points import distinct_cells
 from trackatlas.queries.inputs import ground_pixels, line_points, timed_fixes
-from trackatlas.sources.scratch import scratch_folder
+from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table, write_table
 
 
 def cluster_point_centres(spark: SparkSession, data_dir: str, count: int = 16) -> DataFrame:
     """Learn and store 16 centres of activity, by which builds and start views can be divided."""
     centres = learn_centres(distinct_cells(line_points(spark, data_dir)), count)
-    return write_table(centres, f"{scratch_folder(spark, 'centres')}/model")
+    return write_table(centres, f"{output_folder(spark, 'centres')}/model")
 
 
 def classify_noise_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fix from 0 to 1 for being off its track, by a model of the labelled fixes."""
     labels = read_table(spark, data_dir, "fix_labels")
-    return train_noise_model(timed_fixes(spark, data_dir), labels, scratch_folder(spark, "noise"))
+    return train_noise_model(timed_fixes(spark, data_dir), labels, output_folder(spark, "noise"))
 
 
 def predict_missing_pixels(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
     """List the dark ground pixels whose surroundings, elsewhere, mostly have a lit middle."""
-    return predict_gaps(ground_pixels(spark, data_dir), min_score, scratch_folder(spark, "gaps"))
+    return predict_gaps(ground_pixels(spark, data_dir), min_score, output_folder(spark, "gaps"))

@@ -8,14 +8,14 @@ from trackatlas.operators import points
 from trackatlas.operators.lines import validate_files
 from trackatlas.plans.ingest import ingest_lines
 from trackatlas.queries.inputs import line_points, point_files
-from trackatlas.sources.scratch import scratch_folder
+from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table
 from trackatlas.sources.text import read_point_lines
 
 
 def scan_point_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read point files as plain text: every line as it stands, blank and broken ones included."""
-    folder = point_files(spark, data_dir, scratch_folder(spark, "scan"))
+    folder = point_files(spark, data_dir, output_folder(spark, "scan"))
     return read_point_lines(spark, folder).select("line")
 
 
@@ -30,7 +30,7 @@ def ingest_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     No line can fail the job. The result is read from both outputs and holds each line once.
     """
     lines = read_table(spark, data_dir, "gps_lines")
-    typed, quarantine = ingest_lines(lines, f"{scratch_folder(spark, 'ingest')}/lines")
+    typed, quarantine = ingest_lines(lines, f"{output_folder(spark, 'ingest')}/lines")
     return typed.unionByName(quarantine.drop("line"), allowMissingColumns=True)
 
 

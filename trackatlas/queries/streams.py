@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackatlas.functions.keys import key_address
 from trackatlas.operators.codec import inspect_tiles
 from trackatlas.queries.inputs import live_tiles, read_back
-from trackatlas.sources.scratch import checkpoint, scratch_folder
+from trackatlas.sources.scratch import checkpoint, output_folder
 from trackatlas.sources.tables import read_as, read_table, stream_table
 from trackatlas.sources.text import stream_point_lines
 from trackatlas.sources.tile_table import TileTable, tile_quarantine
@@ -40,7 +40,7 @@ def _replay_table(
 
 def stream_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw point files into the stored pyramid as they arrive, quarantining invalid lines."""
-    folder = scratch_folder(spark, "drawing")
+    folder = output_folder(spark, "drawing")
     inbox, schedule = f"{folder}/inbox", Schedule(f"{folder}/progress")
     table = TileTable(spark, f"{folder}/table")
     quarantine = tiles.line_quarantine(spark, f"{folder}/quarantine")
@@ -60,7 +60,7 @@ def stream_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staged tiles as they arrive, never letting a late one replace a newer tile."""
-    folder = scratch_folder(spark, "publishing")
+    folder = output_folder(spark, "publishing")
     table = tiles.published_table(spark, f"{folder}/table")
     quarantine = tile_quarantine(spark, f"{folder}/quarantine")
 
@@ -76,7 +76,7 @@ def stream_publish_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the cells that the feed has reached, with their first and last message."""
-    folder = scratch_folder(spark, "cells")
+    folder = output_folder(spark, "cells")
     table = feed.cell_table(spark, f"{folder}/table")
 
     def start_job(fixes, schedule):
@@ -88,7 +88,7 @@ def stream_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tile_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count fixes, devices and pixels per tile and hour; late or misdated fixes go aside."""
-    folder = scratch_folder(spark, "activity")
+    folder = output_folder(spark, "activity")
     table = feed.activity_table(spark, f"{folder}/table")
     untimely = feed.untimely_table(spark, f"{folder}/untimely")
 
@@ -101,7 +101,7 @@ def stream_tile_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the pixels that the feed finds and the map lacks, with the first finder."""
-    folder = scratch_folder(spark, "discovery")
+    folder = output_folder(spark, "discovery")
     table = feed.discovery_table(spark, f"{folder}/table")
     known = checkpoint(live_tiles(spark, data_dir, level=0))
 
@@ -116,7 +116,7 @@ def stream_recent_map(
     spark: SparkSession, data_dir: str, span: timedelta = timedelta(days=7)
 ) -> DataFrame:
     """Keep a pyramid of the feed's last seven days, in which pixels go dark as they age."""
-    folder = scratch_folder(spark, "recent")
+    folder = output_folder(spark, "recent")
     recent = tiles.RecentMap(spark, f"{folder}/map", span)
     _replay_table(spark, data_dir, "gps_feed", folder, lambda *stream: [recent.start(*stream)])
     stored = inspect_tiles(recent.tiles.read()).withColumns(key_address())
@@ -125,7 +125,7 @@ def stream_recent_map(
 
 def stream_redraw_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request one redraw per tile and burst of fixes; over ten quiet minutes end a burst."""
-    folder = scratch_folder(spark, "bursts")
+    folder = output_folder(spark, "bursts")
     table = feed.redraw_table(spark, f"{folder}/table")
 
     def start_job(fixes, schedule):

@@ -12,7 +12,7 @@ from trackatlas.operators.blocks import distinct_pixels
 from trackatlas.operators.points import locate_points
 from trackatlas.plans.exports import unpack_store
 from trackatlas.queries.inputs import line_points, live_records, pixel_hits
-from trackatlas.sources.scratch import scratch_folder
+from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table
 from trackatlas.sources.tile_table import as_records, sort_by_key
 
@@ -73,7 +73,7 @@ def compress_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decompress_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the live tiles of the store back into pixel rows, listing the tiles passed over."""
-    skipped_path = f"{scratch_folder(spark, 'unpack')}/skipped"
+    skipped_path = f"{output_folder(spark, 'unpack')}/skipped"
     return unpack_store(read_table(spark, data_dir, "tile_store"), skipped_path)
 
 

@@ -10,7 +10,7 @@ from trackatlas.operators import changes, versions
 from trackatlas.operators.codec import decompress_tiles, inspect_tiles
 from trackatlas.plans import upkeep
 from trackatlas.queries.inputs import live_tiles, read_back, store_copy
-from trackatlas.sources.scratch import scratch_folder
+from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table
 from trackatlas.sources.tile_table import TileTable
 
@@ -47,7 +47,7 @@ def tile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring levels 1 to 8 back in line with level 0, touching only the tiles that are wrong."""
-    table = store_copy(spark, data_dir, scratch_folder(spark, "repair"))
+    table = store_copy(spark, data_dir, output_folder(spark, "repair"))
     outcomes = upkeep.repair_pyramid(table)
     stored = inspect_tiles(versions.map_tiles(table.read()).where("z > 0"))
     return outcomes.join(stored, ["row_key", "z"], "left").selectExpr(
@@ -57,7 +57,7 @@ def repair_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store with only its current versions, and report the rows and bytes saved."""
-    path = f"{scratch_folder(spark, 'compact')}/store"
+    path = f"{output_folder(spark, 'compact')}/store"
     compacted = upkeep.compact_store(read_table(spark, data_dir, "tile_store"), path)
     return compacted.selectExpr(
         *SLOT, "load_id", "loaded_at", "md5(payload) AS payload_md5", "dropped_rows", "freed_bytes"
@@ -68,27 +68,27 @@ def roll_back_tile_store(
     spark: SparkSession, data_dir: str, cutoff: datetime = ROLLBACK_CUTOFF
 ) -> DataFrame:
     """Undo, whole, every load that wrote at or after a cutoff; what it overwrote comes back."""
-    path = f"{scratch_folder(spark, 'rollback')}/store"
+    path = f"{output_folder(spark, 'rollback')}/store"
     slots = upkeep.roll_back_store(read_table(spark, data_dir, "tile_store"), cutoff, path)
     return slots.selectExpr(*SLOT, "outcome", "load_id", "md5(payload) AS payload_md5", "undone")
 
 
 def restore_damaged_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the newest sound version in the place of each damaged tile, and name those lost."""
-    table = store_copy(spark, data_dir, scratch_folder(spark, "restore"))
+    table = store_copy(spark, data_dir, output_folder(spark, "restore"))
     return upkeep.restore_damaged_tiles(table, read_table(spark, data_dir, "tile_store"))
 
 
 def union_tile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlay all sound versions of each tile, regaining what regional loads wrote over."""
-    table = TileTable(spark, f"{scratch_folder(spark, 'overlay')}/table")
+    table = TileTable(spark, f"{output_folder(spark, 'overlay')}/table")
     tiles = upkeep.recover_overwritten_pixels(read_table(spark, data_dir, "tile_store"), table)
     return tiles.select("row_key", "z", "versions", "lit", "raster_md5", "recovered")
 
 
 def regenerate_corrected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the map in a new table whose tile rows count from 0 at the north pole, not from 1."""
-    folder = scratch_folder(spark, "renumber")
+    folder = output_folder(spark, "renumber")
     table = TileTable(spark, f"{folder}/table")
     upkeep.renumber_rows(read_table(spark, data_dir, "tile_store"), table, f"{folder}/set_aside")
     return read_back(table).select("row_key", *ADDRESS, "lit", "raster_md5")
@@ -96,7 +96,7 @@ def regenerate_corrected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_private_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a store in which the box around each private area is dark at every level."""
-    folder = scratch_folder(spark, "erase")
+    folder = output_folder(spark, "erase")
     table = TileTable(spark, f"{folder}/table")
     store, areas = (read_table(spark, data_dir, name) for name in ("tile_store", "map_areas"))
     tiles = upkeep.erase_private_areas(store, areas, table, f"{folder}/unusable_areas")

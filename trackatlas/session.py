@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream makes checkpoints in every batch, which Spark otherwise keeps for ever.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,9 +5,10 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from trackatlas.session import is_local
-from trackatlas.sources.files import create_temporary_folder
+from trackatlas.sources.files import create_temporary_folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+KEEP_OUTPUT_SETTING = "spark.trackatlas.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,8 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for what a named query writes.
+
+    It is kept if the session says where; otherwise it is scratch space until the application ends.
+    """
+    if kept := spark.conf.get(KEEP_OUTPUT_SETTING, None):
+        return f"{kept}/{unique_name(purpose)}"
     return create_temporary_folder(spark, shared_folder(spark), purpose)
 
 
