@@ -44,6 +44,13 @@ def test_two_wide_roads_that_cross_on_a_tile_corner_give_four_edges(spark):
     assert_rows(edges.selectExpr("vertices", "steps BETWEEN 95 AND 100"), [(2, True)] * 4)
 
 
+def test_a_diagonal_road_of_double_width_is_one_straight_edge(spark):
+    stairs = [(5000 + step + side, 5000 + step) for step in range(40) for side in (0, 1)]
+    nodes, edges = road_graph(frame(spark, GROUND, stairs), tolerance=1.0)
+    assert_rows(nodes.select("ux", "uy", "degree"), [(5000, 5000, 1), (5040, 5039, 1)])
+    assert_rows(edges.select("vertices"), [(2,)])
+
+
 def test_a_long_road_has_a_way_point_and_a_ring_road_closes(spark):
     equator = 91 * 1200
     road = [(x, equator) for x in range(SECTION_SIZE - 1201, SECTION_SIZE + 1200)]

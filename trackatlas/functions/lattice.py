@@ -34,30 +34,28 @@ def least_linked(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return root
 
 
-def _removable(*triples: int) -> np.ndarray:
+def _removable(min_neighbours: int, *triples: int) -> np.ndarray:
     """Which ring masks one pass of Zhang-Suen thinning removes (Zhang and Suen, 1984)."""
     ring = np.arange(256)
     clockwise = (ring >> 1) | ((ring & 1) << 7)
     lit, rises = np.bitwise_count(ring), np.bitwise_count(~ring & clockwise)
     has_gaps = np.all([ring & triple != triple for triple in triples], axis=0)
-    return (lit >= 2) & (lit <= 6) & (rises == 1) & has_gaps
+    return (lit >= min_neighbours) & (lit <= 6) & (rises == 1) & has_gaps
 
 
-_THINNING_PASSES = (
-    _removable(NORTH | EAST | SOUTH, EAST | SOUTH | WEST),
-    _removable(NORTH | EAST | WEST, NORTH | SOUTH | WEST),
-)
-
-
-def thin(ids: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
+def thin(ids: np.ndarray, passes: int, min_neighbours: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """Per pixel, the pass that removed it (from 1; 0 if none did) and its lit neighbours left."""
+    removable = (
+        _removable(min_neighbours, NORTH | EAST | SOUTH, EAST | SOUTH | WEST),
+        _removable(min_neighbours, NORTH | EAST | WEST, NORTH | SOUTH | WEST),
+    )
     places = neighbour_places(ids)
     # The extra last entry is the dark pixel that place -1 points to.
     lit = np.append(np.ones(len(ids), bool), False)
     removed_in = np.zeros(len(ids), np.int32)
     for number in range(1, passes + 1):
         ring = np.packbits(lit[places], axis=0, bitorder="little")[0]
-        going = np.flatnonzero(lit[:-1] & _THINNING_PASSES[(number - 1) % 2][ring])
+        going = np.flatnonzero(lit[:-1] & removable[(number - 1) % 2][ring])
         lit[going], removed_in[going] = False, number
         if number - removed_in.max() >= 2:
             break

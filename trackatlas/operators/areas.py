@@ -10,10 +10,11 @@ those of its zone. Points are not shuffled as long as the areas are small enough
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackatlas.functions.grid import CELL, E7, MAX_LAT_E7, MAX_LON_E7, TILE
+from trackatlas.functions.grid import E7, MAX_LAT_E7, MAX_LON_E7, TILE
 from trackatlas.operators.blocks import distinct_pixels, pack_pixels
+from trackatlas.operators.cells import partial_pixel_counts
 from trackatlas.operators.joins import lookup_join
-from trackatlas.operators.points import locate_cells, locate_points, quantize_points
+from trackatlas.operators.points import locate_points
 from trackatlas.operators.pyramid import pyramid_tiles
 
 # An area has one strip per corner, but no fewer than this.
@@ -167,14 +168,9 @@ def area_pyramids(points: DataFrame, areas: DataFrame) -> DataFrame:
 
 def count_area_points(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Per usable area, the ``points``, distinct ``cells`` and ``lit`` level-0 pixels inside it."""
-    inside = quantize_points(points_in_areas(points.select("lat_e7", "lon_e7"), areas))
-    cells = inside.groupBy("area_id", *CELL).agg(F.expr("count(*) AS points"))
-    counts = F.expr("sum(points) AS points"), F.expr("count(*) AS cells")
-    blocks = pack_pixels(locate_cells(cells), ["area_id", *TILE], *counts)
-    totals = blocks.groupBy("area_id").agg(
-        F.expr("sum(points) AS points"),
-        F.expr("sum(cells) AS cells"),
-        F.expr("sum(bit_count(bits)) AS lit"),
-    )
+    inside = points_in_areas(points.select("lat_e7", "lon_e7"), areas)
+    sums = F.expr("sum(points) AS points"), F.expr("sum(cells) AS cells")
+    blocks = pack_pixels(partial_pixel_counts(inside, ["area_id"]), ["area_id", *TILE], *sums)
+    totals = blocks.groupBy("area_id").agg(*sums, F.expr("sum(bit_count(bits)) AS lit"))
     listed = areas.select("area_id", "kind").join(totals, "area_id", "left")
     return listed.fillna(0, ["points", "cells", "lit"])

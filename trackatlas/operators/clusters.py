@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from trackatlas.functions.grid import GROUND
 from trackatlas.functions.lattice import ALL_AROUND, neighbour_places
 from trackatlas.operators.arrays import map_groups
+from trackatlas.operators.cells import count_cell_points
 from trackatlas.operators.components import id_pixel, label_components, pixel_id
 from trackatlas.operators.patches import PATCH, in_own_patch, spread_around, with_patches
-from trackatlas.operators.points import count_cell_points
 from trackatlas.sources.scratch import checkpoint
 
 _PATCH_BITS = 10

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackatlas.functions.bits import BLOCK, bits_where, block_of
+from trackatlas.functions.bits import BLOCK, bits_where, block_of, pixel_bit
 from trackatlas.functions.grid import (
     ADDRESS,
-    CELL,
     FIRST_SOUTH_ROW,
     PIXEL,
     PIXELS_PER_DEGREE,
@@ -23,6 +22,7 @@ from trackatlas.operators.blocks import (
     pack_pixels,
     unpack_blocks,
 )
+from trackatlas.operators.cells import CELL_AXES
 from trackatlas.operators.joins import lookup_join
 from trackatlas.operators.points import locate_points
 from trackatlas.operators.pyramid import expand_levels, pyramid_blocks
@@ -45,16 +45,20 @@ def summarise_levels(points: DataFrame) -> DataFrame:
 def catalogue_tiles(points: DataFrame) -> DataFrame:
     """Per tile of the pyramid: its points, cells, files, drawn extent and rank within the level.
 
-    One pass makes two kinds of rows, one per cell and one per tile and file. Both climb the levels
-    together; a cell's row has no ``file_id`` and a file's row no pixel.
+    One pass makes two kinds of rows: one per pixel and block of cells, and one per tile and file.
+    Both climb the levels together; a pixel's row has no ``file_id`` and a file's row no pixel.
     """
-    per_cell, per_file = [*PIXEL, *CELL], [*TILE, "file_id"]
+    per_pixel, per_file = [*PIXEL, *BLOCK], [*TILE, "file_id"]
     finest = (
         locate_points(points)
-        .groupingSets([per_cell, per_file], *per_cell, "file_id")
-        .agg(F.expr("count(*) AS points"))
+        .select("*", *block_of(**CELL_AXES))
+        .groupingSets([per_pixel, per_file], *per_pixel, "file_id")
+        .agg(F.expr("count(*) AS points"), F.bit_or(pixel_bit(**CELL_AXES)).alias("cell_bits"))
         .groupBy(*PIXEL, "file_id")
-        .agg(F.expr("sum(IF(px IS NULL, 0, points)) AS points"), F.expr("count(px) AS cells"))
+        .agg(
+            F.expr("sum(IF(px IS NULL, 0, points)) AS points"),
+            F.expr("sum(IF(px IS NULL, 0, bit_count(cell_bits))) AS cells"),
+        )
     )
     sums = F.expr("sum(points) AS points"), F.expr("sum(cells) AS cells")
     extent = [F.expr(f"{end}({p}) AS {end}_{p}") for p in ("px", "py") for end in ("min", "max")]

@@ -8,8 +8,8 @@ from trackatlas.functions import raster
 from trackatlas.functions.grid import ADDRESS, GROUND, PIXEL, RASTER_BYTES, TILE_SIZE, ground_pixel
 from trackatlas.functions.keys import tile_key
 from trackatlas.operators.arrays import map_groups
+from trackatlas.operators.cells import add_up, partial_pixel_counts
 from trackatlas.operators.patches import PATCH, into_patches, spread_along
-from trackatlas.operators.points import count_cell_points, distinct_cells, locate_cells
 from trackatlas.operators.pyramid import expand_levels
 from trackatlas.sources.scratch import checkpoint
 
@@ -19,16 +19,8 @@ BLUR_KERNEL = (1, 4, 6, 4, 1)
 
 def density_pyramid(points: DataFrame) -> DataFrame:
     """Per lit pixel and level, the ``points`` on it and their distinct ``cells``."""
-    finest = (
-        locate_cells(count_cell_points(points))
-        .groupBy(*PIXEL)
-        .agg(F.expr("sum(points) AS points"), F.expr("count(*) AS cells"))
-    )
-    return (
-        expand_levels(finest)
-        .groupBy("z", *PIXEL)
-        .agg(F.expr("sum(points) AS points"), F.expr("sum(cells) AS cells"))
-    )
+    finest = add_up(partial_pixel_counts(points), PIXEL)
+    return add_up(expand_levels(finest), ["z", *PIXEL])
 
 
 def shade_scale(density: DataFrame) -> DataFrame:
@@ -71,9 +63,9 @@ def smooth_density(points: DataFrame) -> DataFrame:
 
     The kernel is applied along one axis at a time, in whole numbers, so the result is exact.
     """
-    ground = locate_cells(distinct_cells(points)).withColumns(ground_pixel())
+    ground = partial_pixel_counts(points).withColumns(ground_pixel())
     reach = len(BLUR_KERNEL) // 2
-    heat = into_patches(ground.groupBy(*GROUND).agg(F.expr("count(*) AS heat")), reach)
+    heat = into_patches(ground.groupBy(*GROUND).agg(F.expr("sum(cells) AS heat")), reach)
     for axis in "xy":
         share = f"array{BLUR_KERNEL}[d{axis} + {reach}]"
         spread = spread_along(heat, axis, reach)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackatlas.functions.bits import bits_where, block_of
+from trackatlas.functions.bits import bits_where, block_of, pixel_bit
 from trackatlas.functions.grid import (
     ADDRESS,
     E7,
@@ -70,17 +70,16 @@ def mercator_tiles(points: DataFrame, max_zoom: int) -> DataFrame:
     across = f"(lon_e7 + {MAX_LON_E7}L) * {side} div {2 * MAX_LON_E7}"
     from_equator = f"{side // 2} * asinh(tan(radians(abs(lat_e7) / {E7}))) / pi()"
     down = f"{side // 2} + floor(-sign(lat_e7) * {from_equator})"
-    finest = (
-        points.where(f"abs(lat_e7) <= {MERCATOR_MAX_LAT_E7}")
-        .selectExpr(
-            f"least({across}, {side - 1}) AS gx", f"greatest(0, least({down}, {side - 1})) AS gy"
-        )
-        .groupBy("gx", "gy")
-        .agg(F.expr("count(*) AS points"))
-        .withColumns(tile_and_pixel(MERCATOR_TILE_SIZE))
+    projected = points.where(f"abs(lat_e7) <= {MERCATOR_MAX_LAT_E7}").selectExpr(
+        f"least({across}, {side - 1}) AS gx", f"greatest(0, least({down}, {side - 1})) AS gy"
     )
-    pixels = coarsen(with_levels(finest, range(max_zoom + 1)), "z", MERCATOR_TILE_SIZE)
     total = F.expr("sum(points) AS points")
+    counted = projected.withColumns({**tile_and_pixel(MERCATOR_TILE_SIZE), "points": F.lit(1)})
+    # Only the totals of tiles are wanted, so one pixel of each block carries all of its points.
+    blocks = pack_pixels(counted, TILE, total, F.max(pixel_bit()).alias("carrier"))
+    share = F.when(pixel_bit() == F.col("carrier"), F.col("points")).otherwise(0)
+    finest = unpack_blocks(blocks).withColumn("points", share)
+    pixels = coarsen(with_levels(finest, range(max_zoom + 1)), "z", MERCATOR_TILE_SIZE)
     tiles = gather_tiles(pack_pixels(pixels, ADDRESS, total), total)
     return compress_tiles(tiles, size=MERCATOR_TILE_SIZE).selectExpr(
         f"{max_zoom} - z AS zoom",

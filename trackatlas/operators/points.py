@@ -101,13 +101,3 @@ def locate_cells(cells: DataFrame) -> DataFrame:
 def locate_points(points: DataFrame) -> DataFrame:
     """Add each point's cell and its level-0 tile, offset and pixel."""
     return locate_cells(quantize_points(points))
-
-
-def distinct_cells(points: DataFrame) -> DataFrame:
-    """One row per cell that holds a point."""
-    return quantize_points(points).select(*grid.CELL).distinct()
-
-
-def count_cell_points(points: DataFrame) -> DataFrame:
-    """One row per cell that holds a point, with its number of ``points``."""
-    return quantize_points(points).groupBy(*grid.CELL).agg(F.expr("count(*) AS points"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackatlas.functions.grid import ADDRESS, LEVELS, PIXEL, TILE, TILE_SIZE, TOP_LEVEL
 from trackatlas.functions.keys import parent_key, tile_key
 from trackatlas.operators.blocks import distinct_pixels, gather_tiles, pack_pixels
-from trackatlas.operators.points import distinct_cells, locate_cells
+from trackatlas.operators.cells import add_up, partial_pixel_counts
 
 
 def coarsen(pixels: DataFrame, steps: str, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -71,9 +71,7 @@ def group_tile_pixels(points: DataFrame) -> DataFrame:
     row_by_row = "sort_array(collect_list(struct(py, px, cells)))"
     pixels = f"transform({row_by_row}, p -> struct(p.px AS px, p.py AS py, p.cells AS cells))"
     return (
-        locate_cells(distinct_cells(points))
-        .groupBy(*PIXEL)
-        .agg(F.expr("count(*) AS cells"))
+        add_up(partial_pixel_counts(points), PIXEL)
         .groupBy(*TILE)
         .agg(F.expr("sum(cells) AS cells"), F.expr(f"{pixels} AS pixels"))
     )

@@ -115,7 +115,7 @@ def road_graph(pixels: DataFrame, tolerance: float) -> tuple[DataFrame, DataFram
     A node is a dead end (``degree`` 1), a junction (3 or more) or a way point (2). An edge joins
     two nodes by a line that stays within ``tolerance`` pixels of the tracks' centre line.
     """
-    linked = checkpoint(link_skeleton(thin_pixels(fill_pinholes(pixels))))
+    linked = checkpoint(link_skeleton(thin_pixels(fill_pinholes(pixels), keep_diagonals=True)))
     long_lines = _lines_along_chains(linked.where("NOT is_node"), tolerance)
     single_steps = _lines_between_adjacent_nodes(linked.where("is_node"))
     lines = checkpoint(_with_places_and_ends(long_lines.unionByName(single_steps)))

@@ -5,6 +5,8 @@ own and still agree exactly with thinning the plane at once. Only areas thicker
 another sweep, and only the patches near them take part in it.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,11 @@ PASS_PAIRS_PER_SWEEP = 24
 _PATCH_BITS = 9
 
 
-def _sweep(patched: DataFrame, passes: int) -> DataFrame:
+def _sweep(patched: DataFrame, passes: int, min_neighbours: int) -> DataFrame:
     """Each patch's own pixels that stay ``lit``, and those removed in the last pair of passes."""
 
     def thin_patch(_patch, pixels: np.ndarray, is_own: np.ndarray):
-        removed_in, neighbours = lattice.thin(pixels, passes)
+        removed_in, neighbours = lattice.thin(pixels, passes, min_neighbours)
         told = is_own & ((removed_in == 0) | (removed_in >= passes - 1))
         return pixels[told], removed_in[told] == 0, neighbours[told]
 
@@ -35,19 +37,26 @@ def _sweep(patched: DataFrame, passes: int) -> DataFrame:
     return swept.withColumns(id_pixel("pixel")).drop("pixel")
 
 
-def thin_pixels(pixels: DataFrame, pass_pairs: int = PASS_PAIRS_PER_SWEEP) -> DataFrame:
-    """What Zhang-Suen thinning leaves of distinct ground pixels, with their lit ``neighbours``."""
+def thin_pixels(
+    pixels: DataFrame, keep_diagonals: bool = False, pass_pairs: int = PASS_PAIRS_PER_SWEEP
+) -> DataFrame:
+    """What Zhang-Suen thinning leaves of distinct ground pixels, with their lit ``neighbours``.
+
+    The method wears a diagonal line of double width away from its ends. ``keep_diagonals`` prevents
+    that by sparing pixels with only two neighbours (Lü and Wang, 1986).
+    """
     passes = 2 * pass_pairs
+    sweep = partial(_sweep, passes=passes, min_neighbours=3 if keep_diagonals else 2)
 
     def with_rim(rows: DataFrame) -> DataFrame:
         return with_patches(rows.select(*GROUND), passes + 1, passes + 1, _PATCH_BITS)
 
-    state = _sweep(with_rim(pixels), passes)
+    state = sweep(with_rim(pixels))
     while True:
         state, measured = measured_checkpoint(state, fading=F.count_if(~F.col("lit")))
         lit = state.where("lit")
         if not measured["fading"]:
             return lit.select(*GROUND, "neighbours")
         unsettled = with_rim(state.where("NOT lit")).select(*PATCH).distinct()
-        swept = _sweep(with_rim(lit).join(unsettled, list(PATCH), "left_semi"), passes)
+        swept = sweep(with_rim(lit).join(unsettled, list(PATCH), "left_semi"))
         state = lit.join(unsettled, list(PATCH), "left_anti").unionByName(swept)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackatlas.learning.centres import learn_centres
 from trackatlas.learning.gaps import predict_gaps
 from trackatlas.learning.noise import train_noise_model
-from trackatlas.operators.points import distinct_cells
+from trackatlas.operators.cells import distinct_cells
 from trackatlas.queries.inputs import ground_pixels, line_points, timed_fixes
 from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table, write_table

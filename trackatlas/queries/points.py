@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackatlas.functions.grid import CELL, TILE
 from trackatlas.functions.keys import tile_key
-from trackatlas.operators import points
+from trackatlas.operators import cells, points
 from trackatlas.operators.lines import validate_files
 from trackatlas.plans.ingest import ingest_lines
 from trackatlas.queries.inputs import line_points, point_files
@@ -47,7 +47,7 @@ def quantize_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each grid cell that holds a point, once."""
-    return points.distinct_cells(line_points(spark, data_dir))
+    return cells.distinct_cells(line_points(spark, data_dir))
 
 
 def assign_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
