@@ -44,6 +44,13 @@ def test_two_wide_roads_that_cross_on_a_tile_corner_give_four_edges(spark):
     assert_rows(edges.selectExpr("vertices", "steps BETWEEN 95 AND 100"), [(2, True)] * 4)
 
 
+def test_diagonals_that_cross_between_pixels_give_one_junction(spark):
+    pixels = [(5000 + x, 5000 + y) for x in range(40) for y in (x, 39 - x)]
+    nodes, edges = road_graph(frame(spark, GROUND, pixels), tolerance=1.0)
+    assert_rows(nodes.where("degree > 1").select("ux", "uy", "degree"), [(5019, 5019, 4)])
+    assert_rows(edges.select("vertices"), [(2,)] * 4)
+
+
 def test_a_diagonal_road_of_double_width_is_one_straight_edge(spark):
     stairs = [(5000 + step + side, 5000 + step) for step in range(40) for side in (0, 1)]
     nodes, edges = road_graph(frame(spark, GROUND, stairs), tolerance=1.0)

@@ -8,8 +8,8 @@ from trackatlas.functions.lattice import COMPASS
 from trackatlas.functions.polylines import simplify, walk_chain
 from trackatlas.functions.sphere import great_circle_sql
 from trackatlas.operators.arrays import map_rows
-from trackatlas.operators.components import label_components, pixel_id
-from trackatlas.operators.patches import offset_bit, surroundings
+from trackatlas.operators.components import id_pixel, label_components, pixel_id
+from trackatlas.operators.patches import PATCH, offset_bit, spread_around, surroundings
 from trackatlas.operators.thinning import thin_pixels
 from trackatlas.sources.scratch import checkpoint
 
@@ -74,6 +74,28 @@ def _lines_between_adjacent_nodes(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _merge_adjacent_junctions(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Thinning leaves a crossing as a few junctions side by side; move their ends to the first."""
+    junctions = nodes.where("bit_count(links) >= 3").select(*GROUND, pixel_id().alias("id"))
+    moves = (
+        spread_around(junctions, 1)
+        .groupBy(*PATCH, *GROUND)
+        .agg(F.expr("min(id) AS target"), F.expr("max(IF(dx = 0 AND dy = 0, id, NULL)) AS node"))
+        .where("target < node")
+        .withColumns(id_pixel("target"))
+        .selectExpr("node", "struct(ux, uy) AS moved")
+    )
+    # Each pass moves the first end of a line and turns the line over.
+    turned = "reverse(array_prepend(slice(line, 2, size(line)), coalesce(moved, line[0])))"
+    for _ in range(2):
+        lines = (
+            lines.withColumn("node", pixel_id("line[0].ux", "line[0].uy"))
+            .join(moves, "node", "left")
+            .selectExpr("edge_id", "steps + INT(moved IS NOT NULL) AS steps", f"{turned} AS line")
+        )
+    return lines.where("size(array_distinct(line)) > 1")
+
+
 def _with_places_and_ends(lines: DataFrame) -> DataFrame:
     def place(pixel: Column) -> Column:
         lat, lon = latitude_at(pixel.uy + 0.5), longitude_at(pixel.ux + 0.5)
@@ -99,7 +121,7 @@ def _edges(lines: DataFrame) -> DataFrame:
     legs = f"transform(sequence(1, size(line) - 1), i -> {great_circle_sql(*leg_ends)})"
     vertex = "concat(CAST(p.lon AS DECIMAL(9, 6)), ' ', CAST(p.lat AS DECIMAL(9, 6)))"
     return lines.selectExpr(
-        "8 * from_node + first_step AS edge_id",
+        "edge_id",
         "from_node",
         "to_node",
         "steps",
@@ -113,10 +135,14 @@ def road_graph(pixels: DataFrame, tolerance: float) -> tuple[DataFrame, DataFram
     """The nodes and the edges of the roads that distinct ground pixels draw.
 
     A node is a dead end (``degree`` 1), a junction (3 or more) or a way point (2). An edge joins
-    two nodes by a line that stays within ``tolerance`` pixels of the tracks' centre line.
+    two nodes by the tracks' centre line, simplified to within ``tolerance`` pixels.
     """
     linked = checkpoint(link_skeleton(thin_pixels(fill_pinholes(pixels), keep_diagonals=True)))
-    long_lines = _lines_along_chains(linked.where("NOT is_node"), tolerance)
-    single_steps = _lines_between_adjacent_nodes(linked.where("is_node"))
-    lines = checkpoint(_with_places_and_ends(long_lines.unionByName(single_steps)))
+    nodes, chains = linked.where("is_node"), linked.where("NOT is_node")
+    traced = (
+        _lines_along_chains(chains, tolerance)
+        .unionByName(_lines_between_adjacent_nodes(nodes))
+        .withColumn("edge_id", 8 * pixel_id("line[0].ux", "line[0].uy") + F.col("first_step"))
+    )
+    lines = checkpoint(_with_places_and_ends(_merge_adjacent_junctions(traced, nodes)))
     return _nodes(lines), _edges(lines)

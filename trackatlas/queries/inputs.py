@@ -1,6 +1,7 @@
 """The inputs that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackatlas.operators.blocks import distinct_ground_pixels
 from trackatlas.operators.codec import IS_SOUND, inspect_tiles, open_sound_tiles
@@ -18,8 +19,9 @@ def line_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_line_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coordinates of ``line_points``, on all cores even if the table is one small file."""
-    return parse_points(on_all_cores(read_table(spark, data_dir, "gps_lines").select("line")))
+    """The same as ``line_points``, on all cores even if the table is one small file."""
+    lines = read_table(spark, data_dir, "gps_lines")
+    return parse_points(on_all_cores(lines, F.col("file_id"), F.expr("line_no div 1000")))
 
 
 def point_files(spark: SparkSession, data_dir: str, folder: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SCHEMAS = {
     "gps_lines": "file_id bigint, line_no bigint, line string",
@@ -50,10 +50,10 @@ def stream_table(
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
+def on_all_cores(table: DataFrame, *by: Column) -> DataFrame:
     """Before heavy work per row, deal out a table that is too small to give each core a split."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+    return table.repartition(cores, *by) if 2 * table.rdd.getNumPartitions() <= cores else table
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
