@@ -55,7 +55,7 @@ def _crowds(fixes: DataFrame) -> DataFrame:
 
 def describe_fixes(fixes: DataFrame) -> DataFrame:
     """The ``features`` of each distinct fix on the globe. No label is involved."""
-    square = _square(_CROWD_BITS[0])
+    fixes, square = checkpoint(fixes), _square(_CROWD_BITS[0])
     distances = {
         name: F.when(seconds_to(other) <= SAME_JOURNEY_SECONDS, metres_to(other))
         for name, other in (("metres_in", "previous"), ("metres_out", "next"))
