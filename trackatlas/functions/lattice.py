@@ -53,10 +53,13 @@ def thin(ids: np.ndarray, passes: int, min_neighbours: int = 2) -> tuple[np.ndar
     # The extra last entry is the dark pixel that place -1 points to.
     lit = np.append(np.ones(len(ids), bool), False)
     removed_in = np.zeros(len(ids), np.int32)
+    # Only a pixel that lost a neighbour in the last two passes can get a new verdict.
+    disturbed_in = np.zeros(len(lit), np.int32)
     for number in range(1, passes + 1):
-        ring = np.packbits(lit[places], axis=0, bitorder="little")[0]
-        going = np.flatnonzero(lit[:-1] & removable[(number - 1) % 2][ring])
-        lit[going], removed_in[going] = False, number
+        doubtful = np.flatnonzero(lit & (disturbed_in >= number - 2))
+        ring = np.packbits(lit[places[:, doubtful]], axis=0, bitorder="little")[0]
+        going = doubtful[removable[(number - 1) % 2][ring]]
+        lit[going], removed_in[going], disturbed_in[places[:, going]] = False, number, number
         if number - removed_in.max() >= 2:
             break
     return removed_in, lit[places].sum(axis=0)
