@@ -3,7 +3,7 @@
 import pytest
 
 from tests import plain
-from tests.helpers import assert_rows, frame, rows_of, stored_pixels
+from tests.helpers import assert_rows, frame, physical_plan, rows_of, stored_pixels
 from tests.odd_rows import at
 from trackatlas import cli
 from trackatlas.plans import exports, loads, upkeep
@@ -62,6 +62,13 @@ def test_merging_writes_only_the_tiles_that_gain_a_pixel(spark, table):
     assert loads.merge_points(table, points).isEmpty()
 
 
+def test_untouched_tiles_are_dropped_before_any_shuffle(spark, table, history):
+    table.upsert(history.where("row_key = '9-0-0'"))
+    plan = physical_plan(loads.tiles_changed_by(frame(spark, "base_pixels", [(9, 0, 1, 1)]), table))
+    above_the_scan = plan.split("FileScan")[0].split("Exchange")[-1]
+    assert "BroadcastHashJoin" in above_the_scan and "LeftSemi" in above_the_scan
+
+
 def test_a_finished_load_needs_nothing_more(spark, tmp_path):
     staging = staging_table(spark, str(tmp_path))
     rows = [("0-0-0", 1, at(3), plain.payload(ORIGIN)), ("0-0-1", 1, at(4), BROKEN)]

@@ -37,7 +37,7 @@ def deliver(spark, tmp_path):
 
 
 def _crash_after_first_commit(start) -> None:
-    """Fail a stream once a table has its batch, but before Spark has noted the batch as done."""
+    """Fail streams once a table has their batch, but before Spark has noted the batch as done."""
     write = CommitLog.write
 
     def write_and_crash(log, number, record):
@@ -46,8 +46,9 @@ def _crash_after_first_commit(start) -> None:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CommitLog, "write", write_and_crash)
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            start().awaitTermination()
+        for query in start():
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                query.awaitTermination()
 
 
 def _pyramid(*points) -> dict:
@@ -65,7 +66,7 @@ def test_drawing_survives_a_crash_between_its_two_commits(spark, schedule, tmp_p
         lines = stream_point_lines(spark, str(inbox), batch_bytes=1000)
         return tiles.start_drawing(lines, table, quarantine, schedule)
 
-    _crash_after_first_commit(start)
+    _crash_after_first_commit(lambda: [start()])
     assert (quarantine.version(), table.version()) == (1, 0)
     start().awaitTermination()
     assert stored_pixels(table) == _pyramid(HERE)
@@ -75,7 +76,7 @@ def test_drawing_survives_a_crash_between_its_two_commits(spark, schedule, tmp_p
 def test_cells_survive_a_crash_and_take_late_fixes(spark, deliver, schedule, tmp_path):
     table = feed.cell_table(spark, str(tmp_path / "table"))
     stream = deliver((1, 1, None, at(5), *HERE))
-    _crash_after_first_commit(lambda: feed.start_cell_tracking(stream, table, schedule))
+    _crash_after_first_commit(lambda: [feed.start_cell_tracking(stream, table, schedule)])
     stream = deliver((2, 1, None, at(1), *HERE))
     feed.start_cell_tracking(stream, table, schedule).awaitTermination()
     assert_rows(table.read(), [(5000, 5000, at(1), at(5), 2)])
@@ -90,14 +91,16 @@ def test_an_earlier_finder_that_arrives_later_wins(spark, deliver, schedule, tmp
     assert_rows(table.read().select("point_id", "device_id"), [(2, None)])
 
 
-def test_a_fix_repeated_in_a_later_batch_counts_once(spark, deliver, schedule, tmp_path):
+def test_a_fix_counts_once_despite_a_crash_and_a_repeat(spark, deliver, schedule, tmp_path):
     table = feed.activity_table(spark, str(tmp_path / "table"))
     aside = feed.untimely_table(spark, str(tmp_path / "aside"))
     now = at(5, 7199)
     first = [(1, 8, now, now, *FAR), (2, 8, at(5, 3599), now, *HERE), (3, 8, at(1), now, *HERE)]
-    for fixes in (first, [*first, (4, 8, at(5, 3599), now, *NEARBY)]):
-        for query in feed.start_activity_counts(deliver(*fixes), table, aside, schedule):
-            query.awaitTermination()
+    stream = deliver(*first)
+    _crash_after_first_commit(lambda: feed.start_activity_counts(stream, table, aside, schedule))
+    deliver(*first, (4, 8, at(5, 3599), now, *NEARBY))
+    for query in feed.start_activity_counts(stream, table, aside, schedule):
+        query.awaitTermination()
     counts = table.read().select("hour_start", "fixes", "devices", "lit")
     assert_rows(counts, [(at(5), 2, 1, 2), (at(5, 3600), 1, 1, 1)])
     assert_rows(aside.read().select("point_id"), [(3,)])

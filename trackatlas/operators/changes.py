@@ -10,15 +10,10 @@ from trackatlas.functions.bits import BLOCK, bits_where, block_of, common_pixels
 from trackatlas.functions.grid import ADDRESS, LEVELS, TILE, TOP_LEVEL
 from trackatlas.functions.keys import tile_key
 from trackatlas.operators.blocks import gather_tiles, tile_pixels
-from trackatlas.operators.codec import draw_over, open_sound_tiles
+from trackatlas.operators.codec import open_sound_tiles
 from trackatlas.operators.ordering import cut_slices, with_adjacent_rows
-from trackatlas.operators.pyramid import coarsen, pyramid_addresses, pyramid_tiles
-from trackatlas.operators.versions import (
-    distinct_versions,
-    map_tiles,
-    with_keys_of,
-    with_newest_load,
-)
+from trackatlas.operators.pyramid import coarsen, pyramid_tiles
+from trackatlas.operators.versions import distinct_versions, map_tiles, with_newest_load
 from trackatlas.sources.scratch import checkpoint
 
 
@@ -124,16 +119,3 @@ def overlay_versions(store: DataFrame) -> DataFrame:
         F.expr("sum(versions_begun) AS versions"),
         F.expr("sum(bit_count(bits & ~live_bits)) AS recovered"),
     )
-
-
-def draw_into_store(pixels: DataFrame, records: DataFrame) -> DataFrame:
-    """The tiles that change when the pyramid of distinct level-0 pixels is added to a store.
-
-    Gives ``row_key``, ``was_live``, ``added`` and the new ``payload``. ``records`` holds one
-    version per slot. Stored tiles that no pixel falls in are neither shuffled nor opened; finding
-    them reads the pixels a second time.
-    """
-    touched = pyramid_addresses(pixels).select(tile_key().alias("row_key"))
-    stored = with_keys_of(map_tiles(records), touched).select(*ADDRESS, "payload")
-    paired = pyramid_tiles(pixels).join(stored.hint("merge"), list(ADDRESS), "left")
-    return draw_over(paired.drop(*ADDRESS))

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import ADDRESS, TILE
-from trackatlas.functions.keys import SLOT, is_well_formed, key_address
+from trackatlas.functions.keys import SLOT, is_well_formed, key_address, tile_key
 from trackatlas.operators.blocks import gather_tiles, pack_pixels, tile_pixels, unpack_blocks
-from trackatlas.operators.changes import draw_into_store
-from trackatlas.operators.codec import compress_tiles, open_sound_tiles
+from trackatlas.operators.codec import compress_tiles, draw_over, open_sound_tiles
 from trackatlas.operators.coverage import retract_files
 from trackatlas.operators.points import locate_points
-from trackatlas.operators.pyramid import coarsen, expand_tiles
-from trackatlas.operators.versions import current_versions, screen_staged_tiles
+from trackatlas.operators.pyramid import coarsen, expand_tiles, pyramid_addresses, pyramid_tiles
+from trackatlas.operators.versions import (
+    current_versions,
+    map_tiles,
+    screen_staged_tiles,
+    with_keys_of,
+)
 from trackatlas.sources.keyed_table import KeyedTable
 from trackatlas.sources.scratch import checkpoint
 from trackatlas.sources.tables import write_table
@@ -47,13 +51,26 @@ def publish_tiles(table: TileTable, staging: DataFrame, quarantine: KeyedTable)
     table.upsert(winners)
 
 
+def tiles_changed_by(pixels: DataFrame, table: TileTable) -> DataFrame:
+    """The tiles that change when the pyramid of distinct level-0 pixels is added to a table.
+
+    Gives ``row_key``, ``was_live``, ``added`` and the new ``payload``. Stored tiles that no pixel
+    falls in are neither shuffled nor opened; finding them reads the pixels a second time.
+    """
+    touched = pyramid_addresses(pixels).select(tile_key().alias("row_key"))
+    records = table.read(pick_keys=lambda rows: with_keys_of(rows, touched))
+    stored = map_tiles(records).select(*ADDRESS, "payload")
+    paired = pyramid_tiles(pixels).join(stored.hint("merge"), list(ADDRESS), "left")
+    return draw_over(paired.drop(*ADDRESS))
+
+
 def merge_points(table: TileTable, points: DataFrame) -> DataFrame:
     """Add points to the stored pyramid, rewriting only the tiles that gain a pixel.
 
     Returns those tiles' ``row_key``, whether each ``was_live``, and the pixels ``added``.
     """
     pixels = unpack_blocks(checkpoint(pack_pixels(locate_points(points), TILE)))
-    changed = checkpoint(draw_into_store(pixels, table.read()))
+    changed = checkpoint(tiles_changed_by(pixels, table))
     table.load(as_records(changed))
     return changed.drop("payload")
 

@@ -1,6 +1,6 @@
 """Upserts on plain Parquet: each commit adds a folder, and the newest row of a key wins."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +49,17 @@ class KeyedTable:
         """Whether this batch of a stream has been committed already."""
         return self.notes().get(batch.stream_id, -1) >= batch.batch_id
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows now, or at an earlier version, each with the ``version`` that wrote it."""
+    def read(
+        self, version: int | None = None, pick_keys: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows now, or at an earlier version, each with the ``version`` that wrote it.
+
+        ``pick_keys`` filters by key before anything is shuffled. Spark moves a plain condition
+        there by itself, but not a semi-join.
+        """
         record = self._log.read(self.version() if version is None else version)
-        return self._newest_rows(record.get("folders", [])).where("NOT deleted").drop("deleted")
+        newest = self._newest_rows(record.get("folders", []), pick_keys)
+        return newest.where("NOT deleted").drop("deleted")
 
     def upsert(
         self,
@@ -103,9 +110,13 @@ class KeyedTable:
         rows.write.parquet(f"{self.path}/{name}")
         return {"name": name, "generation": generation}
 
-    def _newest_rows(self, folders: list[dict]) -> DataFrame:
+    def _newest_rows(
+        self, folders: list[dict], pick_keys: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         paths = [f"{self.path}/{folder['name']}" for folder in folders]
         rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
+        if pick_keys is not None:
+            rows = pick_keys(rows)
         if len(paths) <= 1 or not self.key:
             return rows
         values = ", ".join(name for name in rows.columns if name not in self.key)

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from trackatlas.functions.grid import ADDRESS, PIXEL
 from trackatlas.functions.keys import key_address
 from trackatlas.operators.blocks import gather_tiles, pack_pixels
-from trackatlas.operators.changes import draw_into_store
 from trackatlas.operators.codec import IS_SOUND, compress_tiles, inspect_tiles
 from trackatlas.operators.lines import sift_lines
 from trackatlas.operators.points import locate_points, points_on_globe
 from trackatlas.operators.pyramid import expand_levels, pyramid_addresses
 from trackatlas.operators.versions import AGE, current_tiles, screen_staged_tiles
+from trackatlas.plans.loads import tiles_changed_by
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
 from trackatlas.sources.scratch import measured_checkpoint
 from trackatlas.sources.tile_table import TileTable, as_records
@@ -37,7 +37,7 @@ def start_drawing(
     def draw(batch: DataFrame, mark: BatchMark) -> None:
         pixels, rejected = sift_lines(batch)
         quarantine.upsert(rejected, batch=mark)
-        table.load(as_records(draw_into_store(pixels, table.read())), batch=mark)
+        table.load(as_records(tiles_changed_by(pixels, table)), batch=mark)
 
     return start_batches(lines, draw, schedule)
 
