@@ -4,6 +4,7 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Either may be
 has to be unique, so a *document* is identified by both together.
 """
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -30,6 +31,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def text_or_empty() -> Column:
     """The ``text``, with a null counted as empty."""
     return F.coalesce("text", F.lit(""))
