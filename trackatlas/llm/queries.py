@@ -2,11 +2,22 @@
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackatlas.llm import exact_dedup, mixing, sharding
-from trackatlas.llm.corpus import read_corpus_table, text_or_empty
+from trackatlas.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    sentence_pieces,
+    sharding,
+    substring_dedup,
+    token_counts,
+    top_k,
+    toxicity,
+)
+from trackatlas.llm.corpus import read_corpus_table, text_digest, text_or_empty
 from trackatlas.sources.scratch import output_folder
 
 # Sources get these weights in turn, in order of their names.
@@ -22,11 +33,56 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's id falls in one of some folds. A null id falls in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document loses to earlier passages of 20, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(_documents(spark, data_dir), window=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", text_digest().alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest integer inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantised(F.col("embedding"), 64).alias("vector"))
+    return top_k.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    return jaccard_join.similarity_classes(_documents(spark, data_dir)).drop("text_sha256")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's four best SentencePiece segmentations, and whether the best decodes to it."""
+    return sentence_pieces.encode(_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned without the fifth that is ``held_out``."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, 5)
+    found = language_id.identify_languages(docs, language_id.learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the size of its group of identical texts, and the id that stays."""
     return exact_dedup.find_copies(_documents(spark, data_dir), output_folder(spark, "text-index"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the quarter that is ``held_out``."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
+    model = toxicity.train(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, in up to 3 epochs."""
     return mixing.plan_mix(_documents(spark, data_dir), SOURCE_WEIGHTS).drop("offsets")
@@ -44,3 +100,9 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and BPE tokens, and whether it overflows a context of 1,024."""
+    counts = token_counts.count_tokens(_documents(spark, data_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
