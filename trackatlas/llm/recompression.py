@@ -21,6 +21,9 @@ from trackatlas.llm.words import GOLDEN, scramble, sequence_names
 # Words are parsed in blocks of this many windows. Interior symbols do not depend on the cuts.
 BLOCK_WINDOWS = 1 << 15
 
+# A symbol, and where in a window its reach begins.
+ANCHOR = np.dtype([("symbol", "u8"), ("offset", "i8")])
+
 
 class Level(NamedTuple):
     """A sequence of symbols. Symbol ``i`` covers the words ``borders[i]`` to ``borders[i + 1]``."""
@@ -106,8 +109,12 @@ def _block_anchors(words: np.ndarray, window: int) -> np.ndarray:
     best_by_end = np.zeros(len(padded) + window + 1, np.int64)
     np.maximum.at(best_by_end, ragged.ranges(reach_end, holders), np.repeat(merit, holders))
     best = best_by_end[window + 1 : len(padded)]
-    anchors = words[: len(best)].copy()
-    anchors[best > 0] = names[best[best > 0] & 0xFFFFFFFF]
+    anchors = np.empty(len(best), ANCHOR)
+    anchors["symbol"], anchors["offset"] = words[: len(best)], 0
+    starts = np.flatnonzero(best)
+    chosen = best[starts] & 0xFFFFFFFF
+    anchors["symbol"][starts] = names[chosen]
+    anchors["offset"][starts] = reach_start[chosen] - 1 - starts
     return anchors
 
 
@@ -115,8 +122,8 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     """The *anchor* of the window at each start: one of its interior symbols, else its first word.
 
     The symbol is named together with the words of its reach, which tells chance matches apart.
-    Equal windows always have equal anchors, and neighbouring windows mostly share theirs.
+    Equal windows always have equal anchors, and neighbouring windows mostly share one occurrence.
     """
     starts = range(0, len(words) - window + 1, BLOCK_WINDOWS)
     blocks = (words[start : start + BLOCK_WINDOWS + window - 1] for start in starts)
-    return np.concatenate([words[:0], *(_block_anchors(block, window) for block in blocks)])
+    return np.concatenate([np.empty(0, ANCHOR), *(_block_anchors(own, window) for own in blocks)])

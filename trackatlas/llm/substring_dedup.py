@@ -1,7 +1,7 @@
 """Removing passages that occur earlier in the corpus, found through shared recompression symbols.
 
-1. Recompression gives every window an anchor symbol. Consecutive windows with one anchor make a
-   *stretch*, and only stretches are shuffled, by that symbol.
+1. Recompression gives every window an anchor symbol. The windows around one occurrence of it make
+   a *stretch*, and only stretches are shuffled, by that symbol.
 2. A stretch whose symbol nothing shares holds no repeat. One that equals an earlier stretch is
    repeated as a whole, which settles the inside of every long repeat.
 3. Stretches that share a symbol but differ, as at the ends of a repeat, are *contested*. A second
@@ -75,15 +75,17 @@ def _anchored_stretches(docs: pa.RecordBatch, window: int) -> np.ndarray:
     per_row = np.maximum(np.diff(words.offsets) - window + 1, 0)
     rows = ragged.owners(ragged.offsets_of(per_row))
     starts = ragged.ranges(words.offsets[:-1], per_row)
-    anchors = window_anchors(names, window)[starts]
-    places = ragged.places_in_runs(ragged.run_heads(rows, anchors))
+    anchors = window_anchors(names, window).take(starts)
+    # Windows around one occurrence hold it at different offsets, so no two of them are equal.
+    occurrences = ragged.run_heads(anchors["symbol"], starts + anchors["offset"])
+    places = ragged.places_in_runs(occurrences)
     cuts = ragged.run_offsets(places % MOST_WINDOWS == 0)
     heads, windows = cuts[:-1], np.diff(cuts)
     rows, starts = rows[heads], starts[heads]
     return _records(
         docs,
         rows,
-        symbol=anchors[heads],
+        symbol=anchors["symbol"][heads],
         content=sequence_names(names, starts, starts + windows + window - 1),
         start=starts - words.offsets[rows],
         windows=windows,
