@@ -77,7 +77,8 @@ class PieceCodec:
             for start, stop in zip(offsets, offsets[1:])
         ]
         chains, places = ragged.offsets_of([len(own) for own in closest]), np.concatenate(closest)
-        best_ids, starts = chained.take(places).to_pylist(), token_offsets[places].tolist()
+        best_ids = chained.take(places).to_pylist()
+        starts = (token_offsets[places] - token_offsets[offsets][ragged.owners(chains)]).tolist()
         lattice = PieceLattice(self._vocabulary, segments.dictionary.take(spelled[places]))
 
         def edits(path: dict[int, list[int]]) -> list[tuple]:
