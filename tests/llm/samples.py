@@ -21,8 +21,8 @@ ODD_TEXTS = (
     " \t\n\x0b\x0c\r",
     "one",
     "1234 !!!",
-    "nul\x00byte and\xa0hard spaces\x85here",
-    "Ünïcödé 漢字かな 🙂🙂 İstanbul é",
+    "nul\x00byte and\xa0hard\u2003spaces\x85here",
+    "Ünïcödé 漢字かな 🙂🙂 İstanbul e\u0301",
     "x" * 70_000,
     "to be " * 9_000,
 )

@@ -39,7 +39,7 @@ def nearest(text: str | None, profiles: dict[str, dict]) -> tuple[str, float]:
 def test_profiles_and_distances_match_plain_counting(spark, documents):
     rows = [(row["doc_id"], row["text"], row["lang"]) for row in documents[:60]]
     rows += [(doc_id, text, "odd" if doc_id else None) for doc_id, text in odd_rows()[:11]]
-    rows += [(None, "zzz", "twin-b"), (-1, "zzz", "twin-a"), (-2, "́", None), (-3, "7", "none")]
+    rows += [(None, "zzz", "twin-b"), (-1, "zzz", "twin-a"), (-2, "\u0301", None), (-3, "7", "none")]
     texts = {lang: " ".join(t or "" for _, t, own in rows if own == lang) for *_, lang in rows if lang}
     profiles = {lang: found for lang, text in texts.items() if (found := profile(text, 50))}
     docs = corpus(spark, rows)

@@ -90,7 +90,7 @@ def test_the_given_documents_make_the_round_trip(spark, data_dir, documents, lib
 
 def test_decoding_the_ids_of_the_library_and_broken_ones(spark, library):
     cases = [(library.encode(text, add_bos=True), text) for text in SHORT_TEXTS]
-    cases += [(None, ""), ([], ""), ([library.piece_to_id("<0xFF>")], "�")]
+    cases += [(None, ""), ([], ""), ([library.piece_to_id("<0xFF>")], "\ufffd")]
     cases += [([library.piece_to_id("a"), wrong], "a ⁇ ") for wrong in (None, -1, 32_000)]
     assert_rows(decode(frame(spark, "ids array<int>", [(ids,) for ids, _ in cases])), cases)
 

@@ -18,9 +18,9 @@ from trackatlas.llm.corpus import tokenizer_path
 from trackatlas.llm.token_counts import DEFAULT_TOKENIZER, count_tokens
 
 FRAGMENTS = (
-    *(" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", " ", "'", "'s", "'ll", "'re", "l", "r", "e"),
+    *(" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\u2028", "'", "'s", "'ll", "'re", "l", "r", "e"),
     *("<|endoftext|>", "<|endof", "<", "|>", "the", "ing", "A", "0", "12", "½", "!", "...", "="),
-    *("é", "漢", "🙂", "́", "\x00"),
+    *("é", "漢", "🙂", "\u0301", "\x00"),
 )
 
 

@@ -20,7 +20,7 @@ LABELS = "doc_id bigint, toxic int"
 
 DISGUISES = {
     "idiot": ("1d10t", "I D I O T", "i.d.i.o.t.", "idiooooot!!!", "!d!ot", "ｉｄｉｏｔ", "idiоt"),
-    "stupid": ("$tup1d", "stuuuupid", "st*pid", "s-t-u-p-i-d", "stu​pid", "5 7 u p 1 d"),
+    "stupid": ("$tup1d", "stuuuupid", "st*pid", "s-t-u-p-i-d", "stu\u200bpid", "5 7 u p 1 d"),
     "worthless": ("w0rthl355", "worthlessssss", "worthle$$", "wwoorrtthhlleess"),
     "trash": ("tr@sh", "TR4SH,", "(trash)", "t_r_a_s_h", "7r45h"),
 }
@@ -32,7 +32,8 @@ def model(spark, data_dir):
 
 
 def test_viterbi_finds_the_cheapest_of_all_paths():
-    costs = np.random.default_rng(0).uniform(0, 5, (CONTEXTS, SYMBOLS))
+    costs = np.random.default_rng(0).uniform(0, 5, (1009, SYMBOLS))
+    characters = deobfuscation.CharacterModel(np.arange(CONTEXTS) % 1009, costs)
     options = [readings(character) for character in "ab1.*$"] + [readings("b", repetition=1)]
     arcs = zip(*(reading for own in options for reading in own))
     lattice = Lattice(np.cumsum([0, *map(len, options)]), *map(np.array, arcs))
@@ -40,14 +41,14 @@ def test_viterbi_finds_the_cheapest_of_all_paths():
     def cost(path: tuple) -> float:
         total, context = sum(channel for _, channel in path), 0
         for symbol in (max(point - 96, 0) for point, _ in path if point):
-            total += costs[context, symbol]
+            total += costs[context % 1009, symbol]
             context = (context * SYMBOLS + symbol) % CONTEXTS if symbol else 0
         return total
 
     pick = random.Random(0)
     lanes = [pick.choices(range(len(options)), k=pick.randint(1, 6)) for _ in range(60)]
     ends_lane = np.concatenate([np.arange(len(lane)) == len(lane) - 1 for lane in lanes])
-    meant = iter(viterbi(np.concatenate(lanes), ends_lane, lattice, costs))
+    meant = iter(viterbi(np.concatenate(lanes), ends_lane, lattice, characters))
     for lane in lanes:
         found = [(point, dict(options[kind])[point]) for kind, point in zip(lane, meant)]
         assert math.isclose(cost(found), min(map(cost, product(*(options[kind] for kind in lane)))))

@@ -36,15 +36,25 @@ LOOKALIKE_COST, SEPARATOR_COST, DOUBLING_COST = 2.0, 1.0, 4.0
 STRAY_DIGIT_COST = 6.0
 
 # The language model sees a word break, the letters a to z, and "any other letter".
-ORDER, SYMBOLS = 4, 28
+ORDER, SYMBOLS = 5, 28
 CONTEXTS = SYMBOLS ** (ORDER - 1)
 
+# This many of the most frequent contexts get costs of their own. The others back off by a symbol.
+FULL_CONTEXTS = 50_000
+
 # A longer token is decoded in lanes of this many characters, and this many go in one pass.
 LANE_CHARACTERS, PASS_CHARACTERS = 64, 1 << 16
 
 _ONCE, _DOUBLED, _STRETCHED = range(3)
 
 
+class CharacterModel(NamedTuple):
+    """The cost in nats of a symbol after a context is ``costs[rows[context], symbol]``."""
+
+    rows: np.ndarray
+    costs: np.ndarray
+
+
 class Lattice(NamedTuple):
     """The readings of each kind of written character: ``offsets[kind]`` to ``offsets[kind + 1]``.
 
@@ -78,14 +88,13 @@ def readings(character: str, repetition: int = _ONCE) -> list[tuple[int, float]]
 
 def _folded(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points and offsets of the tokens in plain lower case, each ending in a line feed."""
-    lower = pc.utf8_lower(pc.utf8_normalize(tokens, "NFKC"))
-    ended = pc.binary_join_element_wise(lower, "\n", "")
-    points, _ = ragged.code_points([ragged.flat_bytes(ended)[0].tobytes().decode()])
-    return points, ragged.offsets_of(pc.utf8_length(ended).to_numpy())
+    lines = ragged.flat_bytes(pc.binary_join_element_wise(tokens, "\n", ""))[0].tobytes().decode()
+    points, _ = ragged.code_points([unicodedata.normalize("NFKC", lines).lower()])
+    return points, np.append(0, np.flatnonzero(points == ord("\n")) + 1)
 
 
-def _gram_counts(texts: pa.Array) -> np.ndarray:
-    """How often each symbol follows each context, in the words that consist of letters alone."""
+def _gram_counts(texts: pa.Array) -> pa.Table:
+    """Each context with its next symbol, as a ``gram``, in the words made of letters alone."""
     tokens, times = pc.value_counts(pc.ascii_split_whitespace(texts).flatten()).flatten()
     words = pc.ascii_trim(tokens, string.punctuation)
     is_plain = pc.utf8_is_alpha(words)
@@ -93,39 +102,53 @@ def _gram_counts(texts: pa.Array) -> np.ndarray:
     symbols, sizes = _symbols(points), np.diff(offsets)
     places = ragged.ranges(np.zeros_like(sizes), sizes)
     grams = sum(np.roll(symbols, back) * (places >= back) * SYMBOLS**back for back in range(ORDER))
-    weights = np.repeat(times.filter(is_plain).to_numpy(), sizes)
-    return np.bincount(grams, weights, CONTEXTS * SYMBOLS).astype(np.int64)
+    return pa.table({"gram": grams, "count": np.repeat(times.filter(is_plain).to_numpy(), sizes)})
+
+
+def _interpolate(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Witten-Bell chances, from the counts after some contexts and the chances after their ends."""
+    totals = seen.sum(axis=-1, keepdims=True)
+    # In a huge corpus the usual weight of the shorter context would all but forbid new words.
+    novelty = np.maximum((seen > 0).sum(axis=-1, keepdims=True) + 1, totals / 100)
+    return (seen + novelty * shorter) / (totals + novelty)
+
 
+def _smoothed(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+    shorter = np.full(SYMBOLS, 1 / SYMBOLS)
+    for order in range(1, ORDER):
+        seen = np.bincount(grams % SYMBOLS**order, counts, SYMBOLS**order)
+        shorter = _interpolate(seen.reshape([SYMBOLS] * order), shorter)
+    shorter = shorter.reshape(-1, SYMBOLS)
 
-def smoothed_costs(counts: np.ndarray) -> np.ndarray:
-    """The cost in nats of each symbol after each context, by Witten-Bell interpolation."""
-    chances = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, *[SYMBOLS] * order).sum(axis=0)
-        totals = seen.sum(axis=-1, keepdims=True)
-        # In a huge corpus the usual weight of the shorter context would all but forbid new words.
-        novelty = np.maximum((seen > 0).sum(axis=-1, keepdims=True) + 1, totals / 100)
-        chances = (seen + novelty * chances) / (totals + novelty)
-    costs = -np.log(chances).reshape(CONTEXTS, SYMBOLS).astype(np.float32)
-    costs[0, 0] = 0
-    return costs
+    contexts, symbols = np.divmod(grams, SYMBOLS)
+    totals = np.bincount(contexts, counts)
+    full = np.argsort(-totals, kind="stable")[: min(np.count_nonzero(totals), FULL_CONTEXTS)]
+    rows, size = np.arange(CONTEXTS, dtype=np.int32) % len(shorter), len(shorter) + len(full)
+    rows[full] = np.arange(len(shorter), size)
+    seen = np.bincount(rows[contexts] * SYMBOLS + symbols, counts, size * SYMBOLS)
+    own = _interpolate(seen.reshape(size, SYMBOLS)[len(shorter) :], shorter[full % len(shorter)])
+    costs = -np.log(np.concatenate([shorter, own]), dtype=np.float32)
+    costs[rows[0], 0] = 0
+    return CharacterModel(rows, costs)
 
 
-def learn_character_model(docs: DataFrame) -> np.ndarray:
-    """The ``smoothed_costs`` of the plain words in all texts. Its size is fixed, at 2.5 MB."""
+def learn_character_model(docs: DataFrame) -> CharacterModel:
+    """Count the plain words of all texts. The alphabet bounds the counts, and the model to 11 MB."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CONTEXTS * SYMBOLS, np.int64)
-        for part in text_slices(batches, 4 << 20):
-            counts += _gram_counts(part["text"])
-        yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
+        totals = _gram_counts(pa.array([], pa.string()))
+        for part in text_slices(batches, 2 << 20):
+            both = pa.concat_tables([totals, _gram_counts(part["text"])])
+            summed = both.group_by("gram", use_threads=False).aggregate([("count", "sum")])
+            totals = summed.rename_columns(totals.column_names)
+        yield from totals.to_batches()
 
-    partial = docs.select(readable_text()).mapInArrow(count, "gram bigint, count bigint")
-    grams, totals = partial.groupBy("gram").agg(F.sum("count")).toArrow().columns
-    return smoothed_costs(np.bincount(grams.to_numpy(), totals.to_numpy(), CONTEXTS * SYMBOLS))
+    counts = docs.select(readable_text()).mapInArrow(count, "gram int, count bigint")
+    grams, totals = counts.groupBy("gram").agg(F.sum("count")).toArrow().columns
+    return _smoothed(grams.to_numpy(), totals.to_numpy())
 
 
-def viterbi(kinds: np.ndarray, ends_lane: np.ndarray, lattice: Lattice, model: np.ndarray):
+def viterbi(kinds: np.ndarray, ends_lane: np.ndarray, lattice: Lattice, model: CharacterModel):
     """The cheapest reading of each character. All lanes advance together, one character a step."""
     places = np.flatnonzero(np.roll(ends_lane, 1))
     contexts, costs, paths = np.zeros_like(places), np.zeros(len(places)), np.zeros_like(places)
@@ -136,8 +159,10 @@ def viterbi(kinds: np.ndarray, ends_lane: np.ndarray, lattice: Lattice, model: n
         before = np.repeat(np.arange(len(places)), widths[kind])
         places, contexts, paths = places[before], contexts[before], paths[before]
         speaks, symbol = lattice.points[arcs] > 0, symbols[arcs]
-        costs = costs[before] + lattice.costs[arcs] + speaks * model[contexts, symbol]
-        contexts = np.where(speaks, (contexts * SYMBOLS + symbol) % CONTEXTS * (symbol > 0), contexts)
+        surprise = speaks * model.costs[model.rows[contexts], symbol]
+        costs = costs[before] + lattice.costs[arcs] + surprise
+        extended = (contexts * SYMBOLS + symbol) % CONTEXTS * (symbol > 0)
+        contexts = np.where(speaks, extended, contexts)
 
         # Only the cheapest path into each context survives, and at a lane's end only one of all.
         states = places * CONTEXTS + contexts * ~ends_lane[places]
@@ -155,7 +180,7 @@ def viterbi(kinds: np.ndarray, ends_lane: np.ndarray, lattice: Lattice, model: n
     return meant
 
 
-def _decode(tokens: pa.Array, model: np.ndarray) -> pa.Array:
+def _decode(tokens: pa.Array, model: CharacterModel) -> pa.Array:
     """The words that each token stands for. Only those with a letter and a doubt are searched."""
     points, _ = _folded(tokens)
     repeats = ragged.places_in_runs(ragged.run_heads(points) | (points == ord("\n")))
@@ -194,7 +219,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.binary_join(ragged.lists(pieces, cuts), " "), np.searchsorted(cuts, offsets)
 
 
-def restore(texts: pa.Array, model: np.ndarray) -> pa.ListArray:
+def restore(texts: pa.Array, model: CharacterModel) -> pa.ListArray:
     """The lower-case words that each text most likely stands for. No text may be null."""
     tokens, offsets = _tokens(texts.cast(pa.string()))
     distinct = tokens.dictionary_encode()

@@ -2,7 +2,7 @@
 
 Each *term* of a text, a whole word or the beginning of one, may by itself be the cause of its
 label: a noisy-or model. Fitting it shares out the blame for every toxic example, so words that
-merely keep bad company end with no weight. A small logistic regression then turns the strength and
+merely keep bad company end with little weight. A small logistic regression then turns the strength and
 density of a text's evidence into a probability.
 """
 
@@ -16,13 +16,13 @@ from trackatlas.llm import ragged
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
-BLAME_ROUNDS = 40
-
-# A term is forgiven this many toxic examples, and is taken to occur in this many more clean ones.
-FORGIVEN, ASSUMED_CLEAN = 1.0, 1.0
-
+# More rounds put the blame on fewer terms. Cross-validation picks one of these numbers.
+BLAME_ROUNDS = (4, 12, 40)
 FOLDS = 5
 
+# Every term is taken to occur in this many more clean examples than it does.
+ASSUMED_CLEAN = 1.0
+
 
 class Hits(NamedTuple):
     """The distinct pairs of a text and a term that it holds, and every text's number of words."""
@@ -65,17 +65,18 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _fit_chances(hits: Hits, toxic: np.ndarray, counted: np.ndarray, size: int) -> np.ndarray:
-    """Expectation-maximisation on the ``counted`` examples. Forgiveness sets in gradually."""
+def _fit_chances(
+    hits: Hits, toxic: np.ndarray, counted: np.ndarray, size: int, rounds: int
+) -> np.ndarray:
+    """Expectation-maximisation of the chances of ``size`` terms, on the ``counted`` examples."""
     texts, terms = hits.texts[counted[hits.texts]], hits.terms[counted[hits.texts]]
     occurrences = np.bincount(terms, minlength=size) + ASSUMED_CLEAN
     texts, terms = texts[toxic[texts]], terms[toxic[texts]]
     chances, unexplained = np.bincount(terms, minlength=size) / occurrences / 2, 0.01
-    for forgiven in np.linspace(0, 2 * FORGIVEN, BLAME_ROUNDS).clip(0, FORGIVEN):
+    for _ in range(rounds):
         harmless = np.exp(np.bincount(texts, np.log1p(-chances)[terms], len(toxic)))
         surprise = 1 / (1 - (1 - unexplained) * harmless)
-        blame = chances * np.bincount(terms, surprise[texts], size)
-        chances = np.maximum(blame - forgiven, 0) / occurrences
+        chances = chances * np.bincount(terms, surprise[texts], size) / occurrences
         unexplained = (unexplained * surprise[toxic & counted].sum() + 0.5) / (counted.sum() + 1)
     return chances
 
@@ -100,12 +101,20 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_lexicon(terms: pa.Array, hits: Hits, toxic: np.ndarray) -> Lexicon:
-    """Fit to the examples' hits. The calibration sees each as judged by a fit without it."""
+def _cross_fit(hits: Hits, toxic: np.ndarray, size: int, rounds: int) -> tuple[float, np.ndarray]:
+    """The loss and the calibration when each example is judged by a fit that has not seen it."""
     folds = np.arange(len(toxic)) % FOLDS
-    evidence = np.zeros((len(toxic), 4))
+    evidence = _evidence(hits, np.zeros(size))
     for fold in range(FOLDS):
-        chances = _fit_chances(hits, toxic, folds != fold, len(terms))
+        chances = _fit_chances(hits, toxic, folds != fold, size, rounds)
         evidence[folds == fold] = _evidence(hits, chances)[folds == fold]
-    chances = _fit_chances(hits, toxic, folds >= 0, len(terms))
-    return Lexicon(terms.filter(chances > 0), chances[chances > 0], _calibrate(evidence, toxic))
+    weights = _calibrate(evidence, toxic)
+    return np.logaddexp(0, evidence @ weights * np.where(toxic, -1, 1)).sum(), weights
+
+
+def fit_lexicon(terms: pa.Array, hits: Hits, toxic: np.ndarray) -> Lexicon:
+    """Fit to the hits of the terms in some examples, and to whether each example is toxic."""
+    trials = {rounds: _cross_fit(hits, toxic, len(terms), rounds) for rounds in BLAME_ROUNDS}
+    rounds = min(trials, key=lambda rounds: trials[rounds][0])
+    chances = _fit_chances(hits, toxic, np.ones_like(toxic), len(terms), rounds)
+    return Lexicon(terms, chances, trials[rounds][1])

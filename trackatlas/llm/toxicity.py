@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from trackatlas.llm import ragged
 from trackatlas.llm.corpus import map_texts, materialize, readable_text, text_spans
-from trackatlas.llm.deobfuscation import learn_character_model, restore
+from trackatlas.llm.deobfuscation import CharacterModel, learn_character_model, restore
 from trackatlas.llm.lexicon import Hits, Lexicon, find_terms, fit_lexicon
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 40_000
 MAX_TERMS = 10_000
 
+# A suspect term is this many times as common in toxic examples as in clean ones, and its counts
+# have this log-likelihood ratio against chance.
+LEAST_LIFT, LEAST_SUPPORT = 3, 7
+
 # A token is decoded once per slice, so slices are as large as memory comfortably allows.
 SLICE_BYTES = 3 << 20
 
@@ -24,7 +28,7 @@ SLICE_BYTES = 3 << 20
 class ToxicityModel(NamedTuple):
     """The character model that restores a text, and the lexicon that scores its words."""
 
-    characters: np.ndarray
+    characters: CharacterModel
     lexicon: Lexicon
 
     def score(self) -> Column:
@@ -39,7 +43,7 @@ class ToxicityModel(NamedTuple):
         return toxicity(readable_text())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, characters: np.ndarray, limit: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, limit: int) -> DataFrame:
     """The restored ``words`` and ``toxic`` of at most ``limit`` documents, one per id."""
     decided = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = decided.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
@@ -70,9 +74,13 @@ def _suspect_terms(examples: DataFrame, limit: int) -> pa.Array:
     toxic, clean = examples.selectExpr("count_if(toxic) + 1", "count_if(NOT toxic) + 1").first()
     counts = _map_examples(examples, count, "term string, toxic bigint, clean bigint")
     totals = counts.groupBy("term").agg(F.expr("sum(toxic) toxic"), F.expr("sum(clean) clean"))
-    lift = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
-    leaning = totals.where((F.col("toxic") > 1) & (lift > 3))
-    surest = leaning.orderBy(-F.col("toxic") * F.log(lift / 3), "term").limit(limit)
+    leaning = totals.where(F.col("toxic") / toxic > LEAST_LIFT * F.col("clean") / clean)
+    seen = (F.col("toxic") + F.col("clean")) / (toxic + clean)
+    support = sum(
+        F.col(side) * F.log(F.greatest(side, F.lit(1)) / (seen * size))
+        for side, size in (("toxic", toxic), ("clean", clean))
+    )
+    surest = leaning.where(support > LEAST_SUPPORT).orderBy(-support, "term").limit(limit)
     return pa.array([row.term for row in surest.collect()], pa.string())
 
 
