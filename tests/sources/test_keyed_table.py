@@ -5,6 +5,7 @@ from tests.helpers import assert_rows, frame
 from trackatlas.sources import keyed_table
 from trackatlas.sources.commits import CommitLog
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
+from trackatlas.sources.tile_table import TileTable, as_records
 
 SCHEMA = "name string, value int"
 
@@ -48,6 +49,7 @@ def test_merging_folders_does_not_bring_deleted_rows_back(spark, table, monkeypa
         table.upsert(frame(spark, SCHEMA, [(str(number), 0), ("last", number)]), gone)
     expected = [(str(number), 0, number + 1) for number in range(1, 6)] + [("last", 5, 6)]
     assert_rows(table.read(), expected)
+    assert_rows(table.history().where("name IN ('0', 'last')"), [("last", n) for n in range(6)])
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
@@ -57,3 +59,20 @@ def test_two_writers_cannot_take_the_same_commit(spark, tmp_path):
     with pytest.raises(FileExistsError):
         log.write(1, {"writer": "second"})
     assert (log.last_number(), log.read(1)) == (1, {"writer": "first"})
+
+
+def test_stray_files_among_the_commits_are_ignored(spark, table, tmp_path):
+    table.upsert(frame(spark, SCHEMA, [("a", 1)]))
+    for name in (".keep", "notes.json", "0000000007.json.tmp"):
+        (tmp_path / "a table" / "_commits" / name).touch()
+    table.upsert(frame(spark, SCHEMA, [("b", 2)]))
+    assert_rows(table.read(), [("a", 1, 1), ("b", 2, 2)])
+
+
+def test_reading_one_level_opens_no_file_of_another(spark, tmp_path):
+    tiles = TileTable(spark, str(tmp_path))
+    for keys in (["1-1-0", "1-1-3", "odd key"], ["1-1-3", "2-2-3", "0-0-8"]):
+        tiles.load(as_records(frame(spark, "row_key string, payload binary", zip(keys, [b""] * 3))))
+    assert_rows(tiles.read_level(3).select("row_key", "version"), [("1-1-3", 2), ("2-2-3", 2)])
+    assert {path.split("/")[-2] for path in tiles.read_level(3).inputFiles()} == {"part=3"}
+    assert tiles.read().count() == 5 and tiles.read_level(5).isEmpty()

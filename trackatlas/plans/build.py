@@ -94,7 +94,7 @@ def build_level_by_level(
     if done == len(LEVELS):
         return []
     if done:
-        last_level = open_all_tiles(map_tiles(table.read(), level=done - 1))
+        last_level = open_all_tiles(map_tiles(table.read_level(done - 1)))
         tiles = pyramid_tiles(tile_pixels(last_level, TILE), LEVELS[done:], base=done - 1)
     else:
         tiles = pyramid_tiles(read_pixels(table.spark, input_path, quarantine_path))

@@ -1,5 +1,7 @@
 """Numbered commit records, which make finished output visible in a single step."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 from trackatlas.sources import files
@@ -17,8 +19,10 @@ class CommitLog:
         self._folder = folder
 
     def last_number(self) -> int:
-        """The number of the newest record; 0 if there is none."""
-        return files.count_entries(self._spark, f"{self._folder}/_commits")
+        """The number of the newest record; 0 if there is none. Other files are ignored."""
+        names = files.list_names(self._spark, f"{self._folder}/_commits")
+        records = filter(None, (re.fullmatch(r"([0-9]{10})\.json", name) for name in names))
+        return max((int(record[1]) for record in records), default=0)
 
     def read(self, number: int) -> dict:
         """One record. Number 0 stands for the time before any commit and is empty."""

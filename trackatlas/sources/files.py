@@ -22,10 +22,25 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of files and folders directly inside a folder; 0 if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a new path, which must not exist yet."""
+    (system, source), (_, location) = _locate(spark, folder), _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(source, location):
+        raise OSError(f"cannot move {folder} to {target}")
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and those above it."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

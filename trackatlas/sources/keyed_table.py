@@ -3,12 +3,12 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackatlas.sources.commits import CommitLog
-from trackatlas.sources.files import unique_name
+from trackatlas.sources.files import list_names, unique_name
 
 # This many folders of one generation are merged into one of the next, so that the number of
 # folders to read grows with the logarithm of the number of commits.
@@ -27,12 +27,23 @@ class KeyedTable:
 
     A commit writes only the rows that it changes. No file is ever altered or removed, so readers
     are never disturbed and earlier versions stay readable. Without a key, rows just accumulate.
+
+    ``part`` files the rows in subfolders that a reader can skip. Its values must be few, plain and
+    not null, and must follow from the key if there is one. Files are then sorted by key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        part: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._part = part
         self._fields = StructType.fromDDL(schema).fields
         self._stored_schema = f"{schema}, version bigint, deleted boolean"
         self._log = CommitLog(spark, path)
@@ -50,16 +61,37 @@ class KeyedTable:
         return self.notes().get(batch.stream_id, -1) >= batch.batch_id
 
     def read(
-        self, version: int | None = None, pick_keys: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        version: int | None = None,
+        pick_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        pick_parts: Callable[[str], bool] | None = None,
+        columns: Sequence[str] | None = None,
     ) -> DataFrame:
         """The rows now, or at an earlier version, each with the ``version`` that wrote it.
 
-        ``pick_keys`` filters by key before anything is shuffled. Spark moves a plain condition
-        there by itself, but not a semi-join.
+        The other arguments narrow the read before the commits are merged: ``pick_keys`` by a
+        semi-join, ``pick_parts`` by the names of parts, and ``columns`` to these besides the key.
+        Spark moves a plain condition on the key there by itself.
         """
         record = self._log.read(self.version() if version is None else version)
-        newest = self._newest_rows(record.get("folders", []), pick_keys)
-        return newest.where("NOT deleted").drop("deleted")
+        rows = pick_keys(self._scan(record.get("folders", []), pick_parts))
+        if columns is not None:
+            rows = rows.select(*self.key, *columns, "version", "deleted")
+        if len(record.get("folders", [])) > 1:
+            rows = self._newest_rows(rows)
+        return rows.where("NOT deleted").drop("deleted")
+
+    def history(self) -> DataFrame:
+        """All rows that each key has had since it was last deleted or the table last replaced."""
+        folders = []
+        for record in map(self._log.read, range(self.version(), 0, -1)):
+            folders += record.get("written", record["folders"])
+            if record.get("is_whole", True):
+                break
+        rows = self._scan(folders)
+        ends = rows.where("deleted").groupBy(*self.key).agg(F.max("version").alias("ended"))
+        marked = rows.join(ends, self.key, "left")
+        return marked.where("version > coalesce(ended, 0)").drop("version", "deleted", "ended")
 
     def upsert(
         self,
@@ -76,48 +108,73 @@ class KeyedTable:
         self._commit(changes, notes, batch, keep_old=True)
 
     def replace(
-        self, rows: DataFrame, notes: Mapping | None = None, batch: BatchMark | None = None
+        self,
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        batch: BatchMark | None = None,
+        earlier: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(rows.withColumn("deleted", F.lit(False)), notes, batch, keep_old=False)
+        """Make ``rows`` the whole content of the table, and ``earlier`` the rest of its history."""
+        self._commit(rows.withColumn("deleted", F.lit(False)), notes, batch, False, earlier)
 
     def _commit(
-        self, changes: DataFrame, notes: Mapping | None, batch: BatchMark | None, keep_old: bool
+        self,
+        changes: DataFrame,
+        notes: Mapping | None,
+        batch: BatchMark | None,
+        keep_old: bool,
+        earlier: DataFrame | None = None,
     ) -> None:
         if batch is not None and self.has_batch(batch):
             return
         version = self.version() + 1
         previous = self._log.read(version - 1)
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]
-        stored = changes.selectExpr(*typed, f"{version}L AS version", "deleted")
-        folders = previous.get("folders", []) if keep_old else []
-        folders = self._merge_small_folders([*folders, self._write_folder(stored, generation=0)])
+        typed.append(f"{version}L AS version")
+        written = [self._write_folder(changes.selectExpr(*typed, "deleted"))]
+        kept = previous.get("folders", []) if keep_old else []
+        folders = self._merge_small_folders([*kept, *written])
+        if earlier is not None:
+            written.append(self._write_folder(earlier.selectExpr(*typed, "false AS deleted")))
         all_notes = {**previous.get("notes", {}), **(notes or {})}
         if batch is not None:
             all_notes[batch.stream_id] = batch.batch_id
-        self._log.write(version, {"folders": folders, "notes": all_notes})
+        own = {"written": written, "is_whole": not keep_old}
+        self._log.write(version, {"folders": folders, "notes": all_notes, **own})
 
     def _merge_small_folders(self, folders: list[dict]) -> list[dict]:
         older, newest = folders[:-MERGE_WIDTH], folders[-MERGE_WIDTH:]
         generation = newest[-1]["generation"]
         if len(newest) < MERGE_WIDTH or newest[0]["generation"] != generation:
             return folders
-        merged = self._write_folder(self._newest_rows(newest), generation + 1)
+        merged = self._write_folder(self._newest_rows(self._scan(newest)), generation + 1)
         return self._merge_small_folders([*older, merged])
 
-    def _write_folder(self, rows: DataFrame, generation: int) -> dict:
-        name = unique_name("rows")
-        rows.write.parquet(f"{self.path}/{name}")
-        return {"name": name, "generation": generation}
-
-    def _newest_rows(
-        self, folders: list[dict], pick_keys: Callable[[DataFrame], DataFrame] | None = None
+    def _write_folder(self, rows: DataFrame, generation: int = 0) -> dict:
+        folder = {"name": unique_name("rows"), "generation": generation}
+        path = f"{self.path}/{folder['name']}"
+        if self._part is None:
+            rows.write.parquet(path)
+            return folder
+        filed = rows.withColumn("part", self._part).hint("rebalance", "part")
+        filed.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(path)
+        names = (name.partition("=") for name in list_names(self.spark, path))
+        return {**folder, "parts": [value for column, _, value in names if column == "part"]}
+
+    def _scan(
+        self, folders: list[dict], pick_parts: Callable[[str], bool] | None = None
     ) -> DataFrame:
-        paths = [f"{self.path}/{folder['name']}" for folder in folders]
-        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
-        if pick_keys is not None:
-            rows = pick_keys(rows)
-        if len(paths) <= 1 or not self.key:
+        paths = []
+        for folder in folders:
+            path = f"{self.path}/{folder['name']}"
+            if pick_parts is None or "parts" not in folder:
+                paths.append(path)
+            else:
+                paths += [f"{path}/part={part}" for part in folder["parts"] if pick_parts(part)]
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
             return rows
         values = ", ".join(name for name in rows.columns if name not in self.key)
         newest = F.expr(f"max_by(struct({values}), version) AS newest")

@@ -17,10 +17,19 @@ def as_records(tiles: DataFrame, family: str = FAMILY, qualifier: str = QUALIFIE
 
 
 class TileTable(KeyedTable):
-    """One payload per slot, which is a ``row_key``, ``col_family`` and ``qualifier``."""
+    """One payload per slot, which is a ``row_key``, ``col_family`` and ``qualifier``.
+
+    Files are kept by the level with which a key ends; keys that end otherwise share a part.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMAS["tile_store"], SLOT)
+        level = F.expr(r"IF(row_key RLIKE r'-[0-9]\z', right(row_key, 1), 'other')")
+        super().__init__(spark, path, SCHEMAS["tile_store"], SLOT, part=level)
+
+    def read_level(self, level: int) -> DataFrame:
+        """The records of one level. No file of another level is opened."""
+        records = self.read(pick_parts=lambda part: part == str(level))
+        return records.where(F.col("row_key").endswith(f"-{level}"))
 
     def load(self, records: DataFrame, load_id: int | None = None, **commit) -> None:
         """Upsert records as a new load, numbered like its commit unless ``load_id`` is given."""
