@@ -1,3 +1,4 @@
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -7,6 +8,8 @@ from tests import plain
 from tests.helpers import assert_rows, files_under, frame, stored_pixels
 from trackatlas import cli
 from trackatlas.plans.build import InvalidLineError, build_level_by_level, build_tile_store
+from trackatlas.plans.upkeep import roll_back_table
+from trackatlas.sources.text import read_point_lines, write_point_lines
 from trackatlas.sources.tile_table import TileTable, as_records, read_ranked_levels, write_levels
 
 POINTS = [(448378000, -5792000), (488566000, 23522000), (-338688000, 1512093000), (0, 0)]
@@ -43,6 +46,32 @@ def test_a_lenient_build_quarantines_and_can_be_repeated(spark, job, tmp_path):
     assert_rows(quarantine.drop("source_file"), expected)
 
 
+MARKED = "\ufeff450000000,50000000"
+
+
+@pytest.mark.parametrize(
+    "files", [[[MARKED, MARKED, "0,0"]], [["0,0", MARKED, MARKED]], [[MARKED], ["0,0"], [MARKED]]]
+)
+def test_a_line_with_a_byte_order_mark_is_invalid_wherever_it_stands(spark, job, tmp_path, files):
+    folder, quarantine = str(tmp_path / "lines"), str(tmp_path / "quarantine")
+    for lines in files:
+        write_point_lines(frame(spark, "line string", zip(lines)).coalesce(1), folder, "append")
+    assert_rows(read_point_lines(spark, folder).select("line"), [(MARKED,), (MARKED,), ("0,0",)])
+    build_tile_store(job.table, folder, job.paths[1], quarantine)
+    assert stored_pixels(job.table) == plain.pyramid([plain.place(0, 0).world])
+    assert_rows(spark.read.parquet(f"{quarantine}/*").groupBy("line").sum("copies"), [(MARKED, 2)])
+
+
+def test_a_second_build_can_be_rolled_back(job):
+    build_tile_store(job.table, *job.paths)
+    between = datetime.now(UTC)
+    (job.points / "good.txt").write_text("5000,5000\n-100000000,0\n")
+    build_tile_store(job.table, *job.paths)
+    assert stored_pixels(job.table) != PYRAMID
+    roll_back_table(job.table, between)
+    assert stored_pixels(job.table) == PYRAMID and job.table.history().count() == len(PYRAMID)
+
+
 def test_the_command_line_passes_its_options_on(spark, job):
     paths = ["--input", job.paths[0], "--staging", job.paths[1], "--table", job.table.path]
     cli.main(["build", *paths, "--top-level", "1", "--qualifier", "draft"], spark)

@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -49,7 +50,11 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the current versions of a wide-column store into a tile table."""
-    loads.import_store(read_as(spark, args.store, "tile_store"), args.table)
+    store, table = read_as(spark, args.store, "tile_store"), TileTable(spark, args.table)
+    if args.history:
+        loads.adopt_history(table, table.history().unionByName(store))
+    else:
+        loads.import_store(store, args.table)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,6 +75,18 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.repair_pyramid(TileTable(spark, args.table)).groupBy("outcome").count().show()
 
 
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo every load since a given time."""
+    cutoff = args.cutoff.replace(tzinfo=args.cutoff.tzinfo or UTC)
+    upkeep.roll_back_table(TileTable(spark, args.table), cutoff)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace each damaged tile by its newest sound version."""
+    table = TileTable(spark, args.table)
+    upkeep.restore_damaged_tiles(table, table.history()).groupBy("outcome").count().show()
+
+
 def _images(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the map as a z/x/y.png tree."""
     print(exports.export_images(TileTable(spark, args.table).read(), args.output))
@@ -116,10 +133,16 @@ def _parser() -> argparse.ArgumentParser:
         builder.add_argument(
             "--quarantine", help="folder for invalid lines; without it, one of them fails the run"
         )
-    command("import", _import, "store", "table")
+    importer = command("import", _import, "store", "table")
+    importer.add_argument("--history", action="store_true", help="keep the older versions too")
     command("publish", _publish, "staged", "table", "quarantine")
     command("merge", _merge, "feed", "table")
     command("repair", _repair, "table")
+    rollback = command("rollback", _rollback, "table")
+    rollback.add_argument(
+        "--cutoff", required=True, type=datetime.fromisoformat, help="ISO time, by default in UTC"
+    )
+    command("restore", _restore, "table")
     command("images", _images, "table", "output")
     watch = command("watch", _watch, "inbox", "table", "quarantine", "progress")
     watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")

@@ -29,6 +29,13 @@ def import_store(store: DataFrame, path: str) -> TileTable:
     return table
 
 
+def adopt_history(table: TileTable, store: DataFrame) -> None:
+    """Make a versioned store the whole content and history of a table, in one commit."""
+    current = checkpoint(current_versions(store))
+    version = [*SLOT, "load_id"]
+    table.replace(current, earlier=store.join(current.select(*version), version, "left_anti"))
+
+
 def outcomes_since(table: TileTable, version: int) -> DataFrame:
     """Every slot with its ``outcome`` since a version: ``inserted``, ``replaced`` or ``kept``."""
     before = table.read(version).selectExpr(*SLOT, "true AS existed")

@@ -28,6 +28,7 @@ from trackatlas.operators.versions import (
     newest_sound_tiles,
     with_keys_of,
 )
+from trackatlas.plans.loads import adopt_history
 from trackatlas.sources.scratch import checkpoint
 from trackatlas.sources.tables import write_table
 from trackatlas.sources.tile_table import TileTable, as_records
@@ -98,14 +99,25 @@ def compact_store(history: DataFrame, path: str) -> DataFrame:
     )
 
 
+def _loads_before(history: DataFrame, cutoff: datetime) -> DataFrame:
+    late_loads = history.where(F.col("loaded_at") >= cutoff).select("load_id").distinct()
+    return lookup_join(history, late_loads, ["load_id"], "left_anti").select(*history.columns)
+
+
+def roll_back_table(table: TileTable, cutoff: datetime) -> None:
+    """Undo in one commit every load of a table that wrote anything at or after ``cutoff``.
+
+    What those loads overwrote comes back. A tile that a repair has deleted stays deleted.
+    """
+    adopt_history(table, _loads_before(table.history(), cutoff))
+
+
 def roll_back_store(history: DataFrame, cutoff: datetime, path: str) -> DataFrame:
     """Write the store without every load that wrote anything at or after ``cutoff``.
 
     Returns per slot its ``outcome``, the surviving version and how many were ``undone``.
     """
-    late_loads = history.where(F.col("loaded_at") >= cutoff).select("load_id").distinct()
-    remaining = lookup_join(history, late_loads, ["load_id"], "left_anti")
-    written = write_table(remaining.select(*history.columns), path)
+    written = write_table(_loads_before(history, cutoff), path)
 
     def tally(store: DataFrame, *measures: str) -> DataFrame:
         versions = store.select(*SLOT, "load_id", "loaded_at").distinct()

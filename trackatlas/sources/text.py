@@ -4,6 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LINE_COLUMNS = ("_metadata.file_path AS source_file", "value AS line")
 
+# Readers drop a byte-order mark that opens a file. A file whose first line begins with one
+# therefore gets a mark of its own, and the line is read back whole.
+_PROTECTED_LINE = r"""
+    IF(monotonically_increasing_id() % (1L << 33) = 0 AND startswith(line, '\uFEFF'), '\uFEFF', '')
+    || line
+"""
+
 
 def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or glob, as ``source_file`` and ``line``."""
@@ -18,9 +25,12 @@ def stream_point_lines(
     return spark.readStream.options(**limit).text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def write_point_lines(lines: DataFrame, path: str) -> str:
-    """Write the ``line`` column unchanged as a new folder of point files, and return its path."""
-    lines.select("line").write.text(path)
+def write_point_lines(lines: DataFrame, path: str, mode: str = "error") -> str:
+    """Write the ``line`` column as point files that read back unchanged, and return their folder.
+
+    The folder must be new, unless ``mode`` is ``append``.
+    """
+    lines.selectExpr(_PROTECTED_LINE).write.mode(mode).option("maxRecordsPerFile", 0).text(path)
     return path
 
 
