@@ -3,7 +3,7 @@
 import pytest
 
 from tests import plain
-from tests.helpers import assert_rows, frame, physical_plan, rows_of, stored_pixels
+from tests.helpers import assert_rows, files_under, frame, physical_plan, rows_of, stored_pixels
 from tests.odd_rows import at
 from trackatlas import cli
 from trackatlas.plans import exports, loads, upkeep
@@ -129,10 +129,23 @@ def test_unpacking_lists_the_current_tiles_that_it_skips(spark, history, tmp_pat
     assert_rows(skipped, [("3-3-3", 2, "corrupt"), ("3_3", 2, "bad_key")])
 
 
-def test_a_second_export_shows_no_image_of_the_first(spark, history, tmp_path):
-    folder = str(tmp_path / "naïve images")
-    exports.export_images(history, folder)
-    assert exports.read_images(spark, folder).count() == 4
-    second = exports.export_images(history.where("row_key = '9-0-0'"), folder)
-    assert exports.current_export(spark, folder) == second
-    assert_rows(exports.read_images(spark, folder).select("path", "lit"), [("0/9/0.png", 1)])
+def test_a_second_export_leaves_no_image_of_the_first(spark, history, tmp_path):
+    folder = tmp_path / "naïve images"
+    root = exports.export_images(history, str(folder))
+    assert exports.read_images(spark, str(folder)).count() == 4
+    assert exports.export_images(history.where("row_key = '9-0-0'"), str(folder)) == root
+    assert list(map(str, files_under(folder))) == [f"{root}/0/9/0.png"]
+    assert_rows(exports.read_images(spark, str(folder)).select("path", "lit"), [("0/9/0.png", 1)])
+    exports.export_images(history.where("false"), str(folder))
+    assert not files_under(folder) and exports.read_images(spark, str(folder)).isEmpty()
+
+
+def test_an_imported_history_serves_a_restore_and_a_rollback(spark, history, tmp_path):
+    history.write.parquet(str(tmp_path / "store"))
+    table = TileTable(spark, str(tmp_path / "table"))
+    cli.main(["import", "--history", f"--store={tmp_path}/store", f"--table={table.path}"], spark)
+    assert_rows(table.history(), rows_of(history))
+    cli.main(["restore", f"--table={table.path}"], spark)
+    assert stored_pixels(table)[3, 3, 3] == OTHER
+    cli.main(["rollback", f"--cutoff={at(2).isoformat()}", f"--table={table.path}"], spark)
+    assert stored_pixels(table) == dict.fromkeys([(180, 91, 0), (1, 1, 5), (3, 3, 3)], OTHER)

@@ -21,11 +21,12 @@ from trackatlas.operators.arrays import map_rows
 from trackatlas.operators.blocks import tile_pixels
 from trackatlas.operators.codec import decompress_tiles, open_sound_tiles, spread_evenly
 from trackatlas.operators.versions import current_tiles, current_versions, rejection_reason
-from trackatlas.sources.commits import CommitLog
-from trackatlas.sources.files import as_uri, unique_name
+from trackatlas.sources.files import as_uri, create_folder, list_names, move_folder, unique_name
 from trackatlas.sources.scratch import checkpoint
 from trackatlas.sources.tables import write_table
 
+IMAGE_ROOT = "tiles"
+
 
 def unpack_store(history: DataFrame, skipped_path: str) -> DataFrame:
     """The lit pixels of all live tiles. The other current tiles are listed with a reason."""
@@ -49,48 +50,44 @@ def export_positions(history: DataFrame, path: str) -> DataFrame:
     return history.sparkSession.read.csv(path, positions.schema, header=True)
 
 
-def export_images(history: DataFrame, path: str) -> str:
-    """Write every live tile as ``z/x/y.png`` into a new folder under ``path``, and return it.
+def export_images(history: DataFrame, path: str, work_path: str | None = None) -> str:
+    """Write every live tile as ``<path>/tiles/z/x/y.png``, and return that root.
 
-    The folder becomes the current export only when it is complete, so a viewer that follows
-    ``current_export`` meets neither a missing image nor one left from an earlier export.
+    The tree is drawn under ``work_path``, by default ``<path>.work`` on the same file system, and
+    swapped in when it is complete. Nothing stale or half-written is ever under ``path``. The tree
+    that it replaces is kept under ``work_path``, for its owner to remove or to put back.
     """
-    spark, name = history.sparkSession, unique_name("export")
-    folder = as_uri(spark, f"{path}/{name}")
+    spark, root = history.sparkSession, f"{path}/{IMAGE_ROOT}"
+    run = f"{work_path or path.rstrip('/') + '.work'}/{unique_name('export')}"
+    create_folder(spark, f"{run}/draft")
+    folder = as_uri(spark, f"{run}/draft")
 
     def write_image(z, tile_x, tile_y, payload):
         _, image = raster.inflate(payload)
         if image is not None:
             content = encode_png(image.reshape(TILE_SIZE, TILE_SIZE))
-            _put_file(f"{folder}/{z}/{tile_x}/{tile_y}.png", content)
+            _put_file(f"{folder}/{z}/{tile_x}/{tile_y}.png", content, unique_name(folder))
         return (image is not None,)
 
     inputs = [*ADDRESS, "payload"]
     tiles = spread_evenly(current_tiles(history).select(*inputs))
-    images = map_rows(tiles, write_image, inputs, "written boolean").where("written").count()
-    log = CommitLog(spark, path)
-    log.write(log.last_number() + 1, {"folder": name, "images": images})
-    return f"{path}/{name}"
+    map_rows(tiles, write_image, inputs, "written boolean").where("written").count()
+    if IMAGE_ROOT in list_names(spark, path):
+        move_folder(spark, root, f"{run}/superseded")
+    move_folder(spark, f"{run}/draft", root)
+    return root
 
 
-def _put_file(uri: str, content: bytes) -> None:
+def _put_file(uri: str, content: bytes, draft_uri: str) -> None:
     # Two attempts of a task may run at once, so each writes a file of its own and then renames it.
     system, target = FileSystem.from_uri(uri)
-    parent = posixpath.dirname(target)
-    draft = f"{parent}/.{unique_name('draft')}"
-    system.create_dir(parent)
+    _, draft = FileSystem.from_uri(draft_uri)
+    system.create_dir(posixpath.dirname(target))
     with system.open_output_stream(draft) as stream:
         stream.write(content)
     system.move(draft, target)
 
 
-def current_export(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete export under ``path``; ``None`` if it has no image."""
-    log = CommitLog(spark, path)
-    record = log.read(log.last_number())
-    return f"{path}/{record['folder']}" if record.get("images") else None
-
-
 def _describe_image(content: bytes) -> tuple[int, int, int, str]:
     image = decode_png(content)
     height, width = image.shape
@@ -99,9 +96,8 @@ def _describe_image(content: bytes) -> tuple[int, int, int, str]:
 
 def read_images(spark: SparkSession, path: str) -> DataFrame:
     """Decode every image of the current export, and describe it."""
-    folder = current_export(spark, path)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = reader.load([folder] if folder else []).selectExpr(
+    found = reader.load(f"{path}/{IMAGE_ROOT}").selectExpr(
         "substring_index(path, '/', -3) AS path", "length AS png_bytes", "content"
     )
     outputs = "width int, height int, lit bigint, raster_md5 string"

@@ -8,7 +8,7 @@ from trackatlas.operators.codec import compress_tiles
 from trackatlas.operators.points import points_on_globe
 from trackatlas.operators.views import render_views
 from trackatlas.plans import exports
-from trackatlas.queries.inputs import line_points, live_tiles, spread_line_points
+from trackatlas.queries.inputs import line_points, live_tiles
 from trackatlas.sources.scratch import output_folder
 from trackatlas.sources.tables import read_table, write_table
 
@@ -55,7 +55,7 @@ def web_mercator_tiles(spark: SparkSession, data_dir: str, max_zoom: int = 12) -
 def extract_region_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one pyramid per region, in a folder of its own, from only the points inside it."""
     regions = usable_areas(read_table(spark, data_dir, "map_areas"), "region")
-    tiles = compress_tiles(area_pyramids(spread_line_points(spark, data_dir), regions))
+    tiles = compress_tiles(area_pyramids(line_points(spark, data_dir), regions))
     stored = _stored(tiles, "regions", "area_id")
     return stored.select("area_id", "row_key", "z", "lit", "raster_md5")
 
@@ -68,7 +68,7 @@ def render_map_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_png_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the live tiles as a ``z/x/y.png`` tree, and describe each file as decoded again."""
-    folder = output_folder(spark, "images")
+    folder = f"{output_folder(spark, 'images')}/images"
     exports.export_images(read_table(spark, data_dir, "tile_store"), folder)
     return exports.read_images(spark, folder).select(
         "path", "row_key", "width", "height", "lit", "raster_md5", "png_bytes"
