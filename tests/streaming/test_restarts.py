@@ -1,19 +1,24 @@
 """Streams that crash at the worst moment, or get their rows in an awkward order."""
 
+import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain
-from tests.helpers import assert_rows, frame, stored_pixels
+from tests.helpers import assert_rows, frame, physical_plan, rows_of, stored_pixels
 from tests.odd_rows import at
 from trackatlas.functions.bits import BLOCKS_TYPE
 from trackatlas.sources.commits import CommitLog
-from trackatlas.sources.tables import read_as, stream_table
+from trackatlas.sources.keyed_table import KeyedTable
+from trackatlas.sources.tables import stream_table
 from trackatlas.sources.text import stream_point_lines
-from trackatlas.sources.tile_table import TileTable
+from trackatlas.sources.tile_table import TileTable, tile_quarantine
 from trackatlas.streaming import feed, tiles
+from trackatlas.streaming.bursts import BurstTracker
+from trackatlas.streaming.recent import RecentMap
 from trackatlas.streaming.runner import STREAM_SETTINGS, Schedule
 
 HERE, NEARBY, FAR = (5_000_000, 5_000_000), (5_100_000, 5_100_000), (-400_000_000, 1_500_000_000)
@@ -37,7 +42,7 @@ def deliver(spark, tmp_path):
 
 
 def _crash_after_first_commit(start) -> None:
-    """Fail streams once a table has their batch, but before Spark has noted the batch as done."""
+    """Fail a stream once a table has its batch, but before Spark has noted the batch as done."""
     write = CommitLog.write
 
     def write_and_crash(log, number, record):
@@ -46,9 +51,8 @@ def _crash_after_first_commit(start) -> None:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CommitLog, "write", write_and_crash)
-        for query in start():
-            with pytest.raises(StreamingQueryException, match="made-up crash"):
-                query.awaitTermination()
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            start().awaitTermination()
 
 
 def _pyramid(*points) -> dict:
@@ -66,7 +70,7 @@ def test_drawing_survives_a_crash_between_its_two_commits(spark, schedule, tmp_p
         lines = stream_point_lines(spark, str(inbox), batch_bytes=1000)
         return tiles.start_drawing(lines, table, quarantine, schedule)
 
-    _crash_after_first_commit(lambda: [start()])
+    _crash_after_first_commit(start)
     assert (quarantine.version(), table.version()) == (1, 0)
     start().awaitTermination()
     assert stored_pixels(table) == _pyramid(HERE)
@@ -76,7 +80,7 @@ def test_drawing_survives_a_crash_between_its_two_commits(spark, schedule, tmp_p
 def test_cells_survive_a_crash_and_take_late_fixes(spark, deliver, schedule, tmp_path):
     table = feed.cell_table(spark, str(tmp_path / "table"))
     stream = deliver((1, 1, None, at(5), *HERE))
-    _crash_after_first_commit(lambda: [feed.start_cell_tracking(stream, table, schedule)])
+    _crash_after_first_commit(lambda: feed.start_cell_tracking(stream, table, schedule))
     stream = deliver((2, 1, None, at(1), *HERE))
     feed.start_cell_tracking(stream, table, schedule).awaitTermination()
     assert_rows(table.read(), [(5000, 5000, at(1), at(5), 2)])
@@ -97,34 +101,108 @@ def test_a_fix_counts_once_despite_a_crash_and_a_repeat(spark, deliver, schedule
     now = at(5, 7199)
     first = [(1, 8, now, now, *FAR), (2, 8, at(5, 3599), now, *HERE), (3, 8, at(1), now, *HERE)]
     stream = deliver(*first)
-    _crash_after_first_commit(lambda: feed.start_activity_counts(stream, table, aside, schedule))
+    for _ in range(2):
+        _crash_after_first_commit(lambda: feed.start_activity_counts(stream, table, aside, schedule))
     deliver(*first, (4, 8, at(5, 3599), now, *NEARBY))
-    for query in feed.start_activity_counts(stream, table, aside, schedule):
-        query.awaitTermination()
+    feed.start_activity_counts(stream, table, aside, schedule).awaitTermination()
     counts = table.read().select("hour_start", "fixes", "devices", "lit")
     assert_rows(counts, [(at(5), 2, 1, 2), (at(5, 3600), 1, 1, 1)])
     assert_rows(aside.read().select("point_id"), [(3,)])
 
 
 def test_an_open_burst_that_goes_on_is_requested_once(spark, deliver, schedule, tmp_path):
-    table = feed.redraw_table(spark, str(tmp_path / "table"))
+    tracker = BurstTracker(spark, str(tmp_path / "tables"))
     for seconds in ([0, 600], [600, 1200, 1801, 9000]):
         stream = deliver(*((second, 1, None, at(5, second), *HERE) for second in seconds))
-        feed.start_redraw_requests(stream, table, schedule).awaitTermination()
-        feed.request_open_bursts(read_as(spark, str(tmp_path / "inbox"), "gps_feed"), table)
-    requests = table.read().select("first_received_at", "fixes", "is_open")
+        tracker.start(stream, schedule).awaitTermination()
+        tracker.request_open_bursts()
+    requests = tracker.requests.read().select("first_received_at", "fixes", "is_open")
     assert_rows(requests, [(at(5), 3, False), (at(5, 1801), 1, False), (at(5, 9000), 1, True)])
 
 
-def test_pixels_expire_in_untouched_tiles(spark, deliver, schedule, tmp_path, monkeypatch):
-    monkeypatch.setattr(tiles, "PRUNE_EVERY", 2)
-    recent = tiles.RecentMap(spark, str(tmp_path / "map"), timedelta(days=7))
+def test_a_late_fix_joins_two_requested_bursts_despite_crashes(spark, deliver, schedule, tmp_path):
+    tracker = BurstTracker(spark, str(tmp_path / "tables"))
+    stream = deliver(*((second, 1, None, at(5, second), *HERE) for second in (0, 1000, 9000)))
+    tracker.start(stream, schedule).awaitTermination()
+    assert tracker.requests.read().count() == 2
+    deliver((500, 1, None, at(5, 500), *NEARBY), (0, 1, None, at(5), *HERE))
+    for _ in range(2):
+        _crash_after_first_commit(lambda: tracker.start(stream, schedule))
+    tracker.start(stream, schedule).awaitTermination()
+    tracker.request_open_bursts()
+    requests = tracker.requests.read().drop("row_key", "version")
+    assert_rows(requests, [(at(5), at(5, 1000), 3, 2, False), (at(5, 9000), at(5, 9000), 1, 1, True)])
+
+
+def test_small_batches_in_any_order_give_what_one_batch_gives(spark, deliver, tmp_path):
+    pick = random.Random(0)
+    times = [at(5, pick.randrange(30_000)) for _ in range(150)]
+    fixes = [(n, n % 4, t, t, *pick.choice((HERE, NEARBY, FAR))) for n, t in enumerate(times, -70)]
+    for part in range(4):
+        deliver(*fixes[part::4], *pick.sample(fixes, 10))
+    results = []
+    for batch_bytes in (None, 1):
+        folder = f"{tmp_path}/{batch_bytes}"
+        stream = stream_table(spark, str(tmp_path / "inbox"), "gps_feed", batch_bytes)
+        tracker, counts = BurstTracker(spark, folder), feed.activity_table(spark, f"{folder}/counts")
+        aside = feed.untimely_table(spark, f"{folder}/aside")
+        counting = feed.start_activity_counts(stream, counts, aside, Schedule(f"{folder}/one"))
+        tracker.start(stream, Schedule(f"{folder}/other")).awaitTermination()
+        tracker.request_open_bursts()
+        counting.awaitTermination()
+        tables = (counts.read(), tracker.requests.read())
+        results.append([sorted(rows_of(table.drop("version"))) for table in tables])
+        assert [table.groupBy().sum("fixes").first()[0] for table in tables] == [150, 150]
+    assert counts.version() == 4 and results[0] == results[1]
+
+
+def test_publishing_survives_a_crash_and_looks_up_ages_without_payloads(spark, schedule, tmp_path):
+    table = tiles.published_table(spark, str(tmp_path / "table"))
+    quarantine, inbox = tile_quarantine(spark, str(tmp_path / "aside")), str(tmp_path / "inbox")
+
+    def start():
+        staging = stream_table(spark, inbox, "tile_staging")
+        return tiles.start_publishing(staging, table, quarantine, schedule)
+
+    for load, keys in ((2, ["0-0-0", "no key"]), (1, ["0-0-0", "1-1-0"])):
+        rows = [(key, load, at(load), plain.payload([(0, 0)])) for key in keys]
+        frame(spark, "tile_staging", rows).write.mode("append").parquet(inbox)
+        _crash_after_first_commit(start)
+        start().awaitTermination()
+    assert_rows(table.read().select("row_key", "load_id"), [("0-0-0", 2), ("1-1-0", 1)])
+    assert_rows(quarantine.read().select("row_key"), [("no key",)])
+    plan = physical_plan(tiles.held_ages(table, frame(spark, "row_key string", [("0-0-0",)])))
+    assert "payload" not in plan and "LeftSemi" in plan.split("FileScan")[0].split("Exchange")[-1]
+
+
+def test_pixels_expire_in_untouched_tiles_despite_crashes(spark, deliver, schedule, tmp_path):
+    recent = RecentMap(spark, str(tmp_path / "map"), timedelta(days=7))
     steps = [
         ([(1, 1, at(1), at(1), *HERE), (2, 1, at(3), at(3), *NEARBY)], _pyramid(HERE, NEARBY)),
         ([(3, 1, at(8), at(8), *FAR)], _pyramid(NEARBY, FAR)),
         ([(4, 1, None, at(11), *HERE), (5, 1, at(2), at(2), *HERE)], _pyramid(FAR)),
     ]
     for fixes, expected in steps:
-        recent.start(deliver(*fixes), schedule).awaitTermination()
+        stream = deliver(*fixes)
+        _crash_after_first_commit(partial(recent.start, stream, schedule))
+        recent.start(stream, schedule).awaitTermination()
         assert stored_pixels(recent.tiles) == expected
-    assert recent.sightings.read().count() == 18
+    assert recent.sightings.read().count() == 1
+
+
+def test_a_small_batch_reads_only_sightings_near_those_that_expire(
+    spark, deliver, schedule, tmp_path, monkeypatch
+):
+    recent, opened = RecentMap(spark, str(tmp_path / "map"), timedelta(days=7)), set()
+    visits = [(at(1, 100), HERE), (at(1, 100), NEARBY), (at(2), NEARBY), (at(4), FAR), (at(8), FAR)]
+    fixes = [(number, 1, time, time, *place) for number, (time, place) in enumerate(visits)]
+    recent.start(deliver(*fixes), schedule).awaitTermination()
+
+    def watched_read(**narrowing):
+        rows = KeyedTable.read(recent.sightings, **narrowing)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(recent.sightings, "read", watched_read)
+    recent.start(deliver((9, 1, at(8, 100), at(8, 100), *FAR)), schedule).awaitTermination()
+    assert stored_pixels(recent.tiles) == _pyramid(NEARBY, FAR) and len(opened) == 2

@@ -103,3 +103,16 @@ def draw_over(tiles: DataFrame) -> DataFrame:
 
     outputs = "was_live boolean, added bigint, payload binary"
     return map_rows(tiles, draw, ["blocks", "payload"], outputs).where("added > 0")
+
+
+def fade_and_draw(tiles: DataFrame) -> DataFrame:
+    """Darken the blocks ``faded`` in ``payload``, then draw ``blocks``. Null stands for all dark."""
+
+    def redraw(faded, blocks, payload):
+        _, old = raster.inflate(payload)
+        image = raster.paint(blocks)
+        if old is not None:
+            image |= old > raster.paint(faded)
+        return (raster.deflate(image) if image.any() else None,)
+
+    return map_rows(tiles, redraw, ["faded", "blocks", "payload"], "payload binary")

@@ -1,6 +1,6 @@
 """The streaming jobs, each fed a whole stored table in several deliveries with stops between."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,12 @@ from trackatlas.functions.keys import key_address
 from trackatlas.operators.codec import inspect_tiles
 from trackatlas.queries.inputs import live_tiles, read_back
 from trackatlas.sources.scratch import checkpoint, output_folder
-from trackatlas.sources.tables import read_as, read_table, stream_table
-from trackatlas.sources.text import stream_point_lines
+from trackatlas.sources.tables import read_table, stream_table
+from trackatlas.sources.text import stream_point_lines, write_point_lines
 from trackatlas.sources.tile_table import TileTable, tile_quarantine
 from trackatlas.streaming import feed, tiles
+from trackatlas.streaming.bursts import BurstTracker
+from trackatlas.streaming.recent import RecentMap
 from trackatlas.streaming.replay import replay
 from trackatlas.streaming.runner import Schedule
 
@@ -25,9 +27,9 @@ def _replay_table(
     data_dir: str,
     table: str,
     folder: str,
-    start_job: Callable[[DataFrame, Schedule], Sequence[StreamingQuery]],
-) -> DataFrame:
-    """Play a table through a job by way of an inbox folder, and return all that was delivered."""
+    start_job: Callable[[DataFrame, Schedule], StreamingQuery],
+) -> None:
+    """Play a table through a job by way of an inbox folder."""
     inbox, schedule = f"{folder}/inbox", Schedule(f"{folder}/progress")
     replay(
         read_table(spark, data_dir, table),
@@ -35,7 +37,6 @@ def _replay_table(
         deliver=lambda part: part.write.mode("append").parquet(inbox),
         start_job=lambda: start_job(stream_table(spark, inbox, table), schedule),
     )
-    return read_as(spark, inbox, table)
 
 
 def stream_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +48,12 @@ def stream_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start_job():
         lines = stream_point_lines(spark, inbox)
-        return [tiles.start_drawing(lines, table, quarantine, schedule)]
+        return tiles.start_drawing(lines, table, quarantine, schedule)
 
     replay(
         read_table(spark, data_dir, "gps_lines"),
         arrival="file_id",
-        deliver=lambda part: part.select("line").write.mode("append").text(inbox),
+        deliver=lambda part: write_point_lines(part, inbox, "append"),
         start_job=start_job,
     )
     return read_back(table).select("row_key", "z", "lit", "raster_md5")
@@ -65,7 +66,7 @@ def stream_publish_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = tile_quarantine(spark, f"{folder}/quarantine")
 
     def start_job(staging, schedule):
-        return [tiles.start_publishing(staging, table, quarantine, schedule)]
+        return tiles.start_publishing(staging, table, quarantine, schedule)
 
     tiles.seed_published_table(table, read_table(spark, data_dir, "tile_store"))
     _replay_table(spark, data_dir, "tile_staging", folder, start_job)
@@ -80,7 +81,7 @@ def stream_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     table = feed.cell_table(spark, f"{folder}/table")
 
     def start_job(fixes, schedule):
-        return [feed.start_cell_tracking(fixes, table, schedule)]
+        return feed.start_cell_tracking(fixes, table, schedule)
 
     _replay_table(spark, data_dir, "gps_feed", folder, start_job)
     return table.read().drop("version")
@@ -106,7 +107,7 @@ def stream_new_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     known = checkpoint(live_tiles(spark, data_dir, level=0))
 
     def start_job(fixes, schedule):
-        return [feed.start_discovery(fixes, known, table, schedule)]
+        return feed.start_discovery(fixes, known, table, schedule)
 
     _replay_table(spark, data_dir, "gps_feed", folder, start_job)
     return table.read().drop("version")
@@ -117,8 +118,8 @@ def stream_recent_map(
 ) -> DataFrame:
     """Keep a pyramid of the feed's last seven days, in which pixels go dark as they age."""
     folder = output_folder(spark, "recent")
-    recent = tiles.RecentMap(spark, f"{folder}/map", span)
-    _replay_table(spark, data_dir, "gps_feed", folder, lambda *stream: [recent.start(*stream)])
+    recent = RecentMap(spark, f"{folder}/map", span)
+    _replay_table(spark, data_dir, "gps_feed", folder, recent.start)
     stored = inspect_tiles(recent.tiles.read()).withColumns(key_address())
     return stored.select("row_key", "z", "lit", "raster_md5", "last_fixed_at")
 
@@ -126,10 +127,7 @@ def stream_recent_map(
 def stream_redraw_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request one redraw per tile and burst of fixes; over ten quiet minutes end a burst."""
     folder = output_folder(spark, "bursts")
-    table = feed.redraw_table(spark, f"{folder}/table")
-
-    def start_job(fixes, schedule):
-        return [feed.start_redraw_requests(fixes, table, schedule)]
-
-    feed.request_open_bursts(_replay_table(spark, data_dir, "gps_feed", folder, start_job), table)
-    return table.read().drop("is_open", "version")
+    tracker = BurstTracker(spark, f"{folder}/tables")
+    _replay_table(spark, data_dir, "gps_feed", folder, tracker.start)
+    tracker.request_open_bursts()
+    return tracker.requests.read().drop("is_open", "version")

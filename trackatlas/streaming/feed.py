@@ -1,34 +1,31 @@
-"""Stateful streams over the live feed of fixes.
+"""Streams that keep tables of what the live feed has reached: cells, new pixels and hourly counts.
 
-All state is kept by aggregations, which combine rows in each task before they shuffle. Streaming
-``dropDuplicates`` does not, and would send every message of a stuck receiver to one task.
+None of them has a watermark, so no fix is ever too late. Fixes are combined within each task before
+any shuffle, and a stuck receiver or a crowded tile loads no reducer more than another.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackatlas.functions.grid import CELL, PIXEL, TILE, TILE_SIZE
-from trackatlas.functions.keys import tile_key
+from trackatlas.functions.grid import CELL, PIXEL, TILE
 from trackatlas.operators.matching import mark_shown
 from trackatlas.operators.points import locate_points, points_on_globe, quantize_points
-from trackatlas.sources.keyed_table import KeyedTable
-from trackatlas.sources.scratch import checkpoint, measured_checkpoint
+from trackatlas.sources.keyed_table import BatchMark, KeyedTable
+from trackatlas.sources.scratch import checkpoint
 from trackatlas.sources.tables import SCHEMAS
-from trackatlas.streaming.runner import Schedule, start_upserts
-
-BURST_GAP = "10 minutes"
-
-# The feed is a log in order of ``received_at``. A message may still trail the newest by this much.
-LOG_DISORDER_MINUTES = 5
+from trackatlas.streaming.ledger import Ledger, period_of
+from trackatlas.streaming.runner import Schedule, start_batches, start_upserts
 
 _HOUR_SECONDS = 3600
 _IS_TIMELY = (
     "coalesce(unix_micros(received_at) - unix_micros(fixed_at) "
     f"BETWEEN 0 AND {_HOUR_SECONDS * 1_000_000}, false)"
 )
-_PIXEL_INDEX = f"px + {TILE_SIZE} * py"
-_COUNTED = {"fixes": "point_id", "devices": "device_id", "lit": f"BIGINT({_PIXEL_INDEX})"}
+
+# Pixels are numbered block by block, so that a track through a block takes one row of the ledger.
+_PIXEL_NUMBER = "BIGINT(((py >> 3) << 14) + ((px >> 3) << 6) + ((py & 7) << 3) + (px & 7))"
+_COUNTED = {"fixes": "point_id", "devices": "device_id", "lit": _PIXEL_NUMBER}
 
 
 def cell_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -67,19 +64,23 @@ def start_discovery(
     An earlier fix that arrives late takes the place of the one reported before.
     """
 
-    def unknown_pixels(batch: DataFrame) -> DataFrame:
-        pixels = checkpoint(batch)
+    def discover(fixes: DataFrame, mark: BatchMark) -> None:
+        first_fix = F.expr("min(struct(received_at, point_id, device_id)) AS first_fix")
+        pixels = checkpoint(locate_points(fixes).groupBy(*PIXEL).agg(first_fix))
         touched = F.broadcast(pixels.select(*TILE).distinct())
-        known = finest_tiles.join(touched, list(TILE), "left_semi")
-        return mark_shown(pixels, known).where("NOT shown")
-
-    first_fixes = (
-        locate_points(points_on_globe(feed))
-        .groupBy(*PIXEL)
-        .agg(F.expr("min(struct(received_at, point_id, device_id)) AS first_fix"))
-        .selectExpr("0 AS z", *PIXEL, "first_fix.*")
-    )
-    return start_upserts(first_fixes, table, schedule, prepare=unknown_pixels)
+
+        def in_touched_tiles(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, list(TILE), "left_semi")
+
+        marked = mark_shown(pixels.withColumn("z", F.lit(0)), in_touched_tiles(finest_tiles))
+        reported = table.read(pick_keys=in_touched_tiles).selectExpr(
+            *PIXEL, "struct(received_at, point_id, device_id) AS reported"
+        )
+        compared = marked.where("NOT shown").join(reported, list(PIXEL), "left")
+        earlier = compared.where("reported IS NULL OR first_fix < reported")
+        table.upsert(earlier.select(*PIXEL, "first_fix.*"), batch=mark)
+
+    return start_batches(points_on_globe(feed), discover, schedule)
 
 
 def activity_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -95,93 +96,27 @@ def untimely_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SCHEMAS["gps_feed"], ["point_id"])
 
 
-def _first_mentions(fixes: DataFrame) -> DataFrame:
-    """Each fix, device and pixel once per tile and hour, in the batch that first has it."""
-    hour = f"timestamp_seconds(floor(unix_seconds(fixed_at) / {_HOUR_SECONDS}) * {_HOUR_SECONDS})"
-    mentions = ", ".join(f"'{name}', {value}" for name, value in _COUNTED.items())
-    return (
-        locate_points(fixes)
-        .selectExpr(*TILE, f"{hour} AS hour_start", f"stack(3, {mentions}) AS (measure, value)")
-        .where("value IS NOT NULL")
-        # An hour's last timely fix is received two hours after that hour began.
-        .withWatermark("hour_start", f"{120 + LOG_DISORDER_MINUTES} minutes")
-        # In a stream this is the time of the batch, and stays the same if the batch is run again.
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TILE, "hour_start", "measure", "value")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
-        .where("is_first")
-    )
-
-
 def start_activity_counts(
     feed: DataFrame, table: KeyedTable, untimely: KeyedTable, schedule: Schedule
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Count distinct fixes, devices and pixels per tile and UTC hour; set untimely fixes aside.
 
-    A fix is timely if it was received within the hour after its own time.
-    """
-
-    def new_totals(mentions: DataFrame) -> DataFrame:
-        counts = [F.expr(f"count_if(measure = '{name}') AS new_{name}") for name in _COUNTED]
-        new, hours = measured_checkpoint(
-            mentions.groupBy(*table.key).agg(*counts), first=F.expr("min(unix_seconds(hour_start))")
-        )
-        old = table.read().where(F.col("hour_start") >= F.timestamp_seconds(F.lit(hours["first"])))
-        totals = [f"new_{name} + coalesce({name}, 0) AS {name}" for name in _COUNTED]
-        return new.join(old, table.key, "left").selectExpr(*table.key, *totals)
-
-    fixes = points_on_globe(feed)
-    timely, others = _first_mentions(fixes.where(_IS_TIMELY)), fixes.where(f"NOT {_IS_TIMELY}")
-    return [
-        start_upserts(timely, table, schedule.part("counts"), prepare=new_totals),
-        start_upserts(others, untimely, schedule.part("untimely"), prepare=lambda b: b.distinct()),
-    ]
-
-
-def redraw_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of redraw requests, one per burst."""
-    schema = (
-        "row_key string, first_received_at timestamp, last_received_at timestamp, "
-        "fixes bigint, lit bigint, is_open boolean"
-    )
-    return KeyedTable(spark, path, schema, ["row_key", "first_received_at"])
-
-
-def _keyed_fixes(feed: DataFrame) -> DataFrame:
-    located = locate_points(points_on_globe(feed)).withColumn("row_key", tile_key(z="0"))
-    return located.selectExpr("row_key", "point_id", "received_at", f"{_PIXEL_INDEX} AS idx")
-
-
-def _bursts(fixes: DataFrame, is_open: bool) -> DataFrame:
-    """Take each fix once, then group it. A burst's set of pixels cannot outgrow its tile."""
-    return (
-        fixes.withWatermark("received_at", f"{LOG_DISORDER_MINUTES} minutes")
-        .groupBy("point_id", "received_at", "row_key", "idx")
-        .count()
-        .groupBy("row_key", F.session_window("received_at", BURST_GAP))
-        .agg(
-            F.expr("min(received_at) AS first_received_at"),
-            F.expr("max(received_at) AS last_received_at"),
-            F.expr("count(*) AS fixes"),
-            F.expr("size(collect_set(idx)) AS lit"),
-        )
-        .withColumn("is_open", F.lit(is_open))
-    )
-
-
-def start_redraw_requests(feed: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Write one request per level-0 tile and burst of fixes, once the burst has ended."""
-    bursts = _bursts(_keyed_fixes(feed), is_open=False)
-    return start_upserts(bursts, table, schedule, output_mode="append")
-
-
-def request_open_bursts(delivered_feed: DataFrame, table: KeyedTable) -> None:
-    """While the stream is stopped, also request the bursts that no later fix has ended.
-
-    If the stream goes on, the finished burst takes the place of its open request.
+    A fix is timely if it was received within the hour after its own time, however much later it is
+    delivered. What has been counted is noted in a ledger under the table's path.
     """
-    ended = table.read().where("NOT is_open").groupBy("row_key")
-    done = F.broadcast(ended.agg(F.expr("max(last_received_at) AS done_until")))
-    marked = _keyed_fixes(delivered_feed).join(done, "row_key", "left")
-    pending = marked.where("done_until IS NULL OR received_at > done_until")
-    table.upsert(_bursts(pending, is_open=True))
+    ledger = Ledger(table.spark, f"{table.path}/ledger")
+    counts = [F.expr(f"sum(IF(measure = '{name}', news, 0)) AS new_{name}") for name in _COUNTED]
+    totals = [f"new_{name} + coalesce({name}, 0) AS {name}" for name in _COUNTED]
+
+    def count(fixes: DataFrame, mark: BatchMark) -> None:
+        untimely.upsert(fixes.where(f"NOT {_IS_TIMELY}").distinct(), batch=mark)
+        timely = locate_points(fixes.where(_IS_TIMELY))
+        unseen, since = ledger.unseen(timely, period_of("fixed_at", _HOUR_SECONDS), _COUNTED)
+        if since is not None:
+            new = unseen.groupBy(*TILE, F.timestamp_seconds("period").alias("hour_start"))
+            old = table.read().where(f"hour_start >= timestamp_seconds({since}L)")
+            both = new.agg(*counts).join(old, table.key, "left")
+            table.upsert(both.selectExpr(*table.key, *totals), batch=mark)
+            ledger.upsert(unseen, batch=mark)
+
+    return start_batches(points_on_globe(feed), count, schedule)

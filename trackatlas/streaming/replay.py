@@ -1,6 +1,6 @@
 """Playing a stored table through a streaming job, as in a backfill or a rehearsal."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,14 @@ def replay(
     rows: DataFrame,
     arrival: str,
     deliver: Callable[[DataFrame], None],
-    start_job: Callable[[], Sequence[StreamingQuery]],
+    start_job: Callable[[], StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> None:
     """Deliver all rows, unchanged, in parts of about equal size, and run the job after each.
 
     ``arrival`` is an SQL expression for a whole number, never null, that orders the rows. The job
-    ends after every part and is started anew from its checkpoint for the next. Rows are in no
-    order within a part, so a job that needs them in order must take each part as one batch.
+    ends after every part and is started anew from its checkpoint for the next. No job of this library
+    depends on the order of the rows, or on how many batches it makes of a part.
     """
     order = F.expr(arrival)
     shares = [part / deliveries for part in range(1, deliveries)]
@@ -31,5 +31,4 @@ def replay(
         waiting = rows.where(order > cut)
     for part in [*parts, waiting]:
         deliver(part)
-        for query in start_job():
-            query.awaitTermination()
+        start_job().awaitTermination()

@@ -15,14 +15,13 @@ from trackatlas.session import SHUFFLE_PARTITIONS, task_count
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
 
 # A stream takes these unless the session has its own values. They keep state off the heap, save it
-# as changes, spare each write a lookup, and merge sessions before the shuffle.
+# as changes, and spare each write a lookup.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -37,10 +36,6 @@ class Schedule:
     checkpoint_path: str
     interval: str | None = None
 
-    def part(self, name: str) -> "Schedule":
-        """The schedule for one of several streams that make up a job."""
-        return Schedule(f"{self.checkpoint_path}/{name}", self.interval)
-
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
@@ -74,20 +69,14 @@ def start_batches(
         return writer.start(checkpointLocation=schedule.checkpoint_path)
 
 
-def start_upserts(
-    rows: DataFrame,
-    table: KeyedTable,
-    schedule: Schedule,
-    output_mode: str = "update",
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> StreamingQuery:
-    """Upsert each batch of a stream into a table, after passing it through ``prepare``."""
+def start_upserts(rows: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+    """Upsert into a table the rows of a streaming aggregate that each batch changes."""
 
     def upsert(batch: DataFrame, mark: BatchMark) -> None:
         if table.has_batch(mark):
             # Spark saves a batch's state only while computing it.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(prepare(batch), batch=mark)
+            table.upsert(batch, batch=mark)
 
-    return start_batches(rows, upsert, schedule, output_mode)
+    return start_batches(rows, upsert, schedule, "update")

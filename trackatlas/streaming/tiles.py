@@ -1,28 +1,19 @@
 """Streams that keep a table of tiles current."""
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackatlas.functions.grid import ADDRESS, PIXEL
-from trackatlas.functions.keys import key_address
-from trackatlas.operators.blocks import gather_tiles, pack_pixels
-from trackatlas.operators.codec import IS_SOUND, compress_tiles, inspect_tiles
+from trackatlas.operators.codec import IS_SOUND, inspect_tiles
 from trackatlas.operators.lines import sift_lines
-from trackatlas.operators.points import locate_points, points_on_globe
-from trackatlas.operators.pyramid import expand_levels, pyramid_addresses
-from trackatlas.operators.versions import AGE, current_tiles, screen_staged_tiles
+from trackatlas.operators.versions import AGE, current_tiles, screen_staged_tiles, with_keys_of
 from trackatlas.plans.loads import tiles_changed_by
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
-from trackatlas.sources.scratch import measured_checkpoint
 from trackatlas.sources.tile_table import TileTable, as_records
 from trackatlas.streaming.runner import Schedule, start_batches
 
-# Every so many batches, the sightings are rewritten without the expired and the superseded ones.
-PRUNE_EVERY = 8
-
 
 def line_quarantine(spark: SparkSession, path: str) -> KeyedTable:
     """The table that collects the invalid lines of a stream."""
@@ -54,6 +45,12 @@ def seed_published_table(table: KeyedTable, history: DataFrame) -> None:
     table.upsert(live.withColumn("origin", F.lit("store")))
 
 
+def held_ages(table: KeyedTable, tiles: DataFrame) -> DataFrame:
+    """The age ``held`` under each key of ``tiles``. No payload is read, and no other key merged."""
+    ages = table.read(pick_keys=partial(with_keys_of, tiles=tiles), columns=["loaded_at", "load_id"])
+    return ages.selectExpr("row_key", f"{AGE} AS held")
+
+
 def start_publishing(
     staging: DataFrame, table: KeyedTable, quarantine: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
@@ -62,86 +59,8 @@ def start_publishing(
     def publish(batch: DataFrame, mark: BatchMark) -> None:
         winners, rejected = screen_staged_tiles(batch)
         quarantine.upsert(rejected, batch=mark)
-        held = F.broadcast(table.read().selectExpr("row_key", f"{AGE} AS held"))
+        held = F.broadcast(held_ages(table, winners))
         newer = winners.join(held, "row_key", "left").where(f"held IS NULL OR {AGE} > held")
         table.upsert(newer.withColumn("origin", F.lit("staging")), batch=mark)
 
     return start_batches(staging, publish, schedule)
-
-
-class RecentMap:
-    """A pyramid of only the fixes within ``span`` before the newest message of the feed.
-
-    ``sightings`` remembers when each pixel of each level was last visited. Each of the ``tiles``
-    remembers when its oldest pixel was, so a batch redraws just the tiles that it touches and
-    those in which a pixel has expired.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, span: timedelta):
-        self.span_micros = span // timedelta(microseconds=1)
-        self.sightings = KeyedTable(
-            spark,
-            f"{path}/sightings",
-            "z int, tile_x int, tile_y int, px int, py int, fixed_at timestamp",
-        )
-        self.tiles = KeyedTable(
-            spark,
-            f"{path}/tiles",
-            "row_key string, oldest_pixel_at timestamp, last_fixed_at timestamp, payload binary",
-            ["row_key"],
-        )
-
-    def start(self, feed: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Follow a stream of fixes, which may come in any order."""
-        return start_batches(points_on_globe(feed), self._advance, schedule)
-
-    def _advance(self, fixes: DataFrame, mark: BatchMark) -> None:
-        visits, newest = measured_checkpoint(
-            locate_points(fixes)
-            .groupBy(*PIXEL)
-            .agg(
-                F.expr("max(IF(fixed_at <= received_at, fixed_at, NULL)) AS fixed_at"),
-                F.expr("max(received_at) AS received_at"),
-            ),
-            clock=F.expr("max(unix_micros(received_at))"),
-        )
-        clocks = [at for at in (newest["clock"], self.tiles.notes().get("clock")) if at is not None]
-        if clocks:
-            cutoff = f"timestamp_micros({max(clocks) - self.span_micros}L)"
-            recent = visits.where(f"fixed_at > {cutoff}").drop("received_at")
-            self._remember(recent, cutoff, mark)
-            self._redraw(recent, cutoff, mark, notes={"clock": max(clocks)})
-
-    def _recent_sightings(self, cutoff: str) -> DataFrame:
-        return self.sightings.read().where(f"fixed_at > {cutoff}").drop("version")
-
-    def _remember(self, visits: DataFrame, cutoff: str, mark: BatchMark) -> None:
-        new = expand_levels(visits)
-        if (mark.batch_id + 1) % PRUNE_EVERY:
-            self.sightings.upsert(_latest_sightings(new), batch=mark)
-        else:
-            everything = new.unionByName(self._recent_sightings(cutoff))
-            self.sightings.replace(_latest_sightings(everything), batch=mark)
-
-    def _redraw(self, visits: DataFrame, cutoff: str, mark: BatchMark, notes: dict) -> None:
-        touched = pyramid_addresses(visits)
-        stored = self.tiles.read().withColumns(key_address())
-        fading = stored.where(f"oldest_pixel_at <= {cutoff}").select(*ADDRESS)
-        stale = F.broadcast(touched.union(fading).distinct())
-        pixels = self._recent_sightings(cutoff).join(stale, list(ADDRESS), "left_semi")
-        blocks = pack_pixels(
-            _latest_sightings(pixels),
-            ADDRESS,
-            F.expr("min(fixed_at) AS oldest"),
-            F.expr("max(fixed_at) AS newest"),
-        )
-        redrawn = gather_tiles(
-            blocks, F.expr("min(oldest) AS oldest_pixel_at"), F.expr("max(newest) AS last_fixed_at")
-        )
-        expired = stored.where(f"last_fixed_at <= {cutoff}")
-        gone = expired.join(F.broadcast(touched), list(ADDRESS), "left_anti")
-        self.tiles.upsert(compress_tiles(redrawn, digest=False), gone, notes, mark)
-
-
-def _latest_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("z", *PIXEL).agg(F.expr("max(fixed_at) AS fixed_at"))
