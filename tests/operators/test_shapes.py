@@ -23,7 +23,7 @@ def test_components_merge_through_squares_of_every_size(spark):
     pixels |= {(corners[3] + i, corners[3] + i) for i in range(-700, 26_000)}
     pixels |= {(corners[0] + i, corners[0] - i) for i in range(-2000, 2000)}
     linked = frame(spark, GROUND, pixels).withColumn("links", F.lit(ALL_AROUND))
-    labelled = label_components(linked, last_pass_rows=0).withColumns(id_pixel("root", "root_"))
+    labelled = label_components(linked).withColumns(id_pixel("root", "root_"))
     expected = [(*p, *root) for root, members in plain.components(pixels).items() for p in members]
     assert_rows(labelled.select("ux", "uy", "root_ux", "root_uy"), expected)
 

@@ -23,9 +23,6 @@ ORIGIN = MAX_LON_E7 // CELL_E7 + 1
 # The sides, as powers of two, of the patches and of the squares that merge them.
 SIDE_BITS = (9, 13, 17, 20, ID_BITS)
 
-# Once no more seam pixels than this are left, one last pass merges them all.
-LAST_PASS_ROWS = 1_000_000
-
 
 def pixel_id(x: str = "ux", y: str = "uy") -> Column:
     """One number for a pixel. Ids sort by row, then by column."""
@@ -65,27 +62,23 @@ def _follow(rows: DataFrame, renames: DataFrame | None) -> DataFrame:
     return renamed.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
 
-def _settle_seams(
-    seams: DataFrame, count: int, sides: tuple[int, ...], last_pass_rows: int
-) -> DataFrame | None:
+def _settle_seams(seams: DataFrame, count: int, sides: tuple[int, ...]) -> DataFrame | None:
     """The final ``root`` of each ``old_root`` that changes, given the seams of ``sides[0]``."""
     if not count:
         return None
-    larger = sides[-1:] if count <= last_pass_rows else sides[1:]
+    larger = sides[1:]
     squares = seams.withColumns({name: F.shiftright(name, larger[0] - sides[0]) for name in PATCH})
     outputs = "pixel bigint, old_root bigint, root bigint"
     merged, measured = measured_checkpoint(
         map_groups(squares, PATCH, _merge_square, ["pixel", "root"], outputs),
         seams=F.count_if(_on_seam(larger[0])),
     )
-    later = _settle_seams(
-        merged.where(_on_seam(larger[0])), measured["seams"], larger, last_pass_rows
-    )
+    later = _settle_seams(merged.where(_on_seam(larger[0])), measured["seams"], larger)
     renames = _follow(merged.where("old_root != root").select("old_root", "root"), later)
     return (renames if later is None else renames.unionByName(later)).distinct()
 
 
-def label_components(pixels: DataFrame, last_pass_rows: int = LAST_PASS_ROWS) -> DataFrame:
+def label_components(pixels: DataFrame) -> DataFrame:
     """Add ``root``, the least ``pixel_id`` of its component, to distinct ``ux``, ``uy``, ``links``.
 
     ``links`` is the ring mask of the steps along which a pixel joins a neighbour, if there is one.
@@ -100,7 +93,7 @@ def label_components(pixels: DataFrame, last_pass_rows: int = LAST_PASS_ROWS) ->
         map_groups(patched, PATCH, _label_patch, ["pixel", "links"], outputs),
         seams=F.count_if(on_seam),
     )
-    renames = _settle_seams(local.where(on_seam), measured["seams"], SIDE_BITS, last_pass_rows)
+    renames = _settle_seams(local.where(on_seam), measured["seams"], SIDE_BITS)
     at_home = " AND ".join(f"(u{a} + {ORIGIN}) >> {SIDE_BITS[0]} = patch_{a}" for a in "xy")
     own = local.withColumns(id_pixel("pixel")).where(at_home)
     return _follow(own.select(*GROUND, "links", "root"), renames)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "gps_lines": "file_id bigint, line_no bigint, line string",
@@ -50,13 +50,13 @@ def stream_table(
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
-def on_all_cores(table: DataFrame, *by: Column) -> DataFrame:
-    """Before heavy work per row, deal out a table that is too small to give each core a split."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *by) if 2 * table.rdd.getNumPartitions() <= cores else table
+def quoted(column: str) -> str:
+    """A column's name, safe to use whatever dots or other signs it holds."""
+    return f"`{column.replace('`', '``')}`"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its content. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*map(quoted, rows.columns))
