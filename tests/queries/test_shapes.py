@@ -1,7 +1,11 @@
 """Networks, clusters, centre lines, outlines and roads, against plain Python."""
 
+import math
 import re
 from collections import Counter
+from itertools import pairwise
+
+import numpy as np
 
 from tests import plain
 from tests.helpers import assert_rows, rows_of
@@ -98,5 +102,28 @@ def test_road_graph_is_consistent_and_stays_on_the_tracks(run, tables):
             assert pixels[0] + pixels[-1] == (edge.from_ux, edge.from_uy, edge.to_ux, edge.to_uy)
             for pixel in pixels:
                 assert pixel in tables.ground or all(plain.ring_around(pixel, tables.ground)[::2])
-    junctions = rows_of(run("road_junctions").select("node_id", "degree"))
-    assert sorted(junctions) == sorted(item for item in degrees.items() if item[1] >= 3)
+    spurs = [e for e in edges if e.steps <= 2 and 1 in (e.from_degree, e.to_degree)]
+    assert spurs == [edge for edge in edges if edge.is_spur]
+    roads = degrees - Counter(node for edge in spurs for node in (edge.from_node, edge.to_node))
+    junctions = run("road_junctions").select("node_id", "degree", "roads")
+    assert_rows(junctions, [(node, degrees[node], n) for node, n in roads.items() if n >= 3])
+
+
+def test_road_graph_covers_the_skeleton_without_repeats_or_touching_junctions(run, tables):
+    edges = run("vectorize_road_graph").collect()
+    lines = [_points(edge.line_wkt[12:-1], float) for edge in edges]
+    lines = [line for line in lines if all(abs(lat) < 90 and abs(lon) < 180 for lon, lat in line)]
+    assert len({tuple(min(line, line[::-1])) for line in lines}) == len(lines)
+
+    junctions = {(e.from_ux, e.from_uy) for e in edges if e.from_degree >= 3}
+    junctions |= {(e.to_ux, e.to_uy) for e in edges if e.to_degree >= 3}
+    assert not any(any(plain.ring_around(pixel, junctions)) for pixel in junctions)
+
+    drawn = set()
+    for start, end in (leg for line in lines for leg in pairwise(line)):
+        for lon, lat in np.linspace(start, end, 2 + int(2400 * math.dist(start, end))):
+            drawn.add((int(1200 * (lon + 180)), int(1200 * (91 - lat))))
+    skeleton = plain.thin(tables.ground)
+    linked = [pixel for pixel in skeleton if any(plain.ring_around(pixel, skeleton))]
+    covered = sum(pixel in drawn or any(plain.ring_around(pixel, drawn)) for pixel in linked)
+    assert covered >= 0.95 * len(linked)

@@ -1,4 +1,4 @@
-"""Outlines inside a task: tracing the pieces that lie in one patch, and joining pieces into rings.
+"""Outlines inside a task: tracing the pieces that lie in one patch, and putting pieces in order.
 
 An outline is made of *edges*: sides of a pixel that face away from its group, numbered
 ``4 * pixel id + side`` with the sides north, east, south and west. They run clockwise around the
@@ -52,17 +52,11 @@ def trace_pieces(
             yield root, area, len(walked), min(walked), first, edge, "".join(corners)
 
 
-def polygon_wkt(
-    least: np.ndarray, first: np.ndarray, following: np.ndarray, corners: np.ndarray
-) -> str:
-    """Join all pieces of one group into well-known text. The outer ring has the least edge."""
-    pieces = dict(zip(first.tolist(), zip(following.tolist(), corners)))
-    rings = []
-    for edge in first[np.argsort(least)].tolist():
-        parts = []
-        while edge in pieces:
-            edge, part = pieces.pop(edge)
-            parts.append(part)
-        if text := "".join(parts):
-            rings.append(text + text[: text.index(",")])
-    return f"POLYGON (({'), ('.join(rings)}))"
+def chain_pieces(first: np.ndarray, following: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Lay pieces end to end: the first edge of each, that of its chain, and its place there."""
+    onward = dict(zip(first.tolist(), following.tolist()))
+    for head in [*(onward.keys() - set(onward.values())), *sorted(onward)]:
+        edge, place = head, 0
+        while edge in onward:
+            yield edge, head, place
+            edge, place = onward.pop(edge), place + 1

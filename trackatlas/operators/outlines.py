@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackatlas.functions.contours import polygon_wkt, trace_pieces
+from trackatlas.functions.contours import chain_pieces, trace_pieces
 from trackatlas.functions.grid import GROUND
-from trackatlas.functions.lattice import EAST, SOUTH
-from trackatlas.operators.arrays import map_groups, map_rows
-from trackatlas.operators.components import id_pixel, label_components, pixel_id
+from trackatlas.functions.lattice import EAST, ID_BITS, SOUTH
+from trackatlas.operators.arrays import map_groups
+from trackatlas.operators.components import SIDE_BITS, id_pixel, label_components, pixel_id
 from trackatlas.operators.patches import PATCH, in_own_patch, with_patches
+from trackatlas.sources.scratch import measured_checkpoint
 
 _PATCH_BITS = 9
 _PIECE_FIELDS = (
@@ -26,15 +27,38 @@ def _trace_patch(_patch, *pixels):
     return list(zip(*trace_pieces(*pixels))) or [[]] * len(_PIECE_FIELDS)
 
 
-def _join_pieces(pieces) -> tuple[str]:
-    return (polygon_wkt(*pieces),)
+def _chain_square(_square, first_edges, next_edges):
+    return list(zip(*chain_pieces(first_edges, next_edges)))
+
+
+def _close_rings(pieces: DataFrame, sides: tuple[int, ...]) -> DataFrame:
+    """Join open pieces within ever larger squares. Python sees their ends, and never their text."""
+    is_open = F.col("first_edge") != F.col("next_edge")
+    pieces, measured = measured_checkpoint(pieces, open=F.count_if(is_open))
+    if not measured["open"]:
+        return pieces
+    x, y = f"(first_edge >> 2) % {1 << ID_BITS}", f"first_edge >> {2 + ID_BITS}"
+    square = {name: F.expr(f"({at}) >> {sides[0]}") for name, at in zip(PATCH, (x, y))}
+    unfinished = pieces.where(is_open).withColumns(square)
+    outputs = "first_edge bigint, chain bigint, place bigint"
+    places = map_groups(unfinished, PATCH, _chain_square, ["first_edge", "next_edge"], outputs)
+    chains = unfinished.join(places, "first_edge").groupBy("root", "chain")
+    longer = chains.agg(
+        F.expr("sum(area) AS area"),
+        F.expr("sum(length) AS length"),
+        F.expr("min(least_edge) AS least_edge"),
+        F.expr("max_by(next_edge, place) AS next_edge"),
+        F.expr("array_join(sort_array(collect_list(struct(place, corners))).corners, '') corners"),
+    )
+    rings = _close_rings(longer.withColumnRenamed("chain", "first_edge"), sides[1:])
+    return pieces.where(~is_open).unionByName(rings)
 
 
 def trace_outlines(pixels: DataFrame, cut_every: int | None = None) -> DataFrame:
     """One polygon per group of distinct ground pixels joined by their sides.
 
-    Outlines are traced patch by patch. Of a group, only the finished pieces of its text come
-    together, to be laid end to end. A continent's roads can still make a text too long for one row;
+    Outlines are traced patch by patch, and rings are closed square by square. Only the finished
+    rings of a group come together. A continent's roads can still make a text too long for one row;
     ``cut_every`` cuts the polygons along a grid of that many pixels, which bounds all of them.
     """
     links = F.lit(EAST | SOUTH)
@@ -47,11 +71,14 @@ def trace_outlines(pixels: DataFrame, cut_every: int | None = None) -> DataFrame
     )
     inputs = ["pixel", "root", *GROUND, "is_own"]
     pieces = map_groups(patched, PATCH, _trace_patch, inputs, ", ".join(_PIECE_FIELDS))
-    groups = pieces.groupBy("root").agg(
+    ring = "'(' || corners || substring_index(corners, ',', 1) || ')' AS ring"
+    # The outer ring has the least edge.
+    in_order = f"sort_array(collect_list(struct(least_edge, {ring}))).ring"
+    groups = _close_rings(pieces.drop(*PATCH), SIDE_BITS[1:]).groupBy("root")
+    polygons = groups.agg(
         F.expr("sum(area) AS pixels"),
         F.expr("sum(length) AS perimeter"),
-        F.expr("collect_list(struct(least_edge, first_edge, next_edge, corners)) AS pieces"),
+        F.expr(f"'POLYGON (' || array_join({in_order}, ', ') || ')' AS outline_wkt"),
     )
-    joined = map_rows(groups, _join_pieces, ["pieces"], "outline_wkt string", rows_at_once=1024)
-    rooted = joined.withColumns(id_pixel("root", "root_"))
+    rooted = polygons.withColumns(id_pixel("root", "root_"))
     return rooted.select("root_ux", "root_uy", "pixels", "perimeter", "outline_wkt")

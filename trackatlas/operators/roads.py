@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.functions.grid import E7, GROUND, latitude_at, longitude_at
-from trackatlas.functions.lattice import COMPASS
+from trackatlas.functions.lattice import ALL_AROUND, COMPASS
 from trackatlas.functions.polylines import simplify, walk_chain
 from trackatlas.functions.sphere import great_circle_sql
 from trackatlas.operators.arrays import map_rows
 from trackatlas.operators.components import id_pixel, label_components, pixel_id
-from trackatlas.operators.patches import PATCH, offset_bit, spread_around, surroundings
+from trackatlas.operators.patches import offset_bit, surroundings
 from trackatlas.operators.thinning import thin_pixels
 from trackatlas.sources.scratch import checkpoint
 
@@ -17,6 +17,9 @@ from trackatlas.sources.scratch import checkpoint
 # pixels of one line, even if it never meets a junction.
 SECTION_SIZE = 4096
 
+# A dead end of at most this many steps is a *spur*: more likely a trace of thinning than a road.
+SPUR_STEPS = 2
+
 
 def _is_lit(dx: int, dy: int) -> str:
     return f"(mask & {offset_bit(dx, dy, 1)} != 0)"
@@ -75,25 +78,35 @@ def _lines_between_adjacent_nodes(nodes: DataFrame) -> DataFrame:
 
 
 def _merge_adjacent_junctions(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Thinning leaves a crossing as a few junctions side by side; move their ends to the first."""
-    junctions = nodes.where("bit_count(links) >= 3").select(*GROUND, pixel_id().alias("id"))
-    moves = (
-        spread_around(junctions, 1)
-        .groupBy(*PATCH, *GROUND)
-        .agg(F.expr("min(id) AS target"), F.expr("max(IF(dx = 0 AND dy = 0, id, NULL)) AS node"))
-        .where("target < node")
-        .withColumns(id_pixel("target"))
+    """Thinning leaves a crossing as a cluster of junctions; lead all its lines to the first."""
+    junctions = nodes.where("bit_count(links) >= 3").selectExpr(*GROUND, f"{ALL_AROUND} AS links")
+    moves = checkpoint(
+        label_components(junctions)
+        .select(pixel_id().alias("node"), "root")
+        .where("root != node")
+        .withColumns(id_pixel("root"))
         .selectExpr("node", "struct(ux, uy) AS moved")
     )
-    # Each pass moves the first end of a line and turns the line over.
-    turned = "reverse(array_prepend(slice(line, 2, size(line)), coalesce(moved, line[0])))"
+    gap = "coalesce(greatest(abs(moved.ux - line[0].ux), abs(moved.uy - line[0].uy)), 0)"
+    # Each pass sees to the first end of a line and turns the line over. An end beside its junction
+    # moves there, and one further away gets another leg.
+    rest = "slice(line, IF(gap > 1, 1, 2), size(line))"
+    turned = f"reverse(array_prepend({rest}, coalesce(moved, line[0])))"
     for _ in range(2):
         lines = (
             lines.withColumn("node", pixel_id("line[0].ux", "line[0].uy"))
             .join(moves, "node", "left")
-            .selectExpr("edge_id", "steps + INT(moved IS NOT NULL) AS steps", f"{turned} AS line")
+            .withColumn("gap", F.expr(gap))
+            .selectExpr("edge_id", "is_link", "steps + gap AS steps", f"{turned} AS line")
         )
-    return lines.where("size(array_distinct(line)) > 1")
+    within_cluster = "is_link AND line[0] = element_at(line, -1) OR size(array_distinct(line)) = 1"
+    return lines.where(f"NOT ({within_cluster})").drop("is_link")
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Lines on both sides of a small hole can end up with the same course. Keep the shortest."""
+    shortest = F.expr("min(struct(steps, edge_id, line)) AS shortest")
+    return lines.groupBy(F.expr("least(line, reverse(line))")).agg(shortest).select("shortest.*")
 
 
 def _with_places_and_ends(lines: DataFrame) -> DataFrame:
@@ -107,12 +120,20 @@ def _with_places_and_ends(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_spurs(lines: DataFrame) -> DataFrame:
+    ends = lines.selectExpr("edge_id", "explode(array(from_node, to_node)) AS node")
+    dead_ends = ends.groupBy("node").agg(*map(F.expr, ("count(*) n", "min(edge_id) edge_id")))
+    stubs = dead_ends.where("n = 1").selectExpr("edge_id", "true AS is_stub").distinct()
+    is_spur = F.expr(f"is_stub IS NOT NULL AND steps <= {SPUR_STEPS}")
+    return lines.join(stubs, "edge_id", "left").withColumn("is_spur", is_spur)
+
+
 def _nodes(lines: DataFrame) -> DataFrame:
-    ends = lines.selectExpr("stack(2, from_node, head, to_node, tail) AS (node_id, place)")
+    ends = lines.selectExpr("is_spur", "stack(2, from_node, head, to_node, tail) AS (node_id, at)")
     return (
-        ends.select("node_id", "place.*")
+        ends.select("node_id", "is_spur", "at.*")
         .groupBy("node_id", *GROUND, "lat", "lon")
-        .agg(F.expr("CAST(count(*) AS INT) AS degree"))
+        .agg(F.expr("INT(count(*)) AS degree"), F.expr("INT(count_if(NOT is_spur)) AS roads"))
     )
 
 
@@ -125,6 +146,7 @@ def _edges(lines: DataFrame) -> DataFrame:
         "from_node",
         "to_node",
         "steps",
+        "is_spur",
         "size(line) AS vertices",
         f"aggregate({legs}, 0D, (metres, leg) -> metres + leg) AS length_m",
         f"'LINESTRING (' || array_join(transform(line, p -> {vertex}), ', ') || ')' AS line_wkt",
@@ -135,7 +157,8 @@ def road_graph(pixels: DataFrame, tolerance: float) -> tuple[DataFrame, DataFram
     """The nodes and the edges of the roads that distinct ground pixels draw.
 
     A node is a dead end (``degree`` 1), a junction (3 or more) or a way point (2). An edge joins
-    two nodes by the tracks' centre line, simplified to within ``tolerance`` pixels.
+    two nodes by the tracks' centre line, simplified to within ``tolerance`` pixels. Very short dead
+    ends stay in the graph with ``is_spur`` set, and a node's ``roads`` is its degree without them.
     """
     linked = checkpoint(link_skeleton(thin_pixels(fill_pinholes(pixels), keep_diagonals=True)))
     nodes, chains = linked.where("is_node"), linked.where("NOT is_node")
@@ -143,6 +166,8 @@ def road_graph(pixels: DataFrame, tolerance: float) -> tuple[DataFrame, DataFram
         _lines_along_chains(chains, tolerance)
         .unionByName(_lines_between_adjacent_nodes(nodes))
         .withColumn("edge_id", 8 * pixel_id("line[0].ux", "line[0].uy") + F.col("first_step"))
+        .withColumn("is_link", F.expr("size(line) = 2"))
     )
-    lines = checkpoint(_with_places_and_ends(_merge_adjacent_junctions(traced, nodes)))
+    merged = checkpoint(_distinct_lines(_merge_adjacent_junctions(traced, nodes)))
+    lines = checkpoint(_with_spurs(_with_places_and_ends(merged)))
     return _nodes(lines), _edges(lines)

@@ -51,7 +51,7 @@ def vectorize_road_graph(spark: SparkSession, data_dir: str, tolerance: float =
     """Turn the tracks into a road graph: one simplified line per stretch between two nodes.
 
     Each edge has the id, ground pixel and degree of both its nodes, its length, and its course as
-    well-known text in longitude and latitude.
+    well-known text in longitude and latitude. ``is_spur`` marks dead ends of one or two steps.
     """
     nodes, edges = road_graph(ground_pixels(spark, data_dir), tolerance)
     ends = []
@@ -59,10 +59,10 @@ def vectorize_road_graph(spark: SparkSession, data_dir: str, tolerance: float =
         names = [f"{end}_{name}" for name in ("node", "ux", "uy", "degree")]
         edges = edges.join(nodes.select("node_id", "ux", "uy", "degree").toDF(*names), names[0])
         ends += names
-    return edges.select("edge_id", *ends, "steps", "vertices", "length_m", "line_wkt")
+    return edges.select("edge_id", *ends, "steps", "is_spur", "vertices", "length_m", "line_wkt")
 
 
 def road_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the places where three or more roads meet, with their coordinates."""
+    """List the places where three or more roads meet, with coordinates. Spurs do not count."""
     nodes, _ = road_graph(ground_pixels(spark, data_dir), tolerance=1.0)
-    return nodes.where("degree >= 3")
+    return nodes.where("roads >= 3")
