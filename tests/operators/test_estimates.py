@@ -2,7 +2,7 @@ import pytest
 
 from tests.helpers import assert_rows, rows_of
 from trackatlas.operators.sampling import sample_per_tile
-from trackatlas.operators.similarity import similar_files
+from trackatlas.operators.similarity import shared_bands, sign_files, similar_files
 from trackatlas.operators.sketches import estimate_hot_cells, estimate_tile_cells, sketch_tile_cells
 
 
@@ -48,3 +48,13 @@ def test_files_cut_short_are_paired_with_every_copy_of_their_source(spark):
     pairs = similar.selectExpr("file_a", "file_b", "INT(10 * similarity_estimate + 0.5)")
     tenths = {(0, 1): 10, (0, 2): 8, (1, 2): 8}
     assert_rows(pairs, [(n + a, n + b, tenths[a, b]) for n in range(0, 120, 4) for a, b in tenths])
+
+
+def test_files_that_share_a_road_are_hardly_ever_compared(spark):
+    # 1,000 files have 120 cells of one road and 80 of their own. Files 0 and 1 share 70 of those.
+    own_row = "CASE WHEN step < 120 THEN -1 WHEN step < 190 AND id = 1 THEN 0 ELSE id END"
+    steps = spark.range(1000).selectExpr("id", "explode(sequence(0L, 199L)) AS step")
+    points = steps.selectExpr("id AS file_id", f"1000 * {own_row} AS lat_e7", "1000 * step lon_e7")
+    buckets = shared_bands(sign_files(points).checkpoint()).groupBy("band_key").count()
+    assert sum(size * (size - 1) // 2 for _, size in rows_of(buckets)) < 500
+    assert_rows(similar_files(points, 0.7).select("file_a", "file_b"), [(0, 1)])

@@ -3,7 +3,8 @@
 1. Each file's cells shrink to a fixed number of min-hashes, by one-permutation hashing (Li, Owen
    and Zhang, 2012).
 2. Files with equal min-hashes are one *footprint*, so copies are never compared with each other.
-3. Footprints that agree on a whole *band* of min-hashes are candidates.
+3. Footprints that agree on a whole *band* of min-hashes are candidates. Similar ones agree on
+   many bands, so each may pass over its most crowded few, such as those of a road that all use.
 4. A few bits of every min-hash, the *signature*, give each candidate's Jaccard similarity in the
    task that finds it, so candidates are never shuffled.
 """
@@ -25,10 +26,15 @@ from trackatlas.sources.scratch import checkpoint
 MIN_HASHES = 1024
 BITS_PER_HASH = 4
 
-# A pair becomes a candidate with probability 0.9995 at similarity 0.8, and 0.007 at 0.3.
-BANDS = 32
+BANDS = 96
 HASHES_PER_BAND = 7
 
+# A footprint passes over up to this many bands, those that most others have, if more than a crowd
+# has them. Two footprints with more common bands than that still meet in the rarest. At similarity
+# 0.8 they have more with probability 0.999.
+SPARED_BANDS = 8
+CROWD = 8
+
 # Rows of a join that multiplies them are cut into parts of this size.
 _ROWS_PER_SALT = 1000
 
@@ -79,27 +85,23 @@ def _side(rows: DataFrame, side: str, shared: str = "") -> DataFrame:
     return rows.toDF(*(name if name == shared else f"{name}_{side}" for name in rows.columns))
 
 
-def _shared_bands(footprints: DataFrame) -> DataFrame:
-    """Each footprint once per band that another one has too, with the keys of its earlier bands."""
-    keys = footprints.selectExpr("footprint", "posexplode(band_keys) AS (band, band_key)")
-    repeated = keys.groupBy("band_key").count().where("count > 1")
-    shared = lookup_join(keys, repeated, ["band_key"], "left_semi")
-    bands = shared.groupBy("footprint").agg(F.expr("collect_list(band) AS bands"))
+def shared_bands(footprints: DataFrame) -> DataFrame:
+    """Each footprint once per band in which it seeks partners, with the keys of earlier ones."""
+    keys = footprints.selectExpr("footprint", "explode(band_keys) AS band_key")
+    repeated = keys.groupBy("band_key").agg(F.expr("count(*) AS holders")).where("holders > 1")
+    ranked = "sort_array(collect_list(struct(holders, band_key)), false)"
+    kept = f"filter({ranked}, (band, place) -> place >= {SPARED_BANDS} OR band.holders <= {CROWD})"
+    shared = lookup_join(keys, repeated, ["band_key"]).groupBy("footprint")
     return (
-        footprints.join(bands, "footprint")
-        .withColumn("band", F.explode("bands"))
-        .selectExpr(
-            "footprint",
-            "signature",
-            "band_keys[band] AS band_key",
-            "slice(band_keys, 1, band) AS earlier",
-        )
+        footprints.join(shared.agg(F.expr(f"reverse({kept}.band_key) AS kept")), "footprint")
+        .selectExpr("footprint", "signature", "kept", "posexplode(kept) AS (place, band_key)")
+        .selectExpr("footprint", "signature", "band_key", "slice(kept, 1, place) AS earlier")
     )
 
 
 def similar_footprints(footprints: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of footprints that reach the threshold, each found in its first common band."""
-    entries = checkpoint(_shared_bands(footprints))
+    """The pairs of footprints that reach the threshold, each found in its rarest common band."""
+    entries = checkpoint(shared_bands(footprints))
     one, other = (_side(entries, side, shared="band_key") for side in "ab")
     return (
         salted_join(one, other, ["band_key"], rows_per_salt=_ROWS_PER_SALT)
