@@ -1,9 +1,13 @@
 """The learnt models, checked in plain numpy."""
 
+import os
+
 import numpy as np
 import pytest
 
 from tests.helpers import rows_of
+from trackatlas.learning.gaps import predict_gaps
+from trackatlas.queries.inputs import ground_pixels
 
 
 def _vectors(degrees: np.ndarray) -> np.ndarray:
@@ -51,3 +55,11 @@ def test_predict_missing_pixels_proposes_only_dark_pixels_near_tracks(run, table
     for x, y, score in rows:
         near = {(x + dx, y + dy) for dx in range(-3, 4) for dy in range(-3, 4)}
         assert (x, y) not in tables.ground and near & tables.ground and 0.5 <= score <= 1
+
+
+def test_hidden_pixels_of_the_given_tracks_are_found_again(spark, tmp_path):
+    pixels = ground_pixels(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    is_hidden = "pmod(xxhash64(ux, uy), 10) = 0"
+    gaps = predict_gaps(pixels.where(f"NOT {is_hidden}"), 0.5, str(tmp_path))
+    hidden, proposed = (set(rows_of(rows.select("ux", "uy"))) for rows in (pixels.where(is_hidden), gaps))
+    assert len(hidden & proposed) >= max(0.6 * len(hidden), 0.3 * len(proposed))

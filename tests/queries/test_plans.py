@@ -6,11 +6,13 @@ import pytest
 
 from tests.helpers import physical_plan
 from trackatlas.operators.blocks import distinct_pixels
+from trackatlas.operators.changes import sorted_versions
 from trackatlas.operators.codec import compress_tiles
 from trackatlas.operators.points import locate_points
 from trackatlas.operators.pyramid import pyramid_tiles
 from trackatlas.operators.similarity import sign_files
 from trackatlas.queries.inputs import line_points
+from trackatlas.sources.tables import read_table
 
 
 def _shuffles(plan: str) -> int:
@@ -47,3 +49,16 @@ def test_levels_and_neighbourhoods_add_one_shuffle_in_all(run, name, shuffles):
 def test_a_bulk_file_is_cut_down_before_the_first_shuffle(spark, tables):
     plan = physical_plan(sign_files(line_points(spark, tables.folder)))
     assert "partial_min" in plan.split("Exchange")[-1]
+
+
+@pytest.mark.parametrize("name", ["approx_level_sizes", "approx_shade_breaks"])
+def test_estimates_shuffle_no_cells_and_need_no_python(run, name):
+    plan = physical_plan(run(name))
+    assert _shuffles(plan) == 3 and not re.search("Python|Arrow|Pandas", plan)
+    assert name == "approx_level_sizes" or "bit_or" not in plan
+
+
+def test_the_history_shuffles_payloads_once(spark, tables, run):
+    versions = sorted_versions(read_table(spark, tables.folder, "tile_store"))
+    assert _shuffles(physical_plan(versions)) == 1
+    assert "payload" not in physical_plan(run("tile_change_history"))

@@ -3,10 +3,18 @@
 ``tiles`` arguments are opened tiles, with an address, ``row_key``, ``lit`` and ``blocks``.
 """
 
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from trackatlas.functions.bits import BLOCK, bits_where, block_of, common_pixels
+from trackatlas.functions import raster
+from trackatlas.functions.bits import BLOCK, BLOCKS_TYPE, bits_where, block_of, common_pixels
 from trackatlas.functions.grid import ADDRESS, LEVELS, TILE, TOP_LEVEL
 from trackatlas.functions.keys import tile_key
 from trackatlas.operators.blocks import gather_tiles, tile_pixels
@@ -16,6 +24,11 @@ from trackatlas.operators.pyramid import coarsen, pyramid_tiles
 from trackatlas.operators.versions import distinct_versions, map_tiles, with_newest_load
 from trackatlas.sources.scratch import checkpoint
 
+_COMPARED = (
+    "slice int, row_key string, micros bigint, load_id bigint, lit bigint, common bigint, "
+    f"blocks {BLOCKS_TYPE}"
+)
+
 
 def compare_with_children(tiles: DataFrame) -> DataFrame:
     """Per address above level 0: how its pixels differ from those that its children imply."""
@@ -77,18 +90,59 @@ def diff_tiles(tiles: DataFrame, old_tiles: DataFrame) -> DataFrame:
     )
 
 
+def sorted_versions(store: DataFrame) -> DataFrame:
+    """The rows of all map tiles, sliced and sorted by key, time in ``micros`` and load."""
+    order = ["row_key", "micros", "load_id"]
+    timed = map_tiles(store).withColumn("micros", F.unix_micros("loaded_at"))
+    return cut_slices(timed.select(*order, "payload"), order).sortWithinPartitions(*order)
+
+
+def _compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The distinct sound versions of a sorted slice, with the pixels in ``common`` with the last.
+
+    Only the slice's first and last version keep their ``blocks``, to meet the adjoining slices.
+    """
+
+    def blocks_of(image) -> list[tuple]:
+        return list(zip(*(field.tolist() for field in raster.to_blocks(image))))
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    held = held_image = None
+    for _, copies in groupby(rows, itemgetter("row_key", "load_id")):
+        row = next(copies)
+        _, image = raster.inflate(row.pop("payload"))
+        if image is None:
+            continue
+        if held is None:
+            row["blocks"] = blocks_of(image)
+        else:
+            row["common"] = raster.count_lit(image & held_image) * (row["row_key"] == held["row_key"])
+            yield held
+        held, held_image = row | {"lit": raster.count_lit(image)}, image
+    if held is not None:
+        yield held | {"blocks": blocks_of(held_image)}
+
+
 def tile_history(store: DataFrame) -> DataFrame:
-    """Each sound version of each map tile: when it was valid, and what it gained and lost."""
-    age = ["loaded_at", "load_id"]
-    versions = distinct_versions(map_tiles(store)).select("row_key", *age, "payload")
-    opened = open_sound_tiles(cut_slices(versions, ["row_key", *age]))
-    chained = with_adjacent_rows(opened, "row_key", age, ["lit", "blocks"], ["loaded_at"])
-    return chained.withColumn("common", common_pixels("blocks", "previous.blocks")).selectExpr(
+    """Each sound version of each map tile: when it was valid, and what it gained and lost.
+
+    Payloads are shuffled once, into slices of the order of keys and times.
+    """
+    age, schema = ["micros", "load_id"], to_arrow_schema(StructType.fromDDL(_COMPARED))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(_compare_in_order(batches), 10_000):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    compared = sorted_versions(store).mapInArrow(compare, _COMPARED)
+    chained = with_adjacent_rows(compared, "row_key", age, ["lit", "blocks"], ["micros"])
+    common = F.coalesce("common", common_pixels("blocks", "previous.blocks"))
+    return chained.withColumn("common", common).selectExpr(
         "row_key",
         "load_id",
         "position AS version_no",
-        "loaded_at AS valid_from",
-        "next.loaded_at AS valid_to",
+        "timestamp_micros(micros) AS valid_from",
+        "timestamp_micros(next.micros) AS valid_to",
         "lit",
         "lit - common AS gained",
         "coalesce(previous.lit, 0) - common AS lost",

@@ -10,6 +10,7 @@ from trackatlas.functions.keys import tile_key
 from trackatlas.operators.arrays import map_groups
 from trackatlas.operators.cells import add_up, partial_pixel_counts
 from trackatlas.operators.patches import PATCH, into_patches, spread_along
+from trackatlas.operators.points import locate_points
 from trackatlas.operators.pyramid import expand_levels
 from trackatlas.sources.scratch import checkpoint
 
@@ -23,6 +24,12 @@ def density_pyramid(points: DataFrame) -> DataFrame:
     return add_up(expand_levels(finest), ["z", *PIXEL])
 
 
+def point_pyramid(points: DataFrame) -> DataFrame:
+    """Per lit pixel and level, only the ``points`` on it. No cell is shuffled."""
+    finest = locate_points(points).groupBy(*PIXEL).agg(F.expr("count(*) AS points"))
+    return expand_levels(finest).groupBy("z", *PIXEL).agg(F.expr("sum(points) AS points"))
+
+
 def shade_scale(density: DataFrame) -> DataFrame:
     """Per level and ``shade``, the ``most_cells`` that a pixel of that shade has.
 

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackatlas.functions.grid import ADDRESS, LEVELS, TILE, tile_and_pixel, world_pixel
+from trackatlas.functions.grid import ADDRESS, LEVELS, TILE, world_pixel
 from trackatlas.functions.keys import SLOT, tile_key
+from trackatlas.operators.blocks import distinct_pixels
 from trackatlas.operators.ordering import cut_slices, with_running_total
 from trackatlas.operators.points import assign_tiles, locate_points, quantize_points
 from trackatlas.operators.pyramid import expand_tiles
@@ -30,29 +31,16 @@ def _with_lane(points: DataFrame) -> DataFrame:
     return points.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
 
 
-def _drop_repeats_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A track stays on a pixel for many points, which are cheaper to drop than to sketch."""
-    for batch in batches:
-        yield pa.record_batch([batch[0].unique()], schema=batch.schema)
-
-
 def estimate_level_sizes(points: DataFrame) -> DataFrame:
-    """Per level, about how many tiles and lit pixels a build would make. No point is shuffled.
+    """Per level, about how many tiles and lit pixels a build would make.
 
-    Pixels are counted by one sketch per level. Level 0 has so few possible tiles that their set is
-    itself a small summary, from which the tiles of all levels follow.
+    Only the blocks of level 0 are shuffled, and one sketch per level counts their pixels. Level 0
+    has so few possible tiles that their set is a small summary too, and gives those of all levels.
     """
-    pixel_ids = {f"level_{z}": F.expr(f"((gx >> {z}) << 32) + (gy >> {z})") for z in LEVELS}
+    pixel_ids = {f"level_{z}": F.expr(f"(BIGINT(gx >> {z}) << 32) + (gy >> {z})") for z in LEVELS}
     sketches = [F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in pixel_ids.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)) for name in pixel_ids]
-    pixels = (
-        locate_points(points)
-        .withColumns(world_pixel())
-        .selectExpr("(1L * gx << 32) + gy AS pixel")
-        .mapInArrow(_drop_repeats_in_batch, "pixel bigint")
-        .selectExpr("pixel >> 32 AS gx", "pixel - (gx << 32) AS gy")
-        .withColumns(tile_and_pixel())
-    )
+    pixels = distinct_pixels(locate_points(points)).withColumns(world_pixel())
     summary = (
         _with_lane(pixels)
         .groupBy("lane")

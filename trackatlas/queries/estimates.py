@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trackatlas.operators import sketches
-from trackatlas.operators.density import density_pyramid
+from trackatlas.operators.density import point_pyramid
 from trackatlas.operators.points import points_on_globe
 from trackatlas.operators.sampling import sample_per_tile
 from trackatlas.operators.similarity import duplicate_files, similar_files
@@ -38,7 +38,7 @@ def approx_shade_breaks(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = LEGEND_PERCENTS
 ) -> DataFrame:
     """Estimate percentiles of the points per pixel on each level, for the legend of a heat map."""
-    density = density_pyramid(line_points(spark, data_dir))
+    density = point_pyramid(line_points(spark, data_dir))
     return sketches.estimate_weight_percentiles(density, percents)
 
 
