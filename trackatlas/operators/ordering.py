@@ -62,6 +62,25 @@ def with_adjacent_rows(
     )
 
 
+def with_group_totals(sliced: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
+    """Add the ``running_total`` of ``amount`` within each group, and the ``group_total``.
+
+    The rows must have been sliced by ``group`` and ``order``, which must not tie or be null.
+    """
+    sliced = checkpoint(sliced)
+    across = Window.partitionBy(group)
+    sums = sliced.groupBy(group, "slice").agg(F.sum(amount).alias("own"))
+    beyond = sums.select(
+        group,
+        "slice",
+        (F.sum("own").over(across.orderBy("slice")) - F.col("own")).alias("running_total"),
+        F.sum("own").over(across).alias("group_total"),
+    )
+    within = F.sum(amount).over(Window.partitionBy(group, "slice").orderBy(*order))
+    joined = _by_slice(sliced).join(_by_slice(beyond), [group, "slice"])
+    return joined.withColumn("running_total", F.col("running_total") + within).drop("slice")
+
+
 def with_running_total(sliced: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
     """Add ``running_total`` of ``amount`` through each row, and the ``grand_total`` of all rows."""
     sliced = checkpoint(sliced)

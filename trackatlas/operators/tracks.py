@@ -8,21 +8,29 @@ from trackatlas.functions.sphere import great_circle_m
 from trackatlas.operators.ordering import cut_slices, with_adjacent_rows
 from trackatlas.operators.points import locate_points
 
+TRACK_ORDER = ("fixed_at", "point_id")
+
 _IN_A_TRACK = "device_id IS NOT NULL AND fixed_at IS NOT NULL"
 _MICROS_PER_SECOND = 1_000_000
 
 
-def with_adjacent_fixes(fixes: DataFrame, *columns: str) -> DataFrame:
-    """Add the ``previous`` and ``next`` fix of the same device, as ``fixed_at`` and ``columns``.
+def along_tracks(fixes: DataFrame, *columns: str) -> DataFrame:
+    """The fixes with a device and a time, each with the ``previous`` and ``next`` of its device.
 
-    A fix without a device or a time has neither. Many receivers report one default device id, so
-    a device is never assumed to fit one task.
+    Those hold ``fixed_at`` and ``columns``. Many receivers report one default device id, so a device
+    is never assumed to fit one task. The rows keep their ``slice`` of the ``TRACK_ORDER``.
     """
-    order, carried = ["fixed_at", "point_id"], ["fixed_at", *columns]
-    fixes = fixes.select("point_id", "device_id", *carried)
-    sliced = cut_slices(fixes.where(_IN_A_TRACK), ["device_id", *order])
-    chained = with_adjacent_rows(sliced, "device_id", order, carried, carried).drop("position")
-    return chained.unionByName(fixes.where(f"NOT ({_IN_A_TRACK})"), allowMissingColumns=True)
+    carried = ["fixed_at", *columns]
+    tracked = fixes.select("point_id", "device_id", *carried).where(_IN_A_TRACK)
+    sliced = cut_slices(tracked, ["device_id", *TRACK_ORDER]).withColumn("kept", F.col("slice"))
+    chained = with_adjacent_rows(sliced, "device_id", TRACK_ORDER, carried, carried)
+    return chained.drop("position").withColumnRenamed("kept", "slice")
+
+
+def with_adjacent_fixes(fixes: DataFrame, *columns: str) -> DataFrame:
+    """All fixes, as ``along_tracks``. One without a device or a time has no neighbours."""
+    alone = fixes.select("point_id", "device_id", "fixed_at", *columns).where(f"NOT ({_IN_A_TRACK})")
+    return along_tracks(fixes, *columns).drop("slice").unionByName(alone, allowMissingColumns=True)
 
 
 def seconds_to(other: str) -> Column:

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trackatlas.operators.matching import probe_fixes, snap_fixes
 from trackatlas.operators.points import valid_fixes
 from trackatlas.operators.tracks import draw_lines, flag_jumps
+from trackatlas.operators.trips import label_trips, speed_map, summarise_trips
 from trackatlas.queries.inputs import live_tiles, timed_fixes
-from trackatlas.sources.tables import read_table
+from trackatlas.sources.scratch import output_folder
+from trackatlas.sources.tables import read_table, write_table
 
 
 def probe_points_in_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,19 @@ def draw_track_lines(
 def flag_jump_fixes(spark: SparkSession, data_dir: str, max_speed: float = 70) -> DataFrame:
     """Flag the fixes that a device could only reach, and only leave, at over 70 metres a second."""
     return flag_jumps(timed_fixes(spark, data_dir), max_speed)
+
+
+def split_device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each device's fixes into trips at gaps in time or space, after dropping the jumps.
+
+    Writes every kept fix with its trip number, and the table of trips, which is returned.
+    """
+    folder = output_folder(spark, "trips")
+    labelled = write_table(label_trips(timed_fixes(spark, data_dir)), f"{folder}/fixes")
+    return write_table(summarise_trips(labelled), f"{folder}/trips")
+
+
+def track_speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the median speed on every pixel of every level, to tell footpaths from fast roads."""
+    path = f"{output_folder(spark, 'speeds')}/layer"
+    return write_table(speed_map(timed_fixes(spark, data_dir)), path, partition_by=["z"])
