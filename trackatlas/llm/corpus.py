@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from trackatlas.llm.ragged import bounded_spans
 from trackatlas.sources.files import create_temporary_folder
 from trackatlas.sources.scratch import shared_folder
-from trackatlas.sources.tables import write_table
+from trackatlas.sources.tables import quoted, write_table
 
 # Tasks work on this much text at a time, which bounds their arrays whatever Spark's batch size.
 SLICE_BYTES = 1 << 20
@@ -66,7 +66,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One of the rows that share a key; the same one on every run."""
-    others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name not in (key, "text")]
+    others = [quoted(name) for name in rows.columns if name not in (key, "text")]
     place = unused_name(rows, "place")
     by_content = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     return rows.withColumn(place, F.row_number().over(by_content)).where(f"{place} = 1").drop(place)
