@@ -61,5 +61,5 @@ def test_hidden_pixels_of_the_given_tracks_are_found_again(spark, tmp_path):
     pixels = ground_pixels(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
     is_hidden = "pmod(xxhash64(ux, uy), 10) = 0"
     gaps = predict_gaps(pixels.where(f"NOT {is_hidden}"), 0.5, str(tmp_path))
-    hidden, proposed = (set(rows_of(rows.select("ux", "uy"))) for rows in (pixels.where(is_hidden), gaps))
+    hidden, proposed = set(rows_of(pixels.where(is_hidden))), set(rows_of(gaps.select("ux", "uy")))
     assert len(hidden & proposed) >= max(0.6 * len(hidden), 0.3 * len(proposed))

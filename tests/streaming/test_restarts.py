@@ -101,10 +101,11 @@ def test_a_fix_counts_once_despite_a_crash_and_a_repeat(spark, deliver, schedule
     now = at(5, 7199)
     first = [(1, 8, now, now, *FAR), (2, 8, at(5, 3599), now, *HERE), (3, 8, at(1), now, *HERE)]
     stream = deliver(*first)
+    start = partial(feed.start_activity_counts, stream, table, aside, schedule)
     for _ in range(2):
-        _crash_after_first_commit(lambda: feed.start_activity_counts(stream, table, aside, schedule))
+        _crash_after_first_commit(start)
     deliver(*first, (4, 8, at(5, 3599), now, *NEARBY))
-    feed.start_activity_counts(stream, table, aside, schedule).awaitTermination()
+    start().awaitTermination()
     counts = table.read().select("hour_start", "fixes", "devices", "lit")
     assert_rows(counts, [(at(5), 2, 1, 2), (at(5, 3600), 1, 1, 1)])
     assert_rows(aside.read().select("point_id"), [(3,)])
@@ -131,7 +132,8 @@ def test_a_late_fix_joins_two_requested_bursts_despite_crashes(spark, deliver, s
     tracker.start(stream, schedule).awaitTermination()
     tracker.request_open_bursts()
     requests = tracker.requests.read().drop("row_key", "version")
-    assert_rows(requests, [(at(5), at(5, 1000), 3, 2, False), (at(5, 9000), at(5, 9000), 1, 1, True)])
+    joined, last = (at(5), at(5, 1000), 3, 2, False), (at(5, 9000), at(5, 9000), 1, 1, True)
+    assert_rows(requests, [joined, last])
 
 
 def test_small_batches_in_any_order_give_what_one_batch_gives(spark, deliver, tmp_path):
@@ -144,7 +146,8 @@ def test_small_batches_in_any_order_give_what_one_batch_gives(spark, deliver, tm
     for batch_bytes in (None, 1):
         folder = f"{tmp_path}/{batch_bytes}"
         stream = stream_table(spark, str(tmp_path / "inbox"), "gps_feed", batch_bytes)
-        tracker, counts = BurstTracker(spark, folder), feed.activity_table(spark, f"{folder}/counts")
+        tracker = BurstTracker(spark, folder)
+        counts = feed.activity_table(spark, f"{folder}/counts")
         aside = feed.untimely_table(spark, f"{folder}/aside")
         counting = feed.start_activity_counts(stream, counts, aside, Schedule(f"{folder}/one"))
         tracker.start(stream, Schedule(f"{folder}/other")).awaitTermination()

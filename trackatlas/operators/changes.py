@@ -116,7 +116,8 @@ def _compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if held is None:
             row["blocks"] = blocks_of(image)
         else:
-            row["common"] = raster.count_lit(image & held_image) * (row["row_key"] == held["row_key"])
+            is_same_tile = row["row_key"] == held["row_key"]
+            row["common"] = raster.count_lit(image & held_image) if is_same_tile else 0
             yield held
         held, held_image = row | {"lit": raster.count_lit(image)}, image
     if held is not None:

@@ -106,7 +106,7 @@ def draw_over(tiles: DataFrame) -> DataFrame:
 
 
 def fade_and_draw(tiles: DataFrame) -> DataFrame:
-    """Darken the blocks ``faded`` in ``payload``, then draw ``blocks``. Null stands for all dark."""
+    """Darken the blocks ``faded`` in ``payload``, then draw ``blocks``. A dark result is null."""
 
     def redraw(faded, blocks, payload):
         _, old = raster.inflate(payload)

@@ -62,7 +62,9 @@ def with_adjacent_rows(
     )
 
 
-def with_group_totals(sliced: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
+def with_group_totals(
+    sliced: DataFrame, group: str, order: Sequence[str], amount: str
+) -> DataFrame:
     """Add the ``running_total`` of ``amount`` within each group, and the ``group_total``.
 
     The rows must have been sliced by ``group`` and ``order``, which must not tie or be null.

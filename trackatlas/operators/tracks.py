@@ -17,8 +17,8 @@ _MICROS_PER_SECOND = 1_000_000
 def along_tracks(fixes: DataFrame, *columns: str) -> DataFrame:
     """The fixes with a device and a time, each with the ``previous`` and ``next`` of its device.
 
-    Those hold ``fixed_at`` and ``columns``. Many receivers report one default device id, so a device
-    is never assumed to fit one task. The rows keep their ``slice`` of the ``TRACK_ORDER``.
+    Those hold ``fixed_at`` and ``columns``. Many receivers report one default device id, so a
+    device is never assumed to fit one task. The rows keep their ``slice`` of the ``TRACK_ORDER``.
     """
     carried = ["fixed_at", *columns]
     tracked = fixes.select("point_id", "device_id", *carried).where(_IN_A_TRACK)
@@ -29,7 +29,7 @@ def along_tracks(fixes: DataFrame, *columns: str) -> DataFrame:
 
 def with_adjacent_fixes(fixes: DataFrame, *columns: str) -> DataFrame:
     """All fixes, as ``along_tracks``. One without a device or a time has no neighbours."""
-    alone = fixes.select("point_id", "device_id", "fixed_at", *columns).where(f"NOT ({_IN_A_TRACK})")
+    alone = fixes.select("device_id", *TRACK_ORDER, *columns).where(f"NOT ({_IN_A_TRACK})")
     return along_tracks(fixes, *columns).drop("slice").unionByName(alone, allowMissingColumns=True)
 
 

@@ -26,7 +26,8 @@ def label_trips(
     than allowed starts the next trip, from 1. ``metres`` is the way from the trip's previous fix.
     """
     is_jump = (speed_to("previous") > max_speed) & (speed_to("next") > max_speed)
-    kept = checkpoint(along_tracks(fixes, *_PLACE).where(~is_jump.eqNullSafe(True)).drop("previous", "next"))
+    steady = along_tracks(fixes, *_PLACE).where(~is_jump.eqNullSafe(True))
+    kept = checkpoint(steady.drop("previous", "next"))
     goes_on = (seconds_to("previous") <= gap_seconds) & (metres_to("previous") <= gap_metres)
     legs = along_tracks(kept, *_PLACE).withColumn("metres", F.when(goes_on, metres_to("previous")))
     legs = legs.withColumn("starts", F.isnull("metres").cast("int")).drop("previous", "next")
@@ -42,7 +43,7 @@ def label_trips(
 
 
 def summarise_trips(labelled: DataFrame) -> DataFrame:
-    """One row per trip of ``label_trips``: when and in which tiles it starts and ends, and its size."""
+    """One row per trip of ``label_trips``: when and where it starts and ends, and its size."""
     order = F.struct(*TRACK_ORDER)
     return labelled.groupBy("device_id", "trip_no").agg(
         F.min("fixed_at").alias("started_at"),

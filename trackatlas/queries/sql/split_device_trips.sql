@@ -23,8 +23,8 @@ legs AS (
                 + cos(radians(lat_e7 / 1e7)) * cos(radians(lag(lat_e7) OVER track / 1e7))
                 * sin(radians((lon_e7 - lag(lon_e7) OVER track) / 1e7) / 2) ** 2
         ]))) AS leg,
-        coalesce(leg <= 2000 AND epoch_us(fixed_at) - epoch_us(lag(fixed_at) OVER track) <= 3e8, false)
-            AS goes_on
+        epoch_us(fixed_at) - epoch_us(lag(fixed_at) OVER track) AS micros,
+        coalesce(leg <= 2000 AND micros <= 3e8, false) AS goes_on
     FROM kept
     WINDOW track AS (PARTITION BY device_id ORDER BY fixed_at, point_id)
 ),

@@ -89,7 +89,8 @@ class BurstTracker:
         in_reach = self._bursts.read().where(f"last >= {min(old_clock, since * _MICROS) - _GAP}L")
         stored = in_reach.withColumns({"is_stored": F.lit(True), "piece": F.col("first")})
 
-        pieces = checkpoint(_stitch(periods.unionByName(stored.select(*periods.columns)), old_clock))
+        pieces = periods.unionByName(stored.select(*periods.columns))
+        pieces = checkpoint(_stitch(pieces, old_clock))
         blocks = tile_blocks(stored, _PIECE).unionByName(new_blocks.drop("first", "last"))
         self._commit(pieces, _merge(pieces, blocks), max(old_clock, measured["clock"]), mark)
         self._ledger.upsert(unseen, batch=mark)
@@ -97,7 +98,8 @@ class BurstTracker:
     def _commit(self, pieces: DataFrame, bursts: DataFrame, clock: int, mark: BatchMark) -> None:
         bursts, replaced = checkpoint(bursts), pieces.where("is_stored")
         ended = _as_requests(bursts.where(f"last < {clock - _GAP}L"), False)
-        self.requests.upsert(ended, _as_requests(replaced.where("first != start"), False), batch=mark)
+        withdrawn = _as_requests(replaced.where("first != start"), False)
+        self.requests.upsert(ended, withdrawn, batch=mark)
         self._bursts.upsert(bursts, replaced.where("last != end"), {"clock": clock}, mark)
 
 

@@ -71,14 +71,14 @@ class RecentMap:
         old_cutoff = self.sightings.notes().get("cutoff", measured["cutoff"])
         cutoff = max(old_cutoff, measured["cutoff"])
         new = visits.where(f"seen > {cutoff}L").drop("received")
-        self._redraw(new.unionByName(self.sightings_around_expiry(old_cutoff, cutoff)), cutoff, mark)
+        self._redraw(new.unionByName(self._around_expiry(old_cutoff, cutoff)), cutoff, mark)
         if cutoff // _DAY_MICROS == old_cutoff // _DAY_MICROS:
             self.sightings.upsert(new, notes={"cutoff": cutoff}, batch=mark)
         else:
             kept = self.sightings.read().where(f"seen > {cutoff}L").drop("version")
             self.sightings.replace(_latest(new.unionByName(kept)), {"cutoff": cutoff}, mark)
 
-    def sightings_around_expiry(self, old_cutoff: int, cutoff: int) -> DataFrame:
+    def _around_expiry(self, old_cutoff: int, cutoff: int) -> DataFrame:
         """The stored sightings of every square in which one expires between two cutoffs."""
         days = range(old_cutoff // _DAY_MICROS, cutoff // _DAY_MICROS + 1)
         squares = {name: F.expr(square) for name, square in _SQUARE.items()}

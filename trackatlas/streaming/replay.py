@@ -19,8 +19,8 @@ def replay(
     """Deliver all rows, unchanged, in parts of about equal size, and run the job after each.
 
     ``arrival`` is an SQL expression for a whole number, never null, that orders the rows. The job
-    ends after every part and is started anew from its checkpoint for the next. No job of this library
-    depends on the order of the rows, or on how many batches it makes of a part.
+    ends after every part and is started anew from its checkpoint for the next. No job of this
+    library depends on the order of the rows, or on how many batches it makes of a part.
     """
     order = F.expr(arrival)
     shares = [part / deliveries for part in range(1, deliveries)]

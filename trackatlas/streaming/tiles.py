@@ -47,7 +47,8 @@ def seed_published_table(table: KeyedTable, history: DataFrame) -> None:
 
 def held_ages(table: KeyedTable, tiles: DataFrame) -> DataFrame:
     """The age ``held`` under each key of ``tiles``. No payload is read, and no other key merged."""
-    ages = table.read(pick_keys=partial(with_keys_of, tiles=tiles), columns=["loaded_at", "load_id"])
+    own_keys = partial(with_keys_of, tiles=tiles)
+    ages = table.read(pick_keys=own_keys, columns=["loaded_at", "load_id"])
     return ages.selectExpr("row_key", f"{AGE} AS held")
 
 
