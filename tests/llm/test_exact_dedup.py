@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, rows_of
 from tests.llm.samples import corpus, odd_rows, prose
-from trackatlas.llm.exact_dedup import build_index, drop_copies, find_copies, read_entries, read_groups
+from trackatlas.llm.exact_dedup import (
+    build_index,
+    drop_copies,
+    find_copies,
+    read_entries,
+    read_groups,
+)
 
 HOT_TEXT = prose(0, 30)
 ROWS = [

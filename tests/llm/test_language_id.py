@@ -39,12 +39,14 @@ def nearest(text: str | None, profiles: dict[str, dict]) -> tuple[str, float]:
 def test_profiles_and_distances_match_plain_counting(spark, documents):
     rows = [(row["doc_id"], row["text"], row["lang"]) for row in documents[:60]]
     rows += [(doc_id, text, "odd" if doc_id else None) for doc_id, text in odd_rows()[:11]]
-    rows += [(None, "zzz", "twin-b"), (-1, "zzz", "twin-a"), (-2, "\u0301", None), (-3, "7", "none")]
-    texts = {lang: " ".join(t or "" for _, t, own in rows if own == lang) for *_, lang in rows if lang}
+    rows += [(None, "zzz", "twin-b"), (-1, "zzz", "twin-a")]
+    rows += [(-2, "\u0301", None), (-3, "7", "none")]
+    languages = {lang for *_, lang in rows if lang}
+    texts = {lang: " ".join(t or "" for _, t, own in rows if own == lang) for lang in languages}
     profiles = {lang: found for lang, text in texts.items() if (found := profile(text, 50))}
     docs = corpus(spark, rows)
     learned = learn_profiles(docs, size=50)
-    assert_rows(learned, [(lang, own[gram], gram) for lang, own in profiles.items() for gram in own])
+    assert_rows(learned, [(lang, own[g], g) for lang, own in profiles.items() for g in own])
     expected = [(doc_id, *nearest(text, profiles)) for doc_id, text, _ in rows]
     assert_rows(identify_languages(docs, learned, document_size=30), expected)
 

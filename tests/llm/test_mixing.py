@@ -39,7 +39,8 @@ def check_plan(plan: list[tuple], weights: dict | None = None, share: float = 1.
         taken[source] += words
         assert words in (0, size, 2 * size, 3 * size)
     in_order = sorted(sizes, key=lambda name: (name is None, name))
-    targets = reshared(sizes, weights or dict(zip(in_order, cycle((1, 2, 3)))), share * sizes.total())
+    weights = weights or dict(zip(in_order, cycle((1, 2, 3))))
+    targets = reshared(sizes, weights, share * sizes.total())
     assert all(row[2:4] == (sizes[row[5]], pytest.approx(targets[row[5]])) for row in plan)
     longest = max(row[1] for row in plan)
     assert -longest < taken.total() - sum(targets.values()) <= 1e-6
@@ -52,8 +53,8 @@ def plan(spark) -> list[tuple]:
 
 
 def test_the_given_documents(spark, data_dir):
-    layout = "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string"
-    check_plan(rows_of(queries.source_mix(spark, data_dir), layout))
+    layout = "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
+    check_plan(rows_of(queries.source_mix(spark, data_dir), f"{layout}, source string"))
 
 
 def test_odd_rows_and_sources_that_run_out(plan):

@@ -13,8 +13,8 @@ TOXIC, COPY, ORIGINAL, NEAR_COPY, CLEAN = range(5000, 5005)
 PLANTED = [
     (TOXIC, f"{prose(1, 80)} 1d10t and m o r o n {prose(2, 80)}"),
     (COPY, prose(3, 200)),
-    (ORIGINAL, prose(3, 200)),
     (NEAR_COPY, f"{prose(3, 200)} with a new ending"),
+    (ORIGINAL, prose(3, 200)),
     (CLEAN, prose(4, 200)),
 ]
 
@@ -48,7 +48,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, run_on, documents):
     assert polite.count() > 0.85 * len(given)
     assert distinct.count() == polite.selectExpr("coalesce(text, '')").distinct().count()
 
-    offered, taken = (Counter(rows_of(table.select("doc_id", "text"))) for table in (diverse, mixed))
+    offered, taken = (Counter(rows_of(own.select("doc_id", "text"))) for own in (diverse, mixed))
     assert set(offered.values()) == {1} and taken.keys() < offered.keys()
     assert set(taken.values()) == {1, 2, 3}
     assert_rows(encoded.where("round_trip").select("doc_id"), rows_of(mixed.select("doc_id")))

@@ -28,9 +28,9 @@ def unigram_path(library, tmp_path_factory) -> str:
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    fields = []
+    fields, kinds = [], {2: library.is_unknown, 3: library.is_control, 6: library.is_byte}
     for piece, score in enumerate(log_probabilities(library)):
-        kind = 1 + library.is_unknown(piece) + 2 * library.is_control(piece) + 5 * library.is_byte(piece)
+        kind = next((number for number, test in kinds.items() if test(piece)), 1)
         rest = struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind)
         fields.append(field(1, field(1, library.id_to_piece(piece).encode()) + rest))
     with_byte_fallback, keeping_spaces = field(2, b"\x98\x02\x01"), field(3, b"\x20\x00")
@@ -57,7 +57,8 @@ def paths_by_text(spark, texts, **settings) -> list[list[tuple]]:
 @pytest.mark.parametrize("n_best", [1, 2, 12])
 def test_paths_are_the_best_of_all(spark, library, n_best):
     scores = log_probabilities(library)
-    for text, found in zip(SHORT_TEXTS, paths_by_text(spark, SHORT_TEXTS, n_best=n_best), strict=True):
+    results = paths_by_text(spark, SHORT_TEXTS, n_best=n_best)
+    for text, found in zip(SHORT_TEXTS, results, strict=True):
         paths = every_path(library, library.normalize(text))
         best = sorted((scores[ids].sum() for ids in paths), reverse=True)[:n_best]
         assert [score for score, _ in found] == pytest.approx(best, abs=1e-4)
@@ -70,8 +71,9 @@ def test_a_unigram_model_gives_the_paths_of_the_library(spark, unigram_path, doc
     texts = [row["text"] for row in documents if len(row["text"]) < 300]
     found = paths_by_text(spark, texts, model_path=unigram_path, n_best=5)
     for text, own in zip(texts, found, strict=True):
-        scores = [sum(map(unigram.get_score, ids)) for ids in unigram.nbest_encode(text, nbest_size=5)]
-        assert [sum(map(unigram.get_score, ids)) for _, ids in own] == pytest.approx(scores, abs=2e-3)
+        theirs = [sum(map(unigram.get_score, ids)) for ids in unigram.nbest_encode_as_ids(text, 5)]
+        ours = [sum(map(unigram.get_score, ids)) for _, ids in own]
+        assert ours == pytest.approx(theirs, abs=2e-3)
 
 
 def test_odd_rows_decode_to_their_texts(spark, library):

@@ -39,7 +39,8 @@ def test_the_given_documents_fill_shards_of_equal_bytes(spark, data_dir, documen
     )
     rows = rows_of(queries.hilbert_shards(spark, data_dir), layout)
     texts = [(row["doc_id"], row["text"].encode()) for row in documents]
-    assert sorted(row[:4] for row in rows) == [(n, len(t) + 16, zlib.crc32(t), "bytes") for n, t in texts]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes") for doc_id, text in texts]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     assert_gapless([row[4:6] for row in rows])
     sizes = np.bincount([row[4] for row in rows], [row[1] for row in rows])
     assert len(sizes) == 40 and np.abs(sizes - sizes.mean()).max() <= max(row[1] for row in rows)
@@ -58,7 +59,7 @@ def test_odd_and_repeated_rows_are_dealt_evenly(spark, tmp_path):
 
 
 def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
-    grid = spark.range(4096).selectExpr("id AS doc_id", "'' AS text", "id % 64 AS x", "id div 64 AS y")
+    grid = spark.range(4096).selectExpr("id doc_id", "'' text", "id % 64 x", "id div 64 y")
     write_shards(grid, str(tmp_path), shards=16, dimensions=("x", "y"))
     for box, rows in (({"x": (3, 9)}, 448), ({"y": (50, 50)}, 64), ({"x": (70, 80)}, 0)):
         assert len(matching_shards(spark, str(tmp_path), box)) <= 4

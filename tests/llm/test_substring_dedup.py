@@ -70,7 +70,7 @@ def test_words_are_named_by_their_bytes():
 def test_removals_match_a_search_of_every_window(spark, window):
     pick, rows = random.Random(window), odd_rows()
     passages = [prose(seed, size) for seed, size in enumerate((19, 20, 21, 39, 60, 300))]
-    rows += [(-period, f"{prose(-period, period)} " * (1 + 20 // period)) for period in range(1, 22)]
+    rows += [(-size, f"{prose(-size, size)} " * (2 + 20 // size)) for size in range(1, 22)]
     for number in range(120):
         parts = [prose(pick.random(), pick.randrange(30), pick.choice((2, 3, 999))) for _ in "abc"]
         parts += pick.choices(passages, k=2)

@@ -68,7 +68,8 @@ def test_chunks_may_be_cut_anywhere(spark, library, chunk_bytes):
     texts = ["".join(pick.choices(FRAGMENTS, k=size)) for size in (10, 100, 1000, 20_000)]
     texts += ["b" + run * 17_000 for run in ("=", " ", "\n", "漢", "ab", "7", "'s")]
     rows = [*enumerate(texts), *odd_rows(), (3, texts[3])]
-    assert_rows(count_tokens(corpus(spark, rows), chunk_bytes=chunk_bytes), by_library(library, rows))
+    counts = count_tokens(corpus(spark, rows), chunk_bytes=chunk_bytes)
+    assert_rows(counts, by_library(library, rows))
 
 
 def test_the_given_documents(spark, data_dir, documents, library):

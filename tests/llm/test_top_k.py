@@ -59,7 +59,7 @@ def test_blocks_ties_and_odd_vectors(spark, block_components):
     data += [(5, [1, 1, 1, 9]), (5, [1, 1, 1, 9]), (-10, []), (-15, [0] * 4), (-20, [1] * 7)]
     data += [(2000, [2**30 + 1, 3]), (2001, [2**30 + 1, 2]), (2002, [2**30 + 1, 4])]
     unusable = [(None, [9] * 4), (3000, None), (3005, [9, None, 9, 9]), (3010, [2**40])]
-    vectors = frame(spark, LAYOUT, data + unusable).withColumns({"block": F.lit(1), "score": F.lit(2)})
+    vectors = frame(spark, LAYOUT, data + unusable).selectExpr("*", "1 AS block", "2 AS score")
     found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 7, block_components, 8)
     assert_rows(found, every_pair([row for row in data if row[0] % 5 == 0], data, 7))
 

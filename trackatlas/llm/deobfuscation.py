@@ -133,7 +133,7 @@ def _smoothed(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
 
 
 def learn_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the plain words of all texts. The alphabet bounds the counts, and the model to 11 MB."""
+    """Count the plain words of all texts. The alphabet bounds what is collected of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = _gram_counts(pa.array([], pa.string()))

@@ -123,11 +123,12 @@ def read_groups(spark: SparkSession, path: str) -> DataFrame:
     overflowing = entries.where("pages > 1")
     # Only one summary per page meets here. The lists of ids stay apart.
     same_text = Window.partitionBy("key", "text")
+    keeper_first = same_text.orderBy(F.desc("keep_id"), "page")
     all_pages = overflowing.select(
         *_ENTRY,
         F.max("keep_id").over(same_text).alias("keep_id"),
         F.sum("group_size").over(same_text).alias("group_size"),
-        (F.row_number().over(same_text.orderBy(F.desc("keep_id"), "page")) == 1).alias("has_keeper"),
+        (F.row_number().over(keeper_first) == 1).alias("has_keeper"),
         "text_sha256",
     )
     merged = overflowing.select(*_ENTRY, "doc_ids").join(all_pages, _ENTRY)

@@ -2,8 +2,8 @@
 
 Each *term* of a text, a whole word or the beginning of one, may by itself be the cause of its
 label: a noisy-or model. Fitting it shares out the blame for every toxic example, so words that
-merely keep bad company end with little weight. A small logistic regression then turns the strength and
-density of a text's evidence into a probability.
+merely keep bad company end with little weight. A small logistic regression then turns the strength
+and density of a text's evidence into a probability.
 """
 
 from typing import NamedTuple
@@ -82,12 +82,13 @@ def _fit_chances(
 
 
 def _evidence(hits: Hits, chances: np.ndarray) -> np.ndarray:
-    """Per text: 1, the noisy-or of its terms, the same without its worst term, and their density."""
+    """Per text: 1, and the noisy-or of its terms, of all but the worst, and of 100 words of it."""
     strengths, count = -np.log1p(-chances)[hits.terms], len(hits.lengths)
     total, worst = np.bincount(hits.texts, strengths, count), np.zeros(count)
     np.maximum.at(worst, hits.texts, strengths)
     per_hundred_words = 100 * total / (hits.lengths + 50)
-    return np.column_stack([np.ones(count), *-np.expm1([-total, worst - total, -per_hundred_words])])
+    noisy_ors = 1 - np.exp(-np.array([total, total - worst, per_hundred_words]))
+    return np.column_stack([np.ones(count), *noisy_ors])
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:

@@ -43,7 +43,7 @@ class Vocabulary:
         self.byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         if not all(map(processor.is_byte, self.byte_ids.tolist())):
             raise ValueError("the model must have byte fallback, so that every text has a path")
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        special = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
         spelled = {
             piece: processor.id_to_piece(piece).replace(SPACE_MARK, " ").encode()
             for piece in range(processor.vocab_size())

@@ -94,9 +94,10 @@ class PieceCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells."""
-        known = ids.flatten().fill_null(-1).to_numpy()
-        is_valid = (known >= 0) & (known < self._vocabulary.unused)
-        surfaces = self._vocabulary.surfaces.take(np.where(is_valid, known, self._processor.unk_id()))
+        given = ids.flatten().fill_null(-1).to_numpy()
+        is_known = (given >= 0) & (given < self._vocabulary.unused)
+        known = np.where(is_known, given, self._processor.unk_id())
+        surfaces = self._vocabulary.surfaces.take(known)
         offsets = ragged.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         spelled = pc.binary_join(ragged.lists(surfaces, offsets), b"")
         has_added_space = pc.and_(pc.starts_with(spelled, " "), self._adds_space)
@@ -130,7 +131,7 @@ def encode(docs: DataFrame, model_path: str | None = None, n_best: int = 4) -> D
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """One row per path that ``encode`` found: ``doc_id``, ``rank`` from 1, ``score`` and ``ids``."""
+    """One row per path of ``encode``: ``doc_id``, ``rank`` from 1, ``score`` and ``ids``."""
     paths = "posexplode(array_prepend(alternatives, struct(score, array() AS edits))) AS (at, path)"
     edited = """aggregate(reverse(path.edits), ids, (old, edit) -> concat(
         slice(old, 1, edit.start), edit.ids, slice(old, edit.start + edit.replaced + 1, size(old))

@@ -50,8 +50,9 @@ def _place(rows: DataFrame, key: str, amount: Column, slices: list[Row], shards:
     amounts = [0, *accumulate(entry.amount for entry in slices)]
     counts = [0, *accumulate(entry.rows for entry in slices)]
     so_far = Window.partitionBy(part).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.get(hilbert.long_array(amounts), part) + F.sum(amount).over(so_far) - amount / 2
-    shard = F.call_function("div", (2 * middle).cast("decimal(20)") * shards, F.lit(2 * amounts[-1]))
+    end = F.get(hilbert.long_array(amounts), part) + F.sum(amount).over(so_far)
+    twice_middle = (2 * end - amount).cast("decimal(20)")
+    shard = F.call_function("div", twice_middle * shards, F.lit(2 * amounts[-1]))
     slot = F.get(hilbert.long_array(counts), part) + F.row_number().over(so_far) - 1
     dealt = rows.withColumn(part, number).repartitionById(max(len(slices), 1), part)
     return dealt.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(part, key)

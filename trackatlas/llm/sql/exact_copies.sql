@@ -1,5 +1,6 @@
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
-    row_number() OVER (same ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(text) AS text_sha256
+    row_number() OVER (same ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+    sha256(text) AS text_sha256
 FROM texts
 WINDOW same AS (PARTITION BY text)

@@ -4,7 +4,8 @@ WITH split AS (
 ),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 18)) AS place,
-        unnest([array_to_string(words[n : n + 19], ' ') FOR n IN range(1, len(words) - 18)]) AS passage
+        unnest([array_to_string(words[n : n + 19], ' ') FOR n IN range(1, len(words) - 18)])
+            AS passage
     FROM split
 ),
 repeats AS (

@@ -102,8 +102,8 @@ def top_inner_products(
         query_tree, data_tree = (_read_tree(pair, row) for row in np.argsort(pair["side"]))
         found = DualTreeSearch(query_tree, data_tree, k)
         query, place = np.nonzero(found.scores != NO_SCORE)
-        matches = [query_tree.ids[query], query, found.ids[query, place], found.scores[query, place]]
-        return pa.table(matches, schema=schema)
+        matches = found.ids[query, place], found.scores[query, place]
+        return pa.table([query_tree.ids[query], query, *matches], schema=schema)
 
     pairs = in_pairs(query_trees, 0, columns, f"block * {columns}L + other").unionByName(
         in_pairs(data_trees, 1, rows, f"other * {columns} + block")

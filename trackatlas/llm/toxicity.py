@@ -43,12 +43,14 @@ class ToxicityModel(NamedTuple):
         return toxicity(readable_text())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, limit: int) -> DataFrame:
+def _examples(
+    docs: DataFrame, labels: DataFrame, characters: CharacterModel, limit: int
+) -> DataFrame:
     """The restored ``words`` and ``toxic`` of at most ``limit`` documents, one per id."""
     decided = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = decided.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(limit)
-    labelled = docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(sample), "doc_id")
+    labelled = docs.selectExpr("bigint(doc_id) doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = labelled.groupBy("doc_id", "toxic").agg(F.max(readable_text()).alias("text"))
 
     def restored(part: pa.RecordBatch) -> list:

@@ -91,7 +91,8 @@ class Merges:
             certain = -1
             for _, _, borders in self._openings_of(pending):
                 certain &= borders
-            pending, emitted = pending[certain.bit_length() - 1 :], emitted + certain.bit_count() - 1
+            pending = pending[certain.bit_length() - 1 :]
+            emitted += certain.bit_count() - 1
         return pending, emitted
 
     def flush(self, pending: bytes) -> int:
@@ -215,7 +216,7 @@ class Transducer:
     def states_after(self, behind: bytes) -> list[int]:
         """The states that a text ending in these bytes may be in.
 
-        A space between two printable characters resets the machine, and leaves one state. Without
+        A space before a printable character resets the machine, and leaves one state. Without
         one, the token in progress is taken to have started anywhere in these bytes.
         """
         resets = (at for at in range(len(behind) - 2, 0, -1) if behind[at] == ord(" "))

@@ -69,8 +69,5 @@ def sequence_names(
     powers = np.cumprod(np.full(len(names) + 1, base))
     sums = np.zeros(len(names) + 1, np.uint64)
     np.cumsum(names * powers[:-1], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * powers[len(names) - starts] * _inverse(powers[-1]))
-
-
-def _inverse(odd: np.uint64) -> np.uint64:
-    return np.uint64(pow(int(odd), -1, 1 << 64))
+    inverse_powers = powers[::-1] * np.uint64(pow(int(powers[-1]), -1, 1 << 64))
+    return scramble((sums[ends] - sums[starts]) * inverse_powers[starts])
