@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.samples import corpus, odd_rows, prose, words_of
-from trackatlas.llm import lsh_forest, queries
+from trackatlas.llm import jaccard_join, lsh_forest, queries
 from trackatlas.llm.components import component_roots
 from trackatlas.llm.jaccard_join import drop_near_copies, similarity_classes
 
@@ -37,12 +37,15 @@ def edited(text: str, edits: int, pick: random.Random) -> str:
 
 @pytest.fixture(scope="module")
 def crowded_rows() -> list[tuple]:
-    """A crowd of near copies, one of exact copies, a long chain, and pairs at the threshold."""
+    """Crowds of near copies, one of exact copies, a long chain, and pairs at the threshold."""
     pick, long = random.Random(0), prose(2, 400).split()
-    texts = [edited(prose(0, 100), pick.randrange(3), pick) for _ in range(90)] + [prose(1, 30)] * 60
+    texts = [edited(prose(0, 100), pick.randrange(3), pick) for _ in range(90)]
+    texts += [edited(" ".join(long[at : at + 200]), 1, pick) for at in (0, 14, 40) * 40]
+    texts += [prose(1, 30)] * 60
     texts += [" ".join(long[start : start + 100]) for start in range(0, 300, 8)]
     texts += [prose(seed, size) for seed in range(10, 40) for size in (43, 44, 54)]
-    texts += [f"{prose(3, 60)} {prose(seed, 20)}" for seed in range(50, 80)] + ["a b", "a\nb", "b a"]
+    texts += [f"{prose(3, 60)} {prose(seed, 20)}" for seed in range(50, 80)]
+    texts += ["a b", "a\nb", "b a"]
     return list(zip(pick.sample(range(5000), len(texts)), texts)) + odd_rows()
 
 
@@ -56,6 +59,17 @@ def test_crowds_cut_into_tiles_lose_no_link(spark, no_broadcasts, crowded_rows):
     assert_rows(found.select(*COLUMNS), every_pair(crowded_rows))
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(jaccard_join, "_similarities", refuse)
+    pick = random.Random(1)
+    rows = [(number, edited(prose(0, 150), 1, pick)) for number in range(3000)]
+    found = similarity_classes(corpus(spark, rows)).select(*COLUMNS)
+    assert_rows(found, [(number, 0, 2999, 3000) for number in range(3000)])
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(0, 200)
     rows = [(3, text), (3, text), (5, f"{text} more"), (None, text), (7, None), (8, prose(1, 50))]
@@ -82,7 +96,8 @@ def test_prefixes_stop_shortening_at_the_recall_and_spare_crowded_trees():
 def test_prefixes_match_as_often_as_the_recall_assumes():
     pool = np.random.default_rng(0).integers(0, 2**64, (3000, 100), np.uint64)
     sides = (pool[:, :90].ravel(), pool[:, 10:].ravel())
-    one, other = (lsh_forest.labels_of(side, np.arange(3001) * 90, trees=4) for side in sides)
+    forest = lsh_forest.Forest(shingle_words=5, trees=4, threshold=0.8, recall=0.5)
+    one, other = (np.array(forest.labels(side, np.arange(3001) * 90).tolist()) for side in sides)
     found = (one >> 16 == other >> 16).any(axis=1).mean()
     assert found == pytest.approx(lsh_forest.recall_at([6] * 4, 0.8), abs=0.025)
 

@@ -1,14 +1,15 @@
 """The self-join of a corpus on the Jaccard similarity of word shingles, through an LSH forest.
 
 1. Identical texts collapse into one weighted *leaf*, which is labelled in every tree.
-2. Prefixes are shortened until the target recall is reached. Leaves that share a node are sorted
-   into tries and walked for candidates.
-3. A leaf's *home* is the least leaf with which it shares any node, so near copies mostly have one
-   home. Candidates meet at a home, which moves each text a few times rather than once per pair.
-4. Each meeting verifies its texts exactly, and reports link counts and a spanning forest.
-
-Crowded nodes and meetings are cut into parts, and every pair of parts is a *tile* for some task.
-No step emits pairs or holds more than a tile, and no candidate is dropped for being in a crowd.
+2. Prefixes are shortened until the target recall is reached. A leaf's *home* is then the least leaf
+   with which it shares any node, so near copies mostly have one home.
+3. Leaves that are provably all linked (see ``cliques``) send one *envoy* into the tries instead.
+4. The tries are sorted and walked for candidates. Both ends of one meet at the smaller home, which
+   moves a text a few times rather than once per pair.
+5. Each meeting verifies its texts exactly, and reports link counts and a spanning forest.
+
+Crowded nodes and meetings are cut into parts, and two parts make a *tile* for some task. No step
+emits pairs or holds more than a tile, and no candidate is dropped for being in a crowd.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.functions.lattice import least_linked
-from trackatlas.llm import lsh_forest, ragged
+from trackatlas.llm import cliques, lsh_forest, ragged
 from trackatlas.llm.components import component_roots
 from trackatlas.llm.corpus import (
     arrow_schema,
@@ -30,8 +31,10 @@ from trackatlas.llm.corpus import (
     materialize,
     text_digest,
 )
+from trackatlas.llm.lsh_forest import Forest
 from trackatlas.operators.joins import lookup_join
 from trackatlas.session import task_count
+from trackatlas.sources.scratch import measured_checkpoint
 
 # The size of one part of a crowded trie node in leaves, and of a meeting in shingles.
 PART_LEAVES = 2048
@@ -43,29 +46,27 @@ LEAST_SHINGLES = 256
 # The most cells of the matrix of texts by shingles that a task builds at a time.
 MATRIX_CELLS = 1 << 22
 
-_CALL = "leaf bigint, meeting bigint, is_host boolean"
+# Comparing whole signatures may lose this share of what the recall allows to be lost.
+SIGNATURE_LOSS = 0.01
+
+_CALL = "agent bigint, meeting bigint, is_host boolean"
 _LINKS = "leaf bigint, linked bigint, root bigint"
 
 
-def _sign(docs: pa.RecordBatch, shingle_words: int, trees: int) -> list:
-    shingles, offsets = lsh_forest.shingles_of(docs["text"], shingle_words)
-    counts = np.diff(offsets)
-    labels = lsh_forest.labels_of(shingles, np.unique(offsets), trees)
-    signatures = ragged.lists(labels.ravel(), ragged.offsets_of((counts > 0) * trees))
-    return [docs["doc_id"], docs["text_sha256"], counts, signatures]
+def _sign(docs: pa.RecordBatch, forest: Forest) -> list:
+    shingles, offsets = forest.shingles(docs["text"])
+    return [docs["doc_id"], docs["text_sha256"], np.diff(offsets), forest.labels(shingles, offsets)]
 
 
-def _in_tiles(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Copy each leaf to the ``parts`` tiles of its group that include its own ``part``."""
-    copies = rows.withColumns(
-        {
-            "part": F.pmod(F.xxhash64("leaf"), F.col("parts")),
-            "other": F.expr("explode(sequence(0L, parts - 1))"),
-        }
-    )
+def _in_tiles(rows: DataFrame, group: Sequence[str], part: str, others: str) -> DataFrame:
+    """Copy each row to the tiles of its ``part`` and the ``others``, both SQL expressions."""
+    copies = rows.selectExpr("*", f"{part} AS part", f"explode({others}) AS other")
     tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    tiled = copies.withColumns(tile).drop("other", "parts")
-    return tiled.repartition(task_count(rows.sparkSession), *group, *tile)
+    # The tiles of a group go to one task after another, starting from any.
+    tasks = task_count(rows.sparkSession)
+    task = F.pmod(F.hash(*group) + F.expr("high * (high + 1) div 2 + low"), F.lit(tasks))
+    tiled = copies.withColumns(tile).drop("other").withColumn("task", task.cast("int"))
+    return tiled.repartitionById(tasks, "task")
 
 
 def _whole_groups(
@@ -87,7 +88,7 @@ def _in_trees(leaves: DataFrame, depths: Sequence[int]) -> DataFrame:
     """One row per ``leaf`` and ``tree``, with the ``prefix`` that names its node there."""
     shifts = ", ".join(str(8 * (lsh_forest.DIGITS - depth)) for depth in depths)
     labelled = leaves.select("leaf", F.posexplode("labels").alias("tree", "label"))
-    return labelled.selectExpr("leaf", "tree", f"shiftright(label, array({shifts})[tree]) AS prefix")
+    return labelled.selectExpr("leaf", "tree", f"label >> array({shifts})[tree] AS prefix")
 
 
 def _shared_nodes(placed: DataFrame) -> DataFrame:
@@ -95,8 +96,10 @@ def _shared_nodes(placed: DataFrame) -> DataFrame:
     return nodes.where("size > 1")
 
 
-def _stopping_nodes(leaves: DataFrame, trees: int, threshold: float, recall: float) -> DataFrame:
+def _stopping_nodes(leaves: DataFrame, forest: Forest) -> DataFrame:
     """Each leaf with the shared nodes at which its ascent reaches the recall."""
+    _, trees, threshold, recall = forest
+    recall += (1 - recall) * SIGNATURE_LOSS
     shortest = min(lsh_forest.shorten_prefixes([0] * trees, threshold, recall))
     widest = materialize(_shared_nodes(_in_trees(leaves, [shortest] * trees)), "trie-nodes")
     pairs = dict(widest.groupBy("tree").agg(F.expr("sum(double(size) * (size - 1))")).collect())
@@ -110,20 +113,49 @@ def _stopping_nodes(leaves: DataFrame, trees: int, threshold: float, recall: flo
     return placed.join(materialize(nodes, "trie-nodes"), ["tree", "prefix"])
 
 
-def _candidates(leaves: DataFrame, stops: DataFrame, agreement: int, part_leaves: int) -> DataFrame:
-    """The meetings to which each leaf is called."""
-    node = F.struct("tree", "prefix", F.ceil(F.col("size") / part_leaves).alias("parts"))
-    homes = stops.groupBy("leaf").agg(F.min("least").alias("home"), F.collect_list(node).alias("at"))
-    members = homes.join(leaves, "leaf").select("leaf", "home", "labels", F.inline("at"))
+def _suspects(docs: DataFrame, leaves: DataFrame, stops: DataFrame) -> DataFrame:
+    """The leaves that share any node, with those ``nodes``, their ``home`` and their ``text``."""
+    nodes = F.collect_list(F.struct("tree", "prefix")).alias("nodes")
+    homed = stops.groupBy("leaf").agg(F.min("least").alias("home"), nodes).join(leaves, "leaf")
+    texts = docs.select(document_key(text_digest()).alias("document"), "text")
+    found = homed.withColumn("document", document_key(F.col("text_sha256"))).join(texts, "document")
+    return materialize(found.dropDuplicates(["document"]).drop("document"), "suspects")
+
+
+def _with_agents(suspects: DataFrame, forest: Forest) -> DataFrame:
+    """Add the ``agent`` that stands for a leaf in the tries: itself, or its clique's envoy.
+
+    An envoy has a negative number and the labels of its pivot, and is its own home.
+    """
+    members = cliques.find_cliques(suspects, forest)
+    envoys = members.selectExpr("leaf", "-1 - home AS envoy", "labels AS pivot_labels")
+    stand_ins = {"agent": ("envoy", "leaf"), "home": ("envoy", "home")}
+    stand_ins["labels"] = ("pivot_labels", "labels")
+    marked = suspects.drop("text").join(envoys, "leaf", "left")
+    marked = marked.withColumns({name: F.coalesce(*own) for name, own in stand_ins.items()})
+    return materialize(marked.select("leaf", "copies", "shingles", "nodes", *stand_ins), "agents")
+
+
+def _candidates(agents: DataFrame, forest: Forest, part_leaves: int) -> DataFrame:
+    """The meetings to which each agent is called."""
     tile, schema = ["tree", "prefix", "low", "high"], arrow_schema(_CALL)
-    tries = _in_tiles(members, tile[:2]).sortWithinPartitions(*tile, F.expr("labels[tree]"))
+    placed = agents.select("agent", "home", "labels", F.inline("nodes"))
+    placed = placed.where("agent >= 0").unionByName(placed.where("agent < 0").distinct())
+    sizes = placed.groupBy(*tile[:2]).agg(F.ceil(F.count("*") / part_leaves).alias("parts"))
+    sized = lookup_join(placed, sizes.where("parts > 1"), tile[:2], "left").fillna(1, "parts")
+    tiled = _in_tiles(sized, tile[:2], "pmod(xxhash64(agent), parts)", "sequence(0L, parts - 1)")
+    tries = tiled.sortWithinPartitions(*tile, F.expr("labels[tree]"))
+
+    digits, risk = forest.trees * lsh_forest.DIGITS, (1 - forest.recall) * SIGNATURE_LOSS
+    least = (forest.threshold - cliques.reach(forest.threshold) * np.arange(3)).clip(0)
+    agreement = np.array([lsh_forest.least_agreement(digits, share, risk) for share in least])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in _whole_groups(batches, tile):
             home = rows["home"].to_numpy()
             labels = rows["labels"].flatten().to_numpy().reshape(rows.num_rows, -1)
             called, meeting = lsh_forest.walk_tries(ragged.owners(offsets), home, labels, agreement)
-            calls = [rows["leaf"].take(called), meeting, home[called] == meeting]
+            calls = [rows["agent"].take(called), meeting, home[called] == meeting]
             yield pa.record_batch(calls, schema=schema)
 
     return tries.mapInArrow(walk, _CALL).distinct()
@@ -148,41 +180,57 @@ def _similarities(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common)
 
 
-def _verify_tiles(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     """Per tile, the documents ``linked`` to each leaf and the ``root`` that it is connected to."""
     for rows, tiles in _whole_groups(batches, ["meeting", "low", "high"]):
-        names = ("leaf", "copies", "is_host", "part", "low", "high")
+        names = ("leaf", "copies", "part", "low", "high")
         columns = [rows[name].to_numpy(zero_copy_only=False) for name in names]
         results = []
         for tile in map(slice, tiles, tiles[1:]):
-            leaf, copies, is_host, part, low, high = (column[tile] for column in columns)
-            sets = lsh_forest.shingles_of(rows["text"][tile], shingle_words)
-            # A pair counts only at the home of one of the two, and in the tile of their two parts.
-            is_own = (is_host[:, None] | is_host) & (part[:, None] + part == low + high)
-            is_link = (_similarities(*sets) >= threshold) & is_own & (leaf[:, None] != leaf)
+            leaf, copies, part, low, high = (column[tile] for column in columns)
+            similarities = _similarities(*forest.shingles(rows["text"][tile]))
+            # A pair counts only in the tile of its own two parts.
+            is_own = (part[:, None] + part == low + high) & (leaf[:, None] != leaf)
+            is_link = is_own & (similarities >= forest.threshold)
             roots = least_linked(len(leaf), *np.nonzero(np.triu(is_link)))
             results.append(np.stack([leaf, is_link @ copies, leaf[roots]]))
         found = np.hstack(results)
         yield pa.record_batch(list(found[:, found[1] > 0]), ["leaf", "linked", "root"])
 
 
-def _meetings(docs: DataFrame, leaves: DataFrame, calls: DataFrame, part_size: int) -> DataFrame:
-    """The called leaves with their texts, sorted into tiles."""
-    document = document_key(F.col("text_sha256")).alias("document")
-    weight = F.least(F.greatest("shingles", F.lit(LEAST_SHINGLES)), F.lit(part_size))
-    details = leaves.select("leaf", "copies", document, weight.alias("weight"))
-    calls = materialize(calls.join(details, "leaf"), "candidates")
-    sizes = calls.groupBy("meeting").agg(F.ceil(F.sum("weight") / part_size).alias("parts"))
-    calls = lookup_join(calls.drop("weight"), sizes, ["meeting"])
+def _meetings(called: DataFrame, texts: DataFrame, part_size: int) -> DataFrame:
+    """The called leaves with their texts, sorted into tiles.
 
-    texts = docs.select(document_key(text_digest()).alias("document"), "text")
-    called = texts.join(calls, "document", "left_semi").dropDuplicates(["document"])
-    tiled = _in_tiles(called.join(calls, "document").drop("document"), ["meeting"])
+    Hosts meet their visitors, and also each other unless they are a clique.
+    """
+    weight = F.least(F.greatest("shingles", F.lit(LEAST_SHINGLES)), F.lit(part_size))
+    called = called.select("leaf", "copies", "meeting", "is_host", weight.alias("weight"))
+    called, measured = measured_checkpoint(called, total=F.expr("coalesce(sum(weight), 0)"))
+    # Parts shrink, by up to eight times, where full ones would leave most tasks without work.
+    size = min(part_size, max(part_size / 8, measured["total"] / task_count(texts.sparkSession)))
+    sizes = called.groupBy("meeting").agg(
+        F.expr(f"ceil(sum(IF(is_host, weight, 0)) / {size}D) AS host_parts"),
+        F.expr(f"ceil(sum(IF(is_host, 0, weight)) / {size}D) AS visitor_parts"),
+    )
+    busy = lookup_join(called, sizes.where("meeting >= 0 OR visitor_parts > 0"), ["meeting"])
+    lot = "xxhash64(leaf)"
+    met_by_host = "sequence(IF(meeting < 0, host_parts, 0), host_parts + visitor_parts - 1)"
+    tiled = _in_tiles(
+        busy.join(texts, "leaf"),
+        ["meeting"],
+        f"IF(is_host, pmod({lot}, host_parts), host_parts + pmod({lot}, visitor_parts))",
+        f"IF(is_host, {met_by_host}, sequence(0, host_parts - 1))",
+    )
     return tiled.sortWithinPartitions("meeting", "low", "high", "leaf")
 
 
+def _links_in_cliques(agents: DataFrame) -> DataFrame:
+    members = agents.where("agent < 0").select("leaf", "copies", "agent")
+    totals = members.groupBy("agent").agg(F.expr("sum(copies) total"), F.expr("min(leaf) root"))
+    whole = lookup_join(members, totals, ["agent"])
+    return whole.selectExpr("leaf", "total - copies AS linked", "root")
+
+
 def _classes(signed: DataFrame, leaves: DataFrame, links: DataFrame) -> DataFrame:
     """Spread what the leaves found over all documents. Lone documents stay out of the joins."""
     totals = links.groupBy("leaf").agg(F.sum("linked").alias("linked"))
@@ -196,7 +244,7 @@ def _classes(signed: DataFrame, leaves: DataFrame, links: DataFrame) -> DataFram
     linked = materialize(linked, "linked")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_sha256")).alias("first")
     classes = linked.groupBy("root").agg(first, F.sum("copies").alias("class_size"))
-    facts = lookup_join(linked, classes, ["root"], fact_bytes="160").drop("doc_id", "copies", "root")
+    facts = lookup_join(linked, classes, ["root"], fact_bytes="160").drop("doc_id")
     documents = signed.select("doc_id", "text_sha256")
     return lookup_join(documents, facts, ["text_sha256"], "left", fact_bytes="320").selectExpr(
         "doc_id",
@@ -231,21 +279,21 @@ def similarity_classes(
     if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words > 0):
         raise ValueError("threshold and recall must be shares, and a shingle must have words")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("text_sha256"), "text")
-    sign = partial(_sign, shingle_words=shingle_words, trees=trees)
+    forest = Forest(shingle_words, trees, threshold, recall)
     layout = "doc_id bigint, text_sha256 string, shingles bigint, labels array<bigint>"
-    signed = materialize(map_texts(texts, sign, layout), "signatures")
+    signed = materialize(map_texts(texts, partial(_sign, forest=forest), layout), "signatures")
     distinct = signed.where("shingles > 0").groupBy("text_sha256", "shingles", "labels")
     leaves = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     leaves = leaves.sortWithinPartitions("text_sha256")
     leaves = materialize(leaves.withColumn("leaf", F.monotonically_increasing_id()), "leaves")
 
-    # Comparing whole signatures may lose a hundredth of what the recall allows to be lost.
-    risk = (1 - recall) / 100
-    agreement = lsh_forest.least_agreement(trees * lsh_forest.DIGITS, threshold, risk)
-    stops = _stopping_nodes(leaves, trees, threshold, recall + risk)
-    calls = _candidates(leaves, stops, agreement, part_leaves)
-    verify = partial(_verify_tiles, shingle_words=shingle_words, threshold=threshold)
-    links = _meetings(docs, leaves, calls, part_shingles).mapInArrow(verify, _LINKS)
+    suspects = _suspects(docs, leaves, _stopping_nodes(leaves, forest))
+    agents = _with_agents(suspects, forest)
+    calls = _candidates(agents, forest, part_leaves)
+    called = lookup_join(agents.select("agent", "leaf", "copies", "shingles"), calls, ["agent"])
+    tiles = _meetings(called, suspects.select("leaf", "text"), part_shingles)
+    verified = tiles.mapInArrow(partial(_verify_tiles, forest=forest), _LINKS)
+    links = verified.unionByName(_links_in_cliques(agents))
     return _classes(signed, leaves, materialize(links, "links"))
 
 

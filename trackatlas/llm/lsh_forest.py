@@ -7,6 +7,7 @@ leaves in order of ever shorter matched prefixes.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +21,35 @@ DIGITS = 8
 BLOCK_SHINGLES = 1 << 16
 
 
-def shingles_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The names of all runs of ``size`` words, and their offsets. Fewer words make one shingle."""
-    words = split_words(texts)
-    lengths = np.diff(words.offsets)
-    counts = np.maximum(lengths - size + 1, lengths > 0)
-    starts = ragged.ranges(words.offsets[:-1], counts)
-    ends = starts + np.repeat(np.minimum(lengths, size), counts)
-    return sequence_names(words.names(), starts, ends), ragged.offsets_of(counts)
-
-
-def labels_of(shingles: np.ndarray, offsets: np.ndarray, trees: int) -> np.ndarray:
-    """The label of each set in each tree, first digit highest. No set may be empty."""
-    factors = scramble(np.arange(1, trees * DIGITS + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32)
-    minima = np.empty((trees * DIGITS, len(offsets) - 1), np.uint32)
-    for sets in ragged.bounded_spans(np.diff(offsets), BLOCK_SHINGLES):
-        block = shingles[offsets[sets.start] : offsets[sets.stop]].astype(np.uint32) | 1
-        starts, hashed = offsets[sets] - offsets[sets.start], np.empty_like(block)
-        for factor, row in zip(factors | 1, minima):
-            np.minimum.reduceat(np.multiply(block, factor, out=hashed), starts, out=row[sets])
-    return scramble(minima.astype(np.uint64)).T.astype(np.uint8, order="C").view(np.int64)
+class Forest(NamedTuple):
+    """How texts are labelled, and with what chance a pair at the threshold must be found."""
+
+    shingle_words: int
+    trees: int
+    threshold: float
+    recall: float
+
+    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The names of the texts' shingles, and their offsets. Fewer words make one shingle."""
+        words = split_words(texts)
+        lengths = np.diff(words.offsets)
+        counts = np.maximum(lengths - self.shingle_words + 1, lengths > 0)
+        starts = ragged.ranges(words.offsets[:-1], counts)
+        ends = starts + np.repeat(np.minimum(lengths, self.shingle_words), counts)
+        return sequence_names(words.names(), starts, ends), ragged.offsets_of(counts)
+
+    def labels(self, shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """The label of each set in each tree, first digit highest. An empty set has none."""
+        seeds = np.arange(1, self.trees * DIGITS + 1, dtype=np.uint64)
+        factors, filled = scramble(seeds * GOLDEN).astype(np.uint32) | 1, np.unique(offsets)
+        minima = np.empty((len(factors), len(filled) - 1), np.uint32)
+        for sets in ragged.bounded_spans(np.diff(filled), BLOCK_SHINGLES):
+            block = shingles[filled[sets.start] : filled[sets.stop]].astype(np.uint32) | 1
+            starts, hashed = filled[sets] - filled[sets.start], np.empty_like(block)
+            for factor, row in zip(factors, minima):
+                np.minimum.reduceat(np.multiply(block, factor, out=hashed), starts, out=row[sets])
+        labels = scramble(minima.astype(np.uint64)).T.astype(np.uint8).ravel().view(np.int64)
+        return ragged.lists(labels, ragged.offsets_of((np.diff(offsets) > 0) * self.trees))
 
 
 def recall_at(depths: Sequence[int], similarity: float) -> float:
@@ -73,15 +83,18 @@ def least_agreement(digits: int, threshold: float, risk: float) -> int:
 
 
 def walk_tries(
-    nodes: np.ndarray, homes: np.ndarray, signatures: np.ndarray, agreement: int
+    nodes: np.ndarray, homes: np.ndarray, signatures: np.ndarray, agreement: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Find the candidates among leaves sorted by label, as distinct pairs of a leaf and a home.
 
     ``nodes`` numbers the trie nodes at which the ascent stops. Every leaf walks outward until it
     leaves its node. Two leaves whose whole signatures agree in enough digits are a candidate, and
     both are called to the smaller of their ``homes``; the pair itself is never kept.
+
+    A negative home marks a leaf that stands for many. ``agreement`` says how many digits are enough
+    for a pair with none, one and two such leaves.
     """
-    digits = signatures.view(np.uint8)
+    digits, is_envoy = signatures.view(np.uint8), (homes < 0).astype(int)
     home_ids, homes = np.unique(homes, return_inverse=True)
     at_home, visits = np.zeros(len(nodes), bool), set()
     node_ends = np.searchsorted(nodes, nodes, "right")
@@ -91,7 +104,8 @@ def walk_tries(
         is_open = ~(at_home[leaves] & at_home[others]) | (homes[leaves] != homes[others])
         one, other = leaves[is_open], others[is_open]
         equal = np.bitwise_count((digits[one] == digits[other]).view(np.uint64)).sum(axis=1)
-        one, other = one[equal >= agreement], other[equal >= agreement]
+        agrees = equal >= agreement[is_envoy[one] + is_envoy[other]]
+        one, other = one[agrees], other[agrees]
         meeting = np.minimum(homes[one], homes[other])
         for leaf in (one, other):
             is_host = homes[leaf] == meeting
