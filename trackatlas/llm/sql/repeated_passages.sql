@@ -2,22 +2,26 @@ WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 18)) AS place,
-        unnest([array_to_string(words[n : n + 19], ' ') FOR n IN range(1, len(words) - 18)])
-            AS passage
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
     FROM split
 ),
-repeats AS (
-    FROM windows QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    ) AS passage
+    FROM placed
+),
+judged AS (
+    SELECT doc_id, place, word,
+        place + 19 <= n AND rank() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
 ),
-covered AS (SELECT doc_id, unnest(range(place, place + 20)) AS place FROM repeats),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
-kept AS (
-    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM placed ANTI JOIN covered USING (doc_id, place)
-    GROUP BY doc_id
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
+    FROM judged
 )
-SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
-    sha256(coalesce(text, '')) AS kept_sha256
-FROM split LEFT JOIN kept USING (doc_id)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
