@@ -74,13 +74,15 @@ def test_a_disguise_at_the_end_of_a_long_text_is_caught(spark, model):
     docs = corpus(spark, rows + odd_rows())
     scores = dict(rows_of(toxicity.score_documents(docs, model)))
     assert scores[1] < toxicity.THRESHOLD < scores[2] == scores[3]
+    assert dict(rows_of(toxicity.restore_documents(docs, model)))[3] == f"{clean}idiot moron loser"
     kept = toxicity.drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes and "Exchange" not in physical_plan(kept)
     assert_rows(kept.select("doc_id", "text"), [rows[0], *odd_rows()])
 
 
-def test_accuracy_on_held_out_documents(spark):
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_accuracy_on_held_out_documents(spark, scale):
+    folder = f"{os.environ['TEST_DATA_DIR']}/{scale}"
     labels = pq.read_table(f"{folder}/labels.parquet").to_pydict()
     truth = dict(zip(labels["doc_id"], labels["toxic"]))
     layout = "doc_id bigint, held_out boolean, score double, predicted int"

@@ -1,9 +1,9 @@
 """A classifier that learns which words make a text toxic, fitted on a bounded set of examples.
 
-Each *term* of a text, a whole word or the beginning of one, may by itself be the cause of its
-label: a noisy-or model. Fitting it shares out the blame for every toxic example, so words that
-merely keep bad company end with little weight. A small logistic regression then turns the strength
-and density of a text's evidence into a probability.
+A *term* is a whole word or the beginning of one. Each distinct word of a text that has a term may
+by itself be the cause of the text's label: a noisy-or model. Fitting it shares out the blame for
+every toxic example, so words that merely keep bad company end with little weight. A small logistic
+regression then turns the strength and density of a text's evidence into a probability.
 """
 
 from typing import NamedTuple
@@ -25,10 +25,11 @@ ASSUMED_CLEAN = 1.0
 
 
 class Hits(NamedTuple):
-    """The distinct pairs of a text and a term that it holds, and every text's number of words."""
+    """How many distinct words of a text have a term, and every text's length in words."""
 
     texts: np.ndarray
     terms: np.ndarray
+    counts: np.ndarray
     lengths: np.ndarray
 
 
@@ -50,15 +51,18 @@ def find_terms(words: pa.ListArray, terms: pa.Array | None = None) -> tuple[pa.A
     whole = pc.binary_join_element_wise(distinct.dictionary, " ", "")
     forms = pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, n) for n in STEM_LENGTHS)])
     terms = forms.unique() if terms is None else terms
-    numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy()
+    numbers = np.array(pc.index_in(forms, terms).fill_null(-1))
     numbers = numbers.reshape(1 + len(STEM_LENGTHS), len(whole))
+    numbers[1:][numbers[1:] == numbers[0]] = -1
 
     lengths, spelled = words.value_lengths().to_numpy(), distinct.indices.to_numpy()
     places = np.flatnonzero((numbers >= 0).any(axis=0)[spelled])
     texts = np.searchsorted(np.cumsum(lengths), places, "right")
-    found = numbers[:, spelled[places]]
-    pairs = np.sort((texts << 32 | found)[found >= 0])
-    return terms, Hits(*np.divmod(pairs[ragged.run_heads(pairs)], 1 << 32), lengths)
+    uses = np.sort(texts << 32 | spelled[places])
+    texts, spelled = np.divmod(uses[ragged.run_heads(uses)], 1 << 32)
+    found = numbers[:, spelled]
+    pairs, counts = np.unique((texts << 32 | found)[found >= 0], return_counts=True)
+    return terms, Hits(*np.divmod(pairs, 1 << 32), counts, lengths)
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
@@ -69,22 +73,22 @@ def _fit_chances(
     hits: Hits, toxic: np.ndarray, counted: np.ndarray, size: int, rounds: int
 ) -> np.ndarray:
     """Expectation-maximisation of the chances of ``size`` terms, on the ``counted`` examples."""
-    texts, terms = hits.texts[counted[hits.texts]], hits.terms[counted[hits.texts]]
-    occurrences = np.bincount(terms, minlength=size) + ASSUMED_CLEAN
-    texts, terms = texts[toxic[texts]], terms[toxic[texts]]
-    chances, unexplained = np.bincount(terms, minlength=size) / occurrences / 2, 0.01
+    counts = hits.counts * counted[hits.texts]
+    occurrences = np.bincount(hits.terms, counts, size) + ASSUMED_CLEAN
+    texts, terms, counts = (own[toxic[hits.texts]] for own in (hits.texts, hits.terms, counts))
+    chances, unexplained = np.bincount(terms, counts, size) / occurrences / 2, 0.01
     for _ in range(rounds):
-        harmless = np.exp(np.bincount(texts, np.log1p(-chances)[terms], len(toxic)))
+        harmless = np.exp(np.bincount(texts, counts * np.log1p(-chances)[terms], len(toxic)))
         surprise = 1 / (1 - (1 - unexplained) * harmless)
-        chances = chances * np.bincount(terms, surprise[texts], size) / occurrences
+        chances = chances * np.bincount(terms, counts * surprise[texts], size) / occurrences
         unexplained = (unexplained * surprise[toxic & counted].sum() + 0.5) / (counted.sum() + 1)
     return chances
 
 
 def _evidence(hits: Hits, chances: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the noisy-or of its terms, of all but the worst, and of 100 words of it."""
+    """Per text: 1, and the noisy-or of its words, of all but the worst, and of 100 of them."""
     strengths, count = -np.log1p(-chances)[hits.terms], len(hits.lengths)
-    total, worst = np.bincount(hits.texts, strengths, count), np.zeros(count)
+    total, worst = np.bincount(hits.texts, hits.counts * strengths, count), np.zeros(count)
     np.maximum.at(worst, hits.texts, strengths)
     per_hundred_words = 100 * total / (hits.lengths + 50)
     noisy_ors = 1 - np.exp(-np.array([total, total - worst, per_hundred_words]))

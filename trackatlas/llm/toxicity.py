@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ class ToxicityModel(NamedTuple):
 def _examples(
     docs: DataFrame, labels: DataFrame, characters: CharacterModel, limit: int
 ) -> DataFrame:
-    """The restored ``words`` and ``toxic`` of at most ``limit`` documents, one per id."""
+    """The restored ``text`` and ``toxic`` of at most ``limit`` documents, one per id."""
     decided = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = decided.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(limit)
@@ -54,27 +55,25 @@ def _examples(
     texts = labelled.groupBy("doc_id", "toxic").agg(F.max(readable_text()).alias("text"))
 
     def restored(part: pa.RecordBatch) -> list:
-        return [part["doc_id"], part["toxic"], restore(part["text"], characters)]
+        words = restore(part["text"], characters)
+        return [part["doc_id"], part["toxic"], words.value_lengths(), pc.binary_join(words, " ")]
 
-    layout = "doc_id bigint, toxic boolean, words array<string>"
+    layout = "doc_id bigint, toxic boolean, length int, text string"
     return materialize(map_texts(texts, restored, layout, SLICE_BYTES), "examples")
 
 
-def _map_examples(examples: DataFrame, function, outputs: str) -> DataFrame:
-    return map_texts(examples.withColumn("text", F.array_join("words", " ")), function, outputs)
-
-
 def _suspect_terms(examples: DataFrame, limit: int) -> pa.Array:
     """The terms that lean most surely toward the toxic examples."""
 
     def count(part: pa.RecordBatch) -> list:
-        terms, hits = find_terms(part["words"])
+        terms, hits = find_terms(pc.ascii_split_whitespace(part["text"]))
         is_toxic = part["toxic"].to_numpy(zero_copy_only=False)[hits.texts]
-        sides = (hits.terms[is_toxic], hits.terms[~is_toxic])
-        return [terms, *(np.bincount(side, minlength=len(terms)) for side in sides)]
+        sides = (hits.counts * is_toxic, hits.counts * ~is_toxic)
+        return [terms, *(np.bincount(hits.terms, side, len(terms)) for side in sides)]
 
-    toxic, clean = examples.selectExpr("count_if(toxic) + 1", "count_if(NOT toxic) + 1").first()
-    counts = _map_examples(examples, count, "term string, toxic bigint, clean bigint")
+    words = dict(examples.groupBy("toxic").sum("length").collect())
+    toxic, clean = (words.get(side, 0) + 1 for side in (True, False))
+    counts = map_texts(examples, count, "term string, toxic bigint, clean bigint")
     totals = counts.groupBy("term").agg(F.expr("sum(toxic) toxic"), F.expr("sum(clean) clean"))
     leaning = totals.where(F.col("toxic") / toxic > LEAST_LIFT * F.col("clean") / clean)
     seen = (F.col("toxic") + F.col("clean")) / (toxic + clean)
@@ -101,14 +100,15 @@ def train(
     terms = _suspect_terms(examples, max_terms)
 
     def match(part: pa.RecordBatch) -> list:
-        hits = find_terms(part["words"], terms)[1]
+        hits = find_terms(pc.ascii_split_whitespace(part["text"]), terms)[1]
         offsets = np.searchsorted(hits.texts, np.arange(part.num_rows + 1))
-        return [part["doc_id"], part["toxic"], hits.lengths, ragged.lists(hits.terms, offsets)]
+        found = [ragged.lists(column, offsets) for column in (hits.terms, hits.counts)]
+        return [part["doc_id"], part["toxic"], part["length"], *found]
 
-    layout = "doc_id bigint, toxic boolean, length int, terms array<int>"
-    matched = _map_examples(examples, match, layout).toArrow().sort_by("doc_id")
-    found = matched["terms"].combine_chunks()
-    columns = (found.value_parent_indices(), found.flatten(), matched["length"])
+    layout = "doc_id bigint, toxic boolean, length int, terms array<int>, counts array<int>"
+    matched = map_texts(examples, match, layout).toArrow().sort_by("doc_id")
+    found, counts = (matched[name].combine_chunks() for name in ("terms", "counts"))
+    columns = (found.value_parent_indices(), found.flatten(), counts.flatten(), matched["length"])
     hits = Hits(*(column.to_numpy() for column in columns))
     return ToxicityModel(characters, fit_lexicon(terms, hits, matched["toxic"].to_numpy()))
 
@@ -121,6 +121,16 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", model.score().alias("score"))
 
 
+def restore_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Give each input row its ``doc_id`` and the ``text`` that is scored: its restored words."""
+
+    def restored(part: pa.RecordBatch) -> list:
+        return [part["doc_id"], pc.binary_join(restore(part["text"], model.characters), " ")]
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable_text())
+    return map_texts(texts, restored, "doc_id bigint, text string", SLICE_BYTES)
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score below the threshold. Nothing is shuffled."""
     return docs.where(model.score() < threshold)
