@@ -7,7 +7,7 @@ All texts with ``m + t * e <= (1 - t) * p / 2`` therefore reach the threshold ``
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.llm import ragged
@@ -16,8 +16,9 @@ from trackatlas.llm.lsh_forest import Forest
 from trackatlas.operators.joins import lookup_join
 from trackatlas.sources.scratch import checkpoint
 
-# A home with this many leaves is a crowd. Its pivot is the shingles that most of the first have.
-VOTERS = 15
+# The leaves of a home draw for this many seats. If they fill more than half they are a crowd, and
+# its pivot is the shingles that most of the seated have.
+SEATS = 15
 
 
 def reach(threshold: float) -> float:
@@ -32,15 +33,15 @@ def _pivots(leaves: DataFrame, forest: Forest) -> DataFrame:
             shingles, offsets = forest.shingles(voters.values)
             sets = [np.unique(own) for own in np.split(shingles, offsets[1:-1])]
             shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
-            pivots.append(shingles[votes >= min(votes.max(), VOTERS // 2 + 1)])
+            pivots.append(shingles[votes >= min(votes.max(), len(sets) // 2 + 1)])
         shingles, offsets = np.concatenate(pivots), ragged.offsets_of(list(map(len, pivots)))
         pivots = ragged.lists(shingles.view(np.int64), offsets)
         return [crowds["home"], pivots, forest.labels(shingles, offsets)]
 
-    place = F.row_number().over(Window.partitionBy("home").orderBy("leaf"))
-    first = leaves.select("home", "text", place.alias("place")).where(f"place <= {VOTERS}")
-    crowds = first.groupBy("home").agg(F.collect_list("text").alias("voters"))
-    crowds = crowds.where(F.size("voters") == VOTERS).withColumn("text", F.get("voters", 0))
+    seats = leaves.groupBy("home", F.expr(f"pmod(xxhash64(leaf), {SEATS})"))
+    seated = seats.agg(F.min_by("text", "leaf").alias("text"))
+    homes = seated.groupBy("home").agg(F.collect_list("text").alias("voters"))
+    crowds = homes.where(F.size("voters") > SEATS / 2).withColumn("text", F.get("voters", 0))
     return map_texts(crowds, elect, "home bigint, pivot array<bigint>, labels array<bigint>")
 
 

@@ -203,14 +203,15 @@ def _meetings(called: DataFrame, texts: DataFrame, part_size: int) -> DataFrame:
 
     Hosts meet their visitors, and also each other unless they are a clique.
     """
-    weight = F.least(F.greatest("shingles", F.lit(LEAST_SHINGLES)), F.lit(part_size))
+    weight = F.greatest("shingles", F.lit(LEAST_SHINGLES))
     called = called.select("leaf", "copies", "meeting", "is_host", weight.alias("weight"))
     called, measured = measured_checkpoint(called, total=F.expr("coalesce(sum(weight), 0)"))
     # Parts shrink, by up to eight times, where full ones would leave most tasks without work.
-    size = min(part_size, max(part_size / 8, measured["total"] / task_count(texts.sparkSession)))
+    even_share = measured["total"] // task_count(texts.sparkSession)
+    size = min(part_size, max(part_size // 8, even_share, 1))
     sizes = called.groupBy("meeting").agg(
-        F.expr(f"ceil(sum(IF(is_host, weight, 0)) / {size}D) AS host_parts"),
-        F.expr(f"ceil(sum(IF(is_host, 0, weight)) / {size}D) AS visitor_parts"),
+        F.expr(f"ceil(sum(IF(is_host, least(weight, {size}), 0)) / {size}) AS host_parts"),
+        F.expr(f"ceil(sum(IF(is_host, 0, least(weight, {size}))) / {size}) AS visitor_parts"),
     )
     busy = lookup_join(called, sizes.where("meeting >= 0 OR visitor_parts > 0"), ["meeting"])
     lot = "xxhash64(leaf)"
