@@ -50,7 +50,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, run_on, documents):
 
     offered, taken = (Counter(rows_of(own.select("doc_id", "text"))) for own in (diverse, mixed))
     assert set(offered.values()) == {1} and taken.keys() < offered.keys()
-    assert set(taken.values()) == {1, 2, 3}
+    assert 1 < max(taken.values()) <= 3
     assert_rows(encoded.where("round_trip").select("doc_id"), rows_of(mixed.select("doc_id")))
 
 

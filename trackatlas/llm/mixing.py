@@ -18,7 +18,7 @@ from trackatlas.llm.corpus import materialize, one_row_per_key, text_or_empty, u
 from trackatlas.llm.words import WORD_PATTERN
 from trackatlas.operators.joins import lookup_join
 from trackatlas.operators.ordering import cut_slices, with_running_total
-from trackatlas.sources.scratch import measured_checkpoint
+from trackatlas.sources.scratch import checkpoint
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -75,10 +75,8 @@ def _plan(docs: DataFrame, weights: Weights, share: float, max_epochs: int, seed
         F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
     )
     sized = materialize(sized, "sizes")
-    sources, measured = measured_checkpoint(
-        sized.groupBy("queue").agg(F.sum("size").alias("source_size")), words=F.sum("source_size")
-    )
-    budget = share * (measured["words"] or 0)
+    sources = checkpoint(sized.groupBy("queue").agg(F.sum("size").alias("source_size")))
+    budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     supply = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
     sources = _with_weights(sources, weights).withColumn("supply", supply)
     sources = materialize(_running(sources, ["queue"], "source_size", "queue_end"), "sources")
