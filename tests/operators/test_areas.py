@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests import plain
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, physical_plan
 from trackatlas.operators.areas import points_in_areas
 
 
@@ -24,3 +24,12 @@ def test_tangled_rings_of_every_size_with_many_points_on_their_edges(spark):
     areas = frame(spark, "map_areas", [(i, None, None, ring) for i, ring in enumerate(rings)])
     inside = points_in_areas(frame(spark, "lat_e7 bigint, lon_e7 bigint", points.tolist()), areas)
     assert_rows(inside, expected)
+
+
+def test_many_world_sized_areas_leave_the_points_unshuffled(spark):
+    world = [(-900_000_000, -1_800_000_000), (-900_000_000, 1_800_000_000), (900_000_000, 0)]
+    areas = frame(spark, "map_areas", [(area_id, None, None, world) for area_id in range(50)])
+    points = frame(spark, "lat_e7 bigint, lon_e7 bigint", [(0, 0), (800_000_000, 900_000_000)])
+    inside = points_in_areas(points, areas)
+    assert "- Exchange" not in physical_plan(inside)
+    assert_rows(inside, [(area_id, 0, 0) for area_id in range(50)])

@@ -1,6 +1,6 @@
 """Which points lie in which polygons, decided exactly in integer arithmetic.
 
-Two equi-joins stand in for comparing every point with every edge. The first, on one-degree squares,
+Two equi-joins stand in for comparing every point with every edge. The first, on squares of a grid,
 finds the areas whose bounds hold a point. The second is on *strips*, narrow bands of an area's
 latitudes. From west to east a strip has *zones* that edges pass through, and between them gaps that
 are wholly inside or wholly outside. Only a point in a zone is compared with edges, and only with
@@ -20,6 +20,9 @@ from trackatlas.operators.pyramid import pyramid_tiles
 # An area has one strip per corner, but no fewer than this.
 MIN_STRIPS = 32
 
+# Squares are one degree wide, or wider if the areas' bounds would cover more of them than this.
+MOST_SQUARES = 100_000
+
 _BYTES_PER_EDGE = 56
 _ON_BORDER = 1 << 32
 
@@ -78,11 +81,16 @@ def _with_bounds(areas: DataFrame) -> DataFrame:
     )
 
 
-def _squares(bounded: DataFrame) -> DataFrame:
+def _square_side(bounded: DataFrame) -> int:
+    surface = "coalesce(sum(DOUBLE(north - south) * (east - west)), 0)"
+    return max(E7, bounded.selectExpr(f"ceil(sqrt({surface} / {MOST_SQUARES}))").first()[0])
+
+
+def _squares(bounded: DataFrame, side: int) -> DataFrame:
     return (
         bounded.drop("ring")
-        .withColumn("square_y", F.expr(f"explode(sequence(south div {E7}, north div {E7}))"))
-        .withColumn("square_x", F.expr(f"explode(sequence(west div {E7}, east div {E7}))"))
+        .withColumn("square_y", F.expr(f"explode(sequence(south div {side}, north div {side}))"))
+        .withColumn("square_x", F.expr(f"explode(sequence(west div {side}, east div {side}))"))
     )
 
 
@@ -143,9 +151,10 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     A point is held if it lies on an edge, or inside the ring by the even-odd rule.
     """
     bounded = _with_bounds(areas)
-    squared = points.selectExpr("*", f"lat_e7 div {E7} AS square_y", f"lon_e7 div {E7} AS square_x")
+    side = _square_side(bounded)
+    squared = points.selectExpr("*", f"lat_e7 div {side} square_y", f"lon_e7 div {side} square_x")
     candidates = (
-        lookup_join(squared, _squares(bounded), ["square_y", "square_x"], fact_bytes="96")
+        lookup_join(squared, _squares(bounded, side), ["square_y", "square_x"], fact_bytes="96")
         .where("lat_e7 >= south AND lat_e7 <= north AND lon_e7 >= west AND lon_e7 <= east")
         .selectExpr(*points.columns, "area_id", "(lat_e7 - south) div strip_height AS strip")
     )

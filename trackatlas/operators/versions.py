@@ -118,10 +118,10 @@ def audit_versions(store: DataFrame) -> DataFrame:
     """Check the key and the payload of every version of every map slot."""
     versions = store.where(is_map_slot())
     heads = versions.groupBy("row_key").agg(F.expr(f"max_by(load_id, {AGE}) AS load_id"))
-    sized = distinct_versions(versions).selectExpr(
+    sized = versions.selectExpr(
         "row_key", "load_id", "payload", "CAST(coalesce(length(payload), 0) AS BIGINT) AS size"
     )
-    checked = inspect_tiles(sized, digest=False)
+    checked = inspect_tiles(sized, digest=False).dropDuplicates(["row_key", "load_id"])
     marked = checked.join(heads.withColumn("newest", F.lit(True)), ["row_key", "load_id"], "left")
     return marked.select(
         "row_key",
