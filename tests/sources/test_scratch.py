@@ -2,6 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from trackatlas.sources.files import temporary_folder
 from trackatlas.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
 
 
@@ -25,3 +26,10 @@ def test_a_local_session_gets_a_folder_of_its_own(monkeypatch, tmp_path):
     folder = shared_folder(session)
     assert folder.startswith(str(tmp_path))
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_temporary_folder_takes_only_itself_away(spark, tmp_path):
+    (tmp_path / "other").touch()
+    with temporary_folder(spark, str(tmp_path), "work") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+    assert [path.name for path in tmp_path.iterdir()] == ["other"]
