@@ -6,6 +6,7 @@ has to be unique, so a *document* is identified by both together.
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackatlas.llm.ragged import bounded_spans
-from trackatlas.sources.files import create_temporary_folder
+from trackatlas.sources.files import create_temporary_folder, temporary_folder
 from trackatlas.sources.scratch import shared_folder
 from trackatlas.sources.tables import quoted, write_table
 
@@ -85,6 +86,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{create_temporary_folder(spark, shared_folder(spark), purpose)}/{purpose}"
 
 
+def work_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one, for bulky tables that are needed only within a block."""
+    return temporary_folder(spark, shared_folder(spark), purpose)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a scratch table that outlives any executor."""
     return write_table(rows, scratch_path(rows.sparkSession, purpose))

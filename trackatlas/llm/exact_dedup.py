@@ -12,7 +12,14 @@ overflow *pages*, which have owners of their own and whose entries are merged wh
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackatlas.llm.corpus import keep_documents, scratch_path, text_digest, text_or_empty
+from trackatlas.llm.corpus import (
+    keep_documents,
+    materialize,
+    scratch_path,
+    text_digest,
+    text_or_empty,
+    work_folder,
+)
 from trackatlas.session import task_count
 from trackatlas.sources.scratch import checkpoint, measured_checkpoint
 from trackatlas.sources.tables import write_table
@@ -154,4 +161,6 @@ def find_copies(
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return keep_documents(docs, find_copies(docs).where("kept"))
+    with work_folder(docs.sparkSession, "text-index") as path:
+        kept = materialize(find_copies(docs, path).where("kept"), "kept")
+    return keep_documents(docs, kept)

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackatlas.llm import ragged
-from trackatlas.llm.corpus import map_texts, materialize, readable_text, text_spans
+from trackatlas.llm.corpus import map_texts, readable_text, text_spans, work_folder
 from trackatlas.llm.deobfuscation import CharacterModel, learn_character_model, restore
 from trackatlas.llm.lexicon import Hits, Lexicon, find_terms, fit_lexicon
+from trackatlas.sources.tables import write_table
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 40_000
@@ -58,8 +59,7 @@ def _examples(
         words = restore(part["text"], characters)
         return [part["doc_id"], part["toxic"], words.value_lengths(), pc.binary_join(words, " ")]
 
-    layout = "doc_id bigint, toxic boolean, length int, text string"
-    return materialize(map_texts(texts, restored, layout, SLICE_BYTES), "examples")
+    return map_texts(texts, restored, "doc_id bigint, toxic boolean, length int, text string")
 
 
 def _suspect_terms(examples: DataFrame, limit: int) -> pa.Array:
@@ -85,20 +85,7 @@ def _suspect_terms(examples: DataFrame, limit: int) -> pa.Array:
     return pa.array([row.term for row in surest.collect()], pa.string())
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
-    """Learn the character model from all texts, and the lexicon from the ``toxic`` of ``labels``.
-
-    The lexicon is fitted on at most ``max_examples`` labelled ids, chosen by hash, and on at most
-    ``max_terms`` terms; only which of those occur where is collected. Labels with a null id or
-    verdict are ignored. An id with several labels is toxic if any says so, and one with several
-    texts gives the last of them by code point. Without toxic examples, all texts score low.
-    """
-    characters = learn_character_model(docs)
-    examples = _examples(docs, labels, characters, max_examples)
-    terms = _suspect_terms(examples, max_terms)
-
+def _fit(examples: DataFrame, terms: pa.Array) -> Lexicon:
     def match(part: pa.RecordBatch) -> list:
         hits = find_terms(pc.ascii_split_whitespace(part["text"]), terms)[1]
         offsets = np.searchsorted(hits.texts, np.arange(part.num_rows + 1))
@@ -110,7 +97,23 @@ def train(
     found, counts = (matched[name].combine_chunks() for name in ("terms", "counts"))
     columns = (found.value_parent_indices(), found.flatten(), counts.flatten(), matched["length"])
     hits = Hits(*(column.to_numpy() for column in columns))
-    return ToxicityModel(characters, fit_lexicon(terms, hits, matched["toxic"].to_numpy()))
+    return fit_lexicon(terms, hits, matched["toxic"].to_numpy())
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+) -> ToxicityModel:
+    """Learn the character model from all texts, and the lexicon from the ``toxic`` of ``labels``.
+
+    The lexicon is fitted on at most ``max_examples`` labelled ids, chosen by hash, and on at most
+    ``max_terms`` terms; only which of those occur where is collected. Labels with a null id or
+    verdict are ignored. An id with several labels is toxic if any says so, and one with several
+    texts gives the last of them by code point. Without toxic examples, all texts score low.
+    """
+    characters = learn_character_model(docs)
+    with work_folder(docs.sparkSession, "examples") as folder:
+        examples = write_table(_examples(docs, labels, characters, max_examples), f"{folder}/rows")
+        return ToxicityModel(characters, _fit(examples, _suspect_terms(examples, max_terms)))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,7 +131,7 @@ def restore_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return [part["doc_id"], pc.binary_join(restore(part["text"], model.characters), " ")]
 
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text())
-    return map_texts(texts, restored, "doc_id bigint, text string", SLICE_BYTES)
+    return map_texts(texts, restored, "doc_id bigint, text string")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
