@@ -26,6 +26,8 @@ SLICE_BYTES = 1 << 20
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` with whatever columns it has."""
@@ -101,6 +103,15 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time from now on, unless the session has its own limit.
+
+    Each batch exists several times outside the heap, and the default size is 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def text_spans(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Spans of rows that hold about ``limit`` bytes of text. A text is never cut."""
     return bounded_spans(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, limit)

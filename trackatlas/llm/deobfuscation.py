@@ -137,7 +137,7 @@ def learn_character_model(docs: DataFrame) -> CharacterModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = _gram_counts(pa.array([], pa.string()))
-        for part in text_slices(batches, 2 << 20):
+        for part in text_slices(batches):
             both = pa.concat_tables([totals, _gram_counts(part["text"])])
             summed = both.group_by("gram", use_threads=False).aggregate([("count", "sum")])
             totals = summed.rename_columns(totals.column_names)

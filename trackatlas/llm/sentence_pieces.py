@@ -22,7 +22,7 @@ from trackatlas.llm.piece_lattice import SCORE_UNIT, SPACE_MARK, PieceLattice, V
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A segment is searched once per slice of text, and this many bytes of segments at a time.
-SLICE_BYTES, LATTICE_BYTES = 4 << 20, 1 << 16
+SLICE_BYTES, LATTICE_BYTES = 2 << 20, 1 << 16
 
 _ENCODED = (
     "doc_id bigint, ids array<int>, n_tokens bigint, score double, alternatives array<struct<"

@@ -23,9 +23,6 @@ MAX_TERMS = 10_000
 # have this log-likelihood ratio against chance.
 LEAST_LIFT, LEAST_SUPPORT = 3, 7
 
-# A token is decoded once per slice, so slices are as large as memory comfortably allows.
-SLICE_BYTES = 3 << 20
-
 
 class ToxicityModel(NamedTuple):
     """The character model that restores a text, and the lexicon that scores its words."""
@@ -39,7 +36,7 @@ class ToxicityModel(NamedTuple):
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                for span in text_spans(texts, SLICE_BYTES):
+                for span in text_spans(texts):
                     yield pa.array(self.lexicon.score(restore(texts[span], self.characters)))
 
         return toxicity(readable_text())
