@@ -1,12 +1,13 @@
 """From raw documents to token ids: drop toxic texts and copies, mix the sources, then encode.
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet and read back as the
-next stage's ``docs``, so a lost executor costs at most part of one stage.
+next stage's ``docs``, so a lost executor costs at most part of one stage. The shuffling stages fill
+the executors' heaps, so the stages that run Python keep their batches small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackatlas.llm.corpus import read_corpus_table
+from trackatlas.llm.corpus import read_corpus_table, use_small_batches
 from trackatlas.llm.exact_dedup import drop_copies
 from trackatlas.llm.jaccard_join import drop_near_copies
 from trackatlas.llm.mixing import mix_documents
@@ -19,6 +20,7 @@ from trackatlas.sources.tables import write_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's ``labels`` rejects."""
+    use_small_batches(spark)
     return drop_toxic(docs, train(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
@@ -29,6 +31,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of documents linked by a similarity of 0.8 or more."""
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -39,6 +42,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row of the mix into SentencePiece ids."""
+    use_small_batches(spark)
     return encode(docs)
 
 
