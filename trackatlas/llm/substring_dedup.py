@@ -46,7 +46,7 @@ MOST_WINDOWS = np.iinfo(STRETCH["windows"]).max
 BUCKET_TEXT_BYTES = 8 << 20
 
 _DOCUMENT = ["precedence", "text_hash"]
-_PACKET = "bucket bigint, stretches binary"
+_PACKET = "bucket int, stretches binary"
 _VERDICT = "precedence bigint, text_hash bigint, start int, windows tinyint, verdict tinyint"
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
@@ -173,7 +173,7 @@ def _verdicts(
             yield pa.record_batch(columns, schema=verdict_schema)
 
     packets = docs.mapInArrow(send, _PACKET)
-    dealt = packets.repartition(task_count(docs.sparkSession), "bucket")
+    dealt = packets.repartitionById(task_count(docs.sparkSession), "bucket")
     return dealt.groupBy("bucket").applyInArrow(judge, _VERDICT)
 
 
