@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, rows_of
 from trackatlas.llm.cover_tree import BASE, DualTreeSearch, build_tree
-from trackatlas.llm.top_k import quantised, top_inner_products
+from trackatlas.llm.top_k import plan_visits, quantised, top_inner_products
 
 LAYOUT = "vec_id bigint, vector array<bigint>"
 
@@ -51,6 +51,24 @@ def test_clusters_are_pruned_without_changing_the_result():
     assert found.scored < scores.size / 5
 
 
+def test_most_blocks_of_clustered_data_are_never_visited(spark):
+    data = list(enumerate(clustered(4000).tolist()))
+    vectors = frame(spark, LAYOUT, data)
+    search = (vectors.where("vec_id % 40 = 0"), vectors, 5, 12 * 100, 8)
+    visitors, index = plan_visits(*search)
+    visits = [index.parts[cells].sum() for (cells,) in rows_of(visitors.select("cells"))]
+    assert np.mean(visits) < index.parts.sum() / 5
+    assert_rows(top_inner_products(*search), every_pair(data[::40], data, 5))
+
+
+def test_repeated_rows_fill_many_blocks_and_one_id_may_ask_twice(spark):
+    data = [(1, [3, 3])] * 400 + [(2, [-5, 1]), (3, [1, -7])]
+    queries = [(9, [-4, 0]), (9, [0, -4]), (9, [2, 2, 2])]
+    search = (frame(spark, LAYOUT, queries), frame(spark, LAYOUT, data), 2, 2 * 40, 8)
+    assert plan_visits(*search)[1].trees.agg(F.max(F.size("ids"))).first()[0] < 80
+    assert_rows(top_inner_products(*search), every_pair(queries, data, 2))
+
+
 @pytest.mark.parametrize("block_components", [600, 1 << 20])
 def test_blocks_ties_and_odd_vectors(spark, block_components):
     random = np.random.default_rng(2)

@@ -80,14 +80,49 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> CoverTre
     return CoverTree(ids[order], vectors[order], *map(np.array, zip(*nodes)))
 
 
+def far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` points, each the farthest from those before it: a covering net."""
+    chosen, gaps = [], np.full(len(points), np.inf)
+    while len(chosen) < count and gaps.max() > 0:
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    return points[chosen]
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each point's nearest centre, and the distance to it."""
+    numbers = np.argmax(points @ centres.T - np.einsum("ij,ij->i", centres, centres) / 2, axis=1)
+    return numbers, np.linalg.norm(points - centres[numbers], axis=1)
+
+
+def _bounds(centre_scores, query_norms, query_radii, norms, radii) -> np.ndarray:
+    widest = (query_norms + query_radii) * (norms + radii)
+    return centre_scores + widest * (1 + SLACK) - query_norms * norms
+
+
+def within_reach(
+    queries: CoverTree, floors: np.ndarray, centres: np.ndarray, radii: np.ndarray
+) -> np.ndarray:
+    """The numbers of the balls that might reach the worst floor of some leaf of the queries."""
+    leaves = np.flatnonzero(queries.child_count == 0)
+    worst = np.array([floors[queries.rows(leaf)].min() for leaf in leaves])
+    own = queries.vectors[queries.start[leaves]]
+    own_norms, norms = np.linalg.norm(own, axis=1)[:, None], np.linalg.norm(centres, axis=1)
+    bounds = _bounds(own @ centres.T, own_norms, queries.radius[leaves, None], norms, radii)
+    return np.flatnonzero((bounds >= worst[:, None]).any(axis=0))
+
+
 class DualTreeSearch:
     """The ``k`` best ``scores`` and their ``ids`` for each query, other than its own id.
 
     Rows follow ``queries.vectors``, best first and ties to the smaller id; places that no vector
-    fills hold ``NO_SCORE``. ``scored`` counts the pairs that pruning did not save.
+    fills hold ``NO_SCORE``. ``scored`` counts the pairs that pruning did not save. ``floors`` may
+    give a score per query that k vectors elsewhere reach; nothing below it is then reported.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | int = NO_SCORE
+    ):
         self._queries, self._data, self._k = queries, data, k
         self._query_norms = np.linalg.norm(queries.vectors, axis=1)
         self._data_norms = np.linalg.norm(data.vectors, axis=1)
@@ -102,7 +137,7 @@ class DualTreeSearch:
         self.scored = 0
         # A floor is a score that k vectors are known to reach. A first look at the most promising
         # leaves sets them, so that the descent can prune from its very top.
-        self._floors = self.scores[:, 0].copy()
+        self._floors = np.maximum(self.scores[:, 0], floors)
         data_leaves = np.flatnonzero(data.child_count == 0)
         for leaf in np.flatnonzero(queries.child_count == 0):
             self._score(leaf, self._next_run(leaf, data_leaves, 4 * k)[0])
@@ -116,8 +151,8 @@ class DualTreeSearch:
         """The data nodes that might still reach the worst floor under the query node."""
         own_norm = self._query_norms[self._queries.start[query_node]]
         norms = self._data_norms[self._data.start[nodes]]
-        widest = (own_norm + self._queries.radius[query_node]) * (norms + self._data.radius[nodes])
-        bounds = self._centre_scores(query_node, nodes) + widest * (1 + SLACK) - own_norm * norms
+        own_radius, radii = self._queries.radius[query_node], self._data.radius[nodes]
+        bounds = _bounds(self._centre_scores(query_node, nodes), own_norm, own_radius, norms, radii)
         return nodes[bounds >= self._floors[self._queries.rows(query_node)].min()]
 
     def _descend(self) -> None:

@@ -1,32 +1,48 @@
-"""Exact top-k search by inner product, as dual-tree searches between blocks of cover trees.
-
-Queries and data are each dealt into blocks of bounded size, by a hash that spreads even equal
-vectors. Every block is indexed once. Spark then brings each query tree to each data tree, and
-merges the best results per query on the way to its last shuffle.
+"""Exact top-k search by inner product, as a dual-tree search over a distributed cover tree.
+
+1. The top level is a net of centres, chosen on one block's worth of the data. Every query and data
+   vector joins the *cell* of its nearest centre.
+2. A cell is dealt into blocks of bounded size, even if all its vectors are equal, and every block
+   is indexed once as a cover tree.
+3. Each query tree scouts one block of its most promising cell. The kth scores found there are
+   *floors*, and cells whose covering radius cannot reach them are pruned before any shuffle.
+4. The query trees visit all blocks of the remaining cells. A task holds one data tree while its
+   visitors stream past, and passes on only the matches that reach a floor.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackatlas.llm import ragged
-from trackatlas.llm.corpus import arrow_schema
-from trackatlas.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, build_tree
+from trackatlas.llm import cover_tree, ragged
+from trackatlas.llm.corpus import arrow_schema, materialize
+from trackatlas.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from trackatlas.llm.hilbert import long_array
 from trackatlas.session import task_count
 
 # The components in one block of data and of queries: 16,384 and 1,024 vectors of 64 dimensions.
 BLOCK_COMPONENTS = 1 << 20
 QUERY_BLOCK_SHARE = 16
 
+# There is one cell per block of data, up to this many. Only figures per cell are collected.
+MOST_CELLS = 1024
+
 LEAF_SIZE = 64
 
+_ROUTED = "vec_id bigint, vector array<bigint>, cell int, distance double"
 _TREE = (
-    "block int, ids array<bigint>, vectors array<bigint>, start array<bigint>, size array<bigint>, "
+    "ids array<bigint>, vectors array<bigint>, start array<bigint>, size array<bigint>, "
     "radius array<double>, first_child array<bigint>, child_count array<bigint>"
 )
-_MATCH = "query_id bigint, query_row bigint, vec_id bigint, score bigint"
+_BLOCK = f"block bigint, cells array<int>, floors array<bigint>, {_TREE}"
+_MATCH = "query_id bigint, query_block bigint, query_row bigint, vec_id bigint, score bigint"
+
+# What becomes of a one-row batch of queries at a block of data, or at a block that stayed empty.
+Visit = Callable[[pa.RecordBatch, CoverTree | None], Iterator[list]]
 
 
 def quantised(embedding: Column, scale: int) -> Column:
@@ -45,29 +61,146 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & (square < 2.0**62))
 
 
-def _index_blocks(vectors: DataFrame, components: int, leaf_size: int) -> tuple[DataFrame, int]:
-    """One row per block, holding its cover tree, and the number of blocks."""
-    total = vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
-    blocks, schema = total // components + 1, arrow_schema(_TREE)
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors as rows, cut or padded with zeros to one width."""
+    vectors = pc.list_slice(vectors, 0, width)
+    sizes = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(sizes), width), np.int64)
+    matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(vectors)
+    return matrix
+
+
+def _as_row(block: int, cells: np.ndarray, floors: np.ndarray, tree: CoverTree) -> list:
+    parts = (cells.astype(np.int32), floors, *tree)
+    return [[block], *(ragged.lists(part.ravel(), np.array([0, part.size])) for part in parts)]
+
 
-    def index(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        sizes = pc.list_value_length(rows["vector"]).to_numpy()
-        matrix = np.zeros((len(sizes), sizes.max()), np.int64)
-        matrix[np.arange(sizes.max()) < sizes[:, None]] = pc.list_flatten(rows["vector"])
-        tree = build_tree(rows["vec_id"].to_numpy(), matrix, leaf_size)
-        cells = [ragged.lists(part.ravel(), np.array([0, part.size])) for part in tree]
-        return pa.table([[block[0].as_py()], *cells], schema=schema)
+def _read_tree(row: pa.RecordBatch) -> CoverTree:
+    tree = CoverTree(*(row[name][0].values.to_numpy() for name in CoverTree._fields))
+    return tree._replace(vectors=tree.vectors.reshape(len(tree.ids), -1))
 
-    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
-    tasks = min(blocks, task_count(vectors.sparkSession))
-    dealt = vectors.withColumn("block", block).repartitionById(tasks, "block")
-    return dealt.groupBy("block").applyInArrow(index, _TREE), blocks
 
+def _of_cell(numbers: np.ndarray) -> Column:
+    return F.get(long_array(numbers.tolist()), "cell")
 
-def _read_tree(pair: pa.Table, row: int) -> CoverTree:
-    tree = CoverTree(*(pair[name][row].values.to_numpy() for name in CoverTree._fields))
-    width = len(tree.vectors) // len(tree.ids)
-    return tree._replace(vectors=tree.vectors.reshape(len(tree.ids), width))
+
+class BlockIndex:
+    """Vectors as cover trees under some centres. ``trees`` has one row per block.
+
+    Per cell, ``parts`` counts the blocks and ``radii`` has the covering radius. Part ``p`` of cell
+    ``c`` is block ``c + p * MOST_CELLS``. Its ``cells`` name the one that promises it the most.
+    """
+
+    def __init__(self, vectors: DataFrame, centres: np.ndarray, block_rows: int, leaf_size: int):
+        routed = materialize(self._route(vectors, centres), "routed-vectors")
+        self.parts, self.radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+        summary = routed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows), F.max("distance"))
+        for cell, parts, radius in summary.collect():
+            self.parts[cell], self.radii[cell] = parts, radius
+        schema = arrow_schema(_BLOCK)
+
+        def index(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            matrix = _matrix(rows["vector"], centres.shape[1])
+            tree = cover_tree.build_tree(rows["vec_id"].to_numpy(), matrix, leaf_size)
+            promising = np.argmax(centres @ matrix.mean(axis=0), keepdims=True)
+            floors = np.full(len(matrix), NO_SCORE)
+            return pa.table(_as_row(key[1].as_py(), promising, floors, tree), schema=schema)
+
+        part = F.pmod(F.xxhash64("row"), _of_cell(self.parts))
+        tasks = int(self.parts.sum().clip(1, task_count(vectors.sparkSession)))
+        task = (_of_cell(ragged.offsets_of(self.parts)) + part) % tasks
+        places = {"block": F.col("cell") + part * MOST_CELLS, "task": task.cast("int")}
+        dealt = routed.withColumns(places).repartitionById(tasks, "task")
+        trees = dealt.groupBy("task", "block").applyInArrow(index, _BLOCK)
+        self.trees = materialize(trees, "trees")
+
+    @staticmethod
+    def _route(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+        schema = arrow_schema(_ROUTED)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                nearest = cover_tree.nearest(_matrix(rows["vector"], centres.shape[1]), centres)
+                yield pa.record_batch([*rows.columns, *nearest], schema=schema)
+
+        # The row number spreads even repeated rows over the blocks, and is fixed once written.
+        return vectors.mapInArrow(route, _ROUTED).withColumn("row", F.monotonically_increasing_id())
+
+
+def _top_level(data: DataFrame, block_components: int) -> tuple[np.ndarray, int]:
+    """The centres of the cells, and the number of vectors that fill a block."""
+    rows, width = data.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+    block_rows = max(block_components // width, 1)
+    blocks = rows // block_rows + 1
+    sample = data.where(F.xxhash64("vec_id") % blocks == 0).limit(block_rows).toArrow()
+    points = _matrix(sample["vector"], width) if sample.num_rows else np.zeros((1, width))
+    return cover_tree.far_apart(points.astype(float), min(blocks, MOST_CELLS)), block_rows
+
+
+def _meet(
+    visitors: DataFrame, trees: DataFrame, parts: np.ndarray, visit: Visit, outputs: str
+) -> DataFrame:
+    """Bring each query tree to the first ``parts`` data trees of each of its ``cells``.
+
+    A data tree with more than one task's share of the visits is copied into several *lanes*.
+    """
+    tasks, schema = task_count(trees.sparkSession), arrow_schema(outputs)
+    visitors, crowds = visitors.withColumn("cell", F.explode("cells")), np.zeros_like(parts)
+    for cell, crowd in visitors.groupBy("cell").count().collect():
+        crowds[cell] = crowd
+    lanes = np.minimum(crowds, np.ceil(crowds * tasks / max(crowds @ parts, 1))).astype(np.int64)
+
+    def each_below(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))))
+
+    hosts = (
+        trees.selectExpr("*", f"int(block % {MOST_CELLS}) cell", f"block div {MOST_CELLS} part")
+        .where((F.col("part") < _of_cell(parts)) & (_of_cell(lanes) > 0))
+        .select("*", each_below(_of_cell(lanes)).alias("lane"), F.lit(False).alias("is_guest"))
+    )
+    lane = F.expr(f"block % {MOST_CELLS} + block div {MOST_CELLS}") % _of_cell(lanes)
+    guests = visitors.withColumns({"lane": lane, "is_guest": F.lit(True)})
+    guests = guests.withColumn("part", each_below(_of_cell(parts)))
+    first_meeting = _of_cell(ragged.offsets_of(parts.clip(1) * lanes))
+    seated = (
+        hosts.unionByName(guests)
+        .withColumn("meeting", first_meeting + F.col("part") * _of_cell(lanes) + F.col("lane"))
+        .drop("cells", "cell", "part", "lane")
+        .repartitionById(tasks, F.expr(f"int(meeting % {tasks})"))
+        .sortWithinPartitions("meeting", "is_guest")
+    )
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        host_of = {}
+        for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
+            meeting = row["meeting"][0].as_py()
+            if row["is_guest"][0].as_py():
+                for columns in visit(row, host_of.get(meeting)):
+                    yield pa.record_batch(columns, schema=schema)
+            else:
+                host_of = {meeting: _read_tree(row)}
+
+    return seated.mapInArrow(receive, outputs)
+
+
+def plan_visits(
+    queries: DataFrame, data: DataFrame, k: int, block_components: int, leaf_size: int
+) -> tuple[DataFrame, BlockIndex]:
+    """The query trees with their ``floors`` and the ``cells`` left to visit, and the index."""
+    centres, block_rows = _top_level(_usable(data), block_components)
+    index = BlockIndex(_usable(data), centres, block_rows, leaf_size)
+    query_rows, radii = max(block_rows // QUERY_BLOCK_SHARE, 1), index.radii
+    scouts = BlockIndex(_usable(queries).distinct(), centres, query_rows, leaf_size).trees
+
+    def scout(row: pa.RecordBatch, host: CoverTree | None) -> Iterator[list]:
+        tree, floors = _read_tree(row), row["floors"][0].values.to_numpy()
+        if host is not None:
+            floors = DualTreeSearch(tree, host, k).scores[:, -1]
+        cells = cover_tree.within_reach(tree, floors, centres, radii)
+        yield _as_row(row["block"][0].as_py(), cells, floors, tree)
+
+    scouted = _meet(scouts, index.trees, index.parts.clip(0, 1), scout, _BLOCK)
+    return materialize(scouted, "visits"), index
 
 
 def top_inner_products(
@@ -79,38 +212,28 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best rows of ``data``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have a ``vec_id`` and an integer ``vector``. A query never matches its own id, and
-    ties go to the smaller id. A shorter vector counts as padded with zeros. A row takes no part if
-    its id, its vector or a component is null, or if its length is 2**31 or more, as its scores
-    might then overflow. Repeated data rows each count; repeated queries count once, and different
-    vectors under one query id are ranked separately. Other columns are ignored.
+    Both inputs have a ``vec_id`` and an integer ``vector``. The centres are chosen among at most
+    ``block_components`` components of the data; they decide the work done, never the result.
+
+    A query never matches its own id, and ties go to the smaller id. A shorter vector counts as
+    padded with zeros. A row takes no part if its id, its vector or a component is null, or if its
+    length is 2**31 or more, as its scores might then overflow. Repeated data rows each count;
+    repeated queries count once, and different vectors under one query id are ranked separately.
+    Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    query_components = max(block_components // QUERY_BLOCK_SHARE, 1)
-    query_trees, rows = _index_blocks(_usable(queries).distinct(), query_components, leaf_size)
-    data_trees, columns = _index_blocks(_usable(data), block_components, leaf_size)
-    schema = arrow_schema(_MATCH)
-
-    def in_pairs(trees: DataFrame, side: int, others: int, pair: str) -> DataFrame:
-        copies = trees.withColumn("other", F.expr(f"explode(sequence(0L, {others - 1}L))"))
-        return copies.selectExpr(f"{pair} AS pair", f"{side} AS side", *CoverTree._fields)
-
-    def search(pair: pa.Table) -> pa.Table:
-        if pair.num_rows < 2:
-            return schema.empty_table()
-        query_tree, data_tree = (_read_tree(pair, row) for row in np.argsort(pair["side"]))
-        found = DualTreeSearch(query_tree, data_tree, k)
-        query, place = np.nonzero(found.scores != NO_SCORE)
-        matches = found.ids[query, place], found.scores[query, place]
-        return pa.table([query_tree.ids[query], query, *matches], schema=schema)
-
-    pairs = in_pairs(query_trees, 0, columns, f"block * {columns}L + other").unionByName(
-        in_pairs(data_trees, 1, rows, f"other * {columns} + block")
-    )
-    tasks = min(rows * columns, task_count(data.sparkSession))
-    dealt = pairs.withColumn("task", F.expr(f"int(pair % {tasks})")).repartitionById(tasks, "task")
-    matches = dealt.groupBy("task", "pair").applyInArrow(search, _MATCH)
-    best_first = Window.partitionBy("query_id", "query_row").orderBy(F.desc("score"), "vec_id")
+
+    def search(row: pa.RecordBatch, host: CoverTree | None) -> Iterator[list]:
+        if host is not None:
+            tree = _read_tree(row)
+            found = DualTreeSearch(tree, host, k, row["floors"][0].values.to_numpy())
+            query, place = np.nonzero(found.scores != NO_SCORE)
+            matches = found.ids[query, place], found.scores[query, place]
+            yield [tree.ids[query], pa.repeat(row["block"][0], len(query)), query, *matches]
+
+    visitors, index = plan_visits(queries, data, k, block_components, leaf_size)
+    matches = _meet(visitors, index.trees, index.parts, search, _MATCH)
+    best_first = Window.partitionBy("query_block", "query_row").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
