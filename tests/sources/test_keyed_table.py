@@ -1,7 +1,10 @@
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, physical_plan
+from trackatlas.operators.versions import in_key_ranges, look_up_tiles
 from trackatlas.sources import keyed_table
 from trackatlas.sources.commits import CommitLog
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
@@ -69,6 +72,24 @@ def test_stray_files_among_the_commits_are_ignored(spark, table, tmp_path):
     assert_rows(table.read(), [("a", 1, 1), ("b", 2, 2)])
 
 
+def test_a_lookup_skips_the_row_groups_of_other_tiles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROW_GROUP_BYTES", 1 << 16)
+    keys = [f"{x}-{y}-0" for x in range(100) for y in range(30)]
+    stored = {key: random.Random(key).randbytes(1000) for key in keys}
+    tiles = TileTable(spark, str(tmp_path))
+    tiles.load(as_records(frame(spark, "row_key string, payload binary", stored.items())))
+    for wanted in ([], keys[::7], ["7-3-0", "64-20-0", "32-10-1"]):
+        found = look_up_tiles(tiles, frame(spark, "row_key string", zip(wanted)), ["payload"])
+        expected = [(key, stored[key]) for key in wanted if key in stored]
+        assert_rows(found.select("row_key", "payload"), expected)
+    assert "GreaterThanOrEqual(row_key," in physical_plan(found).split("PushedFilters")[1]
+
+    nearby = tiles.read().where(in_key_ranges(wanted))
+    assert len(nearby.collect()) == 2
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < len(keys) / 5
+
+
 def test_reading_one_level_opens_no_file_of_another(spark, tmp_path):
     tiles = TileTable(spark, str(tmp_path))
     for keys in (["1-1-0", "1-1-3", "odd key"], ["1-1-3", "2-2-3", "0-0-8"]):

@@ -3,7 +3,10 @@
 Versions are ordered by ``loaded_at``, then ``load_id``. Rows of one slot and load are copies.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import batched, groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +14,15 @@ from pyspark.sql import functions as F
 from trackatlas.functions.grid import FIRST_EAST_COLUMN, FIRST_SOUTH_ROW
 from trackatlas.functions.keys import SLOT, is_map_slot, is_well_formed, key_address, parent_key
 from trackatlas.operators.codec import IS_SOUND, inspect_tiles
+from trackatlas.sources.keyed_table import KeyedTable
 from trackatlas.sources.scratch import checkpoint
 from trackatlas.sources.tile_table import as_records
 
 AGE = "struct(loaded_at, load_id)"
 
+# A lookup hands the scan at most this many ranges of keys. One place on the map needs nine.
+MOST_KEY_RANGES = 24
+
 
 def map_tiles(records: DataFrame, level: int | None = None) -> DataFrame:
     """The records that are map tiles with a well-formed key, with their address added."""
@@ -29,6 +36,26 @@ def with_keys_of(records: DataFrame, tiles: DataFrame) -> DataFrame:
     return records.join(F.broadcast(tiles.select("row_key")), "row_key", "left_semi")
 
 
+def in_key_ranges(keys: Iterable[str]) -> Column:
+    """A condition that all these keys meet: one range per column of tiles, or per few columns."""
+    columns = [list(own) for _, own in groupby(sorted(keys), lambda key: key.partition("-")[0])]
+    spans = batched(columns, len(columns) // MOST_KEY_RANGES + 1)
+    ranges = (F.col("row_key").between(span[0][0], span[-1][-1]) for span in spans)
+    return reduce(or_, ranges, F.lit(False))
+
+
+def look_up_tiles(
+    table: KeyedTable, tiles: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """A table's rows under the keys of ``tiles``, which has at most one row per well-formed key.
+
+    The scan skips the row groups outside the keys' ranges, and no other key is merged.
+    """
+    keys = tiles.select("row_key").toArrow()
+    is_near, wanted = in_key_ranges(keys["row_key"].to_pylist()), table.spark.createDataFrame(keys)
+    return table.read(pick_keys=lambda rows: with_keys_of(rows[is_near], wanted), columns=columns)
+
+
 def newest_rows(versions: DataFrame, keys: Sequence[str] = SLOT) -> DataFrame:
     """The newest row per value of ``keys``. Each task passes on only its own best candidate."""
     values = ", ".join(name for name in versions.columns if name not in keys)

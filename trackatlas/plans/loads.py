@@ -12,9 +12,9 @@ from trackatlas.operators.points import locate_points
 from trackatlas.operators.pyramid import coarsen, expand_tiles, pyramid_addresses, pyramid_tiles
 from trackatlas.operators.versions import (
     current_versions,
+    look_up_tiles,
     map_tiles,
     screen_staged_tiles,
-    with_keys_of,
 )
 from trackatlas.sources.keyed_table import KeyedTable
 from trackatlas.sources.scratch import checkpoint
@@ -62,11 +62,11 @@ def tiles_changed_by(pixels: DataFrame, table: TileTable) -> DataFrame:
     """The tiles that change when the pyramid of distinct level-0 pixels is added to a table.
 
     Gives ``row_key``, ``was_live``, ``added`` and the new ``payload``. Stored tiles that no pixel
-    falls in are neither shuffled nor opened; finding them reads the pixels a second time.
+    falls in are neither shuffled nor opened, and those far from any are not even read. Finding them
+    reads the pixels a second time.
     """
     touched = pyramid_addresses(pixels).select(tile_key().alias("row_key"))
-    records = table.read(pick_keys=lambda rows: with_keys_of(rows, touched))
-    stored = map_tiles(records).select(*ADDRESS, "payload")
+    stored = map_tiles(look_up_tiles(table, touched)).select(*ADDRESS, "payload")
     paired = pyramid_tiles(pixels).join(stored.hint("merge"), list(ADDRESS), "left")
     return draw_over(paired.drop(*ADDRESS))
 

@@ -14,6 +14,9 @@ from trackatlas.sources.files import list_names, unique_name
 # folders to read grows with the logarithm of the number of commits.
 MERGE_WIDTH = 10
 
+# Files are sorted by key, and a condition on the key skips stretches of this size.
+ROW_GROUP_BYTES = 8 << 20
+
 
 class BatchMark(NamedTuple):
     """Names one batch of one stream, so that a table can refuse to take it twice."""
@@ -29,7 +32,7 @@ class KeyedTable:
     are never disturbed and earlier versions stay readable. Without a key, rows just accumulate.
 
     ``part`` files the rows in subfolders that a reader can skip. Its values must be few, plain and
-    not null, and must follow from the key if there is one. Files are then sorted by key.
+    not null, and must follow from the key if there is one.
     """
 
     def __init__(
@@ -153,11 +156,14 @@ class KeyedTable:
     def _write_folder(self, rows: DataFrame, generation: int = 0) -> dict:
         folder = {"name": unique_name("rows"), "generation": generation}
         path = f"{self.path}/{folder['name']}"
+        options = {"parquet.block.size": ROW_GROUP_BYTES}
         if self._part is None:
-            rows.write.parquet(path)
+            ordered = rows.sortWithinPartitions(*self.key) if self.key else rows
+            ordered.write.options(**options).parquet(path)
             return folder
         filed = rows.withColumn("part", self._part).hint("rebalance", "part")
-        filed.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(path)
+        ordered = filed.sortWithinPartitions("part", *self.key)
+        ordered.write.options(**options).partitionBy("part").parquet(path)
         names = (name.partition("=") for name in list_names(self.spark, path))
         return {**folder, "parts": [value for column, _, value in names if column == "part"]}
 

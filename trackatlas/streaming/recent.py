@@ -12,7 +12,7 @@ from trackatlas.operators.blocks import gather_tiles
 from trackatlas.operators.codec import fade_and_draw
 from trackatlas.operators.points import locate_points, points_on_globe
 from trackatlas.operators.pyramid import expand_levels
-from trackatlas.operators.versions import with_keys_of
+from trackatlas.operators.versions import look_up_tiles
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
 from trackatlas.sources.scratch import checkpoint, measured_checkpoint
 from trackatlas.streaming.runner import Schedule, start_batches
@@ -33,6 +33,7 @@ class RecentMap:
     ``sightings`` notes when each level-0 pixel was ``seen``, in microseconds, filed by day and
     region. New fixes are simply drawn over the stored tiles. Sightings are read only for the days
     that expire, and for the regions of those, to learn which pixels something else keeps lit.
+    Once a day they are all read, in one pass that also sheds the expired and repeated ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, span: timedelta):
@@ -71,27 +72,23 @@ class RecentMap:
         old_cutoff = self.sightings.notes().get("cutoff", measured["cutoff"])
         cutoff = max(old_cutoff, measured["cutoff"])
         new = visits.where(f"seen > {cutoff}L").drop("received")
-        self._redraw(new.unionByName(self._around_expiry(old_cutoff, cutoff)), cutoff, mark)
-        if cutoff // _DAY_MICROS == old_cutoff // _DAY_MICROS:
-            self.sightings.upsert(new, notes={"cutoff": cutoff}, batch=mark)
+        is_new_day = cutoff // _DAY_MICROS != old_cutoff // _DAY_MICROS
+        stored = self.sightings.read() if is_new_day else self._fading_regions(old_cutoff, cutoff)
+        lit = checkpoint(_latest(stored.where(f"seen > {old_cutoff}L")))
+        self._redraw(new.unionByName(_around_expiry(lit, cutoff)), cutoff, mark)
+        if is_new_day:
+            kept = _latest(new.unionByName(lit.where(f"seen > {cutoff}L")))
+            self.sightings.replace(kept, {"cutoff": cutoff}, mark)
         else:
-            kept = self.sightings.read().where(f"seen > {cutoff}L").drop("version")
-            self.sightings.replace(_latest(new.unionByName(kept)), {"cutoff": cutoff}, mark)
-
-    def _around_expiry(self, old_cutoff: int, cutoff: int) -> DataFrame:
-        """The stored sightings of every square in which one expires between two cutoffs."""
-        days = range(old_cutoff // _DAY_MICROS, cutoff // _DAY_MICROS + 1)
-        squares = {name: F.expr(square) for name, square in _SQUARE.items()}
-        oldest = self.sightings.read(pick_parts=lambda part: int(part.split("_")[0]) in days)
-        expiring = oldest.where(f"seen > {old_cutoff}L AND seen <= {cutoff}L").withColumns(squares)
-        fading, measured = measured_checkpoint(
-            expiring.selectExpr(*squares, f"{_REGION} AS region").distinct(),
-            regions=F.expr("concat_ws(' ', collect_set(region))"),
-        )
-        regions = measured["regions"].split()
-        nearby = self.sightings.read(pick_parts=lambda part: part.split("_")[1] in regions)
-        pixels = _latest(nearby.where(f"seen > {old_cutoff}L")).withColumns(squares)
-        return pixels.join(fading, list(squares), "left_semi").drop(*squares)
+            self.sightings.upsert(new, notes={"cutoff": cutoff}, batch=mark)
+
+    def _fading_regions(self, old_cutoff: int, cutoff: int) -> DataFrame:
+        """The sightings of every region in which one expires between two cutoffs of one day."""
+        day = f"{cutoff // _DAY_MICROS}_"
+        oldest = self.sightings.read(pick_parts=lambda part: part.startswith(day))
+        expiring = oldest.where(f"seen > {old_cutoff}L AND seen <= {cutoff}L")
+        regions = {region for (region,) in expiring.selectExpr(_REGION).distinct().collect()}
+        return self.sightings.read(pick_parts=lambda part: part.split("_")[1] in regions)
 
     def _redraw(self, sightings: DataFrame, cutoff: int, mark: BatchMark) -> None:
         blocks = (
@@ -105,7 +102,7 @@ class RecentMap:
         )
         faded = F.expr("collect_list(struct(block_x, block_y, faded)) AS faded")
         changes = checkpoint(gather_tiles(blocks, faded, F.expr("max(seen) AS seen")))
-        stored = self.tiles.read(pick_keys=lambda rows: with_keys_of(rows, changes))
+        stored = look_up_tiles(self.tiles, changes)
         paired = changes.join(stored.hint("merge"), "row_key", "left").withColumn(
             "last_fixed_at", F.expr("greatest(last_fixed_at, timestamp_micros(seen))")
         )
@@ -114,5 +111,12 @@ class RecentMap:
         self.tiles.upsert(redrawn.where(~is_dark), redrawn.where(is_dark), batch=mark)
 
 
+def _around_expiry(sightings: DataFrame, cutoff: int) -> DataFrame:
+    """The sightings of every square in which one has expired."""
+    squared = sightings.withColumns({name: F.expr(square) for name, square in _SQUARE.items()})
+    fading = squared.where(f"seen <= {cutoff}L").select(*_SQUARE).distinct()
+    return squared.join(fading, list(_SQUARE), "left_semi").drop(*_SQUARE)
+
+
 def _latest(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("gx", "gy").agg(F.expr("max(seen) AS seen"))

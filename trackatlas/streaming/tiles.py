@@ -1,14 +1,12 @@
 """Streams that keep a table of tiles current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackatlas.operators.codec import IS_SOUND, inspect_tiles
 from trackatlas.operators.lines import sift_lines
-from trackatlas.operators.versions import AGE, current_tiles, screen_staged_tiles, with_keys_of
+from trackatlas.operators.versions import AGE, current_tiles, look_up_tiles, screen_staged_tiles
 from trackatlas.plans.loads import tiles_changed_by
 from trackatlas.sources.keyed_table import BatchMark, KeyedTable
 from trackatlas.sources.tile_table import TileTable, as_records
@@ -47,8 +45,7 @@ def seed_published_table(table: KeyedTable, history: DataFrame) -> None:
 
 def held_ages(table: KeyedTable, tiles: DataFrame) -> DataFrame:
     """The age ``held`` under each key of ``tiles``. No payload is read, and no other key merged."""
-    own_keys = partial(with_keys_of, tiles=tiles)
-    ages = table.read(pick_keys=own_keys, columns=["loaded_at", "load_id"])
+    ages = look_up_tiles(table, tiles, ["loaded_at", "load_id"])
     return ages.selectExpr("row_key", f"{AGE} AS held")
 
 
