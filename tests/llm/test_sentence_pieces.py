@@ -1,17 +1,19 @@
-"""N-best segmentation, against listing every path and against the library's unigram search."""
+"""N-best segmentation, against listing every path and against the library's own encodings."""
 
+import random
 import struct
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.samples import corpus, odd_rows
-from trackatlas.llm import queries
+from trackatlas.llm import piece_lattice, queries
 from trackatlas.llm.corpus import tokenizer_path
-from trackatlas.llm.piece_lattice import log_probabilities
-from trackatlas.llm.sentence_pieces import DEFAULT_MODEL, decode, encode, segmentations
+from trackatlas.llm.piece_lattice import DEPARTURE_COST, log_probabilities
+from trackatlas.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec, decode, encode, segmentations
 
 SHORT_TEXTS = ("a", "the the", "Hello,  you", "née 42\nok", " 漢🦩 in", "aaaaaa", "to be or")
 
@@ -49,6 +51,12 @@ def every_path(library, text: str) -> list[list[int]]:
     return [ids + rest for size, ids in known for rest in every_path(library, text[size:])]
 
 
+def departures(library, ids: list[int]) -> int:
+    """How many pieces are not the last of the library's encoding of the text up to their end."""
+    prefixes = (ids[: end + 1] for end, piece in enumerate(ids) if not library.is_byte(piece))
+    return sum((library.encode(library.decode(own)) or own)[-1] != own[-1] for own in prefixes)
+
+
 def paths_by_text(spark, texts, **settings) -> list[list[tuple]]:
     rows = sorted(rows_of(segmentations(encode(corpus(spark, enumerate(texts)), **settings))))
     return [[row[2:] for row in own] for _, own in groupby(rows, lambda row: row[0])]
@@ -57,15 +65,39 @@ def paths_by_text(spark, texts, **settings) -> list[list[tuple]]:
 @pytest.mark.parametrize("n_best", [1, 2, 12])
 def test_paths_are_the_best_of_all(spark, library, n_best):
     scores = log_probabilities(library)
+
+    def score_of(ids: list[int]) -> float:
+        return scores[ids].sum() - DEPARTURE_COST * departures(library, ids)
+
     results = paths_by_text(spark, SHORT_TEXTS, n_best=n_best)
     for text, found in zip(SHORT_TEXTS, results, strict=True):
         paths = every_path(library, library.normalize(text))
-        best = sorted((scores[ids].sum() for ids in paths), reverse=True)[:n_best]
+        best = sorted(map(score_of, paths), reverse=True)[:n_best]
         assert [score for score, _ in found] == pytest.approx(best, abs=1e-4)
-        assert [scores[ids].sum() for _, ids in found] == pytest.approx(best, abs=1e-4)
+        assert [score_of(ids) for _, ids in found] == pytest.approx(best, abs=1e-4)
         assert len({tuple(ids) for _, ids in found if ids in paths}) == len(best)
 
 
+def test_a_bpe_model_gives_the_ids_of_the_library(spark, library, documents):
+    pick = random.Random(0)
+    pieces = [library.id_to_piece(piece).replace("▁", " ") for piece in range(259, 32_000)]
+    alphabets = (pieces, "ab", " \t\n", " -=.", "the ", "ое н", "é漢🦩 a")
+    jumbles = ["".join(pick.choices(own, k=size)) for own in alphabets for size in range(200)]
+    runs = [f"a{sign * size}b" for sign in " -=*x" for size in range(70)]
+    texts = jumbles + runs + [text for _, text in odd_rows()] + [row["text"] for row in documents]
+    encoded = encode(corpus(spark, enumerate(texts))).select("doc_id", "ids")
+    assert dict(rows_of(encoded)) == {n: library.encode(text or "") for n, text in enumerate(texts)}
+
+
+def test_long_segments_get_the_paths_that_they_would_in_lockstep(monkeypatch):
+    codec, found = PieceCodec(None), []
+    for lockstep_bytes in (0, 3, 1000):
+        monkeypatch.setattr(piece_lattice, "LOCKSTEP_BYTES", lockstep_bytes)
+        ids, scores, others = codec.encode(pa.array([*SHORT_TEXTS, "ab" * 300, "ое" * 200]), 4)
+        found.append((ids.to_pylist(), scores.tolist(), others))
+    assert found[0] == found[1] == found[2]
+
+
 def test_a_unigram_model_gives_the_paths_of_the_library(spark, unigram_path, documents):
     unigram = sentencepiece.SentencePieceProcessor(model_file=unigram_path)
     texts = [row["text"] for row in documents if len(row["text"]) < 300]

@@ -2,9 +2,13 @@
 
 A forward Viterbi pass gives the best score of every prefix. That is an exact heuristic for an
 A-star search from the end of the text, which therefore meets whole paths in order of their scores.
+
+On a BPE model an arc also pays for departing from the merges. Every prefix has one last piece that
+does not, so the best path is the model's own encoding and the next best are its closest variants.
 """
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +17,7 @@ import pyarrow as pa
 import sentencepiece
 
 from trackatlas.llm import ragged
+from trackatlas.llm.merge_order import MergeOrder
 
 SPACE_MARK = "▁"
 
@@ -22,15 +27,32 @@ SCORE_UNIT = 2.0**-20
 # The score of an unused slot of the lattice, far below that of any path.
 NO_PATH = -(1 << 60)
 
+# What a piece costs, in nats, where a BPE model's merges would end the text so far with another.
+# It is far more than a rarer or a longer spelling costs.
+DEPARTURE_COST = 1000
+
+# Segments advance together, one array step a byte, for this long. Few are longer, and for so few an
+# array step costs thirty times a plain one.
+LOCKSTEP_BYTES = 512
+
+
+def _model_scores(processor: sentencepiece.SentencePieceProcessor) -> np.ndarray:
+    return np.array([processor.get_score(piece) for piece in range(processor.vocab_size())])
+
+
+def _is_bpe(processor: sentencepiece.SentencePieceProcessor) -> bool:
+    """Whether the model's scores are merge priorities, which are all whole numbers."""
+    return not np.any(_model_scores(processor) % 1)
+
 
 def log_probabilities(processor: sentencepiece.SentencePieceProcessor) -> np.ndarray:
     """The score of each piece.
 
-    A unigram model has them. A BPE model has merge priorities instead, all whole numbers, whose
-    sum means nothing; as they rank the pieces by frequency, Zipf's law makes scores of them.
+    A unigram model has them. A BPE model has merge priorities instead, whose sum means nothing; as
+    they rank the pieces by frequency, Zipf's law makes scores of them.
     """
-    scores = np.array([processor.get_score(piece) for piece in range(processor.vocab_size())])
-    if np.any(scores % 1):
+    scores = _model_scores(processor)
+    if not _is_bpe(processor):
         return scores
     frequencies = 1 / np.searchsorted(np.sort(-scores), -scores, "right")
     return np.log(frequencies / frequencies.sum())
@@ -58,6 +80,8 @@ class Vocabulary:
         self.scores = np.append(scores, NO_PATH)
         self.is_character = np.zeros(self.unused + 1, bool)
         self.is_character[list(spelled)] = [len(text.decode()) == 1 for text in spelled.values()]
+        ids = {text.decode(): piece for piece, text in spelled.items()}
+        self._merges = MergeOrder(ids, _model_scores(processor)) if _is_bpe(processor) else None
 
         prefixes = sorted({text[: n + 1] for text in spelled.values() for n in range(len(text))})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)} | {b"": -1}
@@ -68,6 +92,15 @@ class Vocabulary:
         self.is_joinable = np.zeros(1 << 16, bool)
         self.is_joinable[[int.from_bytes(p[-2:]) for p in prefixes if len(p) > 1]] = True
 
+    def arc_scores(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The score of each piece, where the best path to its start ends with ``previous``."""
+        scores = self.scores[pieces]
+        if self._merges is not None:
+            is_arc = pieces != self.unused
+            departs = ~self._merges.leaves_apart(previous[is_arc], pieces[is_arc])
+            scores[is_arc] -= departs * round(DEPARTURE_COST / SCORE_UNIT)
+        return scores
+
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """The last bytes and ids of all pieces within the segments, one length at a time."""
         may_go_on = np.ones(len(data) + 1, bool)
@@ -104,7 +137,7 @@ class PieceLattice:
     """
 
     def __init__(self, vocabulary: Vocabulary, segments: pa.Array):
-        self._sizes = vocabulary.sizes
+        self._vocabulary, self._sizes = vocabulary, vocabulary.sizes
         data, self.offsets = ragged.flat_bytes(segments)
         found, filled = [], np.zeros(len(data), np.int16)
         for lasts, pieces in vocabulary.matches(data, self.offsets):
@@ -114,40 +147,67 @@ class PieceLattice:
         for slots, lasts, pieces in found:
             self.pieces[slots, lasts] = pieces
         self._filled = filled
-        self._forward(vocabulary.scores)
+        self._forward()
 
-    def _forward(self, scores: np.ndarray) -> None:
+    def _totals(self, pieces: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The score of the best path that reaches each end by way of the given last piece."""
+        starts = ends - self._sizes[pieces]
+        return self._best[starts] + self._vocabulary.arc_scores(self._ending[starts], pieces)
+
+    def _forward(self) -> None:
         """Find each prefix's best score and last piece, and what its second best path loses."""
-        self._scores = scores
         # Every segment has one more entry than bytes, for its empty prefix.
         self._best = np.zeros(self.offsets[-1] + len(self.offsets), np.int64)
-        self._last_piece = np.empty(self.offsets[-1], np.int32)
+        self._ending = np.full(len(self._best), self._vocabulary.unused, np.int32)
         regrets = np.full(len(self._best), -NO_PATH // 2)
         segments, lasts = np.arange(len(self.offsets) - 1), self.offsets[:-1]
-        while len(segments):
+        for _ in range(min(np.diff(self.offsets).max(initial=0), LOCKSTEP_BYTES)):
             pieces = self.pieces[: max(self._filled[lasts].max(), 2)].take(lasts, axis=1)
             ends, lanes = lasts + segments + 1, np.arange(len(lasts))
-            totals = self._best[ends - self._sizes[pieces]] + scores[pieces]
+            totals = self._totals(pieces, ends)
             slots = totals.argmax(axis=0)
-            self._best[ends], self._last_piece[lasts] = totals[slots, lanes], pieces[slots, lanes]
+            self._best[ends], self._ending[ends] = totals[slots, lanes], pieces[slots, lanes]
             totals[slots, lanes] = NO_PATH
-            earlier = regrets[ends - self._sizes[self._last_piece[lasts]]]
+            earlier = regrets[ends - self._sizes[self._ending[ends]]]
             regrets[ends] = np.minimum(earlier, self._best[ends] - totals.max(axis=0))
             goes_on = lasts + 1 < self.offsets[segments + 1]
             segments, lasts = segments[goes_on], lasts[goes_on] + 1
+        self._finish_alone(segments.tolist(), lasts.tolist(), memoryview(regrets))
         ends = self.offsets[1:] + np.arange(len(self.offsets) - 1)
         self.scores, self.regrets = self._best[ends], regrets[ends]
 
+    def _finish_alone(self, segments: list[int], lasts: list[int], regrets: memoryview) -> None:
+        """Carry the forward pass through each long segment, from its byte in ``lasts`` on."""
+        best, ending, sizes = map(memoryview, (self._best, self._ending, self._sizes))
+        pieces, filled = memoryview(self.pieces), memoryview(self._filled)
+
+        @cache
+        def score(previous: int, piece: int) -> int:
+            return self._vocabulary.arc_scores(np.array([previous]), np.array([piece])).item()
+
+        for segment, first in zip(segments, lasts):
+            for last in range(first, self.offsets[segment + 1]):
+                end, top, second = last + segment + 1, NO_PATH, NO_PATH
+                for piece in (pieces[slot, last] for slot in range(filled[last])):
+                    start = end - sizes[piece]
+                    total = best[start] + score(ending[start], piece)
+                    second = max(second, min(top, total))
+                    if total > top:
+                        top, ending[end] = total, piece
+                best[end] = top
+                regrets[end] = min(regrets[end - sizes[ending[end]]], top - second)
+
     def best_paths(self) -> pa.ListArray:
         """The ids on each segment's best path, which is where the A-star search goes first."""
-        is_last = np.zeros(self.offsets[-1], bool)
-        starts, lasts = self.offsets[:-1], self.offsets[1:] - 1
-        while len(lasts):
-            is_last[lasts] = True
-            lasts = lasts - self._sizes[self._last_piece[lasts]]
-            starts, lasts = starts[lasts >= starts], lasts[lasts >= starts]
-        lasts = np.flatnonzero(is_last)
-        return ragged.lists(self._last_piece[lasts], np.searchsorted(lasts, self.offsets))
+        is_end = np.zeros(len(self._best), bool)
+        origins = self.offsets + np.arange(len(self.offsets))
+        starts, ends = origins[:-1], origins[1:] - 1
+        while len(ends):
+            is_end[ends] = True
+            ends = ends - self._sizes[self._ending[ends]]
+            starts, ends = starts[ends > starts], ends[ends > starts]
+        ends = np.flatnonzero(is_end)
+        return ragged.lists(self._ending[ends], np.searchsorted(ends, origins))
 
     def _arcs(self) -> tuple[memoryview, ...]:
         """Offsets by last byte, then the id, size and loss against the heuristic of every arc."""
@@ -155,7 +215,7 @@ class PieceLattice:
         lasts = ragged.owners(offsets)
         pieces = self.pieces[np.arange(len(lasts)) - offsets[lasts], lasts]
         ends, sizes = lasts + ragged.owners(self.offsets)[lasts] + 1, self._sizes[pieces]
-        losses = self._best[ends] - self._best[ends - sizes] - self._scores[pieces]
+        losses = self._best[ends] - self._totals(pieces, ends)
         return tuple(map(memoryview, (offsets, pieces, sizes, losses)))
 
     def n_best(self, chains: np.ndarray, count: int) -> Iterator[list[tuple[int, dict]]]:

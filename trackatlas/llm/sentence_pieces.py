@@ -109,8 +109,9 @@ def encode(docs: DataFrame, model_path: str | None = None, n_best: int = 4) -> D
 
     ``ids``, ``n_tokens`` and ``score`` describe the best one. ``alternatives`` holds the others,
     best first; ``segmentations`` spells them out. ``round_trip`` tells whether the ids decode to
-    the very text, which only a model that normalises can prevent. On a unigram model the paths are
-    the model's own. On a BPE model the best path need not be the one that its merges give.
+    the very text, which only a model that normalises can prevent. The best path is the model's
+    own encoding, be it a unigram or a BPE model, except that a written U+2581 is spelled in bytes
+    rather than read as a space, and that user-defined pieces get no precedence.
 
     The model must have byte fallback, and defaults to one under ``TOKENIZER_DIR``. A null or empty
     text has no ids and no alternatives. Ties fall the same way for equal texts. Null ids and
