@@ -10,9 +10,9 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 
 from trackatlas.llm import ragged
+from trackatlas.llm.number_index import NumberIndex
 
 # The priority of a merge that cannot happen.
 NEVER = -np.inf
@@ -56,7 +56,7 @@ class MergeOrder:
         columns = zip(*(stage for own in stages for stage in own))
         self._firsts, self._lasts, self._next_priority = map(np.array, columns)
         self._is_formed = self._firsts[self._offsets[1:] - 1] == np.arange(self._base)
-        self._joins = pd.Index(list(joins), dtype=np.int64)
+        self._joins = NumberIndex(list(joins))
         self._join_priority = np.array([*joins.values(), NEVER])
 
     @cached_property
@@ -80,7 +80,7 @@ class MergeOrder:
         before, after = self._offsets[left[lanes]], self._offsets[right[lanes]]
         while len(lanes):
             border = self._lasts[before] * self._base + self._firsts[after]
-            across = self._join_priority[self._joins.get_indexer(border)]
+            across = self._join_priority[self._joins.places(border)]
             on_left, on_right = self._next_priority[before], self._next_priority[after]
             cuts_in = (across > on_left) & (across >= on_right)
             is_apart[lanes[cuts_in]] = False

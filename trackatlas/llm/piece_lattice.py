@@ -7,17 +7,19 @@ On a BPE model an arc also pays for departing from the merges. Every prefix has
 does not, so the best path is the model's own encoding and the next best are its closest variants.
 """
 
+from bisect import insort
 from collections.abc import Iterator
 from functools import cache
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
 from trackatlas.llm import ragged
 from trackatlas.llm.merge_order import MergeOrder
+from trackatlas.llm.number_index import NumberIndex
 
 SPACE_MARK = "▁"
 
@@ -81,25 +83,22 @@ class Vocabulary:
         self.is_character = np.zeros(self.unused + 1, bool)
         self.is_character[list(spelled)] = [len(text.decode()) == 1 for text in spelled.values()]
         ids = {text.decode(): piece for piece, text in spelled.items()}
-        self._merges = MergeOrder(ids, _model_scores(processor)) if _is_bpe(processor) else None
+        self.merges = MergeOrder(ids, _model_scores(processor)) if _is_bpe(processor) else None
+        self.departure = round(DEPARTURE_COST / SCORE_UNIT) if self.merges else 0
 
         prefixes = sorted({text[: n + 1] for text in spelled.values() for n in range(len(text))})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)} | {b"": -1}
-        self.trie = pd.Index([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes])
+        self.trie = NumberIndex([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes])
         self.piece_at = np.full(len(prefixes), self.unused)
         self.piece_at[[nodes[text] for text in spelled.values()]] = list(spelled)
         # Between two bytes that no piece holds side by side, every path has a cut.
         self.is_joinable = np.zeros(1 << 16, bool)
         self.is_joinable[[int.from_bytes(p[-2:]) for p in prefixes if len(p) > 1]] = True
 
-    def arc_scores(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """The score of each piece, where the best path to its start ends with ``previous``."""
-        scores = self.scores[pieces]
-        if self._merges is not None:
-            is_arc = pieces != self.unused
-            departs = ~self._merges.leaves_apart(previous[is_arc], pieces[is_arc])
-            scores[is_arc] -= departs * round(DEPARTURE_COST / SCORE_UNIT)
-        return scores
+    def arc_score(self, previous: int, piece: int) -> int:
+        """The score of a piece, where the best path to its start ends with ``previous``."""
+        follows = not self.merges or self.merges.leaves_apart(*np.array([[previous], [piece]]))[0]
+        return int(self.scores[piece]) - (0 if follows else self.departure)
 
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """The last bytes and ids of all pieces within the segments, one length at a time."""
@@ -108,7 +107,7 @@ class Vocabulary:
         is_known = np.zeros(len(data), bool)
         lasts, nodes = np.arange(len(data)), np.full(len(data), -1)
         while len(lasts):
-            nodes = self.trie.get_indexer(256 * nodes + data[lasts])
+            nodes = self.trie.places(256 * nodes + data[lasts])
             lasts, nodes = lasts[nodes >= 0], nodes[nodes >= 0]
             pieces = self.piece_at[nodes]
             yield lasts[pieces != self.unused], pieces[pieces != self.unused]
@@ -150,9 +149,23 @@ class PieceLattice:
         self._forward()
 
     def _totals(self, pieces: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The score of the best path that reaches each end by way of the given last piece."""
-        starts = ends - self._sizes[pieces]
-        return self._best[starts] + self._vocabulary.arc_scores(self._ending[starts], pieces)
+        """The score of the best path to each end by way of each piece in its column."""
+        vocabulary, starts = self._vocabulary, ends - self._sizes[pieces]
+        totals = self._best[starts] + vocabulary.scores[pieces]
+        if not vocabulary.merges:
+            return totals
+
+        def follow(*arcs: np.ndarray) -> np.ndarray:
+            return vocabulary.merges.leaves_apart(self._ending[starts[arcs]], pieces[arcs])
+
+        # Just one arc of a column follows the merges, and mostly it is the likeliest one.
+        followers, doubtful = totals.argmax(axis=0), np.flatnonzero(pieces[1] != vocabulary.unused)
+        doubtful = doubtful[~follow(followers[doubtful], doubtful)]
+        slots, places = np.nonzero(pieces[:, doubtful] != vocabulary.unused)
+        found = follow(slots, doubtful[places])
+        followers[doubtful[places[found]]] = slots[found]
+        totals[followers, np.arange(len(ends))] += vocabulary.departure
+        return totals - vocabulary.departure
 
     def _forward(self) -> None:
         """Find each prefix's best score and last piece, and what its second best path loses."""
@@ -180,11 +193,7 @@ class PieceLattice:
         """Carry the forward pass through each long segment, from its byte in ``lasts`` on."""
         best, ending, sizes = map(memoryview, (self._best, self._ending, self._sizes))
         pieces, filled = memoryview(self.pieces), memoryview(self._filled)
-
-        @cache
-        def score(previous: int, piece: int) -> int:
-            return self._vocabulary.arc_scores(np.array([previous]), np.array([piece])).item()
-
+        score = cache(self._vocabulary.arc_score)
         for segment, first in zip(segments, lasts):
             for last in range(first, self.offsets[segment + 1]):
                 end, top, second = last + segment + 1, NO_PATH, NO_PATH
@@ -210,35 +219,43 @@ class PieceLattice:
         return ragged.lists(self._ending[ends], np.searchsorted(ends, origins))
 
     def _arcs(self) -> tuple[memoryview, ...]:
-        """Offsets by last byte, then the id, size and loss against the heuristic of every arc."""
+        """Offsets by last byte, then each arc's id, size and loss, the least loss first."""
         offsets = ragged.offsets_of(self._filled)
         lasts = ragged.owners(offsets)
         pieces = self.pieces[np.arange(len(lasts)) - offsets[lasts], lasts]
         ends, sizes = lasts + ragged.owners(self.offsets)[lasts] + 1, self._sizes[pieces]
-        losses = self._best[ends] - self._totals(pieces, ends)
-        return tuple(map(memoryview, (offsets, pieces, sizes, losses)))
+        losses = self._best[ends] - self._best[ends - sizes] - self._vocabulary.scores[pieces]
+        losses += self._vocabulary.departure * (pieces != self._ending[ends])
+        order = np.lexsort([losses, lasts])
+        return tuple(map(memoryview, (offsets, pieces[order], sizes[order], losses[order])))
 
     def n_best(self, chains: np.ndarray, count: int) -> Iterator[list[tuple[int, dict]]]:
         """The best paths through each chain of segments: their losses, and their ids by segment.
 
         ``chains`` are offsets into the segments. As the heuristic is exact, every hypothesis ends
-        with the loss that it has now, and the agenda need not outgrow the paths still wanted.
+        with the loss that it has now. The leading one thus stays ahead along its best arcs, and the
+        agenda of its forks need not outgrow the paths still wanted.
         """
         arcs, pieces, sizes, losses = self._arcs()
-        offsets = self.offsets.tolist()
+        offsets, by_loss = self.offsets.tolist(), attrgetter("loss")
         for first, stop in zip(chains.tolist(), chains[1:].tolist()):
             agenda, paths = [Hypothesis(0, stop - 1, offsets[stop], None)], []
             while agenda:
                 loss, segment, end, later = agenda.pop(0)
-                if segment < first:
-                    paths.append((loss, _ids_by_segment(later)))
-                    continue
-                for arc in range(arcs[end - 1], arcs[end]):
-                    start, path = end - sizes[arc], (segment, pieces[arc], later)
-                    before = segment - (start == offsets[segment])
-                    agenda.append(Hypothesis(loss + losses[arc], before, start, path))
-                agenda.sort(key=lambda hypothesis: hypothesis[:3])
-                del agenda[count - len(paths) :]
+                wanted = count - len(paths) - 1
+                while segment >= first:
+                    best = arcs[end - 1]
+                    for arc in range(best + 1, arcs[end] if wanted else 0):
+                        worse, start = loss + losses[arc], end - sizes[arc]
+                        if len(agenda) == wanted and worse >= agenda[-1].loss:
+                            break
+                        before = segment - (start == offsets[segment])
+                        fork = Hypothesis(worse, before, start, (segment, pieces[arc], later))
+                        insort(agenda, fork, key=by_loss)
+                        del agenda[wanted:]
+                    end, later = end - sizes[best], (segment, pieces[best], later)
+                    segment -= end == offsets[segment]
+                paths.append((loss, _ids_by_segment(later)))
             yield paths
 
 

@@ -1,7 +1,7 @@
 """Encoding whole texts into their n best SentencePiece segmentations, and decoding ids to text.
 
-A text falls into *segments*, mostly words, between which every path has a cut. Each distinct
-segment of a slice gets one lattice. The n best paths of a text can leave the best one only in the
+A text falls into *segments*, mostly words, between which every path has a cut. Each segment
+that is new to a task gets a lattice. The n best paths of a text can leave the best one only in the
 n - 1 segments where that costs least, so the A-star search runs over just those, and its results
 are stored as small edits of the best path. Nothing is shuffled.
 """
@@ -21,8 +21,11 @@ from trackatlas.llm.piece_lattice import SCORE_UNIT, SPACE_MARK, PieceLattice, V
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# A segment is searched once per slice of text, and this many bytes of segments at a time.
-SLICE_BYTES, LATTICE_BYTES = 2 << 20, 1 << 16
+# Texts are encoded in slices of the first size, and new segments searched in lots of the second.
+SLICE_BYTES, LATTICE_BYTES = 2 << 20, 1 << 18
+
+# A task remembers the segments that it has searched, and starts afresh when they outgrow this.
+REMEMBERED_BYTES = 16 << 20
 
 _ENCODED = (
     "doc_id bigint, ids array<int>, n_tokens bigint, score double, alternatives array<struct<"
@@ -31,6 +34,12 @@ _ENCODED = (
 )
 
 
+def _places_of_least(values: np.ndarray, count: int) -> np.ndarray:
+    if len(values) <= count:
+        return np.arange(len(values))
+    return np.sort(values.argpartition(count)[:count])
+
+
 class PieceCodec:
     """Encodes and decodes slices of texts with one model."""
 
@@ -39,6 +48,7 @@ class PieceCodec:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._vocabulary = Vocabulary(self._processor)
         self._adds_space = self._processor.normalize("a") != "a"
+        self._searched = self._search(pa.array([], pa.binary()))
 
     def _normalise(self, text: str) -> str:
         """The text as the model sees it, with plain spaces. A written space mark stays one."""
@@ -56,12 +66,21 @@ class PieceCodec:
         cuts = np.flatnonzero(is_cut)
         return ragged.binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
+    def _search(self, segments: pa.Array) -> pa.RecordBatch:
+        lattice = PieceLattice(self._vocabulary, segments)
+        found = [segments, lattice.best_paths(), lattice.scores, lattice.regrets]
+        return pa.record_batch(found, ["segment", "ids", "score", "regret"])
+
     def _best_paths(self, segments: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """The ids, score and regret of each segment."""
-        spans = list(ragged.bounded_spans(pc.binary_length(segments).to_numpy(), LATTICE_BYTES))
-        lattices = (PieceLattice(self._vocabulary, segments[span]) for span in spans or [slice(0)])
-        paths, scores, regrets = zip(*((x.best_paths(), x.scores, x.regrets) for x in lattices))
-        return pa.concat_arrays(paths), np.concatenate(scores), np.concatenate(regrets)
+        known = self._searched if self._searched.nbytes <= REMEMBERED_BYTES else self._searched[:0]
+        places = np.array(pc.index_in(segments, known["segment"]).fill_null(-1))
+        new = segments.filter(places < 0)
+        places[places < 0] = known.num_rows + np.arange(len(new))
+        spans = ragged.bounded_spans(pc.binary_length(new).to_numpy(), LATTICE_BYTES)
+        self._searched = pa.concat_batches([known, *(self._search(new[span]) for span in spans)])
+        _, ids, scores, regrets = self._searched.take(places).columns
+        return ids, scores.to_numpy(), regrets.to_numpy()
 
     def encode(self, texts: pa.Array, n_best: int) -> tuple[pa.ListArray, np.ndarray, list]:
         """Per text, the best path's ids and score, and the next best paths as edits of it."""
@@ -73,7 +92,7 @@ class PieceCodec:
         totals = np.diff(ragged.offsets_of(scores[spelled])[offsets])
 
         closest = [
-            start + np.sort(np.argsort(regrets[start:stop], kind="stable")[: n_best - 1])
+            start + _places_of_least(regrets[start:stop], n_best - 1)
             for start, stop in zip(offsets, offsets[1:])
         ]
         chains, places = ragged.offsets_of([len(own) for own in closest]), np.concatenate(closest)
