@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackatlas.functions.grid import PIXEL
 from trackatlas.functions.keys import tile_key
-from trackatlas.operators.ordering import cut_slices, with_group_totals
+from trackatlas.operators.ordering import with_group_totals
 from trackatlas.operators.points import assign_tiles, locate_points, quantize_points
-from trackatlas.operators.pyramid import expand_levels
+from trackatlas.operators.speeds import speed_pyramid
 from trackatlas.operators.tracks import TRACK_ORDER, along_tracks, metres_to, seconds_to, speed_to
 from trackatlas.sources.scratch import checkpoint
 
@@ -58,18 +57,9 @@ def summarise_trips(labelled: DataFrame) -> DataFrame:
 def speed_map(fixes: DataFrame, max_speed: float = MAX_SPEED, max_seconds: int = 60) -> DataFrame:
     """Per level and pixel, the ``moves`` that end there, their ``devices`` and ``median_speed``.
 
-    A move joins consecutive fixes from one to ``max_seconds`` apart. The median is exact, and is
-    found by running counts over slices of the sorted speeds, so no pixel has to fit in a task.
+    A move joins consecutive fixes from one to ``max_seconds`` apart. The median is exact, and no
+    pixel has to fit in a task.
     """
     timed = along_tracks(fixes, *_PLACE).where(seconds_to("previous").between(1, max_seconds))
     moves = timed.withColumn("speed", speed_to("previous")).where(F.col("speed") <= max_speed)
-    moves = expand_levels(checkpoint(locate_points(moves).select(*PIXEL, "device_id", "speed")))
-    moves = moves.select(F.struct("z", *PIXEL).alias("pixel"), "device_id", "speed")
-
-    speeds = cut_slices(moves.groupBy("pixel", "speed").count(), ["pixel", "speed"])
-    ranked = with_group_totals(speeds, "pixel", ["speed"], "count")
-    middle = ranked.where("group_total BETWEEN 2 * (running_total - count) AND 2 * running_total")
-    medians = middle.groupBy("pixel", F.col("group_total").alias("moves"))
-    devices = moves.groupBy("pixel").agg(F.count_distinct("device_id").alias("devices"))
-    both = medians.agg(F.avg("speed").alias("median_speed")).join(devices, "pixel")
-    return both.select("pixel.*", "moves", "devices", "median_speed")
+    return speed_pyramid(locate_points(moves))
