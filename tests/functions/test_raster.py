@@ -42,6 +42,71 @@ def test_no_cut_of_a_payload_yields_pixels():
         assert raster.inflate(whole[:length]) == ("corrupt", None)
 
 
+class _CountingStream:
+    """A zlib stream that notes how many bytes each call inflates."""
+
+    def __init__(self, stream, sizes: list[int]):
+        self._stream, self._sizes = stream, sizes
+
+    def __getattr__(self, name):
+        return getattr(self._stream, name)
+
+    def decompress(self, *arguments):
+        data = self._stream.decompress(*arguments)
+        self._sizes.append(len(data))
+        return data
+
+
+def _assert_opens_like_zlib(payload: bytes) -> None:
+    state, image = raster.inflate(payload)
+    assert state == plain.open_payload(payload)[0]
+    assert image.tobytes() == zlib.decompress(payload) if state == raster.SOUND else image is None
+
+
+def test_the_dark_stretches_of_a_sparse_tile_are_not_inflated(monkeypatch):
+    pixels = [(x, 600 + x // 10) for x in range(100)]
+    sizes, open_stream = [], zlib.decompressobj
+    monkeypatch.setattr(zlib, "decompressobj", lambda *a: _CountingStream(open_stream(*a), sizes))
+    state, image = raster.inflate(plain.payload(pixels, level=6))
+    assert (state, image.tobytes()) == (raster.SOUND, plain.raster(pixels))
+    assert sum(sizes) < len(image) / 10
+
+
+@settings(deadline=None, max_examples=100, database=None)
+@given(
+    pixels=PIXEL_SETS,
+    level=st.integers(0, 9),
+    window_bits=st.sampled_from([9, 15]),
+    memory=st.integers(1, 9),
+    strategy=st.integers(zlib.Z_DEFAULT_STRATEGY, zlib.Z_FIXED),
+)
+def test_any_setting_of_the_compressor_opens_alike(pixels, level, window_bits, memory, strategy):
+    image = plain.raster(pixels)
+    packer = zlib.compressobj(level, zlib.DEFLATED, window_bits, memory, strategy)
+    _assert_opens_like_zlib(packer.compress(image) + packer.flush())
+    _assert_opens_like_zlib(zlib.compress(image))
+    _assert_opens_like_zlib(raster.deflate(np.frombuffer(image, np.uint8)))
+
+
+@pytest.mark.parametrize("pattern", [[1], [2], [0, 1], [0, 0, 0, 1], [0] * 1024 + [1]])
+@pytest.mark.parametrize("surplus", [-1032, -1, 0, 1, 1032, 5_000_000])
+def test_zeros_that_stand_for_lit_pixels_or_another_size_are_told_apart(pattern, surplus):
+    drawn = bytes(300_000) + bytes(pattern) * (100_000 // len(pattern))
+    _assert_opens_like_zlib(zlib.compress(drawn.ljust(1201 * 1201 + surplus, b"\0")))
+
+
+def test_damage_anywhere_in_a_sparse_payload_is_judged_as_zlib_judges_it():
+    # The damage is made up for the test: flipped bits, lost and added bytes, and cuts.
+    whole = plain.payload([(0, 0), (5, 600), (1200, 1200)], level=6)
+    for at in [*range(30), *range(30, len(whole), 29), *range(len(whole) - 12, len(whole))]:
+        head, byte, tail = whole[:at], whole[at], whole[at + 1 :]
+        for middle in ([byte ^ (1 << at % 8)], [], [byte, 0], [byte, *bytes(50)]):
+            _assert_opens_like_zlib(head + bytes(middle) + tail)
+        _assert_opens_like_zlib(head)
+    _assert_opens_like_zlib(whole + whole)
+    _assert_opens_like_zlib(plain.payload([], level=6))
+
+
 def test_png_has_the_standard_layout():
     content = encode_png(np.array([[1, 0, 0, 0, 0, 0, 0, 0, 1], [0] * 9], np.uint8))
     assert content[:29] == b"\x89PNG\r\n\x1a\n\0\0\0\rIHDR\0\0\0\x09\0\0\0\x02\x01\0\0\0\0"

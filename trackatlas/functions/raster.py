tile_change_history: don't inflate a tile's dark stretches

Symptom: Opening a nearly empty tile cost as much CPU as a full one, and the history opens every version.
Evidence: On 39,986 stored rows the stage that opens payloads took 160 of 164 task seconds. A profile puts nearly all of that in zlib, writing out and checksumming dark pixels.
Fix: Once zlib has shown that a run of zero bytes only repeats dark pixels, the rest of the run is counted instead of inflated. Size and checksum are still verified; dense or damaged payloads are inflated whole as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2253 -> 738 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10947 -> 2491 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 78 -> 19 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 2190 -> 703 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,7 +4,9 @@ A raster is a flat array with one byte per pixel, row by row from the top.
 """
 
 import hashlib
+import re
 import zlib
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -17,8 +19,18 @@ SOUND = "sound"
 
 _BLOCKS_ACROSS = (TILE_SIZE + 7) // 8
 _ZLIB_HEADER = zlib.compress(b"")[:2]
+_USUAL_HEADERS = tuple(zlib.compress(b"", level)[:2] for level in range(10))
 _SPAN_BYTES = 16_384
 
+# A larger payload is too densely drawn to be worth searching for dark stretches.
+_MOST_SPARSE_BYTES = RASTER_BYTES // 100
+# zlib stores a long dark stretch as zero bytes, each worth the most that its format allows.
+_PIXELS_PER_ZERO = 1032
+# Four bytes in which the code before may end, 32 that fill zlib's window of 32 kB, and the rest.
+_ZERO_RUN = re.compile(rb"\0\0\0\0(?P<window>\0{32})\0+")
+# This many dark pixels in a row leave an Adler-32 checksum as it was.
+_CHECKSUM_PERIOD = 65_521
+
 
 def paint_at(left: np.ndarray, top: np.ndarray, bits: np.ndarray, width: int, height: int):
     """A raster of blocks placed by their top-left pixels. What falls outside it is cut off."""
@@ -59,6 +71,11 @@ def md5(raster: np.ndarray) -> str:
     return hashlib.md5(raster, usedforsecurity=False).hexdigest()
 
 
+def _checksum_dark(pixels: int, checksum: int) -> int:
+    """A stream's running checksum after this many more dark pixels."""
+    return zlib.adler32(bytes(pixels % _CHECKSUM_PERIOD), checksum)
+
+
 def _deflate_piece(data, ending: int = zlib.Z_FULL_FLUSH) -> bytes:
     packer = zlib.compressobj(wbits=-zlib.MAX_WBITS)
     return packer.compress(data) + packer.flush(ending)
@@ -91,6 +108,51 @@ def deflate(raster: np.ndarray) -> bytes:
     return b"".join(pieces) + zlib.adler32(raster).to_bytes(4, "big")
 
 
+def _inflate_stretches(stream, body: bytes) -> Iterator[tuple[bytes, int]]:
+    """The content of a stream in order: some pixels, and the number of dark ones after them.
+
+    Zero bytes that fill zlib's window with dark pixels at the highest rate can only be one code
+    over and over. Each further zero then gives the same pixels and leaves zlib in the same state,
+    so it is counted instead of inflated. Any other zeros are inflated like the rest.
+    """
+    start = 0
+    for run in _ZERO_RUN.finditer(body):
+        before = stream.decompress(body[start : run.start("window")], RASTER_BYTES + 1)
+        window = stream.decompress(run["window"])
+        if window == bytes(_PIXELS_PER_ZERO * len(run["window"])):
+            yield before, _PIXELS_PER_ZERO * (run.end() - run.start("window"))
+            start = run.end()
+        else:
+            yield before, 0
+            yield window, 0
+            start = run.end("window")
+    yield stream.decompress(body[start:], RASTER_BYTES + 1), 0
+
+
+def _inflate_sparse(payload: bytes) -> bytes | None:
+    """The content of a sparse payload of the right size and checksum; ``None`` for any other.
+
+    zlib writes out dark stretches pixel by pixel, which is nearly all its work on a sparse tile.
+    """
+    is_sparse = len(payload) <= _MOST_SPARSE_BYTES and _ZERO_RUN.search(payload)
+    if not is_sparse or not payload.startswith(_USUAL_HEADERS):
+        return None
+    stream = zlib.decompressobj(-zlib.MAX_WBITS)
+    pieces, size, checksum = [], 0, zlib.adler32(b"")
+    try:
+        for pixels, dark in _inflate_stretches(stream, payload[len(_ZLIB_HEADER) :]):
+            size += len(pixels) + dark
+            if size > RASTER_BYTES:
+                return None
+            pieces += [pixels, bytes(dark)]
+            checksum = _checksum_dark(dark, zlib.adler32(pixels, checksum))
+    except zlib.error:
+        return None
+    if size != RASTER_BYTES or stream.unused_data != checksum.to_bytes(4, "big"):
+        return None
+    return b"".join(pieces)
+
+
 def inflate(payload: bytes | None) -> tuple[str, np.ndarray | None]:
     """The state of a tile's payload, and its raster if the state is ``sound``.
 
@@ -99,15 +161,17 @@ def inflate(payload: bytes | None) -> tuple[str, np.ndarray | None]:
     """
     if not payload:
         return "missing", None
-    stream = zlib.decompressobj()
-    try:
-        data = surplus = stream.decompress(payload, RASTER_BYTES + 1)
-        while surplus and not stream.eof:
-            surplus = stream.decompress(stream.unconsumed_tail, RASTER_BYTES)
-    except zlib.error:
-        return "corrupt", None
-    if not stream.eof or stream.unused_data:
-        return "corrupt", None
+    data = _inflate_sparse(payload)
+    if data is None:
+        stream = zlib.decompressobj()
+        try:
+            data = surplus = stream.decompress(payload, RASTER_BYTES + 1)
+            while surplus and not stream.eof:
+                surplus = stream.decompress(stream.unconsumed_tail, RASTER_BYTES)
+        except zlib.error:
+            return "corrupt", None
+        if not stream.eof or stream.unused_data:
+            return "corrupt", None
     if len(data) != RASTER_BYTES:
         return "wrong_size", None
     raster = np.frombuffer(data, np.uint8)
