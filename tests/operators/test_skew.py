@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import plain
 from tests.helpers import assert_rows, frame, physical_plan, rows_of
+from tests.odd_rows import at
+from trackatlas.operators.changes import overlay_versions
 from trackatlas.operators.joins import lookup_join, salted_join
 from trackatlas.operators.ordering import cut_slices, with_adjacent_rows, with_running_total
 
@@ -59,3 +62,15 @@ def test_adjacent_rows_are_found_across_slices_some_of_them_empty(rows):
 def test_a_running_total_carries_across_slices(spark):
     summed = with_running_total(cut_slices(spark.range(1000), ["id"]), ["id"], "id")
     assert_rows(summed, [(n, n * (n + 1) // 2, 499_500) for n in range(1000)])
+
+
+def test_an_overlay_is_whole_when_a_key_spans_slices_among_null_and_repeated_rows(spark):
+    dot = plain.payload([(0, 0)], level=6)
+    versions = [("0-0-8", n, plain.payload([(0, 0), (n, 9)])) for n in range(40)]
+    versions += [("1-1-0", 1, dot), ("1-1-0", 2, None), ("2-2-0", None, dot)]
+    versions += [("3-3-0", 1, b""), (None, 1, dot), ("", 1, dot)]
+    rows = [(key, "tile", "gps", load, at(1), payload) for key, load, payload in versions]
+    overlaid = overlay_versions(frame(spark, "tile_store", rows * 2))
+    expected = [("0-0-8", 40, 39), ("1-1-0", 1, 1), ("2-2-0", 1, 1)]
+    assert_rows(overlaid.select("row_key", "versions", "recovered"), expected)
+    assert overlay_versions(frame(spark, "tile_store", [])).isEmpty()

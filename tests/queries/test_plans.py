@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import physical_plan
 from trackatlas.operators.blocks import distinct_pixels
-from trackatlas.operators.changes import sorted_versions
+from trackatlas.operators.changes import overlay_versions, sorted_versions
 from trackatlas.operators.codec import compress_tiles
 from trackatlas.operators.points import locate_points
 from trackatlas.operators.pyramid import pyramid_tiles
@@ -62,3 +62,10 @@ def test_the_history_shuffles_payloads_once(spark, tables, run):
     versions = sorted_versions(read_table(spark, tables.folder, "tile_store"))
     assert _shuffles(physical_plan(versions)) == 1
     assert "payload" not in physical_plan(run("tile_change_history"))
+
+
+def test_the_overlay_shuffles_payloads_once_by_key_and_load(spark, tables):
+    plan = physical_plan(overlay_versions(read_table(spark, tables.folder, "tile_store")))
+    payloads = plan.split("MapInArrow")[1].split("BroadcastExchange")[0]
+    assert _shuffles(payloads) == 1
+    assert re.search(r"Exchange rangepartitioning\(row_key[^,]*, load_id", payloads)

union_tile_versions: shuffle payloads once, by key and load

Symptom: Overlaying the versions in a 9 MB store shuffled 53 MB.
Evidence: Payloads crossed two shuffles of 12 MB, one to drop repeats and one to deal them out. The second scattered each tile's versions, so little was combined and 751,304 block rows (17 MB) followed.
Fix: One range shuffle on key and load now drops repeats and spreads the work. A tile's versions meet in one task and are combined there, while a key with very many versions spans several tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2160 -> 1039 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 11635 -> 3580 s, shuffle 3.20 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.17 GB, longest task 73 -> 17 s, peak JVM execution memory of a task 446 -> 305 MB; with hot keys, at 1 GB of input CPU 2433 -> 937 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from trackatlas.functions import raster
 from trackatlas.functions.bits import BLOCK, BLOCKS_TYPE, bits_where, block_of, common_pixels
 from trackatlas.functions.grid import ADDRESS, LEVELS, TILE, TOP_LEVEL
-from trackatlas.functions.keys import tile_key
+from trackatlas.functions.keys import SLOT, key_address, tile_key
 from trackatlas.operators.blocks import gather_tiles, tile_pixels
 from trackatlas.operators.codec import open_sound_tiles
 from trackatlas.operators.ordering import cut_slices, with_adjacent_rows
@@ -153,13 +153,17 @@ def tile_history(store: DataFrame) -> DataFrame:
 def overlay_versions(store: DataFrame) -> DataFrame:
     """Per map tile, all its sound ``versions`` laid over each other.
 
-    ``recovered`` counts the pixels that the live tile lacks. A key with very many versions is
-    spread over all tasks, which combine them block by block before the shuffle.
+    ``recovered`` counts the pixels that the live tile lacks. Payloads are shuffled once, into
+    slices of the order of keys and loads, where a tile's versions are combined block by block
+    before the next shuffle. A key with very many versions spans several slices.
     """
-    versions = with_newest_load(distinct_versions(map_tiles(store)), store)
-    marked = versions.selectExpr(*ADDRESS, "load_id = newest_load AS is_current", "payload")
+    rows = with_newest_load(map_tiles(store), store).selectExpr(
+        *SLOT, "load_id", "load_id = newest_load AS is_current", "payload"
+    )
+    versions = distinct_versions(cut_slices(rows, ["row_key", "load_id"]))
+    marked = versions.withColumns(key_address()).select(*ADDRESS, "is_current", "payload")
     blocks = (
-        open_sound_tiles(marked)
+        open_sound_tiles(marked, spread=False)
         .selectExpr(*ADDRESS, "is_current", "posexplode(blocks) AS (place, block)")
         .select(*ADDRESS, "is_current", "place", "block.*")
         .groupBy(*ADDRESS, *BLOCK)

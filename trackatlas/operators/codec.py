@@ -47,8 +47,13 @@ def compress_tiles(
     return map_rows(tiles, compress, ["blocks"], "lit bigint, raster_md5 string, payload binary")
 
 
-def decompress_tiles(tiles: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Replace ``payload`` by ``state``, ``lit`` and ``blocks``. A damaged tile has no blocks."""
+def decompress_tiles(
+    tiles: DataFrame, keep_payload: bool = False, spread: bool = True
+) -> DataFrame:
+    """Replace ``payload`` by ``state``, ``lit`` and ``blocks``. A damaged tile has no blocks.
+
+    Turn ``spread`` off if the tiles are dealt out evenly already, to open them where they are.
+    """
 
     def decompress(payload):
         state, image = raster.inflate(payload)
@@ -58,12 +63,15 @@ def decompress_tiles(tiles: DataFrame, keep_payload: bool = False) -> DataFrame:
 
     outputs = f"state string, lit bigint, blocks {BLOCKS_TYPE}"
     keep = ["payload"] if keep_payload else []
-    return map_rows(spread_evenly(tiles), decompress, ["payload"], outputs, keep)
+    dealt = spread_evenly(tiles) if spread else tiles
+    return map_rows(dealt, decompress, ["payload"], outputs, keep)
 
 
-def open_sound_tiles(tiles: DataFrame, keep_payload: bool = False) -> DataFrame:
+def open_sound_tiles(
+    tiles: DataFrame, keep_payload: bool = False, spread: bool = True
+) -> DataFrame:
     """The tiles whose payload is sound, with their ``lit`` and ``blocks``."""
-    return decompress_tiles(tiles, keep_payload).where(IS_SOUND).drop("state")
+    return decompress_tiles(tiles, keep_payload, spread).where(IS_SOUND).drop("state")
 
 
 def open_all_tiles(tiles: DataFrame) -> DataFrame:
