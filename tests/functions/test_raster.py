@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -72,6 +73,15 @@ def test_the_dark_stretches_of_a_sparse_tile_are_not_inflated(monkeypatch):
     assert sum(sizes) < len(image) / 10
 
 
+def test_opening_a_sparse_tile_takes_the_memory_of_one_raster():
+    payload = plain.payload([(600, 600)], level=6)
+    tracemalloc.start()
+    _, image = raster.inflate(payload)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.2 * len(image)
+
+
 @settings(deadline=None, max_examples=100, database=None)
 @given(
     pixels=PIXEL_SETS,

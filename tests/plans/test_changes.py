@@ -78,6 +78,21 @@ def test_a_finished_load_needs_nothing_more(spark, tmp_path):
     assert loads.finish_stopped_loads(staging).isEmpty()
 
 
+def test_finishing_loads_passes_over_null_damaged_and_repeated_rows(spark, tmp_path):
+    sound = plain.payload(ORIGIN, level=6)
+    rows = [(f"0-0-{z}", 1, at(3), sound) for z in (0, 0, 1, 2, 3, 4)]
+    rows += [(f"0-0-{z}", 1, at(4), payload) for z, payload in [(5, None), (6, b""), (7, BROKEN)]]
+    rows += [(key, 1, at(4), sound) for key in (None, "", "0-0-08")]
+    rows += [("0-0-0", 2, at(5), None), ("0-0-1", 2, at(5), sound), ("0-0-0", None, None, sound)]
+    staging = staging_table(spark, str(tmp_path))
+    staging.upsert(frame(spark, "tile_staging", rows))
+    built = loads.finish_stopped_loads(staging)
+    assert_rows(
+        built.select("load_id", "row_key", "staged_at", "lit", "raster_md5"),
+        [(1, f"0-0-{z}", at(3), *plain.facts(ORIGIN)) for z in range(5, 9)],
+    )
+
+
 def test_a_repair_touches_only_wrong_tiles_and_a_second_one_none(table):
     finest = plain.to_world((180, 91, 0), ORIGIN | DOT) | plain.to_world((9, 0, 0), DOT)
     upkeep.repair_pyramid(table)

finish_stopped_loads: open tiles without temporary rasters

Symptom: Checking the staged tiles remained the dearest step, and its cost swung from run to run.
Evidence: That stage took 22 of 44 task seconds. Each tile made and freed a second 1.4 MB raster, which in a fresh process cost about 700 page faults a tile.
Fix: Only the drawn pieces are copied, into one dark raster. The change history likewise reuses one raster for the overlap of two versions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1461 -> 668 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6694 -> 2191 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1334 -> 650 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -129,8 +129,8 @@ def _inflate_stretches(stream, body: bytes) -> Iterator[tuple[bytes, int]]:
     yield stream.decompress(body[start:], RASTER_BYTES + 1), 0
 
 
-def _inflate_sparse(payload: bytes) -> bytes | None:
-    """The content of a sparse payload of the right size and checksum; ``None`` for any other.
+def _inflate_sparse(payload: bytes) -> np.ndarray | None:
+    """The raster in a sparse payload of the right size and checksum; ``None`` for any other.
 
     zlib writes out dark stretches pixel by pixel, which is nearly all its work on a sparse tile.
     """
@@ -141,16 +141,19 @@ def _inflate_sparse(payload: bytes) -> bytes | None:
     pieces, size, checksum = [], 0, zlib.adler32(b"")
     try:
         for pixels, dark in _inflate_stretches(stream, payload[len(_ZLIB_HEADER) :]):
+            pieces.append((size, pixels))
             size += len(pixels) + dark
             if size > RASTER_BYTES:
                 return None
-            pieces += [pixels, bytes(dark)]
             checksum = _checksum_dark(dark, zlib.adler32(pixels, checksum))
     except zlib.error:
         return None
     if size != RASTER_BYTES or stream.unused_data != checksum.to_bytes(4, "big"):
         return None
-    return b"".join(pieces)
+    raster = np.zeros(RASTER_BYTES, np.uint8)
+    for start, pixels in pieces:
+        raster[start : start + len(pixels)] = np.frombuffer(pixels, np.uint8)
+    return raster
 
 
 def inflate(payload: bytes | None) -> tuple[str, np.ndarray | None]:
@@ -161,8 +164,8 @@ def inflate(payload: bytes | None) -> tuple[str, np.ndarray | None]:
     """
     if not payload:
         return "missing", None
-    data = _inflate_sparse(payload)
-    if data is None:
+    raster = _inflate_sparse(payload)
+    if raster is None:
         stream = zlib.decompressobj()
         try:
             data = surplus = stream.decompress(payload, RASTER_BYTES + 1)
@@ -172,9 +175,9 @@ def inflate(payload: bytes | None) -> tuple[str, np.ndarray | None]:
             return "corrupt", None
         if not stream.eof or stream.unused_data:
             return "corrupt", None
-    if len(data) != RASTER_BYTES:
-        return "wrong_size", None
-    raster = np.frombuffer(data, np.uint8)
+        if len(data) != RASTER_BYTES:
+            return "wrong_size", None
+        raster = np.frombuffer(data, np.uint8)
     brightest = raster.max()
     if brightest != 1:
         return ("bad_bytes" if brightest else "blank"), None

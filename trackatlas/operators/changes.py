@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from trackatlas.functions import raster
 from trackatlas.functions.bits import BLOCK, BLOCKS_TYPE, bits_where, block_of, common_pixels
-from trackatlas.functions.grid import ADDRESS, LEVELS, TILE, TOP_LEVEL
+from trackatlas.functions.grid import ADDRESS, LEVELS, RASTER_BYTES, TILE, TOP_LEVEL
 from trackatlas.functions.keys import SLOT, key_address, tile_key
 from trackatlas.operators.blocks import gather_tiles, tile_pixels
 from trackatlas.operators.codec import open_sound_tiles
@@ -108,6 +109,7 @@ def _compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
     rows = (row for batch in batches for row in batch.to_pylist())
     held = held_image = None
+    overlap = np.empty(RASTER_BYTES, np.uint8)
     for _, copies in groupby(rows, itemgetter("row_key", "load_id")):
         row = next(copies)
         _, image = raster.inflate(row.pop("payload"))
@@ -116,8 +118,9 @@ def _compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if held is None:
             row["blocks"] = blocks_of(image)
         else:
-            is_same_tile = row["row_key"] == held["row_key"]
-            row["common"] = raster.count_lit(image & held_image) if is_same_tile else 0
+            row["common"] = 0
+            if row["row_key"] == held["row_key"]:
+                row["common"] = raster.count_lit(np.bitwise_and(image, held_image, out=overlap))
             yield held
         held, held_image = row | {"lit": raster.count_lit(image)}, image
     if held is not None:
