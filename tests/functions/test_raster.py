@@ -1,3 +1,4 @@
+import hashlib
 import tracemalloc
 import zlib
 
@@ -117,6 +118,28 @@ def test_damage_anywhere_in_a_sparse_payload_is_judged_as_zlib_judges_it():
     _assert_opens_like_zlib(plain.payload([], level=6))
 
 
+def test_fingerprints_share_the_hash_of_their_dark_start():
+    dark_starts, size = {}, 1201 * 1201
+    for lit in [[], [0], [65_535], [65_536], [65_537, 900_000], [size - 1]] * 2:
+        image = np.zeros(size, np.uint8)
+        image[lit] = 1
+        assert raster.md5(image, dark_starts) == hashlib.md5(image).hexdigest()
+    assert sorted(dark_starts) == [0, 65_536, 22 * 65_536]
+
+
+def test_the_checksum_of_a_sparse_tile_passes_over_its_dark_stretches(monkeypatch):
+    image = plain.raster([(600, 600)])
+    sizes, adler32 = [], zlib.adler32
+
+    def counting_adler32(data, *start):
+        sizes.append(len(data))
+        return adler32(data, *start)
+
+    monkeypatch.setattr(zlib, "adler32", counting_adler32)
+    assert zlib.decompress(raster.deflate(np.frombuffer(image, np.uint8))) == image
+    assert sum(sizes) < len(image) / 10
+
+
 def test_png_has_the_standard_layout():
     content = encode_png(np.array([[1, 0, 0, 0, 0, 0, 0, 0, 1], [0] * 9], np.uint8))
     assert content[:29] == b"\x89PNG\r\n\x1a\n\0\0\0\rIHDR\0\0\0\x09\0\0\0\x02\x01\0\0\0\0"

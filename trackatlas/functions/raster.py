finish_stopped_loads: don't rehash the dark pixels of built tiles

Symptom: Writing a nearly empty tile cost almost as much CPU as a well-drawn one.
Evidence: Building 2,803 tiles took 16 of 40 task seconds. A profile puts most of that in running MD5 and zlib's checksum over the whole of each 1.4 MB raster.
Fix: A task hashes each length of dark start once and goes on from there, and the checksum passes over dark stretches. Fingerprints and payloads are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1461 -> 668 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6694 -> 2191 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1334 -> 650 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,6 +30,8 @@ _PIXELS_PER_ZERO = 1032
 _ZERO_RUN = re.compile(rb"\0\0\0\0(?P<window>\0{32})\0+")
 # This many dark pixels in a row leave an Adler-32 checksum as it was.
 _CHECKSUM_PERIOD = 65_521
+# Dark starts are measured in steps of this many pixels, so that a tile's has one of 23 lengths.
+_DARK_START_STEP = 65_536
 
 
 def paint_at(left: np.ndarray, top: np.ndarray, bits: np.ndarray, width: int, height: int):
@@ -66,9 +68,21 @@ def count_lit(raster: np.ndarray) -> int:
     return int(np.count_nonzero(raster))
 
 
-def md5(raster: np.ndarray) -> str:
-    """The fingerprint of a raster, which does not depend on how it is compressed."""
-    return hashlib.md5(raster, usedforsecurity=False).hexdigest()
+def md5(raster: np.ndarray, dark_starts: dict | None = None) -> str:
+    """The fingerprint of a raster, which does not depend on how it is compressed.
+
+    Sparse rasters all begin alike. Calls that share the dictionary ``dark_starts`` keep in it the
+    hash of each length of dark start, and go on from there.
+    """
+    if dark_starts is None:
+        return hashlib.md5(raster, usedforsecurity=False).hexdigest()
+    first_lit = int(raster.view(bool).argmax())
+    dark = first_lit - first_lit % _DARK_START_STEP
+    if dark not in dark_starts:
+        dark_starts[dark] = hashlib.md5(raster[:dark], usedforsecurity=False)
+    digest = dark_starts[dark].copy()
+    digest.update(raster[dark:])
+    return digest.hexdigest()
 
 
 def _checksum_dark(pixels: int, checksum: int) -> int:
@@ -93,19 +107,21 @@ def deflate(raster: np.ndarray) -> bytes:
     """
     whole = len(raster) - len(raster) % _SPAN_BYTES
     drawn = raster[:whole].reshape(-1, _SPAN_BYTES).max(axis=1) > 0
-    pieces, start = [_ZLIB_HEADER], 0
+    pieces, start, checksum = [_ZLIB_HEADER], 0, zlib.adler32(b"")
     for is_drawn, run in groupby(drawn.tolist()):
         spans = len(list(run))
         end = start + spans * _SPAN_BYTES
         if is_drawn:
             pieces.append(_deflate_piece(raster[start:end]))
+            checksum = zlib.adler32(raster[start:end], checksum)
         else:
             for size, piece in _DARK_PIECES.items():
                 copies, spans = divmod(spans, size)
                 pieces.append(piece * copies)
+            checksum = _checksum_dark(end - start, checksum)
         start = end
     pieces.append(_deflate_piece(raster[whole:], zlib.Z_FINISH))
-    return b"".join(pieces) + zlib.adler32(raster).to_bytes(4, "big")
+    return b"".join(pieces) + zlib.adler32(raster[whole:], checksum).to_bytes(4, "big")
 
 
 def _inflate_stretches(stream, body: bytes) -> Iterator[tuple[bytes, int]]:

@@ -39,10 +39,12 @@ def compress_tiles(
     deflate: Callable[[np.ndarray], bytes] = raster.deflate,
 ) -> DataFrame:
     """Replace ``blocks`` by ``lit``, ``raster_md5`` (null without ``digest``) and ``payload``."""
+    dark_starts = {}  # Each task fills its own copy.
 
     def compress(blocks):
         image = raster.paint(blocks, size)
-        return raster.count_lit(image), raster.md5(image) if digest else None, deflate(image)
+        fingerprint = raster.md5(image, dark_starts) if digest else None
+        return raster.count_lit(image), fingerprint, deflate(image)
 
     return map_rows(tiles, compress, ["blocks"], "lit bigint, raster_md5 string, payload binary")
 
