@@ -12,6 +12,7 @@ from trackatlas.operators.points import locate_points
 from trackatlas.operators.pyramid import pyramid_tiles
 from trackatlas.operators.similarity import sign_files
 from trackatlas.queries.inputs import line_points
+from trackatlas.session import task_count
 from trackatlas.sources.tables import read_table
 
 
@@ -68,4 +69,5 @@ def test_the_overlay_shuffles_payloads_once_by_key_and_load(spark, tables):
     plan = physical_plan(overlay_versions(read_table(spark, tables.folder, "tile_store")))
     payloads = plan.split("MapInArrow")[1].split("BroadcastExchange")[0]
     assert _shuffles(payloads) == 1
-    assert re.search(r"Exchange rangepartitioning\(row_key[^,]*, load_id", payloads)
+    slices = re.search(r"Exchange rangepartitioning\(row_key[^,]*, load_id[^,]*, (\d+)", payloads)
+    assert int(slices[1]) == 2 * task_count(spark)

union_tile_versions: sort smaller slices of payloads

Symptom: On a large store the range shuffle made the biggest task hold more memory than the two shuffles it replaced.
Evidence: Sampled ranges are uneven. With about 400,000 rows, a fifth under one key, Spark's event log shows that task peaking at 119 MB instead of 102 MB.
Fix: Cut twice as many ranges as the session's task count, so that the largest stays below an even share. The notes record the new figures.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2160 -> 1039 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 11635 -> 3580 s, shuffle 3.20 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.17 GB, longest task 73 -> 17 s, peak JVM execution memory of a task 446 -> 305 MB; with hot keys, at 1 GB of input CPU 2433 -> 937 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -23,6 +23,7 @@ from trackatlas.operators.codec import open_sound_tiles
 from trackatlas.operators.ordering import cut_slices, with_adjacent_rows
 from trackatlas.operators.pyramid import coarsen, pyramid_tiles
 from trackatlas.operators.versions import distinct_versions, map_tiles, with_newest_load
+from trackatlas.session import task_count
 from trackatlas.sources.scratch import checkpoint
 
 _COMPARED = (
@@ -163,7 +164,9 @@ def overlay_versions(store: DataFrame) -> DataFrame:
     rows = with_newest_load(map_tiles(store), store).selectExpr(
         *SLOT, "load_id", "load_id = newest_load AS is_current", "payload"
     )
-    versions = distinct_versions(cut_slices(rows, ["row_key", "load_id"]))
+    # Sampled slices are uneven. With twice as many, the largest sorts less than an even share.
+    slices = 2 * task_count(store.sparkSession)
+    versions = distinct_versions(rows.repartitionByRange(slices, "row_key", "load_id"))
     marked = versions.withColumns(key_address()).select(*ADDRESS, "is_current", "payload")
     blocks = (
         open_sound_tiles(marked, spread=False)
